@@ -1,0 +1,52 @@
+"""Small building blocks for expressions over arrays and structs."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def record(**fields: ColumnOrName) -> Column:
+    """A struct with the given fields. Structs compare field by field, in this order."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """Nested Python lists and dicts as one literal of the given array, map or struct type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark shares no subexpressions inside or across lambdas."""
+    return head(F.transform(F.array(value), body))
+
+
+def head(items: ColumnOrName) -> Column:
+    """The first item of an array, null if it has none."""
+    return F.get(items, 0)
+
+
+def group_items(items: ColumnOrName, field: str) -> Column:
+    """Group an array of structs by `field`, which must be their first field. Each group is a sorted array."""
+
+    def cut(ordered: Column) -> Column:
+        def opens_group(index: Column) -> Column:
+            return ~F.equal_null(F.get(ordered, index)[field], F.get(ordered, index - 1)[field])
+
+        def between(bounds: Column) -> Column:
+            return F.transform(bounds, lambda start, i: F.slice(ordered, start + 1, F.get(bounds, i + 1) - start))
+
+        return F.array_compact(let(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), opens_group), between))
+
+    return let(F.sort_array(items), cut)
+
+
+def quoted(name: str) -> str:
+    """A column name that is read literally, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
