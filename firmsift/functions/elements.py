@@ -72,7 +72,7 @@ def first_text(tag: str) -> Column:
 
 def page_text() -> Column:
     """All visible text, each piece on a new line."""
-    return F.array_join("pieces", "\n")
+    return F.array_join(F.array_remove("pieces", ""), "\n")
 
 
 def _pieces(element: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import constant, head, let, record
+from firmsift.functions.compose import constant, let, record
 
 Labels = Mapping[str, Sequence[str]]
 
@@ -41,7 +41,7 @@ def labelled_values(lines: str, labels: Labels, colon_required: bool = True) ->
 
     def winners(hits: Column) -> Column:
         fields = constant(list(labels), "array<string>")
-        return F.transform(fields, lambda field: head(F.filter(hits, lambda hit: hit["field"] == field)))
+        return F.transform(fields, lambda field: F.get(hits, F.array_position(hits["field"], field).cast("int") - 1))
 
     page_hits = F.flatten(F.array_compact(F.transform(lines, hits_on)))
     return let(F.filter(page_hits, lambda hit: F.isnotnull(hit["value"])), winners)

@@ -13,11 +13,13 @@ from firmsift.functions.text import matches
 
 # Every repetition of a group is possessive: Java would otherwise recurse once per repeat and overflow its stack.
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:(?=>)|(?:[^>=/]++|=\s*+{_VALUE}|/(?!>))*+)"
-_RAW_ELEMENT = rf"(?i:(script|style)(?=[\s/>])({_ATTRIBUTES})>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z))"
-_TAG = rf"(/?\p{{Alpha}}\w*+(?:(?=>)|[^\s/>]*+))({_ATTRIBUTES})(/?)>"
+_ATTRIBUTES = rf"(?:[^>=/]++|=\s*+{_VALUE}|/(?!>))*+"
+_BARE_TAG = r"(/\p{Alpha}\w*|(?!(?i:script|style))\p{Alpha}\w*)>"  # most tags; a shortcut past the two below
+_RAW_ELEMENT = rf"(?i:(script|style)(?=[\s/>])({_ATTRIBUTES})>.*?(?:</\2(?=[\s/>])[^>]*+>?|\z))"
+_TAG = rf"(/?\p{{Alpha}}[^\s/>]*+)({_ATTRIBUTES})(/?)>"
 _IGNORED = r"!--.*?(?:-->|\z)|[!?][^>]*+>?|/?\p{Alpha}.*"  # comments, declarations and a tag cut off by the end
-MARKUP = f"(?s)<(?:{_RAW_ELEMENT}|{_TAG}|{_IGNORED})"
+_MARKUP = f"(?s)<(?:{_BARE_TAG}|{_RAW_ELEMENT}|{_TAG}|{_IGNORED})"
+_NAME_AND_ATTRIBUTES = "$1$2$4$6 $3$5"
 
 # A noncharacter, which Unicode reserves for such uses. Where a page has one, it is first written as an entity.
 _CUT = "\ufdd0"
@@ -30,13 +32,13 @@ def tokenize(html: ColumnOrName) -> Column:
     as '/name ' for an end tag and as ' ' for a comment. A script or style is one token without its content.
     """
     escaped = F.replace(html, F.lit(_CUT), F.lit(f"&#{ord(_CUT)};"))
-    return F.split(F.regexp_replace(escaped, MARKUP, f"{_CUT}$1$3$5 $2$4{_CUT}"), _CUT)
+    return F.split(F.regexp_replace(escaped, _MARKUP, f"{_CUT}{_NAME_AND_ATTRIBUTES}{_CUT}"), _CUT)
 
 
-def skeleton(tokens: ColumnOrName) -> Column:
-    """The page's tag names as one text, with a space standing for each stretch of text."""
-    names = F.transform(tokens, lambda token, i: F.when(i % 2 == 1, F.substring_index(token, " ", 1)).otherwise(" "))
-    return F.array_join(names, "")
+def skeleton(tokens: str) -> Column:
+    """The names in a column of tokens as one text, each name followed by a space."""
+    names = f"transform(sequence(1, array_size({tokens}), 2), i -> substring_index(get({tokens}, i), ' ', 1))"
+    return F.array_join(F.expr(names), " ", null_replacement="")
 
 
 def start_tags(tokens: ColumnOrName, name: str | None = None) -> Column:

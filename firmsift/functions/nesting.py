@@ -64,5 +64,5 @@ def nest(names: list[str]) -> dict[str, list]:
 def outline(skeletons: pa.Array) -> pa.Array:
     """`nest` for a column of page skeletons. Pages made from one template share theirs, which is nested once."""
     encoded = skeletons.dictionary_encode()
-    outlines = [nest(skeleton.lower().split(" ")[1:-1]) for skeleton in encoded.dictionary.to_pylist()]
+    outlines = [nest(skeleton.lower().split(" ")[:-1]) for skeleton in encoded.dictionary.to_pylist()]
     return pa.array(outlines, _OUTLINE).take(encoded.indices)

@@ -9,8 +9,9 @@ from firmsift.functions.compose import ColumnOrName
 
 SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"
-# A stretch without LF, VT, FF, CR, U+0085, U+2028, U+2029 (together \v) and the separators U+001C to U+001E.
-_LINE = r"[^\v\x1c-\x1e]++"
+_SPACE_IN_LINE = r"[\t\p{Zs}]"
+# LF, VT, FF, CR, U+0085, U+2028, U+2029 (together \v) and the separators U+001C to U+001E.
+_LINE_BREAK = r"[\v\x1c-\x1e]"
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -34,7 +35,7 @@ def has_text(text: ColumnOrName) -> Column:
 
 def normalize_space(text: ColumnOrName) -> Column:
     """Each run of white space as one space, the ends trimmed; '' for null."""
-    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
+    return F.trim(_collapse(or_empty(text), SPACE))
 
 
 def strip_space(text: ColumnOrName) -> Column:
@@ -67,7 +68,8 @@ def comparable(text: ColumnOrName) -> Column:
 
 def split_lines(text: ColumnOrName) -> Column:
     """The space-normalized, non-empty lines of a text."""
-    return F.array_remove(F.transform(F.regexp_extract_all(text, F.lit(_LINE), 0), normalize_space), "")
+    lines = F.split(_collapse(text, _SPACE_IN_LINE), _LINE_BREAK)
+    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
 
 
 def literal_pattern(text: ColumnOrName) -> Column:
@@ -87,5 +89,10 @@ def decode_utf8(data: ColumnOrName) -> Column:
     return F.coalesce(F.try_validate_utf8(raw), restored)
 
 
+def _collapse(text: ColumnOrName, space: str) -> Column:
+    """Each run of `space` as one space. A lone plain space does not match, which saves most replacements."""
+    return F.regexp_replace(text, f"{space}(?:{space}+|(?<! ))", " ")
+
+
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))

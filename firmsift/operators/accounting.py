@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Aggregates over accepted pages that every export reports.
+PAGE_PROBLEMS = {"n_invalid_pages": "count_if(state = 'invalid')", "n_unloaded_pages": "count_if(state = 'failed')"}
+
+
+@dataclass(frozen=True)
+class MonthStages:
+    """Page 1's totals, the accepted pages, the companies on them, and those that passed the prefilter, completed."""
+
+    announced: DataFrame
+    accepted: DataFrame
+    companies: DataFrame
+    verified: DataFrame
 
-def month_funnel(accepted: DataFrame, companies: DataFrame, verified: DataFrame) -> DataFrame:
-    """One row, from what page 1 announces to the rows of the month export.
 
-    `companies` are the listed ones with their prefilter decision, `verified` the completed ones that passed it.
-    """
+def month_funnel(month: MonthStages) -> DataFrame:
+    """One row, from what page 1 announces to the rows of the month export."""
     stages = _stack(
-        accepted.select("totals.*", "loaded", "n_entries"),
-        companies.select("needs_detail"),
-        verified.selectExpr("in_month", "in_month IS NULL AS detail_failed"),
+        month.announced,
+        month.accepted.select("loaded", "n_entries"),
+        month.companies.select("needs_detail"),
+        month.verified.selectExpr("in_month", "in_month IS NULL AS detail_failed"),
     )
     return stages.selectExpr(
         "max(total_pages) AS total_pages",

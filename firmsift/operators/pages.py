@@ -32,10 +32,14 @@ def parse_pages(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
     `pieces` holds the decoded text between the tags, with '' for what a reader cannot see. Every page stays in
     its row, so nothing is shuffled.
     """
-    tokenized = compute_once(pages, tokens=markup.tokenize(html))
-    nested = compute_once(tokenized, outline=outline(markup.skeleton("tokens"))).select("*", "outline.*")
-    visible = F.expr("transform(holders, (holder, i) -> if(holder IS NULL, '', tokens[2 * i]))")
-    return compute_once(nested.drop("outline"), pieces=F.transform(visible, decode_entities))
+    nested = outline(markup.skeleton("tokens"))
+    visible = F.transform(nested["holders"], lambda holder, i: F.nvl2(holder, F.get("tokens", 2 * i), F.lit("")))
+    return compute_once(
+        compute_once(pages, tokens=markup.tokenize(html)),
+        elements=nested["elements"],
+        holders=nested["holders"],
+        pieces=F.transform(visible, decode_entities),
+    )
 
 
 def with_lines(parsed: DataFrame) -> DataFrame:

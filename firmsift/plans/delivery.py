@@ -16,11 +16,14 @@ from firmsift.operators.sheet_columns import (
 from firmsift.sources.sinks import read_table, write_table
 
 
-def write_company_sheet(rows: DataFrame, folder: str) -> None:
-    """Replace `folder` by the eleven display columns, sorted by tax code, name and then `row_id` if there is one."""
+def write_company_sheet(rows: DataFrame, folder: str) -> str:
+    """Replace the sheet at `folder` and return where its files are.
+
+    It has the eleven display columns and is sorted by tax code, name and then `row_id` if there is one.
+    """
     tie_break = [name for name in ("row_id",) if name in rows.columns]
     ordered = export_columns(with_own_names(rows), *tie_break).orderBy("ma_so_thue", "ten_tieng_viet", *tie_break)
-    write_table(with_display_names(ordered.drop(*tie_break)), folder, "csv")
+    return write_table(with_display_names(ordered.drop(*tie_break)), folder, "csv")
 
 
 def read_company_sheet(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,9 @@ from firmsift.operators import enrichment, lookups
 from firmsift.operators.companies import with_key
 from firmsift.operators.joins import lookup_join
 from firmsift.operators.sheet_columns import ENRICHED_NAMES
-from firmsift.plans.job import JobResult, finish, tally
-from firmsift.sources.files import join_path
+from firmsift.plans.job import JobResult, finish, save, tally
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize, scratch_folder
-from firmsift.sources.sinks import write_table
 
 # A save is a Spark job, so the interval should be large enough to keep a cluster busy.
 DEFAULT_SAVE_EVERY = 50_000_000
@@ -46,7 +44,7 @@ def enrich_table(
 
     enriched = enrichment.attach_results(rows, store.read())
     added = {display: F.col(f"enrichment.{name}") for name, display in ENRICHED_NAMES.items()}
-    write_table(enriched.withColumns(added).drop("enrichment"), join_path(output, "companies"), file_format)
+    report |= save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
     return finish("enrichment", enriched, report)
 
 

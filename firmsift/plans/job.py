@@ -11,6 +11,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from firmsift.sources.files import join_path
+from firmsift.sources.sinks import write_table
+
 logger = logging.getLogger("firmsift")
 
 
@@ -32,8 +35,13 @@ def tally(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
     return rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).first().asDict()
 
 
+def save(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> dict[str, str]:
+    """Replace the table `name` in a job's output folder, and return the report's entry on where its files are."""
+    return {name: write_table(rows, join_path(output, name), file_format)}
+
+
 def side_by_side(*steps: Callable[[], dict[str, Any] | None]) -> dict[str, Any]:
-    """Run writes and counts that do not depend on each other at once, and merge the counts that they return."""
+    """Run writes and counts that do not depend on each other at once, and merge what they report."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -11,10 +11,9 @@ from firmsift.functions.text import null_if_empty
 from firmsift.operators import sheets
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import DISPLAY_NAMES, EXPORT_COLUMNS
-from firmsift.plans.job import JobResult, finish, logger, side_by_side, tally
-from firmsift.sources.files import exists, join_path, read_text_files
+from firmsift.plans.job import JobResult, finish, logger, save, side_by_side, tally
+from firmsift.sources.files import exists, read_text_files
 from firmsift.sources.scratch import materialize
-from firmsift.sources.sinks import write_table
 
 MAX_EXTRA_COLUMNS = 200
 OVERFLOW_COLUMN = "other_columns"
@@ -49,8 +48,8 @@ def _merge(files: DataFrame, output: str, missing_folders: list[str], file_forma
     records = sheets.sheet_records(winners, "page_no", "file_id").withColumnRenamed("page_no", "page_source")
     rows = number_rows(records, ["page_source", "record_no"])
     report = side_by_side(
-        lambda: write_table(_merged_sheet(rows), join_path(output, "companies"), file_format),
-        lambda: write_table(sheets.unreadable_files(winners), join_path(output, "unreadable_files")),
+        lambda: save(_merged_sheet(rows), output, "companies", file_format),
+        lambda: save(sheets.unreadable_files(winners), output, "unreadable_files"),
         lambda: tally(
             winners,
             n_pages_found="count(*)",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +10,9 @@ from pyspark.sql import functions as F
 from firmsift.operators import accounting, completion, listings
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import export_columns, with_display_names
-from firmsift.plans.job import JobResult, finish, side_by_side, tally
+from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
 from firmsift.settings import ALL_PAGES, DEFAULT_DIRECTORY, Directory, PageRange
-from firmsift.sources.files import join_path
 from firmsift.sources.scratch import materialize
-from firmsift.sources.sinks import write_table
-
-
-@dataclass(frozen=True)
-class MonthStages:
-    """The accepted pages, the companies listed on them, and those that passed the prefilter, completed."""
-
-    accepted: DataFrame
-    companies: DataFrame
-    verified: DataFrame
 
 
 def month_stages(
@@ -31,14 +20,19 @@ def month_stages(
     detail_fetches: DataFrame,
     directory: Directory = DEFAULT_DIRECTORY,
     pages: PageRange = ALL_PAGES,
-) -> MonthStages:
+) -> accounting.MonthStages:
+    """The tables that the export passes through, up to the completed companies."""
     # Page 1 announces the totals, so it is read even when the range leaves its companies out.
     needed = listing_fetches.where(pages.covers() | F.expr("page_no = 1"))
     read = materialize(listings.accepted_pages(listings.read_listing_pages(needed, directory)))
-    in_range = read.where(pages.covers())
-    accepted = in_range.drop("totals").unionByName(read.where("page_no = 1").select("totals"), allowMissingColumns=True)
-    companies = listings.listed_companies(in_range, directory)
-    return MonthStages(accepted, companies, completion.complete(companies.where("needs_detail"), detail_fetches, directory))
+    accepted = read.where(pages.covers())
+    companies = listings.listed_companies(accepted, directory)
+    return accounting.MonthStages(
+        announced=read.where("page_no = 1 AND loaded").select("totals.*"),
+        accepted=accepted,
+        companies=companies,
+        verified=completion.complete(companies.where("needs_detail"), detail_fetches, directory),
+    )
 
 
 def export_month(
@@ -50,18 +44,18 @@ def export_month(
 ) -> JobResult:
     """Export the companies issued in the month whose listing address is in a zone or unknown.
 
-    Replaces three folders in `output`: the CSV sheet `companies`, sorted by tax code and name; `failed_details`,
+    Replaces three tables in `output`: the CSV sheet `companies`, sorted by tax code and name; `failed_details`,
     the wanted companies whose page never loaded; and `rejected_pages`, the listing pages without a valid fetch.
     """
     stages = month_stages(listing_fetches, detail_fetches, directory, pages)
-    verified = materialize(stages.verified.select(*completion.COMPLETED_COLUMNS))
+    verified = materialize(export_columns(stages.verified, "in_month"))
     rejected = stages.accepted.where("NOT valid").select("page_no", "state", "reason", "fetch_id", "n_entries")
-    rows = number_rows(export_columns(verified.where("in_month")), completion.EXPORT_ORDER)
+    rows = number_rows(verified.where("in_month").drop("in_month"), completion.EXPORT_ORDER)
     report = side_by_side(
-        lambda: write_table(with_display_names(rows.drop("row_no")), join_path(output, "companies"), "csv"),
-        lambda: write_table(export_columns(verified.where("in_month IS NULL")), join_path(output, "failed_details")),
-        lambda: write_table(rejected, join_path(output, "rejected_pages")),
-        lambda: accounting.month_funnel(stages.accepted, stages.companies, verified).first().asDict(),
-        lambda: tally(rejected, n_invalid_pages="count_if(state = 'invalid')", n_unloaded_pages="count_if(state = 'failed')"),
+        lambda: accounting.month_funnel(replace(stages, verified=verified)).first().asDict(),
+        lambda: tally(rejected, **accounting.PAGE_PROBLEMS),
+        lambda: save(with_display_names(rows.drop("row_no")), output, "companies", "csv"),
+        lambda: save(verified.where("in_month IS NULL").drop("in_month"), output, "failed_details"),
+        lambda: save(rejected, output, "rejected_pages"),
     )
     return finish("month export", rows, report)

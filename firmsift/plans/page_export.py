@@ -75,8 +75,7 @@ def export_pages(
     report = tally(
         outputs.ledger.read().where(pages.covers()),
         n_pages_completed="count_if(loaded)",
-        n_invalid_pages="count_if(state = 'invalid')",
-        n_unloaded_pages="count_if(state = 'failed')",
+        **accounting.PAGE_PROBLEMS,
         n_before_zone_filter="coalesce(sum(n_in_month), 0)",
         n_after_zone_filter="coalesce(sum(n_kept), 0)",
     )

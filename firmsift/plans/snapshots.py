@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmsift.operators import companies, completion, details, listings, market, portal, sheets
-from firmsift.plans.job import JobResult, finish, side_by_side, tally
+from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
 from firmsift.settings import DEFAULT_DIRECTORY, PORTAL_SITE, Directory
-from firmsift.sources.files import join_path
 from firmsift.sources.scratch import materialize
 from firmsift.sources.sinks import publish, read_table, write_table
 
@@ -50,12 +49,12 @@ def complete_listed_companies(
 
 def build_company_master(rows: DataFrame, output: str) -> DataFrame:
     """Write one record per tax code to `output/companies`, and the rows without a code to `output/without_code`."""
-    master, path = companies.master_records(rows), join_path(output, "companies")
-    side_by_side(
-        lambda: write_table(master, path),
-        lambda: write_table(companies.rows_without_key(rows), join_path(output, "without_code")),
+    master = companies.master_records(rows)
+    written = side_by_side(
+        lambda: save(master, output, "companies"),
+        lambda: save(companies.rows_without_key(rows), output, "without_code"),
     )
-    return read_table(rows.sparkSession, path, master.schema)
+    return read_table(rows.sparkSession, written["companies"], master.schema)
 
 
 def summarize_months(rows: DataFrame, path: str) -> DataFrame:

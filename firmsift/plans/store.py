@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators import checkpoints, enrichment
 from firmsift.operators.lookups import RESULT_COLUMNS
-from firmsift.plans.job import JobResult, finish, side_by_side, tally
+from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
 from firmsift.sources.files import read_text_files
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
-from firmsift.sources.sinks import write_table
-from firmsift.sources.versions import finished_versions, next_version
+from firmsift.sources.versions import latest_version, next_version
 
 DOCUMENT_BYTES = 8 * 1024**2
 
@@ -40,22 +39,22 @@ def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> Data
     )
 
 
-def import_checkpoints(files: DataFrame, quarantine: str) -> JobResult:
-    """The entries of all readable checkpoints. The others are written whole to `quarantine` and give no entry."""
+def import_checkpoints(files: DataFrame, output: str) -> JobResult:
+    """The entries of all readable checkpoints. The others give none and go to `output/unreadable_checkpoints`."""
     parsed = materialize(
         checkpoints.parse_checkpoints(files).selectExpr("* EXCEPT (content)", "nvl2(entries, NULL, content) AS content")
     )
     report = side_by_side(
-        lambda: write_table(checkpoints.unreadable_checkpoints(parsed), quarantine),
+        lambda: save(checkpoints.unreadable_checkpoints(parsed), output, "unreadable_checkpoints"),
         lambda: tally(parsed, n_readable="count(entries)", n_unreadable="count_if(entries IS NULL)"),
     )
     entries = checkpoints.checkpoint_entries(parsed, "checkpoint_id", "saved_at")
     return finish("checkpoint import", entries.select("checkpoint_id", "mst", "saved_at", *RESULT_COLUMNS), report)
 
 
-def upsert_checkpoints(store: KeyedTable, files: DataFrame, quarantine: str) -> JobResult:
+def upsert_checkpoints(store: KeyedTable, files: DataFrame, output: str) -> JobResult:
     """Let each tax code's last saved entry replace the stored one. The store changes in one step."""
-    imported = import_checkpoints(files, quarantine)
+    imported = import_checkpoints(files, output)
     merged = materialize(enrichment.merged_with_checkpoints(store.read(), imported.rows))
     report = side_by_side(
         lambda: store.replace(enrichment.with_source(merged.where("action IN ('inserted', 'updated')"), "checkpoint")),
@@ -94,7 +93,7 @@ def export_checkpoint(results: DataFrame, folder: str, document_bytes: int = DOC
 
 def load_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The results in the latest finished checkpoint that `export_checkpoint` saved in `folder`."""
-    latest = next(finished_versions(spark, folder), None)
+    latest = latest_version(spark, folder)
     if latest is None:
         raise FileNotFoundError(f"no finished checkpoint in {folder}")
     documents = spark.read.text(latest, wholetext=True).toDF("content")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import DISPLAY_NAMES, ENRICHED_NAMES, require_columns, text_schema, with_own_names
 from firmsift.plans.enrich import DEFAULT_SAVE_EVERY, enrich_table
-from firmsift.plans.job import JobResult, finish
+from firmsift.plans.job import JobResult, finish, save
 from firmsift.plans.page_export import PageOutputs, export_pages
 from firmsift.settings import ALL_PAGES, DEFAULT_DIRECTORY, Directory, PageRange
-from firmsift.sources.files import is_complete, join_path
+from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
-from firmsift.sources.sinks import read_table, write_table
+from firmsift.sources.sinks import read_table
+from firmsift.sources.versions import latest_version
 
 _MERGED_SCHEMA = f"row_no bigint, page_source int, {text_schema(DISPLAY_NAMES.values())}"
 _ENRICHED_SCHEMA = f"{_MERGED_SCHEMA}, {text_schema(ENRICHED_NAMES.values())}"
@@ -41,15 +42,14 @@ def run_workflow(
     if not page_outputs.ledger.exists():
         report["by_page"] = export_pages(listing_fetches, detail_fetches, by_page, directory, pages).report
 
-    if report or not is_complete(spark, merged):
+    if report or not latest_version(spark, merged):
         page_rows = require_columns(page_outputs.pages.read()).drop("output_name")
         placed = page_rows.withColumnsRenamed({"page_no": "page_source", "row_no": "row_in_page"})
-        write_table(number_rows(placed, ["page_source", "row_in_page"]).drop("row_in_page"), merged)
-        report["merged"] = {"path": merged}
+        report |= save(number_rows(placed, ["page_source", "row_in_page"]).drop("row_in_page"), output, "merged")
 
-    if report or not is_complete(spark, join_path(enriched, "companies")):
+    if report or not latest_version(spark, join_path(enriched, "companies")):
         # A declared schema would fill in absent columns with nulls, so the check looks at the files' own.
-        require_columns(read_table(spark, merged, schema=None))
+        require_columns(read_table(spark, merged))
         rows = read_table(spark, merged, _MERGED_SCHEMA)
         report["enriched"] = enrich_table(rows, lookup_fetches, enriched, store, save_every).report
 

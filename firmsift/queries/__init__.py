@@ -3,3 +3,19 @@
 They use the default settings. Those that run a writing job give it a new folder in the shared scratch space;
 call the job in `firmsift.plans` or `firmsift.streaming` to choose the settings and the output yourself.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmsift.queries import companies, details, enrichment, exports, listings, lookups, probes, sheets, streams
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (exports, listings, details, sheets, lookups, enrichment, companies, probes, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}

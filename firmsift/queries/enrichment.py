@@ -55,8 +55,7 @@ def retry_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup results in all readable JSON checkpoints."""
-    quarantine = scratch_folder(spark, "unreadable-checkpoints")
-    return store.import_checkpoints(CHECKPOINT_FILES.read(spark, data_dir), quarantine).rows
+    return store.import_checkpoints(CHECKPOINT_FILES.read(spark, data_dir), scratch_folder(spark, "import")).rows
 
 
 def checkpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +67,8 @@ def checkpoint_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store merged with other workers' checkpoints, the last saved result of each tax code winning."""
-    files, quarantine = CHECKPOINT_FILES.read(spark, data_dir), scratch_folder(spark, "unreadable-checkpoints")
-    return store.upsert_checkpoints(_working_store(spark, data_dir), files, quarantine).rows
+    files = CHECKPOINT_FILES.read(spark, data_dir)
+    return store.upsert_checkpoints(_working_store(spark, data_dir), files, scratch_folder(spark, "upsert")).rows
 
 
 def _working_store(spark: SparkSession, data_dir: str) -> KeyedTable:

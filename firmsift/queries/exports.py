@@ -40,8 +40,7 @@ def export_company_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month export's counts stage by stage, from what the site announces to the rows exported."""
-    stages = month_stages(*_fetch_logs(spark, data_dir))
-    return accounting.month_funnel(stages.accepted, stages.companies, stages.verified)
+    return accounting.month_funnel(month_stages(*_fetch_logs(spark, data_dir)))
 
 
 def page_keep_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

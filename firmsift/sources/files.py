@@ -22,17 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder has finished."""
-    return exists(spark, join_path(folder, "_SUCCESS"))
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder with few entries; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    matching = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def read_text_files(spark: SparkSession, folders: Sequence[str], name_pattern: str) -> DataFrame:

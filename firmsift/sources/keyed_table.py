@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmsift.operators.joins import with_keys_in
-from firmsift.sources.versions import finished_versions, next_version
+from firmsift.sources.versions import finished_versions, latest_version, next_version
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -30,7 +30,7 @@ class KeyedTable:
     compact_after: int = 32
 
     def exists(self) -> bool:
-        return next(finished_versions(self.spark, self.path), None) is not None
+        return latest_version(self.spark, self.path) is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of the given keys. Later changes do not alter the DataFrame."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -18,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="firmsift-"))
+        context.setCheckpointDir(shared or _local_folder())
     return context.getCheckpointDir()
 
 
@@ -31,3 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the scratch space, for results that are costly and read repeatedly."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="firmsift-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

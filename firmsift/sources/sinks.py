@@ -1,10 +1,16 @@
-"""Writing result tables as Parquet or as CSV sheets, and reading them back unchanged."""
+"""Writing result tables as Parquet or as CSV sheets, and reading them back unchanged.
+
+A table is a folder of numbered versions, and the newest finished one is the table. Replacing it therefore takes
+effect all at once, deletes nothing, and is safe even while the old table is being read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firmsift.sources.versions import latest_version, next_version
+
 # RFC 4180 with every cell quoted, so that outer spaces, quotes, backslashes and line breaks come back as they were.
 _CSV_OPTIONS = {
     "header": True,
@@ -19,18 +25,24 @@ _CSV_OPTIONS = {
 FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Replace the table at `path`. Each partition becomes one file, so the files in name order keep the row order."""
-    writer = rows.write.format(file_format).options(maxRecordsPerFile=0, **FORMATS[file_format])
-    writer.mode("overwrite").save(path)
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
+    """Replace the table at `path` and return the folder of its new files, which in name order keep the row order."""
+    version = next_version(rows.sparkSession, path, file_format)
+    rows.write.save(version, format=file_format, maxRecordsPerFile=0, **FORMATS[file_format])
+    return version
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None, file_format: str = "parquet") -> DataFrame:
-    """Read a written table. Without a schema it has its own columns, which for CSV are all text."""
-    return spark.read.load(path, format=file_format, schema=schema, **FORMATS[file_format])
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a written table, or any plain file or folder. Without a schema, the columns of CSV are all text."""
+    files = latest_version(spark, path) or str(path)
+    # Sheets from elsewhere may end their lines in CRLF, which Spark detects unless it is told the line end.
+    options = FORMATS[file_format] | ({"lineSep": None} if files == str(path) else {})
+    given = {name: value for name, value in options.items() if value is not None}
+    return spark.read.load(files, format=file_format, schema=schema, **given)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as written, so that later steps do not compute it again."""
-    write_table(rows, path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_table(rows, path))

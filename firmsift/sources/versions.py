@@ -6,27 +6,30 @@ One job at a time may write to a folder.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-from firmsift.sources.files import child_names, is_complete, join_path
+from firmsift.sources.files import child_names, exists, join_path
 
-_VERSION_NAME = re.compile(r"([0-9]{10})-[a-z]+")
+_DIGITS = 10
 
 
 def next_version(spark: SparkSession, folder: str, kind: str) -> str:
     """The path for the next write: `<number>-<kind>`, numbered after every earlier one, finished or not."""
-    latest = max((int(match[1]) for match in _versions(spark, folder)), default=0)
-    return join_path(folder, f"{latest + 1:010d}-{kind}")
+    latest = max((int(name[:_DIGITS]) for name in _versions(spark, folder)), default=0)
+    return join_path(folder, f"{latest + 1:0{_DIGITS}d}-{kind}")
 
 
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the finished writes, the newest first."""
-    paths = (join_path(folder, match[0]) for match in reversed(_versions(spark, folder)))
-    return (path for path in paths if is_complete(spark, path))
+    paths = (join_path(folder, name) for name in reversed(_versions(spark, folder)))
+    return (path for path in paths if exists(spark, join_path(path, "_SUCCESS")))
 
 
-def _versions(spark: SparkSession, folder: str) -> list[re.Match[str]]:
-    return [match for match in map(_VERSION_NAME.fullmatch, child_names(spark, folder)) if match]
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    return next(finished_versions(spark, folder), None)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[str]:
+    return child_names(spark, folder, "[0-9]" * _DIGITS + "-*")
