@@ -39,7 +39,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--source-dirs": {"nargs": "+", "help": "run folders to use (default: all)"},
     "--month": {"default": DEFAULT_DIRECTORY.month, "help": "MM/YYYY (default: %(default)s)"},
     "--site-root": {"default": DEFAULT_DIRECTORY.site_root, "help": "the directory's URL (default: %(default)s)"},
-    "--zone-pattern": {"default": DEFAULT_DIRECTORY.zone_pattern, "help": "regular expression for a lower-case address"},
+    "--zone-pattern": {"default": DEFAULT_DIRECTORY.zone_pattern, "help": "regular expression for zone addresses"},
     "--start-page": {"type": int, "help": "first listing page"},
     "--end-page": {"type": int, "help": "last listing page"},
     "--max-pages": {"type": int, "help": "highest listing page allowed"},

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName
+from firmsift.functions.expressions import ColumnOrName
 
 _DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/((?:19|[2-9][0-9])[0-9]{2})\z"
 _YEAR_FIRST = r"\A(?:19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"

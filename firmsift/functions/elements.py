@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmsift.functions import markup
-from firmsift.functions.compose import head, let, record
+from firmsift.functions.expressions import head, let, record
 from firmsift.functions.text import normalize_space, strip_space
 
 

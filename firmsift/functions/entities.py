@@ -8,7 +8,7 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import constant, let
+from firmsift.functions.expressions import constant, let
 
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);"
 _NAMED = {f"&{name};": chr(code) for name, code in name2codepoint.items()}

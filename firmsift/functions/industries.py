@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
-from firmsift.functions.compose import ColumnOrName, head, let, record
+from firmsift.functions.expressions import ColumnOrName, constant, head, let, record
 from firmsift.functions.text import SPACE, matches, normalize_space, or_empty
 
 _MAIN_INDUSTRY_LABEL = f"(?iu)Ngành{SPACE}++nghề{SPACE}++chính"
@@ -26,7 +26,8 @@ def registered_industries() -> Column:
 
     def lists_industries(table: Column) -> Column:
         headers = F.array_join(F.transform(elements.find_all("th", inside=table), _cell_text), "\n")
-        return let(headers, lambda text: F.forall(F.lit(list(_CODE_TABLE_HEADERS)), lambda word: F.contains(text, word)))
+        words = constant(_CODE_TABLE_HEADERS, "array<string>")
+        return let(headers, lambda text: F.forall(words, lambda word: F.contains(text, word)))
 
     def first_two_cells(row: Column) -> Column:
         return F.array_remove(F.transform(F.slice(elements.find_all("td", inside=row), 1, 2), _cell_text), "")

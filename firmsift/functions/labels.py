@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import constant, let, record
+from firmsift.functions.expressions import constant, let, record
 
 Labels = Mapping[str, Sequence[str]]
 

@@ -7,8 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName, head
 from firmsift.functions.entities import decode_entities
+from firmsift.functions.expressions import ColumnOrName, head, let
 from firmsift.functions.text import matches
 
 # Every repetition of a group is possessive: Java would otherwise recurse once per repeat and overflow its stack.
@@ -21,8 +21,13 @@ _IGNORED = r"!--.*?(?:-->|\z)|[!?][^>]*+>?|/?\p{Alpha}.*"  # comments, declarati
 _MARKUP = f"(?s)<(?:{_BARE_TAG}|{_RAW_ELEMENT}|{_TAG}|{_IGNORED})"
 _NAME_AND_ATTRIBUTES = "$1$2$4$6 $3$5"
 
-# A noncharacter, which Unicode reserves for such uses. Where a page has one, it is first written as an entity.
-_CUT = "\ufdd0"
+# The character at which a page is cut. Where a page has one itself, it is first written as an entity.
+_CUT = "\x01"
+
+
+def may_have(html: ColumnOrName, name: str) -> Column:
+    """A cheap test that is false only for pages without any element of this name, which then need no parsing."""
+    return matches(html, f"<(?i:{re.escape(name)})")
 
 
 def tokenize(html: ColumnOrName) -> Column:
@@ -31,7 +36,8 @@ def tokenize(html: ColumnOrName) -> Column:
     Markup is written as 'name attributes' for a start tag, with a slash after the name if the tag closes itself,
     as '/name ' for an end tag and as ' ' for a comment. A script or style is one token without its content.
     """
-    escaped = F.replace(html, F.lit(_CUT), F.lit(f"&#{ord(_CUT)};"))
+    cut, entity = F.lit(_CUT), F.lit(f"&#{ord(_CUT)};")
+    escaped = let(html, lambda page: F.when(F.contains(page, cut), F.replace(page, cut, entity)).otherwise(page))
     return F.split(F.regexp_replace(escaped, _MARKUP, f"{_CUT}{_NAME_AND_ATTRIBUTES}{_CUT}"), _CUT)
 
 

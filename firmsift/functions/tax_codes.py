@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName, record
+from firmsift.functions.expressions import ColumnOrName, record
 from firmsift.functions.text import matches, remove_space
 
 _INTACT = r"\A[0-9]{10}(?:-[0-9]{3})?\z"

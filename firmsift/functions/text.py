@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName
+from firmsift.functions.expressions import ColumnOrName
 
 SPACE = r"\p{IsWhite_Space}"
 _NOT_SPACE = r"\P{IsWhite_Space}"

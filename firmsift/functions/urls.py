@@ -7,7 +7,7 @@ from urllib.parse import urljoin, urlsplit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName, let
+from firmsift.functions.expressions import ColumnOrName, let
 from firmsift.functions.text import matches
 
 # An absolute URL as scheme and authority, path after its first slash, and query or fragment.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from firmsift.functions.compose import ColumnOrName
-from firmsift.functions.text import comparable, matches
+from firmsift.functions.expressions import ColumnOrName
+from firmsift.functions.text import comparable, has_text, matches
 
 # Names of industrial, export-processing, economic and technology zones, with or without accents.
 ZONE_PHRASES = {
@@ -36,5 +36,5 @@ ZONE_PATTERN = "|".join([*ZONE_PHRASES.values(), whole_word("|".join(ZONE_WORDS.
 
 
 def is_zone_address(address: ColumnOrName, pattern: str = ZONE_PATTERN) -> Column:
-    """Whether the pattern occurs in the composed, space-normalized, lower-cased address. Never null."""
-    return matches(comparable(address), pattern)
+    """Whether the pattern occurs in the composed, space-normalized, lower-cased address; false if blank."""
+    return has_text(address) & matches(comparable(address), pattern)

@@ -1,4 +1,4 @@
-"""How many companies pass each stage of the two exports."""
+"""How many companies pass each stage of the two exports. The stages are stacked and counted in one aggregation."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmsift.operators.rows import stack
+
 # Aggregates over accepted pages that every export reports.
 PAGE_PROBLEMS = {"n_invalid_pages": "count_if(state = 'invalid')", "n_unloaded_pages": "count_if(state = 'failed')"}
 
@@ -23,7 +25,7 @@ class MonthStages:
 
 def month_funnel(month: MonthStages) -> DataFrame:
     """One row, from what page 1 announces to the rows of the month export."""
-    stages = _stack(
+    stages = stack(
         month.announced,
         month.accepted.select("loaded", "n_entries"),
         month.companies.select("needs_detail"),
@@ -45,7 +47,7 @@ def month_funnel(month: MonthStages) -> DataFrame:
 
 def page_funnel(accepted: DataFrame, candidates: DataFrame, completed_by_page: DataFrame) -> DataFrame:
     """One row per page, failed and empty ones included, with the share of its month's companies that are in a zone."""
-    stages = _stack(
+    stages = stack(
         accepted.select("page_no", "state", "n_entries"),
         candidates.selectExpr("page_no", "true AS to_verify"),
         completed_by_page.select("page_no", "in_zone"),
@@ -58,10 +60,3 @@ def page_funnel(accepted: DataFrame, candidates: DataFrame, completed_by_page: D
         F.expr("count_if(in_zone) AS n_kept"),
     )
     return counts.withColumn("keep_ratio", F.try_divide("n_kept", "n_in_month"))
-
-
-def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows in one table with all columns, so that a single aggregation counts every stage."""
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first

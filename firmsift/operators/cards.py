@@ -6,14 +6,13 @@ Everything is worked out inside the page's row; only what was extracted is ever
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements, markup
-from firmsift.functions.compose import ColumnOrName, group_items, head, record
-from firmsift.functions.text import SPACE, matches, or_empty
+from firmsift.functions.expressions import ColumnOrName, group_items, head, let, record
+from firmsift.functions.text import SPACE, or_empty
 from firmsift.functions.urls import resolve_url
 from firmsift.operators.pages import parse_pages
 from firmsift.operators.rows import compute_once, once_per_fetch
@@ -43,8 +42,7 @@ def company_cards(fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY)
 
 def with_entries(parsed: DataFrame, directory: Directory = DEFAULT_DIRECTORY) -> DataFrame:
     """Add `entries` to parsed pages: one per named company, in page order, merged from all the links to it."""
-    cards = F.transform(_cards(directory), lambda card: record(url=card["detail_url"], card=card))
-    merged = F.transform(group_items(cards, "url"), lambda group: _merge_cards(group["card"]))
+    merged = F.transform(group_items(_link_offers(directory), "url"), _merge_offers)
     in_page_order = F.sort_array(merged)["entry"]
     return compute_once(parsed, entries=F.filter(in_page_order, lambda entry: entry["ten_tieng_viet"] != ""))
 
@@ -89,27 +87,50 @@ def _cards(directory: Directory) -> Column:
     return F.transform(_company_links(directory), card)
 
 
-def _merge_cards(cards: Column) -> Column:
-    """The longest link text that is not just a code is the name; the first address and tax code found count."""
+def _link_offers(directory: Directory) -> Column:
+    """The name, address and tax code that each company link offers. A card is read once for all the links in it."""
 
-    def longer_name(name: Column, text: Column) -> Column:
-        return F.when((F.length(text) > F.length(name)) & ~matches(text, _ONLY_A_CODE), text).otherwise(name)
+    def offer(link: Column, card: Column) -> Column:
+        text = link["anchor_text"]
+        return let(
+            F.regexp_extract(text, _ONLY_A_CODE, 0),
+            lambda code_text: record(
+                url=link["detail_url"],
+                link_no=link["link_no"],
+                name=F.when(code_text == "", text),
+                address=card["address"],
+                code=_first_filled(F.array(card["code"], code_text)),
+            ),
+        )
 
-    def offered_code(card: Column) -> Column:
-        offers = F.array(_card_tax_code(card["card_text"]), F.regexp_extract(card["anchor_text"], _ONLY_A_CODE, 0))
-        return or_empty(head(F.array_remove(offers, "")))
+    def offers_in_card(siblings: Column) -> Column:
+        links = siblings["link"]
+        card_text = let(elements.parent_of(head(links)["element"]), lambda parent: elements.text_of(parent))
+        facts = let(card_text, lambda text: record(address=_card_address(text), code=_card_tax_code(text)))
+        return let(facts, lambda card: F.transform(links, lambda link: offer(link, card)))
 
-    def first_found(read: Callable[[Column], Column]) -> Column:
-        return F.aggregate(cards, F.lit(""), lambda found, card: F.when(found == "", read(card)).otherwise(found))
+    placed = F.transform(_company_links(directory), lambda link: record(parent=link["element"]["parent"], link=link))
+    return F.flatten(F.transform(group_items(placed, "parent"), offers_in_card))
 
-    first_card = head(cards)
+
+def _merge_offers(offers: Column) -> Column:
+    """One company's `entry`, with its longest name and its first address and tax code, and its first `link_no`."""
+
+    def longer(name: Column, other: Column) -> Column:
+        return F.when(F.length(other) > F.length(name), other).otherwise(name)
+
+    first = head(offers)
     entry = record(
-        detail_url=first_card["detail_url"],
-        ten_tieng_viet=F.aggregate(cards["anchor_text"], F.lit(""), longer_name),
-        dia_chi_listing=first_found(lambda card: _card_address(card["card_text"])),
-        ma_so_thue_listing=first_found(offered_code),
+        detail_url=first["url"],
+        ten_tieng_viet=F.aggregate(offers["name"], F.lit(""), longer),
+        dia_chi_listing=_first_filled(offers["address"]),
+        ma_so_thue_listing=_first_filled(offers["code"]),
     )
-    return record(link_no=first_card["link_no"], entry=entry)
+    return record(link_no=first["link_no"], entry=entry)
+
+
+def _first_filled(texts: Column) -> Column:
+    return or_empty(head(F.array_remove(texts, "")))
 
 
 def _card_address(card_text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import group_items
+from firmsift.functions.expressions import group_items
 from firmsift.operators.lookups import RESULT_COLUMNS
 from firmsift.operators.rows import compute_once
 

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import constant, quoted
 from firmsift.functions.dates import issued_in, parse_issue_date
+from firmsift.functions.expressions import constant, quoted
 from firmsift.functions.tax_codes import repair_tax_key, tax_key
 from firmsift.functions.text import clean_text, comparable, has_text, matches, normalize_space
 from firmsift.functions.zones import ZONE_KEYWORDS, ZONE_PATTERN, is_zone_address

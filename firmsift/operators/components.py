@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged")
-        labels = earlier.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+        relabelled = earlier.join(merged, "component", "left")
+        labels = relabelled.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 

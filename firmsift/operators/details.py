@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
-from firmsift.functions.compose import constant
 from firmsift.functions.dates import issued_in, utc_day
+from firmsift.functions.expressions import constant
 from firmsift.functions.labels import Labels, labelled_values
 from firmsift.functions.text import SPACE, decode_utf8
 from firmsift.operators.pages import parse_pages, with_lines
@@ -78,7 +78,8 @@ def with_record(pages: DataFrame, directory: Directory = DEFAULT_DIRECTORY) -> D
 
 def records(fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY) -> DataFrame:
     """One record per loaded fetch, blocked and empty pages included."""
-    return once_per_fetch(with_record(loaded(fetches).select("fetch_id", "detail_url", "fetched_at", "body"), directory))
+    pages = loaded(fetches).select("fetch_id", "detail_url", "fetched_at", "body")
+    return once_per_fetch(with_record(pages, directory))
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import constant, quoted
+from firmsift.functions.expressions import constant, quoted
 from firmsift.functions.text import comparable, has_text, normalize_space
 from firmsift.operators.companies import distinct_keys, with_key
 from firmsift.operators.joins import lookup_join
 from firmsift.operators.lookups import RESULT_COLUMNS, lookup_results
 from firmsift.operators.numbering import number_rows
-from firmsift.operators.rows import best_per_key
+from firmsift.operators.rows import best_per_key, stack
 
 FAILED_STATUS = "error"
 
@@ -75,7 +75,8 @@ def progress(rows: DataFrame, store: DataFrame, lookup_fetches: DataFrame) -> Da
 
 def retried(store: DataFrame, lookup_fetches: DataFrame, reopen: Sequence[str] = (FAILED_STATUS,)) -> DataFrame:
     """The stored entries whose status starts with one of `reopen`, with what the newer pages say instead."""
-    reopened = store.where(F.exists(constant(list(reopen), "array<string>"), lambda start: F.startswith("status", start)))
+    beginnings = constant(list(reopen), "array<string>")
+    reopened = store.where(F.exists(beginnings, lambda beginning: F.startswith("status", beginning)))
     fresh = _packed(lookup_results(lookup_fetches, reopened), "new")
     return reopened.join(fresh, "mst", "left").selectExpr(
         "mst",
@@ -103,14 +104,13 @@ def merged_with_checkpoints(store: DataFrame, checkpoint_entries: DataFrame) ->
 
 def compare_industries(**sources: DataFrame) -> DataFrame:
     """For each tax code that two or more sources give a main industry for, their values and whether they agree."""
-    offers = None
-    for source, results in sources.items():
-        offer = results.select("mst", F.lit(source).alias("source"), normalize_space("industry").alias("industry"))
-        offers = offer if offers is None else offers.unionByName(offer)
     columns = [f"{source}_industry" for source in sources]
-    side_by_side = offers.groupBy("mst").agg(
-        *(F.expr(f"max(if(source = '{source}', nullif(industry, ''), NULL)) AS {source}_industry") for source in sources)
+    offers = (
+        results.select("mst", normalize_space("industry").alias(column))
+        for column, results in zip(columns, sources.values(), strict=True)
     )
+    values = (F.expr(f"nullif(max({column}), '') AS {column}") for column in columns)
+    side_by_side = stack(*offers).groupBy("mst").agg(*values)
     given = F.array_compact(F.array(*columns))
     return (
         side_by_side.withColumn("n_sources", F.array_size(given))

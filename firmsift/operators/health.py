@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions.dates import utc_day, utc_hour
+from firmsift.operators.rows import stack, without_copies
 
 # The HTTP statuses with which a site asks a client to slow down or shuts it out.
 THROTTLING_STATUSES = (403, 429, 503)
@@ -26,7 +25,7 @@ def page_sizes(**logs: DataFrame) -> DataFrame:
             F.expr(f"CAST(octet_length({page}) AS bigint) AS n_bytes"),
         )
 
-    pages = reduce(DataFrame.unionByName, (sizes(source, log) for source, log in logs.items())).distinct()
+    pages = stack(*(sizes(source, log) for source, log in logs.items())).distinct()
     days = pages.groupBy("source", "day").agg(
         F.expr("count(*) AS n_pages"),
         F.expr("max(n_bytes) AS max_bytes"),
@@ -41,7 +40,7 @@ def hourly_health(detail_fetches: DataFrame) -> DataFrame:
         "fetch_id", utc_hour("fetched_at").alias("hour_start"), "http_status", F.expr("length(body) AS size")
     )
     return (
-        outcomes.dropDuplicates(["fetch_id"])
+        without_copies(outcomes, ["fetch_id"])
         .groupBy("hour_start")
         .agg(
             F.expr("count(*) AS n_fetches"),

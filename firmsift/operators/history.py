@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmsift.operators.rows import NEWEST_FETCH
+from firmsift.session import shuffle_partitions
 from firmsift.sources.scratch import materialize
 
 TRACKED_FIELDS = ("dia_chi", "nguoi_dai_dien", "dien_thoai", "email", "trang_thai")
 
 
-def change_history(records: DataFrame, fields: Sequence[str] = TRACKED_FIELDS, n_slices: int | None = None) -> DataFrame:
+def change_history(
+    records: DataFrame, fields: Sequence[str] = TRACKED_FIELDS, n_slices: int | None = None
+) -> DataFrame:
     """One row per URL and run of consecutive detail records with equal `fields`, with the time it was valid.
 
     Records without a tax code, mostly blocked pages, are left out. No task gets all records of a much-fetched URL:
@@ -40,7 +43,7 @@ def change_history(records: DataFrame, fields: Sequence[str] = TRACKED_FIELDS, n
 
 def _runs_per_slice(observed: DataFrame, n_slices: int | None) -> DataFrame:
     """The runs within each URL's part of a slice. The last one has no `valid_to` yet."""
-    n_slices = n_slices or int(observed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = n_slices or shuffle_partitions(observed.sparkSession)
     in_time = Window.partitionBy("detail_url", "slice").orderBy(*NEWEST_FETCH)
     return (
         observed.repartitionByRange(n_slices, "detail_url", *NEWEST_FETCH)

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import quoted
+from firmsift.functions.expressions import quoted
+from firmsift.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_BROADCAST_ROW = 48
@@ -16,7 +17,7 @@ _MAX_TRACKED_KEYS = 100_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Left or inner join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
+    """Left, inner or semi join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
 
     One pass over the key column finds the hot keys, so `rows` should be cheap to read. Their rows are spread over
     salts and only their part of the table is repeated. The result is that of the plain join.
@@ -26,7 +27,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
         return rows.join(table, key, how)
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
     # The salt does not depend on row order, so a task that runs again sends each row the same way.
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    row_hash = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), F.pmod(row_hash, F.lit(n_salts))).otherwise(0))
     salts = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, n_salts - 1).otherwise(0))
     return salted.join(table.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
@@ -36,12 +37,14 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among `keys`. Keys of a measured small size are broadcast, so that no row moves."""
     wanted = keys.select(key)
     n_bytes = wanted.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-    return rows.join(F.broadcast(wanted) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else wanted, key, "left_semi")
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    return lookup_join(rows, wanted, key, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
     """The keys that would fill half a shuffle partition on their own, and how many salts the hottest needs."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(rows.sparkSession)
     n_candidates = min(2 * n_partitions, _MAX_TRACKED_KEYS)
     n_tracked = min(max(10 * n_candidates, 1000), _MAX_TRACKED_KEYS)
     n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {n_candidates}, {n_tracked})").first()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import industries, markup
-from firmsift.functions.compose import ColumnOrName, head, let, record
+from firmsift.functions.expressions import ColumnOrName, head, let, record
 from firmsift.functions.urls import with_site
 from firmsift.operators.pages import parse_pages
 from firmsift.operators.rows import NEWEST_FETCH, best_per_key, compute_once, explode_numbered, once_per_fetch
@@ -48,7 +48,7 @@ def main_industries(fetches: DataFrame) -> DataFrame:
 
 def registered_industries(fetches: DataFrame) -> DataFrame:
     """One row per page and registered industry, in the order of the page's table."""
-    pages = parse_pages(fetches.where("html IS NOT NULL"))
+    pages = parse_pages(fetches.where(markup.may_have("html", "table")))
     listed = once_per_fetch(pages.select("fetch_id", "mst", industries.registered_industries().alias("listed")))
     return explode_numbered(listed, "listed", "position").select("fetch_id", "position", "mst", "listed.*")
 

@@ -99,4 +99,5 @@ def _phrases(companies: DataFrame, *kept: str) -> DataFrame:
 
 
 def _per_company(companies: DataFrame, model: DataFrame, verdict: Column) -> DataFrame:
-    return lookup_join(_phrases(companies, *companies.columns), model, "phrase").groupBy(*companies.columns).agg(verdict)
+    evidence = lookup_join(_phrases(companies, *companies.columns), model, "phrase")
+    return evidence.groupBy(*companies.columns).agg(verdict)

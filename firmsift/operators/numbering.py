@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName, constant, quoted
+from firmsift.functions.expressions import ColumnOrName, constant, quoted
 from firmsift.sources.scratch import materialize
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements, markup
-from firmsift.functions.compose import ColumnOrName, record
 from firmsift.functions.entities import decode_entities
+from firmsift.functions.expressions import ColumnOrName, record
 from firmsift.functions.nesting import outline
 from firmsift.functions.text import matches, split_lines
 from firmsift.operators.rows import compute_once

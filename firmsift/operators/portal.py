@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import head
+from firmsift.functions.expressions import head
 from firmsift.functions.labels import Labels, labelled_values
 from firmsift.functions.text import SPACE, literal_pattern
 from firmsift.operators.lookups import newest_follows, newest_searches
@@ -39,7 +39,9 @@ def loose_fields(fetches: DataFrame, labels: Labels = LOOSE_LABELS) -> DataFrame
 def capital_lookup(fetches: DataFrame, site: str = PORTAL_SITE) -> DataFrame:
     """For each searched tax code the industry and capital on the page that its newest search's first link leads to."""
     searches = newest_searches(fetches).select(
-        "mst", F.expr("html IS NULL AS search_failed"), F.concat(F.lit(site), head(_company_paths())).alias("detail_url")
+        "mst",
+        F.expr("html IS NULL AS search_failed"),
+        F.concat(F.lit(site), head(_company_paths())).alias("detail_url"),
     )
     pages = searches.join(newest_follows(fetches, "detail_url"), ["mst", "detail_url"], "left")
     return _with_fields(pages, LOOSE_LABELS).selectExpr(

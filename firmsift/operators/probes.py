@@ -7,16 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements, markup
-from firmsift.functions.compose import constant, head, record
+from firmsift.functions.expressions import constant, head, record
 from firmsift.functions.text import normalize_space, or_empty
 from firmsift.operators.pages import parse_pages, with_lines
-from firmsift.operators.rows import compute_once, once_per_fetch
+from firmsift.operators.rows import compute_once, once_per_fetch, stack
 
 # Words that announce the fields of interest on a company page.
 FIELD_KEYWORDS = ("Vốn điều lệ", "Ngành nghề", "Email", "Loại hình", "Đại diện", "Ngày cấp", "Trạng thái")
@@ -39,7 +38,7 @@ CLASS_PROBES = {
 def site_pages(**logs: DataFrame) -> DataFrame:
     """The loaded fetches of these logs in one table; each keyword becomes the `site` of its log."""
     tagged = (log.where("html IS NOT NULL").withColumn("site", F.lit(site)) for site, log in logs.items())
-    return reduce(DataFrame.unionByName, tagged)
+    return stack(*tagged)
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def class_matches(pages: DataFrame, probes: Mapping[str, ClassProbes] = CLASS_PR
         {site: asdict(probe) for site, probe in probes.items()},
         "map<string, struct<parts: array<string>, preview_length: int>>",
     )
-    classes = F.transform("elements", lambda element: record(name=elements.attribute(element, "class"), element=element))
+    classes = F.transform("elements", lambda each: record(name=elements.attribute(each, "class"), element=each))
     classed = compute_once(
         parse_pages(pages),
         probes=F.try_element_at(by_site, "site"),
@@ -163,7 +162,8 @@ def table_preview(pages: DataFrame, n_tables: int = 5, n_rows: int = 10, cell_le
     tables = F.slice(elements.find_all("table"), 1, n_tables)
     rows_by_table = F.transform(tables, lambda table: elements.find_all("tr", inside=table))
     previews = F.flatten(F.transform(rows_by_table, first_rows))
-    return _rows_per_page(parse_pages(pages), previews).where("row_text IS NOT NULL")
+    with_tables = pages.where(markup.may_have("html", "table"))
+    return _rows_per_page(parse_pages(with_tables), previews).where("row_text IS NOT NULL")
 
 
 def definition_pairs(pages: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def definition_pairs(pages: DataFrame) -> DataFrame:
             place=index, parent=item["parent"], tag=item["tag"], text=elements.verbatim_text_of(item)
         ),
     )
-    with_terms = pages.where(F.rlike("html", F.lit("<[dD][tT]")))
+    with_terms = pages.where(markup.may_have("html", "dt"))
     page = ("site", "fetch_id")
     backwards = Window.partitionBy(*page, "parent").orderBy(F.desc("place"))
     next_value = F.last(F.expr("if(tag = 'dd', text, NULL)"), ignorenulls=True).over(backwards)

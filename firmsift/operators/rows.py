@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.compose import ColumnOrName, record
+from firmsift.functions.expressions import ColumnOrName, record
 
 NEWEST_FETCH = ("fetched_at", "fetch_id")
 
@@ -21,6 +23,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record(**columns))))
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows in one table that has all their columns, with null where a table lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
     """For each key the row with the greatest `rank`.
 
@@ -35,6 +42,19 @@ def once_per_fetch(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates([name for name in ("site", "fetch_id") if name in rows.columns])
 
 
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream once; rows that are equal in `keys` must be equal in everything.
+
+    On a stream Spark shuffles every copy to one task before dropping it, so they are thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def explode_numbered(rows: DataFrame, items: str, number: str) -> DataFrame:
     """One row per item of the array column `items`, which then holds the item; `number` counts from 1."""
     others = [name for name in rows.columns if name != items]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firmsift.functions.compose import quoted
+from firmsift.functions.expressions import quoted
 
 # The eleven columns of a company sheet, in order, with their display names.
 DISPLAY_NAMES = {
@@ -50,8 +50,8 @@ def find_column(rows: DataFrame, name: str) -> str | None:
 
 def export_columns(rows: DataFrame, *leading: str) -> DataFrame:
     """The `leading` columns and then the eleven export columns as text, with '' for nulls and absent columns."""
-    present = set(rows.columns)
-    texts = (f"coalesce(CAST({name if name in present else 'NULL'} AS string), '') AS {name}" for name in EXPORT_COLUMNS)
+    sources = {name: name if name in rows.columns else "NULL" for name in EXPORT_COLUMNS}
+    texts = (f"coalesce(CAST({source} AS string), '') AS {name}" for name, source in sources.items())
     return rows.selectExpr(*leading, *texts)
 
 

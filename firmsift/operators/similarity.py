@@ -8,25 +8,28 @@ of these differences out. Similar names therefore share a signature, while other
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions.text import comparable
 from firmsift.operators.companies import master_records, rows_without_key
 from firmsift.operators.joins import lookup_join
-from firmsift.operators.rows import compute_once
+from firmsift.operators.rows import compute_once, stack
+from firmsift.session import shuffle_partitions
 from firmsift.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.85
-_ROUNDING = 1e-9
+
+_ROUNDING_MARGIN = 1e-9
+# Numbers of parts are rounded up to powers of this, which keeps those that a long name has to try few.
+_PART_COUNT_STEP = 1.25
 
 
 def propose_tax_codes(rows: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """For each row without a usable tax code, the codes of all companies with a similar name."""
     name = comparable("ten_tieng_viet").alias("name")
-    uncoded = rows_without_key(rows).select("row_id", name)
-    coded = master_records(rows, ["ten_tieng_viet"]).select("mst", name)
-    named = materialize(uncoded.unionByName(coded, allowMissingColumns=True))
+    masters = master_records(rows, ["ten_tieng_viet"])
+    named = materialize(stack(rows_without_key(rows).select("row_id", name), masters.select("mst", name)))
     uncoded = named.where("mst IS NULL").select("row_id", "name")
     coded = named.where("mst IS NOT NULL").select("mst", "name")
 
@@ -35,70 +38,76 @@ def propose_tax_codes(rows: DataFrame, threshold: float = MIN_SIMILARITY) -> Dat
     return lookup_join(uncoded, proposals, "name", "inner").select("row_id", "mst", "similarity")
 
 
-def similar_names(wanted: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY, radius: int = 3) -> DataFrame:
-    """Every distinct wanted `name` and offered `match` whose trigram sets have a Jaccard `similarity` of `threshold`.
+def similar_names(
+    wanted: DataFrame, offered: DataFrame, threshold: float = MIN_SIMILARITY, radius: int = 4
+) -> DataFrame:
+    """Each distinct wanted `name` and offered `match` whose trigram sets reach `threshold` in Jaccard `similarity`.
 
     The result is the same for any `radius`: one more doubles the signatures and makes chance meetings rarer.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must be above 0 and at most 1, not {threshold}")
-    sides = wanted.selectExpr("name", "true AS is_wanted").unionByName(offered.selectExpr("name", "false AS is_wanted"))
-    names = materialize(
-        sides.where("length(name) >= 3")
-        .distinct()
-        .repartition(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    max_difference = f"floor(least(w.size, o.size) * {(1 - threshold) / threshold + _ROUNDING}D)"
-    # Each differing trigram flips one bit of a bitmap, which weeds out chance meetings inside the join.
+    sides = stack(wanted.selectExpr("name", "true AS is_wanted"), offered.selectExpr("name", "false AS is_wanted"))
+    distinct = sides.where("length(name) >= 3").distinct().repartition(shuffle_partitions(sides.sparkSession), "name")
+    names = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+    ours, theirs = names.where("is_wanted"), names.where("NOT is_wanted")
+
     candidates = (
-        _signatures(names, threshold, radius, wanted=True)
-        .alias("w")
-        .join(_signatures(names, threshold, radius, wanted=False).alias("o").hint("merge"), "signature")
-        .where(f"bit_count(w.low ^ o.low) + bit_count(w.high ^ o.high) <= {max_difference}")
-        .selectExpr("w.id", "o.id AS match_id")
-        .distinct()
-        .join(names.where("is_wanted"), "id")
-        .join(names.where("NOT is_wanted").selectExpr("id AS match_id", "name AS match"), "match_id")
+        _candidates(_hashed_sets(ours), _hashed_sets(theirs), threshold, radius)
+        .join(ours, "id")
+        .join(theirs.selectExpr("id AS match_id", "name AS match"), "match_id")
     )
-    sets = compute_once(candidates, ours=F.expr(_trigrams("name")), theirs=F.expr(_trigrams("match")))
-    jaccard = F.expr("array_size(array_intersect(ours, theirs)) / array_size(array_union(ours, theirs))")
-    scored = compute_once(sets, similarity=jaccard)
+    sets = compute_once(candidates, a=_trigrams("name"), b=_trigrams("match"))
+    scored = compute_once(sets, similarity=F.expr("array_size(array_intersect(a, b)) / array_size(array_union(a, b))"))
     return scored.where(F.col("similarity") >= threshold).select("name", "match", "similarity")
 
 
-def _trigrams(text: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({text}) - 2), start -> substring({text}, start, 3)))"
-
-
-def _signatures(names: DataFrame, threshold: float, radius: int, wanted: bool) -> DataFrame:
-    """One row per name of a side and `signature`, with the name's `id`, its set's `size` and a bitmap of the set."""
-    # The offered name's size decides the number of parts, so a wanted name tries every size that could match it.
-    sizes = f"sequence(floor(size * {threshold}D), ceil(size / {threshold}D))" if wanted else "array(size)"
-    needed = f"floor(other * {(1 - threshold) / threshold + _ROUNDING}D) div {radius + 1} + 1"
-    # Rounding up to steps of a quarter keeps those tries few for long names.
-    rounded = "greatest(n, floor(power(1.25D, ceil(log(1.25D, n)))))"
-    hashed = compute_once(
-        names.where(F.col("is_wanted") == wanted), grams=F.expr(f"transform({_trigrams('name')}, gram -> xxhash64(gram))")
-    ).withColumn("size", F.array_size("grams"))
-    described = compute_once(
-        hashed,
-        low=F.expr("aggregate(grams, 0L, (bits, gram) -> if(gram < 0, bits, bits ^ shiftleft(1L, hash(gram))))"),
-        high=F.expr("aggregate(grams, 0L, (bits, gram) -> if(gram < 0, bits ^ shiftleft(1L, hash(gram)), bits))"),
-        part_counts=F.expr(f"array_distinct(transform(array_distinct(transform({sizes}, other -> {needed})), n -> {rounded}))"),
-    )
-    name_columns = ("id", "size", "low", "high")
-    parts = (
-        described.selectExpr(*name_columns, "grams", "explode(part_counts) AS n_parts")
-        .selectExpr(
-            *name_columns,
-            """inline(transform(sequence(0, n_parts - 1), part -> struct(
-                 xxhash64(n_parts, part) AS part,
-                 filter(grams, gram -> pmod(shiftright(gram, 16), n_parts) = part) AS grams)))""",
-        )
-    )
-    # A mask keeps the trigrams whose low bits have an odd overlap with it. Any `radius` vectors of radius + 1 bits
-    # have an even overlap with some mask other than 0.
-    halves = f"""transform(sequence(1L, {2 ** (radius + 1) - 1}L), mask -> aggregate(
-                   grams, xxhash64(part, mask), (kept, gram) -> if(bit_count(gram & mask) % 2 = 1, kept ^ gram, kept)))"""
-    return parts.selectExpr(*name_columns, f"explode({halves}) AS signature")
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def _hashed_sets(names: DataFrame) -> DataFrame:
+    """Each name's hashed `grams`, and a `sketch` of its id, their number and 128 bits of which each gram flips one."""
+    hashed = compute_once(names, grams=F.transform(_trigrams("name"), lambda gram: F.xxhash64(gram)))
+    bitmap = "aggregate(grams, 0L, (bits, gram) -> if({}, bits ^ shiftleft(1L, hash(gram)), bits))"
+    low, high = bitmap.format("gram < 0"), bitmap.format("gram >= 0")
+    return compute_once(hashed, sketch=F.expr(f"struct(id, array_size(grams) AS size, {low} AS low, {high} AS high)"))
+
+
+def _candidates(wanted: DataFrame, offered: DataFrame, threshold: float, radius: int) -> DataFrame:
+    """The `id` and `match_id` of all similar sets, and of a few others."""
+
+    def most_differences(size: Column) -> Column:
+        return F.floor(size * ((1 - threshold) / threshold + _ROUNDING_MARGIN))
+
+    def part_count(size: Column) -> Column:
+        needed = F.floor(most_differences(size) / (radius + 1)) + 1
+        return F.greatest(needed, F.floor(F.pow(_PART_COUNT_STEP, F.ceil(F.log(_PART_COUNT_STEP, needed)))))
+
+    # The offered set's size decides the number of parts, so a wanted set tries every size that could match it.
+    size = F.col("sketch.size")
+    possible_sizes = F.sequence(F.floor(size * threshold), F.ceil(size / threshold))
+    ours = _signatures(wanted, F.array_distinct(F.transform(possible_sizes, part_count)), radius)
+    theirs = _signatures(offered, F.array(part_count(size)), radius)
+    met = ours.toDF("a", "signature").join(theirs.toDF("b", "signature").hint("merge"), "signature")
+    # Sets differ in at least as many grams as their bitmaps in bits, so chance meetings never leave the join.
+    differing_bits = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
+    close = met.where(differing_bits <= most_differences(F.least("a.size", "b.size")))
+    return close.selectExpr("a.id AS id", "b.id AS match_id").distinct()
+
+
+def _signatures(sets: DataFrame, part_counts: Column, radius: int) -> DataFrame:
+    """One row with the `sketch` for each `signature` of a set.
+
+    A mask of radius + 1 bits keeps the grams whose hash has an odd number of those bits, and its signature is their
+    XOR. For any `radius` grams some mask other than 0 keeps none. The XOR for a mask is that of the XORs for its
+    single bits, so only those are computed from the grams.
+    """
+    in_part = "filter(grams, gram -> pmod(shiftright(gram, 16), n_parts) = part)"
+    for_bit = "aggregate(own, 0L, (kept, gram) -> if(getbit(gram, bit) = 1, kept ^ gram, kept))"
+    for_each_bit = f"transform(array({in_part}), own -> transform(sequence(0, {radius}), bit -> {for_bit}))[0]"
+    doubled = "concat(found, transform(found, signature -> signature ^ added))"
+    for_each_mask = f"aggregate({for_each_bit}, array(xxhash64(n_parts, part)), (found, added) -> {doubled})"
+    signatures = f"transform(sequence(0, n_parts - 1), part -> slice({for_each_mask}, 2, {2 ** (radius + 1) - 1}))"
+    tries = sets.select("sketch", "grams", F.explode(part_counts).alias("n_parts"))
+    return tries.selectExpr("sketch", f"explode(array_distinct(flatten({signatures}))) AS signature")

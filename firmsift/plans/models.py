@@ -37,4 +37,5 @@ def train_zone_model(rows: DataFrame, model_path: str) -> JobResult:
     examples = materialize(name_models.zone_examples(rows))
     weights = publish(name_models.fit_zone_weights(examples.where("split = 'train'")), model_path)
     scored = materialize(name_models.apply_zone_weights(examples, weights).drop("ten_tieng_viet"))
-    return finish("zone model", scored, {"test_area_under_roc": name_models.area_under_roc(scored.where("split = 'test'"))})
+    area = name_models.area_under_roc(scored.where("split = 'test'"))
+    return finish("zone model", scored, {"test_area_under_roc": area})

@@ -25,10 +25,13 @@ def check_sheets(files: DataFrame, quarantine: str) -> DataFrame:
     return checks
 
 
-def read_sheets(files: DataFrame) -> JobResult:
-    """The records of all readable sheets; the report counts the files that were skipped."""
+def read_sheets(files: DataFrame, output: str) -> JobResult:
+    """The records of all readable sheets. The others are skipped and listed in `output/unreadable_files`."""
     parsed = materialize(sheets.parse_sheets(files).drop("content", "written"))
-    report = tally(parsed, n_files="count(*)", n_unreadable="count(problem)", first_unreadable="min(nvl2(problem, file_id, NULL))")
+    report = side_by_side(
+        lambda: tally(parsed, n_files="count(*)", n_unreadable="count(problem)"),
+        lambda: save(sheets.unreadable_files(parsed), output, "unreadable_files"),
+    )
     return finish("sheet reading", sheets.sheet_records(parsed, "file_id"), report)
 
 
@@ -41,8 +44,8 @@ def complete_listed_companies(
     listing_fetches: DataFrame, detail_fetches: DataFrame, failed: str, directory: Directory = DEFAULT_DIRECTORY
 ) -> DataFrame:
     """Every listed company, completed and unfiltered. Those whose page never loaded are also written to `failed`."""
-    entries = listings.read_companies(listing_fetches, directory)
-    completed = materialize(completion.complete(entries, detail_fetches, directory).select(*completion.COMPLETED_COLUMNS))
+    listed = completion.complete(listings.read_companies(listing_fetches, directory), detail_fetches, directory)
+    completed = materialize(listed.select(*completion.COMPLETED_COLUMNS))
     write_table(completed.where("in_month IS NULL"), failed)
     return completed
 

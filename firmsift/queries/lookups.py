@@ -30,6 +30,11 @@ def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_results(LOOKUP_FETCHES.read(spark, data_dir))
 
 
+def lookup_loose_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry and capital on each lookup page by labels alone, a cross-check of the rules that rely on its layout."""
+    return portal.loose_fields(LOOKUP_FETCHES.read_spread(spark, data_dir))
+
+
 def portal_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths in the portal's result pages that carry the searched tax code."""
     return portal.detail_links(PORTAL_FETCHES.read(spark, data_dir))

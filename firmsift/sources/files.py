@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from firmsift.session import shuffle_partitions
+
 _LISTING = "source_dir string, uri string, file_name string, modified_ns bigint"
 
 
@@ -17,6 +20,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI; one without a scheme lies on Spark's default file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -64,7 +73,7 @@ def read_text_files(spark: SparkSession, folders: Sequence[str], name_pattern: s
         spark.createDataFrame(wanted)
         .mapInArrow(list_folders, _LISTING)
         .where(F.rlike("file_name", F.lit(name_pattern)))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source_dir", "file_name")
+        .repartition(shuffle_partitions(spark), "source_dir", "file_name")
         .mapInArrow(read_files, f"{_LISTING}, content string")
         .selectExpr(
             "xxhash64(source_dir, file_name) AS file_id",
@@ -98,10 +107,10 @@ def write_text_files(files: DataFrame, folder: str) -> None:
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+    return full_uri(spark, path).replace("s3a://", "s3://", 1)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -9,17 +9,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.sources.files import join_path
+from firmsift.sources.files import full_uri, join_path
 
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        # Spark makes a subfolder for each application. The setting may also be younger than the application.
+        if not current or full_uri(spark, current) != full_uri(spark, join_path(shared, current.rpartition("/")[2])):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or _local_folder())
+        context.setCheckpointDir(_local_folder())
     return context.getCheckpointDir()
 
 

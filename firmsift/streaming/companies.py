@@ -17,6 +17,7 @@ from firmsift.sources.tables import COMPANY_ROWS, spread
 from firmsift.streaming.runner import beating_stored, run_stream
 
 _FILE_SCHEMA = "file_id bigint, source_dir string, file_name string"
+_WINNER_SCHEMA = f"page_no int, {_FILE_SCHEMA}, modified_at timestamp"
 _MERGED_SCHEMA = f"page_source int, record_no int, file_id bigint, {text_schema(EXPORT_COLUMNS)}"
 _ENRICHED_SCHEMA = f"{COMPANY_ROWS.schema}, {text_schema(['mst', 'source', *lookups.RESULT_COLUMNS])}"
 
@@ -28,7 +29,7 @@ def follow_merge(file_stream: DataFrame, output: str, every: str | None = None)
     """
     spark = file_stream.sparkSession
     merged = KeyedTable(spark, join_path(output, "companies"), "page_source", _MERGED_SCHEMA)
-    winners = KeyedTable(spark, join_path(output, "winners"), "page_no", f"page_no int, {_FILE_SCHEMA}, modified_at timestamp")
+    winners = KeyedTable(spark, join_path(output, "winners"), "page_no", _WINNER_SCHEMA)
     unreadable = KeyedTable(spark, join_path(output, "unreadable_files"), "file_id", f"{_FILE_SCHEMA}, reason string")
 
     def handle(files: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmsift.operators import details, health, listings
-from firmsift.operators.rows import NEWEST_FETCH
+from firmsift.operators.rows import NEWEST_FETCH, without_copies
 from firmsift.operators.sheet_columns import text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
@@ -24,9 +24,9 @@ def follow_link_frontier(
 ) -> KeyedTable:
     """Keep `output/queue`: each company page once, from the first listing that shows it may be in a zone."""
     entries = listings.explode_entries(listings.read_listing_pages(listing_stream, directory), *NEWEST_FETCH)
-    sightings = listings.prefilter(entries, directory).where("needs_detail").select("detail_url", "page_no", *NEWEST_FETCH)
+    sightings = listings.prefilter(entries, directory).where("needs_detail")
     queue = (
-        sightings.dropDuplicates(["fetch_id", "detail_url"])
+        without_copies(sightings.select("detail_url", "page_no", *NEWEST_FETCH), ["fetch_id", "detail_url"])
         .groupBy("detail_url")
         .agg(
             F.expr("min(fetched_at) AS first_seen"),
@@ -67,8 +67,8 @@ def record_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def newer_records(detail_fetches: DataFrame, records: KeyedTable, directory: Directory) -> DataFrame:
     """The records of those pages in a batch that are newer than the table's. No other page is parsed."""
-    newest = details.latest_fetches(details.loaded(detail_fetches).select("detail_url", "fetch_id", "fetched_at", "body"))
-    return details.with_record(beating_stored(newest, records, NEWEST_FETCH), directory)
+    pages = details.loaded(detail_fetches).select("detail_url", "fetch_id", "fetched_at", "body")
+    return details.with_record(beating_stored(details.latest_fetches(pages), records, NEWEST_FETCH), directory)
 
 
 def _mirror(aggregate: DataFrame, output: str, name: str, key: str, every: str | None) -> KeyedTable:

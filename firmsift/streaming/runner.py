@@ -42,4 +42,5 @@ def beating_stored(
         return candidates
     ranking = F.struct(*map(F.expr, rank))
     stored = table.read(keys=candidates).select(table.key, ranking.alias("_stored"))
-    return candidates.join(stored, table.key, "left").where(F.isnull("_stored") | beats(ranking, F.col("_stored"))).drop("_stored")
+    wins = F.isnull("_stored") | beats(ranking, F.col("_stored"))
+    return candidates.join(stored, table.key, "left").where(wins).drop("_stored")

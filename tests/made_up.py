@@ -29,24 +29,26 @@ ZONE_ADDRESSES = [
     "Cụm công nghiệp, CCN 5, KhuCN",
 ]
 OTHER_ADDRESSES = ["số 5 đường CN11", "đkcn, Tỉnh B", "kcn_1", "12kcn", "ệkcx x", "Tòa nhà Công Nghệ"]
-DATES = ["10/02/2026"] * 6 + ["31/02/2026", "1/2/2026", "2026-02-03", "10/02/2026 (x)", "01/01/1899", " 02/2026", "2026-2-3"]
+ODD_DATES = ["31/02/2026", "1/2/2026", "2026-02-03", "10/02/2026 (x)", "01/01/1899", " 02/2026", "2026-2-3"]
+DATES = ["10/02/2026"] * 6 + ODD_DATES
 SOUP = [
     *("<div>", "</div>", "<DIV class='tax-info  detail'>", "</DIV >", "<p>", "</p>", "<li>", "</li>", "<b>", "</b>"),
     *("<br>", "</br>", "<br/>", "<div/>", "<x-y a=b/>", "</x-y>", '<span title="a > b" class=result-item>', "</span>"),
     *("<h1>", "</h1>", "<h1/>", "<title>", "</title>", "<template>", "</template>", "</template>", "<template/>"),
     *("<!-- <a href='/x-com-0.htm'>Email: x</a> -->", "<!DOCTYPE html>", "<?xml ?>", "<!--> -->", "<script/>"),
     *("<script>if(a<b){x='</p></scripts>Email: y'}</script>", "<STYLE a='>'>li>a{}</style >", "<scripts>", "<i =x>"),
-    *("a < b", "<3", "</ x>", "<>", " ", "\n", "\xa0", "\r\n", "\x1c", "\x1f", " ", "᠎", "﷐", "😀", "İ"),
+    *("a < b", "<3", "</ x>", "<>", " ", "\n", "\xa0", "\r\n", "\x1c", "\x1f", "\u2028", "\u180e", "\x01", "😀", "İ"),
     *("&amp;lt;", "&nbsp;", "&#7879;", "&#X1ec7;", "&#128512;", "&#xFEFF;", "&#10;", "&#150;", "&#0;", "&#xD800;"),
     *("&#99999999999999999999;", "&#00065;", "&apos;", "&amp", "&am<i></i>p;", "&Ocirc;", "văn bản", ":", "x  y"),
 ]
 LISTING_PARTS = [
-    *("</a>", "</a>", "Địa chỉ:", "ĐỊA CHỈ :", "Mã số thuế :", "mã số thuế: 0012-3", "0000000007", "KCN 9", "<a name=x>"),
-    *("<a href>", '<a href="">', "<a data-href='/a-com-1.htm'>", '<a href="/a-com-1.html">', '<a href="/a-com-1.htm#x">'),
-    *("<A HREF=/a-com-2.htm>", "<a title='href=/no' href='a-com-3.htm'>", '<a href="../x/.././a-com-4.htm">'),
-    *('<a href="//danhba.example/a-com-5.htm"/>', '<a href="http://other.example/a-com-6.htm">', "<a href=?a-com-.htm>"),
-    *('<a href="/a&#45;com-7.htm" href="/b">', '<a href="/x//../y/..?q=/../a-com-8.htm">', '<a href = "/a-com-9.htm">'),
-    *('<a href="/thang-02/2026/page-14">', '<a href="/thang-01/2026/page-99">', "tìm thấy\xa01.234,5 hồ sơ công ty"),
+    *("</a>", "</a>", "Địa chỉ:", "ĐỊA CHỈ :", "Mã số thuế :", "mã số thuế: 0012-3", "0000000007", "KCN 9"),
+    *("<a name=x>", "<a href>", '<a href="">', "<a data-href='/a-com-1.htm'>", '<a href="/a-com-1.html">'),
+    *('<a href="/a-com-1.htm#x">', "<A HREF=/a-com-2.htm>", "<a title='href=/no' href='a-com-3.htm'>"),
+    *('<a href="../x/.././a-com-4.htm">', '<a href="//danhba.example/a-com-5.htm"/>'),
+    *('<a href="http://other.example/a-com-6.htm">', "<a href=?a-com-.htm>", '<a href="/a&#45;com-7.htm" href="/b">'),
+    *('<a href="/x//../y/..?q=/../a-com-8.htm">', '<a href = "/a-com-9.htm">', '<a href="/thang-02/2026/page-14">'),
+    *('<a href="/thang-01/2026/page-99">', "tìm thấy\xa01.234,5 hồ sơ công ty"),
     *('<a href="/thang-02/2026/page-99999999999999999999">', "TÌM THẤY . HỒ SƠ CÔNG TY"),
 ]
 DETAIL_PARTS = [
@@ -57,10 +59,21 @@ DETAIL_PARTS = [
 LOOKUP_PARTS = [
     *("<table>", "<table class='x table-taxinfo'>", "<table class=table-taxinfo2>", "</table>", "<tr>", "</tr>"),
     *("<td>", "</td>", "<td></td>", "<th>Mã</th>", "<th>Ngành</th>", "<tr><td>01</td><td>Dệt <b>l</b>ụa</td></tr>"),
-    *("<table><tr><th>Mã Ngành</th></tr>", "<tr><td>02</td><td> </td></tr>", "NGÀNH\nNGHỀ CHÍNH", "Ngành nghề chính: May"),
-    "<table class=table-taxinfo><tr><td>Ngành <b>nghề</b> chính</td><th>-</th><td>Mộc</td></tr>",
-    *("<dl>", "</dl>", "<dt>", "<dt> Vốn điều lệ </dt>", "<dd>5  tỷ</dd>", "<dd></dd>", "<DT>Loại hình:</DT>", "x" * 210),
-    *("Ngành nghề kinh doanh", "Vốn điều lệ 9", "<input name=q>", "<INPUT data-name=a TYPE='text' placeholder='&lt;'>"),
+    *("<table><tr><th>Mã Ngành</th></tr>", "<tr><td>02</td><td> </td></tr>", "NGÀNH\nNGHỀ CHÍNH"),
+    "Ngành nghề chính: May",
+    *("<table class=table-taxinfo><tr><td>Ngành <b>nghề</b> chính</td><th>-</th><td>Mộc</td></tr>", "<dl>", "</dl>"),
+    *("<dt>", "<dt> Vốn điều lệ </dt>", "<dd>5  tỷ</dd>", "<dd></dd>", "<DT>Loại hình:</DT>", "x" * 210),
+    *("Ngành nghề kinh doanh", "Vốn điều lệ 9", "<input name=q>"),
+    "<INPUT data-name=a TYPE='text' placeholder='&lt;'>",
+]
+BROKEN_BYTES = [b"", b"\xff~1", b"\xef\xbf\xef\xbf\xbd~0", b"\xc0\xaf", b"\xed\xa0\x80", b"\xef\xbb\xbf\xf4\x90"]
+FILE_NAMES = ["page_{:03d}.csv"] * 6 + ["page_{:04d}.csv", "Page_{}.csv", "page_{}.csv\n", "page_{:010d}.csv"]
+DAMAGED_CODES = [" 00000 00012\xa0", "13", "14.0", "0000000015.0"]
+INDUSTRY_LISTS = ["01 - Dệt; lụa; 02 - May; 01 - Dệt", "x 3 - y;4 - z", "5 - ; 6 - x", "", None]
+ODD_DOCUMENTS = [
+    *("{}", "[]", "null", "", '{"a": null}', '{"a": {}, "b": 1}', '{"a": {}} x', "{'a': {}}", '{"a": {"status": NaN}}'),
+    *('{"a": {"status": "x"}, "b": {}, "a": {"industry": "y"}}', '{"a": {}}, "seal": "0"}', '{"a": ""}', '{"a": []}'),
+    '{"a": {"status": 1.5, "industry": {"x": [1, "é", null]}, "industry_codes": true, "capital": 1}}',
 ]
 
 
@@ -80,7 +93,8 @@ def listing_fetch(fetch_id, page_no, html, minute=0):
 
 def detail_fetch(fetch_id, number, body, minute=0, error=None, http_status=None):
     at, url = START + timedelta(minutes=minute), company_url(number)
-    return {"fetch_id": fetch_id, "detail_url": url, "fetched_at": at, "http_status": http_status, "error": error, "body": body}
+    outcome = {"http_status": http_status, "error": error, "body": body}
+    return {"fetch_id": fetch_id, "detail_url": url, "fetched_at": at} | outcome
 
 
 def page_file(file_id, file_name, content, source_dir="run_a", minute=0):
@@ -98,6 +112,9 @@ class Maker:
     def minute(self):
         return 45 * self.random.randrange(4)
 
+    def address(self):
+        return self.any_of("", *ZONE_ADDRESSES, *OTHER_ADDRESSES[:3])
+
     def soup(self, parts, most=25):
         return "".join(self.any_of(*self.any_of(SOUP, parts)) for _ in range(self.random.randrange(most)))
 
@@ -110,18 +127,18 @@ class Maker:
 
     def listing(self, fetch_id):
         numbers = [0, *self.random.sample(range(1, 40), self.random.randrange(9))]
-        cards = (card(n, self.any_of("", *ZONE_ADDRESSES, *OTHER_ADDRESSES[:3]), self.any_of(None, "😀", "12")) for n in numbers)
+        cards = (card(number, self.address(), self.any_of(None, "😀", "12")) for number in numbers)
         html = self.any_of(HEADING, HEADING, HEADING.upper()) + "".join(cards) + self.soup(LISTING_PARTS, 60)
         page_no = self.any_of(1, *self.random.sample([2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 1000], 2))
         return listing_fetch(fetch_id, page_no, None if page_no == 5 else self.damaged(html), self.minute())
 
     def detail(self, fetch_id):
-        facts = f"<p>Ngày cấp: {self.any_of(*DATES)}</p><p>Địa chỉ:</p>{self.any_of('', *ZONE_ADDRESSES, *OTHER_ADDRESSES[:2])}"
+        facts = f"<p>Ngày cấp: {self.any_of(*DATES)}</p><p>Địa chỉ:</p>{self.address()}"
         html = self.damaged(self.soup(DETAIL_PARTS, 8) + facts + self.soup(DETAIL_PARTS, 30))
         body = None if html is None else self.any_of(html, html, "<p>MST: 1</p>").encode()
         if body:
             at = self.random.randrange(len(body))
-            junk = self.any_of(b"", b"\xff~1", b"\xef\xbf\xef\xbf\xbd~0", b"\xc0\xaf", b"\xed\xa0\x80", b"\xef\xbb\xbf\xf4\x90")
+            junk = self.any_of(*BROKEN_BYTES)
             body = body[:at] + junk + body[at:]
         number = self.any_of(0, *self.random.sample(range(44), 2))
         error = self.any_of("HTTPError", "TimeoutError", None)
@@ -130,7 +147,7 @@ class Maker:
     def search(self, fetch_id, site, path):
         code = self.any_of(*CODES[10:])
         own = path.format(code)
-        links = [f'<a href="{own}">', f'<a href="{own}">', f'<a href="{site}{own}">{code}', f'<a href="{own.upper()}x.html">']
+        links = [f'<a href="{own}">'] * 2 + [f'<a href="{site}{own}">{code}', f'<a href="{own.upper()}x.html">']
         return {
             "fetch_id": fetch_id,
             "mst": code,
@@ -143,27 +160,29 @@ class Maker:
 
     def sheet(self, file_id):
         def written(cell):
-            return '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\r\n') or self.random.random() < 0.2 else cell
+            in_quotes = set(cell) & set('",\r\n') or self.random.random() < 0.2
+            return '"' + cell.replace('"', '""') + '"' if in_quotes else cell
 
         names = [*HEADERS.values(), "ma_so_thue", "Địa chỉ", "Link chi tiết", "Người phụ trách", "EMAIL", "", "a.b`"]
         header = self.any_of(list(HEADERS.values()), self.random.sample(names, self.random.randrange(1, 12)))
-        cells = ["", "", "007", " x ", "nan", 'a"b', "a\\", "a\r\n\nb", "﻿", *ZONE_ADDRESSES[:4]]
+        cells = ["", "", "007", " x ", "nan", 'a"b', "a\\", "a\r\n\nb", "\ufeff", *ZONE_ADDRESSES[:4]]
         records = [self.random.choices(cells, k=len(header)) for _ in range(self.random.randrange(6))]
         line_end = self.any_of("\n", "\r\n", "\n\r\n")
-        text = self.any_of("", "﻿", "\n") + line_end.join(",".join(map(written, row)) for row in [header, *records])
+        text = self.any_of("", "\ufeff", "\n")
+        text += line_end.join(",".join(map(written, row)) for row in [header, *records])
         text += self.any_of(*["", line_end] * 6, "\n,", '\na"b', '\n"a"b', "\r", '\n""')
         page = self.any_of(0, 1, 1, 1, 1000, *range(2, 20))
-        name = self.any_of(*["page_{:03d}.csv"] * 6, "page_{:04d}.csv", "Page_{}.csv", "page_{}.csv\n", "page_{:010d}.csv")
-        return page_file(file_id, name.format(page), self.damaged(text), self.any_of("a", "b", "../c", "Z"), self.minute())
+        name = self.any_of(*FILE_NAMES).format(page)
+        return page_file(file_id, name, self.damaged(text), self.any_of("a", "b", "../c", "Z"), self.minute())
 
     def company(self, row_id):
         words = self.random.choices(["Vải Lưới", "Hoa", "Hòa", "Sen", "😀"], k=self.random.randrange(4))
         name = " ".join(["CÔNG TY TNHH SẢN XUẤT", *words])
-        texts = None, "", " \xa0", ' a,"b"\\', "x\r\ny\rz\n", "nan", "#\x00", "﻿", '""', "ΟΔΟΣ İ", "\t", "null"
+        texts = None, "", " \xa0", ' a,"b"\\', "x\r\ny\rz\n", "nan", "#\x00", "\ufeff", '""', "ΟΔΟΣ İ", "\t", "null"
         return dict(zip(HEADERS, self.random.choices(texts, k=len(HEADERS)), strict=True)) | {
             "row_id": row_id,
-            "ten_tieng_viet": self.any_of(name, name, decomposed(name).lower(), f" {name}x", "ab", "￮", None),
-            "ma_so_thue": self.any_of(*CODES, *CODES[:1] * 25, *[None] * 8, " 00000 00012\xa0", "13", "14.0", "0000000015.0"),
+            "ten_tieng_viet": self.any_of(name, name, decomposed(name).lower(), f" {name}x", "ab", "\uffee", None),
+            "ma_so_thue": self.any_of(*CODES, *CODES[:1] * 25, *[None] * 8, *DAMAGED_CODES),
             "dia_chi": self.any_of(*ZONE_ADDRESSES, *OTHER_ADDRESSES, *texts[:3]),
             "dien_thoai": self.any_of(None, "1234567", f"(00) 0000.{self.random.randrange(400):03d}"),
             "email": self.any_of(None, "không có", f" {self.any_of('a', 'A')}{self.random.randrange(400)}@x.example"),
@@ -176,22 +195,17 @@ class Maker:
         return {
             "status": self.any_of("ok", "ok", "ok_but_empty", "not_found", "error:TimeoutException", "error", "Error"),
             "industry": self.any_of("May", " MAY ", decomposed("Mộc"), "", None, "\xa0", '"/\\\n\t 😀'),
-            "industry_codes": self.any_of("01 - Dệt; lụa; 02 - May; 01 - Dệt", "x 3 - y;4 - z", "5 - ; 6 - x", "", None),
+            "industry_codes": self.any_of(*INDUSTRY_LISTS),
         }
 
     def checkpoint(self, checkpoint_id):
         document = {code: self.result() for code in self.random.sample(CODES, 3)}
-        odd_documents = [
-            *("{}", "[]", "null", "", '{"a": null}', '{"a": {}, "b": 1}', '{"a": {}} x', "{'a': {}}", '{"a": {"status": NaN}}'),
-            *('{"a": {"status": "x"}, "b": {}, "a": {"industry": "y"}}', '{"a": {}}, "seal": "0"}', '{"a": ""}', '{"a": []}'),
-            '{"a": {"status": 1.5, "industry": {"x": [1, "é", null]}, "industry_codes": true, "capital": 1}}',
-        ]
         regular = self.damaged(json.dumps(document, indent=2, ensure_ascii=self.any_of(True, False)))
         return {
             "checkpoint_id": checkpoint_id,
             "file_path": "worker/checkpoint.json",
             "saved_at": START + timedelta(minutes=self.minute()),
-            "content": odd_documents[checkpoint_id] if checkpoint_id < len(odd_documents) else regular,
+            "content": ODD_DOCUMENTS[checkpoint_id] if checkpoint_id < len(ODD_DOCUMENTS) else regular,
         }
 
 

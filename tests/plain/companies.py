@@ -10,7 +10,8 @@ CLEANED = ["ten_tieng_viet", "ten_tieng_anh", "dia_chi", "nguoi_dai_dien"]
 
 
 def rows_by_key(tables):
-    groups = grouped(sorted(tables["company_rows"], key=lambda row: row["row_id"]), lambda row: key_of(row["ma_so_thue"]))
+    in_order = sorted(tables["company_rows"], key=lambda row: row["row_id"])
+    groups = grouped(in_order, lambda row: key_of(row["ma_so_thue"]))
     return {key: rows for key, rows in groups.items() if key}
 
 
@@ -55,7 +56,10 @@ def normalize_company_rows(tables):
 
 
 def date_of(text):
-    forms = "(?P<day>[0-9]{1,2})/(?P<month>[0-9]{1,2})/(?P<year>[0-9]{4})", "(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})"
+    forms = [
+        "(?P<day>[0-9]{1,2})/(?P<month>[0-9]{1,2})/(?P<year>[0-9]{4})",
+        "(?P<year>[0-9]{4})-(?P<month>[0-9]{2})-(?P<day>[0-9]{2})",
+    ]
     for found in filter(None, (re.fullmatch(form, text) for form in forms)):
         try:
             day = date(**{part: int(digits) for part, digits in found.groupdict().items()})
@@ -85,7 +89,8 @@ def tax_code_audit(tables):
 
 
 def distinct_tax_codes(tables):
-    return [(key, place, rows[0]["row_id"], len(rows)) for place, (key, rows) in enumerate(rows_by_key(tables).items(), 1)]
+    for position, (key, rows) in enumerate(rows_by_key(tables).items(), 1):
+        yield key, position, rows[0]["row_id"], len(rows)
 
 
 def remaining_tax_codes(tables):

@@ -3,8 +3,20 @@
 import re
 from collections import Counter, namedtuple
 from itertools import groupby
-
-from tests.plain.text import MONTH, WS, distinct_fetches, fold, grouped, in_zone, labelled_value, loaded, newest, numbered
+from operator import attrgetter
+
+from tests.plain.text import (
+    MONTH,
+    WS,
+    distinct_fetches,
+    fold,
+    grouped,
+    in_zone,
+    labelled_value,
+    loaded,
+    newest,
+    numbered,
+)
 from tests.plain.tree import parse
 
 LABELS = {
@@ -18,6 +30,7 @@ LABELS = {
     "ngay_cap": ["Ngày cấp", "Ngày hoạt động"],
     "trang_thai": ["Trạng thái"],
 }
+TRACKED = attrgetter("dia_chi", "nguoi_dai_dien", "dien_thoai", "email", "trang_thai")
 Card = namedtuple("Card", "link_no url text card_text address code")
 Entry = namedtuple("Entry", "url page entry_no name address code")
 Record = namedtuple("Record", ["heading", *LABELS, "in_month"])
@@ -25,7 +38,8 @@ Company = namedtuple("Company", ["url", "page", "name", *LABELS, "in_month", "no
 
 
 def resolve(href):
-    scheme, authority, path, rest = re.fullmatch(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)", href).groups()
+    parts = re.fullmatch(r"(?s)([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)", href)
+    scheme, authority, path, rest = parts.groups()
     if not scheme and not authority:
         authority, path = "//danhba.example", path if path.startswith("/") else "/" + path
     if path.startswith("/"):
@@ -61,7 +75,8 @@ def entries_of(fetch):
 
 
 def check(fetch):
-    heading_ok, n_entries = f"Danh sách công ty thành lập tháng {MONTH}" in (fetch["html"] or ""), len(entries_of(fetch))
+    heading_ok = f"Danh sách công ty thành lập tháng {MONTH}" in (fetch["html"] or "")
+    n_entries = len(entries_of(fetch))
     reasons = {"not_loaded": fetch["html"] is None, "no_heading": not heading_ok, "too_few_entries": n_entries < 5}
     reason = next(filter(reasons.get, reasons), None)
     return heading_ok, n_entries, reason is None, reason
@@ -124,7 +139,8 @@ def completed(tables, entries):
             error = (newest(by_url[entry.url]) or {}).get("error")
             record, note = Record(None, *[""] * 9, None), "detail_error:" + ("NotFetched" if error is None else error)
         record = record._replace(ma_so_thue=record.ma_so_thue or entry.code, dia_chi=record.dia_chi or entry.address)
-        yield Company(entry.url, entry.page, entry.name if record.heading is None else record.heading, *record[1:], note)
+        name = entry.name if record.heading is None else record.heading
+        yield Company(entry.url, entry.page, name, *record[1:], note)
 
 
 def export_rows(companies):
@@ -139,7 +155,8 @@ def of_the_month(tables, entries):
 
 def company_links(tables):
     for fetch in loaded(tables["listing_fetches"]):
-        yield from ((fetch["fetch_id"], card.link_no, fetch["page_no"], card.url, card.text) for card in cards_of(fetch))
+        for card in cards_of(fetch):
+            yield fetch["fetch_id"], card.link_no, fetch["page_no"], card.url, card.text
 
 
 def listing_cards(tables):
@@ -151,7 +168,8 @@ def listing_entries(tables):
 
 
 def listing_page_checks(tables):
-    return [(fetch["fetch_id"], fetch["page_no"], *check(fetch)) for fetch in distinct_fetches(tables["listing_fetches"])]
+    fetches = distinct_fetches(tables["listing_fetches"])
+    return [(fetch["fetch_id"], fetch["page_no"], *check(fetch)) for fetch in fetches]
 
 
 def listing_totals(tables):
@@ -231,10 +249,11 @@ def stream_company_details(tables):
 def detail_change_history(tables):
     for url, fetches in grouped(loaded(tables["detail_fetches"]), "detail_url").items():
         seen = sorted((fetch["fetched_at"], fetch["fetch_id"], record_of(fetch)) for fetch in fetches)
-        states = [(at, (r.dia_chi, r.nguoi_dai_dien, r.dien_thoai, r.email, r.trang_thai)) for at, _, r in seen if r.ma_so_thue]
+        states = [(at, TRACKED(record)) for at, _, record in seen if record.ma_so_thue]
         runs = [list(run) for _, run in groupby(states, lambda state: state[1])]
         starts = [run[0][0] for run in runs] + [None]
-        yield from ((url, index + 1, *starts[index : index + 2], len(run), *run[0][1]) for index, run in enumerate(runs))
+        for index, run in enumerate(runs):
+            yield url, index + 1, starts[index], starts[index + 1], len(run), *run[0][1]
 
 
 def label_usage_by_day(tables):

@@ -46,7 +46,8 @@ def codes_of(fetch):
         return any(word in header.text("") for header in table.find_all("th"))
 
     tables = [t for t in parse(fetch["html"]).find_all("table") if has_header(t, "Mã") and has_header(t, "Ngành")]
-    rows = [[cell.text("") for cell in row.find_all("td")[:2]] for table in tables[:1] for row in table.find_all("tr")[1:]]
+    body = tables[0].find_all("tr")[1:] if tables else []
+    rows = [[cell.text("") for cell in row.find_all("td")[:2]] for row in body]
     return [texts for texts in rows if len(texts) == 2 and all(texts)]
 
 
@@ -55,7 +56,8 @@ def searches_and_follows(fetches):
     for own in grouped(fetches, "mst").values():
         stages = grouped(own, "stage")
         if stages["search"]:
-            yield newest(stages["search"]), {url: newest(found) for url, found in grouped(stages["follow"], "url").items()}
+            follows = grouped(stages["follow"], "url")
+            yield newest(stages["search"]), {url: newest(found) for url, found in follows.items()}
 
 
 def result_of(search, follows):
@@ -70,7 +72,8 @@ def result_of(search, follows):
 
 
 def looked_up(tables):
-    return {search["mst"]: result_of(search, follows) for search, follows in searches_and_follows(tables["lookup_fetches"])}
+    searches = searches_and_follows(tables["lookup_fetches"])
+    return {search["mst"]: result_of(search, follows) for search, follows in searches}
 
 
 def stored(tables):
@@ -121,7 +124,9 @@ def enrichment_progress(tables):
 
 def stream_enrich(tables):
     uses = grouped(tables["company_rows"], lambda row: key_of(row["ma_so_thue"]))
-    return [(key, *result, len(uses[key])) for key, result in known(tables).items() if result[0] == "store" or uses[key]]
+    for key, (source, *values) in known(tables).items():
+        if source == "store" or uses[key]:
+            yield key, source, *values, len(uses[key])
 
 
 def crawl_to_enriched(tables):
@@ -143,6 +148,10 @@ def compact_json(value):
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
+def member_text(value):
+    return "" if value is None else value if isinstance(value, str) else compact_json(value)
+
+
 def checkpoint_import(tables):
     for file in tables["checkpoint_files"]:
         try:
@@ -152,7 +161,7 @@ def checkpoint_import(tables):
         if isinstance(document, dict) and all(isinstance(entry, dict) for entry in document.values()):
             for key, entry in document.items():
                 values = map(entry.get, MEMBERS)
-                texts = ["" if value is None else value if isinstance(value, str) else compact_json(value) for value in values]
+                texts = map(member_text, values)
                 yield file["checkpoint_id"], key, file["saved_at"], *texts
 
 
@@ -190,6 +199,10 @@ def loose_fields(tables):
     return [(fetch["fetch_id"], fetch["mst"], *loose_values(fetch)) for fetch in loaded(tables["portal_fetches"])]
 
 
+def lookup_loose_fields(tables):
+    return loose_fields({"portal_fetches": tables["lookup_fetches"]})
+
+
 def portal_capital_lookup(tables):
     for search, follows in searches_and_follows(tables["portal_fetches"]):
         if search["html"] is None or not paths_of(search):

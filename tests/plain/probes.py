@@ -12,6 +12,7 @@ PROBES = {
     "portal": (["result", "item", "company", "search"], 120),
 }
 KEYWORDS = ["Vốn điều lệ", "Ngành nghề", "Email", "Loại hình", "Đại diện", "Ngày cấp", "Trạng thái"]
+INPUT_ATTRIBUTES = ["name", "type", "placeholder"]
 TOKEN = re.compile(
     r"(?P<comment><!--.*?-->)|(?P<raw><(script|style)(?![a-z0-9-])[^>]*>.*?</\3(?![a-z0-9-])[^>]*>)"
     r"|(?P<decl><[!?][^>]*>)|(?P<close></[a-z][^>]*>)|(?P<open><[a-z][^>]*>)|(?P<text>.[^<]*)",
@@ -70,7 +71,7 @@ def element_counts(tables):
 
 def form_inputs(tables):
     sightings = {
-        (site, *(field.attributes.get(name, "") for name in ("name", "type", "placeholder")), fetch["fetched_at"], fetch["fetch_id"])
+        (site, *(field.attributes.get(name, "") for name in INPUT_ATTRIBUTES), fetch["fetched_at"], fetch["fetch_id"])
         for site, fetch, page in site_pages(tables)
         for field in page.find_all("input")
     }

@@ -18,11 +18,12 @@ HEADERS = {
     "detail_url": "Link chi tiết",
     "ghi_chu": "Ghi chú",
 }
+REQUIRED = ["Tên Tiếng Việt", "Mã số thuế", "Link chi tiết"]
 
 
 def read_csv(content):
     """The header and the records as lists of cells, or None if the file is unreadable."""
-    text = (content or "").removeprefix("﻿")
+    text = (content or "").removeprefix("\ufeff")
     rows, cells, state = [], [""], "new_line"
     for at, char in enumerate(text + "\n"):
         if state == "quoted":
@@ -62,7 +63,8 @@ def versions(tables):
 
 
 def exported_files(tables):
-    return [file for file in tables["page_files"] if page_of(file) and file["file_name"] == f"page_{page_of(file):03d}.csv"]
+    numbered_files = filter(page_of, tables["page_files"])
+    return [file for file in numbered_files if file["file_name"] == f"page_{page_of(file):03d}.csv"]
 
 
 def newest_page_files(tables):
@@ -81,7 +83,7 @@ def missing_page_files(tables):
 def page_file_checks(tables):
     for file in tables["page_files"]:
         if rows := read_csv(file["content"]):
-            missing = ", ".join(name for name in ("Tên Tiếng Việt", "Mã số thuế", "Link chi tiết") if name not in rows[0])
+            missing = ", ".join(name for name in REQUIRED if name not in rows[0])
             yield file["file_id"], True, len(rows[0]), len(rows) - 1, missing, not missing
         else:
             yield file["file_id"], False, None, None, None, False
@@ -117,7 +119,8 @@ def merge_summary(tables):
     winners = {files[0]["file_id"] for files in versions(tables).values()}
 
     def fate(file):
-        tests = page_of(file) is None, file["file_id"] not in winners, not read_csv(file["content"]), not records_of(file)
+        lost = file["file_id"] not in winners
+        tests = page_of(file) is None, lost, not read_csv(file["content"]), not records_of(file)
         return [*tests, True].index(True)
 
     for folder, files in grouped(tables["page_files"], "source_dir").items():

@@ -4,7 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 WS = f"[{WHITE_SPACE}]"
 MONTH = "02/2026"
 ZONE_KEYWORDS = {

@@ -16,6 +16,10 @@ from tests.plain.text import grouped, in_zone, key_of, loaded, squeeze
 from tests.support import assert_same_rows, frame
 
 
+def day_of(fetch):
+    return fetch["fetched_at"].date()
+
+
 def split_of(key, label):
     return "unlabelled" if label is None else "test" if key[-1] in "05" else "train"
 
@@ -51,7 +55,7 @@ def test_page_size_percentiles_have_about_the_right_rank(request, spark, name):
     sizes = {
         (source, day): sorted(len(fetch["body"] if "body" in fetch else fetch["html"].encode()) for fetch in fetches)
         for source in ("listing", "detail", "lookup", "portal")
-        for day, fetches in grouped(loaded(dataset.tables[f"{source}_fetches"]), lambda f: f["fetched_at"].date()).items()
+        for day, fetches in grouped(loaded(dataset.tables[f"{source}_fetches"]), day_of).items()
     }
     rows = QUERIES["approx_page_sizes"](spark, dataset.folder).collect()
     assert_same_rows([row[:4] for row in rows], [(*group, len(found), found[-1]) for group, found in sizes.items()])
@@ -67,7 +71,8 @@ def test_industry_model_beats_guessing_and_scores_new_names_once_saved(spark, la
     rows = result.rows.collect()
     labels = {entry["mst"]: squeeze(entry["industry"]) or None for entry in large_sample.tables["lookup_store"]}
     keys = rows_by_key(large_sample.tables)
-    assert_same_rows([row[:3] for row in rows], [(key, split_of(key, labels.get(key)), labels.get(key)) for key in keys])
+    expected = [(key, split_of(key, labels.get(key)), labels.get(key)) for key in keys]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert {row.predicted for row in rows} <= {row.label for row in rows if row.split == "train"}
     assert all(0 <= row.confidence <= 1 for row in rows)
 
@@ -88,7 +93,8 @@ def test_zone_model_ranks_held_out_companies_better_than_chance(spark, large_sam
     assert_same_rows([row[:3] for row in rows], [(key, split_of(key, label), label) for key, label in labels.items()])
     assert all(0 < row.score < 1 for row in rows)
 
-    inside, outside = ([row.score for row in rows if row.split == "test" and row.label is side] for side in (True, False))
+    held_out = grouped([row for row in rows if row.split == "test"], "label")
+    inside, outside = ([row.score for row in held_out[label]] for label in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in inside for b in outside) / (len(inside) * len(outside))
     assert area >= 0.6
     assert result.report["test_area_under_roc"] == pytest.approx(area, abs=0.001)

@@ -64,10 +64,12 @@ def test_month_export_takes_month_site_and_pages_and_writes_headers_without_rows
     details = issued(spark, range(40), "03/2027").selectExpr(
         "* EXCEPT (detail_url)", "replace(detail_url, 'danhba', 'other') AS detail_url"
     )
-    inputs = frame(spark, "listing_fetches", pages), details, str(tmp_path), Directory("03/2027", "https://other.example")
+    directory = Directory("03/2027", "https://other.example")
+    inputs = frame(spark, "listing_fetches", pages), details, str(tmp_path), directory
 
     result = export_month(*inputs, PageRange(start_page=2, end_page=3, max_pages=2))
-    assert [row.detail_url for row in result.rows.collect()] == [f"https://other.example/a-com-{n}.htm" for n in range(20, 25)]
+    urls = [row.detail_url for row in result.rows.collect()]
+    assert urls == [f"https://other.example/a-com-{number}.htm" for number in range(20, 25)]
     assert (result.report["total_pages"], result.report["n_pages"], result.report["n_invalid_pages"]) == (3, 1, 0)
 
     assert read_sheet(export_month(*inputs, PageRange(start_page=9)).report["companies"]) == (HEADER, [])
@@ -89,11 +91,12 @@ def test_a_page_is_redone_alone_even_to_nothing_and_a_stopped_export_resumes(spa
     assert rows_per_page() == {1: 5, 2: 6}
     assert (report["n_pages_completed"], report["n_unloaded_pages"], report["n_after_zone_filter"]) == (2, 1, 11)
 
-    moved = first + [valid_page(4, 1, range(5), "Phố 1"), valid_page(5, 2, range(5), "Phố 1"), valid_page(6, 3, range(5))]
+    moved = [*first, valid_page(4, 1, range(5), "Phố"), valid_page(5, 2, range(5), "Phố"), valid_page(6, 3, range(5))]
     run(moved, pages=PageRange(2, 2))
     assert rows_per_page() == {1: 5}
     header, records = read_sheet(tmp_path / "sheets")
-    assert header == HEADER and [(cells[2], cells[9]) for cells in records] == [(f"{n:010d}", company_url(n)) for n in range(5)]
+    assert header == HEADER
+    assert [(cells[2], cells[9]) for cells in records] == [(f"{n:010d}", company_url(n)) for n in range(5)]
 
     run(moved, resume=True)
     assert rows_per_page() == {1: 5, 3: 5}
@@ -126,7 +129,8 @@ def test_merge_of_real_folders_keeps_extra_columns_and_lets_an_empty_newest_file
 
 
 def test_merge_of_chosen_folders_writes_an_empty_table_when_none_has_data(spark, tmp_path):
-    files = frame(spark, "page_files", [page_file(1, "page_001.csv", "Email\nx", "a"), page_file(2, "page_001.csv", "Email", "b")])
+    versions = [page_file(1, "page_001.csv", "Email\nx", "a"), page_file(2, "page_001.csv", "Email", "b")]
+    files = frame(spark, "page_files", versions)
     report = merge.merge_sheets(files, str(tmp_path), source_dirs=["b", "c"]).report
     written = read_table(spark, tmp_path / "companies")
     assert (written.columns, written.count(), report["missing_folders"]) == ([*HEADER, "page_source"], 0, ["c"])
@@ -134,7 +138,7 @@ def test_merge_of_chosen_folders_writes_an_empty_table_when_none_has_data(spark,
 
 
 def test_refilter_rewrites_only_readable_pages_in_the_range(spark, tmp_path):
-    mixed = '﻿x,Địa chỉ\r\n"1\n",KCN A\r\n2,Phố B\r\n003,"Lô CN-1, C"\r\n'
+    mixed = '\ufeffx,Địa chỉ\r\n"1\n",KCN A\r\n2,Phố B\r\n003,"Lô CN-1, C"\r\n'
     before = {1: mixed, 2: "Địa chỉ\r\nPhố B", 4: 'Địa chỉ\n"Phố', 5: "x\n1", 9: mixed}
     for page, content in before.items():
         (tmp_path / f"page_{page:03d}.csv").write_bytes(content.encode())
@@ -157,8 +161,10 @@ def test_refiltering_a_working_copy_again_removes_nothing(spark, hostile, tmp_pa
 @pytest.mark.usefixtures("many_partitions")
 def test_company_sheet_survives_another_reader_and_fills_in_absent_columns(spark, hostile, tmp_path):
     [rows] = hostile.read(spark, "company_rows")
-    expected = hostile.expected("export_company_sheet", company_rows=[r | {"email": None} for r in hostile.tables["company_rows"]])
-    assert read_sheet(delivery.write_company_sheet(rows.drop("email"), str(tmp_path))) == (HEADER, [row[1:] for row in expected])
+    without_email = [row | {"email": None} for row in hostile.tables["company_rows"]]
+    expected = hostile.expected("export_company_sheet", company_rows=without_email)
+    written = delivery.write_company_sheet(rows.drop("email"), str(tmp_path))
+    assert read_sheet(written) == (HEADER, [row[1:] for row in expected])
     assert_same_rows(delivery.read_company_sheet(spark, str(tmp_path)), expected)
 
 
@@ -181,7 +187,8 @@ def test_a_stopped_enrichment_keeps_its_saved_batches_and_ends_like_an_unbroken_
 def test_enrichment_prefers_the_display_column_and_starts_without_a_store(spark, tmp_path):
     sheet = spark.createDataFrame([("0 7", "8", "x")], ["Mã số thuế", "ma_so_thue", "a.b"])
     search = {"fetch_id": 1, "mst": "07", "stage": "search", "url": "/07", "html": "Ngành nghề chính: May"}
-    inputs = sheet, frame(spark, "lookup_fetches", [search]), str(tmp_path), store.open_store(spark, str(tmp_path / "store"))
+    working = store.open_store(spark, str(tmp_path / "store"))
+    inputs = sheet, frame(spark, "lookup_fetches", [search]), str(tmp_path), working
     with pytest.raises(ValueError, match="must be positive"):
         enrich_table(*inputs, save_every=0)
     written = read_sheet(enrich_table(*inputs, file_format="csv").report["companies"])
@@ -236,17 +243,20 @@ def test_an_exported_checkpoint_is_plain_json_and_survives_a_failed_export(spark
 
 
 def test_checks_and_snapshots_write_their_side_tables(spark, hostile, tmp_path):
-    listing, detail, files, rows = hostile.read(spark, "listing_fetches", "detail_fetches", "page_files", "company_rows")
+    listing, detail = hostile.read(spark, "listing_fetches", "detail_fetches")
+    files, rows = hostile.read(spark, "page_files", "company_rows")
 
     check_listing_fetches(listing, str(tmp_path / "fetches"))
-    assert_same_rows(read_table(spark, tmp_path / "fetches"), [row for row in hostile.expected("listing_page_checks") if row[5]])
+    rejected = [row for row in hostile.expected("listing_page_checks") if row[5]]
+    assert_same_rows(read_table(spark, tmp_path / "fetches"), rejected)
 
     check_sheets(files, str(tmp_path / "files"))
     quarantined = read_table(spark, tmp_path / "files").where("reason IS NOT NULL").select("file_id")
     assert_same_rows(quarantined, [row[:1] for row in hostile.expected("page_file_checks") if not row[5]])
 
     bodies = {fetch["fetch_id"]: fetch["body"] for fetch in hostile.tables["detail_fetches"]}
-    assert all(page.body == bodies.get(page.fetch_id) for page in compact_detail_log(detail, str(tmp_path / "pages")).collect())
+    pages = compact_detail_log(detail, str(tmp_path / "pages")).collect()
+    assert all(page.body == bodies.get(page.fetch_id) for page in pages)
 
     n_with_code = sum(record.n_rows for record in build_company_master(rows, str(tmp_path)).collect())
     assert n_with_code + read_table(spark, tmp_path / "without_code").count() == rows.count()

@@ -70,7 +70,7 @@ def test_history_does_not_depend_on_where_the_slices_are_cut(spark, n_slices):
     generator = random.Random(n_slices)
     values = [value for _ in range(60) for value in generator.choice("abc") * generator.choice([1, 1, 2, 25])]
     urls = generator.choices(["hot", "hot", "hot", "x", "y"], k=len(values))
-    records = [(url, START + timedelta(seconds=n // 4), n, "1", value) for n, (url, value) in enumerate(zip(urls, values))]
+    records = [(urls[n], START + timedelta(seconds=n // 4), n, "1", value) for n, value in enumerate(values)]
     expected = []
     for url, own in grouped(records, lambda record: record[0]).items():
         runs = [list(run) for _, run in groupby(own, lambda record: record[4])]
@@ -84,7 +84,8 @@ def test_history_does_not_depend_on_where_the_slices_are_cut(spark, n_slices):
 def test_open_runs_cross_blocks_and_never_list_the_missing_pages(spark, pages_per_block):
     last = 2**63 - 1
     states = {0: True, 2: False, 3: True, 4: True, 6: False, 13: False, 21: True, 23: True, 40: False}
-    pages = spark.createDataFrame([(*state, last) for state in states.items()], "page_no int, done boolean, last_wanted long")
+    pages = spark.createDataFrame(list(states.items()), "page_no int, done boolean")
+    pages = pages.withColumn("last_wanted", F.lit(last))
     expected = [(1, 2, 2, 1), (5, 20, 16, 14), (22, 22, 1, 1), (24, last, last - 23, last - 24)]
     assert_same_rows(open_runs(pages, [], pages_per_block), expected)
 

@@ -91,7 +91,10 @@ def test_month_export(feed, hostile):
 
 
 def test_merge(spark, feed, hostile):
-    merged = in_three_batches(feed, hostile, ["page_files"], lambda files: companies.follow_merge(files, feed.output), "winners")
+    def follow(files):
+        return companies.follow_merge(files, feed.output)
+
+    merged = in_three_batches(feed, hostile, ["page_files"], follow, "winners")
     assert_same_rows(merged.read(), hostile.expected("stream_merge_page_files"))
     unreadable = [row[:1] for row in hostile.expected("page_file_checks") if not row[1]]
     assert_same_rows(side_table(spark, feed, "unreadable_files", "file_id"), unreadable)
@@ -119,7 +122,8 @@ def test_a_company_appears_falls_back_to_a_lower_page_and_disappears(feed):
         table = exports.follow_month_export(feed.stream("listing_fetches"), feed.stream("detail_fetches"), feed.output)
         return dict(table.read().select("detail_url", "listing_page").collect())
 
-    feed.deliver("listing_fetches", [listing_fetch(1, 1, zone_page(range(5))), listing_fetch(2, 2, zone_page(range(4, 9)))])
+    pages = [listing_fetch(1, 1, zone_page(range(5))), listing_fetch(2, 2, zone_page(range(4, 9)))]
+    feed.deliver("listing_fetches", pages)
     feed.deliver("detail_fetches", [detail_fetch(n, n, "Ngày cấp: 01/02/2026".encode()) for n in (4, 8)])
     assert listed_on() == {company_url(4): "2", company_url(8): "2"}
     feed.deliver("listing_fetches", [listing_fetch(3, 2, zone_page(range(10, 15)))])
