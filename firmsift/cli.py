@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators.enrichment import FAILED_STATUS
@@ -59,6 +60,7 @@ _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="firmsift", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (handler, options) in _COMMANDS.items():
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         report = args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, PySparkException) as error:
         parser.exit(1, f"firmsift: {error}\n")
     print(json.dumps(report, ensure_ascii=False, indent=2))
 
@@ -96,7 +98,8 @@ def _store(spark: SparkSession, args: Namespace) -> KeyedTable:
 
 
 def _fetch_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return tables.LISTING_FETCHES.read_spread(spark, args.data), tables.DETAIL_FETCHES.read(spark, args.data)
+    listing_fetches = tables.LISTING_FETCHES.read_spread(spark, args.data)
+    return listing_fetches, tables.DETAIL_FETCHES.read_spread(spark, args.data, "detail_url")
 
 
 @_command("month-export", "--data", "--output", *_DIRECTORY, *_PAGES)

@@ -32,4 +32,5 @@ def utc_day(instant: ColumnOrName) -> Column:
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
+    """The first instant of the hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

@@ -46,6 +46,7 @@ def later_siblings(element: Column, tag: str) -> Column:
 
 
 def attribute(element: Column, name: str) -> Column:
+    """The attribute's decoded value, or null if the element lacks it."""
     return markup.attribute(F.get("tokens", element["token"]), name)
 
 

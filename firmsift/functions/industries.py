@@ -41,6 +41,7 @@ def registered_industries() -> Column:
 
 
 def format_industries(industries: ColumnOrName) -> Column:
+    """'code - name' for each industry, joined by '; '; '' if there are none."""
     entries = F.transform(industries, lambda industry: F.concat_ws(" - ", industry["code"], industry["name"]))
     return or_empty(F.array_join(entries, "; "))
 

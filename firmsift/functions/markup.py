@@ -54,6 +54,7 @@ def start_tags(tokens: ColumnOrName, name: str | None = None) -> Column:
 
 
 def tag_name(start_tag: Column) -> Column:
+    """The tag's name in lower case."""
     return F.lower(F.rtrim(F.substring_index(start_tag, " ", 1), F.lit("/")))
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,6 +24,11 @@ _ELEMENT = pa.struct([("tag", pa.string()), *((name, pa.int32()) for name in _PO
 _OUTLINE = pa.struct([("elements", pa.list_(_ELEMENT)), ("holders", pa.list_(pa.int32()))])
 
 
+def outline(skeleton: Column) -> Column:
+    """What `nest` gives for a page's skeleton, as a struct."""
+    return F.arrow_udf(_nest_all, from_arrow_type(_OUTLINE))(skeleton)
+
+
 def nest(names: list[str]) -> dict[str, list]:
     """The `elements` of a page with these tag names, and the `holders` of its text pieces.
 
@@ -60,9 +66,8 @@ def nest(names: list[str]) -> dict[str, list]:
     return {"elements": elements, "holders": holders}
 
 
-@F.arrow_udf(from_arrow_type(_OUTLINE))
-def outline(skeletons: pa.Array) -> pa.Array:
-    """`nest` for a column of page skeletons. Pages made from one template share theirs, which is nested once."""
+def _nest_all(skeletons: pa.Array) -> pa.Array:
+    """Pages made from one template have the same skeleton, which is nested only once."""
     encoded = skeletons.dictionary_encode()
     outlines = [nest(skeleton.lower().split(" ")[:-1]) for skeleton in encoded.dictionary.to_pylist()]
     return pa.array(outlines, _OUTLINE).take(encoded.indices)

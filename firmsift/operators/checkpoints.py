@@ -39,6 +39,7 @@ def checkpoint_entries(checkpoints: DataFrame, *kept: str) -> DataFrame:
 
 
 def unreadable_checkpoints(checkpoints: DataFrame) -> DataFrame:
+    """The parsed files that give no entries because they are broken, with the `reason`."""
     return (
         checkpoints.where("entries IS NULL")
         .drop("entries")
@@ -53,4 +54,5 @@ def checkpoint_documents(results: DataFrame, n_documents: int) -> DataFrame:
 
 
 def entries_as_json(results: DataFrame) -> DataFrame:
+    """Each tax code with its result as compact JSON, just as a checkpoint holds it."""
     return results.selectExpr("mst", f"to_json({_ENTRY}) AS entry_json")

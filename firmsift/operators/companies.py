@@ -105,4 +105,5 @@ def master_records(rows: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) ->
 
 
 def rows_without_key(rows: DataFrame) -> DataFrame:
+    """The rows that have no usable tax code, and so cannot be enriched."""
     return with_key(rows).where("mst IS NULL").drop("mst")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions.text import compose_accents, remove_space
 from firmsift.functions.zones import is_zone_address
 from firmsift.operators import details, listings
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import in_place, lookup_join
 from firmsift.operators.sheet_columns import export_columns
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
 
@@ -23,7 +23,7 @@ def complete(companies: DataFrame, detail_fetches: DataFrame, directory: Directo
     Without such a page `in_month` is null and `ghi_chu` tells why. Pages are parsed after the join: parsing costs
     many times more than moving a page, and most fetches are superseded, skipped or not listed.
     """
-    pages = companies.join(details.latest_fetches(detail_fetches), "detail_url", "left").selectExpr(
+    pages = companies.join(in_place(details.latest_fetches(detail_fetches)), "detail_url", "left").selectExpr(
         *companies.columns,
         "nvl2(body, '', concat('detail_error:', coalesce(error, 'NotFetched'))) AS ghi_chu",
         "body",
@@ -57,7 +57,7 @@ def complete_by_page(
     Each detail page is parsed once, however many listing pages show the company. `candidates` is read three times.
     """
     pages = details.latest_fetches(details.loaded(detail_fetches)).select("detail_url", "body")
-    wanted = pages.join(candidates.select("detail_url").distinct(), "detail_url", "left_semi")
+    wanted = in_place(pages).join(candidates.select("detail_url").distinct(), "detail_url", "left_semi")
     of_the_month = details.with_record(wanted, directory).where("in_month")
     completed = with_listing_fallbacks(lookup_join(candidates, of_the_month, "detail_url", "inner"))
     return export_columns(completed.withColumn("listing_page", F.col("page_no")), "page_no").withColumn(
@@ -78,7 +78,7 @@ def page_outputs(completed_by_page: DataFrame) -> DataFrame:
 
 def retry_queue(companies: DataFrame, detail_fetches: DataFrame, max_attempts: int = MAX_DETAIL_ATTEMPTS) -> DataFrame:
     """The wanted companies whose page never loaded, with how the last attempt went."""
-    tried = companies.where("needs_detail").join(details.attempts(detail_fetches), "detail_url", "left")
+    tried = companies.where("needs_detail").join(in_place(details.attempts(detail_fetches)), "detail_url", "left")
     return tried.where("n_failed <=> n_fetches").selectExpr(
         "detail_url",
         "listing_page",

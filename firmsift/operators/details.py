@@ -10,6 +10,7 @@ from firmsift.functions.dates import issued_in, utc_day
 from firmsift.functions.expressions import constant
 from firmsift.functions.labels import Labels, labelled_values
 from firmsift.functions.text import SPACE, decode_utf8
+from firmsift.operators.joins import in_place
 from firmsift.operators.pages import parse_pages, with_lines
 from firmsift.operators.rows import NEWEST_FETCH, best_per_key, compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
@@ -33,6 +34,7 @@ _LOOSE_TAX_CODE = rf"(?iu)Mã số thuế{SPACE}*+[:-]?{SPACE}*+([0-9-]+)"
 
 
 def loaded(fetches: DataFrame) -> DataFrame:
+    """The fetches that brought a body, be it empty or a waiting page."""
     return fetches.where("body IS NOT NULL")
 
 
@@ -104,7 +106,7 @@ def attempts(fetches: DataFrame) -> DataFrame:
 def current_pages(fetches: DataFrame) -> DataFrame:
     """For each URL its newest loaded `body`, null if it never loaded, and the counts of its fetches."""
     pages = latest_fetches(fetches.select("detail_url", *NEWEST_FETCH, "body"))
-    return pages.join(attempts(fetches), "detail_url").selectExpr(
+    return in_place(pages).join(attempts(fetches), "detail_url").selectExpr(
         "detail_url",
         "nvl2(body, fetch_id, NULL) AS fetch_id",
         "nvl2(body, fetched_at, NULL) AS fetched_at",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions.text import normalize_space
 from firmsift.operators.companies import with_key
 from firmsift.operators.components import connected_components
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import in_place, lookup_join
 from firmsift.operators.rows import compute_once
 from firmsift.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     connected = placed.where("node IS NOT NULL")
     components = connected_components(connected.selectExpr("node AS a", "other_node AS b"))
     per_node = connected.groupBy("node").agg(F.expr("min(row_id) AS first_row"), F.expr("count(*) AS node_rows"))
-    nodes = materialize(per_node.join(components, "node"))
+    nodes = materialize(in_place(per_node).join(components, "node"))
     groups = nodes.groupBy("component").agg(
         F.expr("min(first_row) AS group_id"),
         F.expr("sum(node_rows) AS n_rows"),

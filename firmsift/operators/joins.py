@@ -33,6 +33,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return salted.join(table.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
 
 
+def in_place(grouped: DataFrame) -> DataFrame:
+    """Have rows that were just grouped by the join key joined where they lie; a broadcast could save nothing."""
+    return grouped.hint("merge")
+
+
 def with_keys_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among `keys`. Keys of a measured small size are broadcast, so that no row moves."""
     wanted = keys.select(key)

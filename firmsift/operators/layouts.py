@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
+from firmsift.functions.expressions import constant, record
 from firmsift.operators import details
 from firmsift.operators.rows import compute_once, once_per_fetch
 
 # An export needs these fields; a page that lacks one of them counts as a failure of the rules.
 KEY_FIELDS = ("ma_so_thue", "dia_chi", "ngay_cap")
-DEFAULT_CLUSTERS = 12
+MIN_LIKENESS = 0.6
+MAX_CLUSTERS = 50
 
-_REPEATED = 4
-_N_FEATURES = 2**12
+# A pair that a page has this often, as the rows of its field list do, says more than a header or sidebar does.
+_REPEATS = 4
+_EXTRA_WEIGHT_OF_REPEATED = 3
+_SHAPES_TYPE = "array<struct<pairs: array<string>, repeated: array<string>>>"
 
 
 def page_shapes(detail_fetches: DataFrame) -> DataFrame:
-    """One row per distinct `shape` of the loaded pages, with how many pages have it and how extraction did on them.
+    """One row per distinct shape of the loaded pages, with how many pages have it and how extraction did on them.
 
-    A shape lists which elements stand in which ('tr>td'), whatever the text. Pairs that a page repeats, as the
-    rows of its field list do, are listed three times, so that they weigh more than headers and sidebars.
+    A shape is the `pairs` of parent and child elements ('tr>td') that a page has, and those that are `repeated`.
     """
     pairs = F.transform(
         F.slice("elements", 2, F.array_size("elements")),
         lambda element: F.concat_ws(">", elements.parent_of(element)["tag"], element["tag"]),
     )
-    paired = compute_once(details.with_fields(details.loaded(detail_fetches)), pairs=F.sort_array(pairs))
-    repeated = f"array_distinct(filter(pairs, (pair, i) -> pair = get(pairs, i + {_REPEATED - 1})))"
-    pages = compute_once(paired, repeated=F.expr(repeated), found=F.array_compact("fields.field")).select(
+    read = details.with_fields(details.loaded(detail_fetches))
+    pages = compute_once(read, pairs=F.sort_array(pairs), found=F.array_compact("fields.field")).select(
         "fetch_id",
         "fetched_at",
         "detail_url",
-        "repeated",
-        F.expr("concat(array_distinct(pairs), repeated, repeated) AS shape"),
+        F.expr("array_distinct(pairs) AS pairs"),
+        F.expr(f"array_distinct(filter(pairs, (pair, i) -> pair = get(pairs, i + {_REPEATS - 1}))) AS repeated"),
         F.expr("array_size(found) AS n_fields"),
-        (F.array_size(F.array_except(F.lit(list(KEY_FIELDS)), "found")) > 0).alias("failed"),
+        (F.array_size(F.array_except(constant(KEY_FIELDS, "array<string>"), "found")) > 0).alias("failed"),
     )
     return (
         once_per_fetch(pages)
-        .groupBy("shape", "repeated")
+        .groupBy("pairs", "repeated")
         .agg(
             F.expr("count(*) AS n_pages"),
             F.expr("count_if(failed) AS n_failed"),
@@ -55,14 +56,29 @@ def page_shapes(detail_fetches: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(shapes: DataFrame, n_clusters: int = DEFAULT_CLUSTERS) -> DataFrame:
-    """Add `cluster_id` by k-means. Shapes weigh by the logarithm of their pages, so that a rare layout stands out."""
-    if shapes.limit(2).count() < 2:
-        return shapes.withColumn("cluster_id", F.lit(0))
-    weighted = shapes.withColumn("weight", F.log1p("n_pages"))
-    hashing = HashingTF(inputCol="shape", outputCol="features", numFeatures=_N_FEATURES)
-    k_means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", maxIter=10, seed=1)
-    return Pipeline(stages=[hashing, k_means]).fit(weighted).transform(weighted).drop("weight", "features")
+def cluster_shapes(
+    shapes: DataFrame, min_likeness: float = MIN_LIKENESS, max_clusters: int = MAX_CLUSTERS
+) -> DataFrame:
+    """Add `cluster_id` to materialized shapes, in one scan of them per cluster.
+
+    The most common shape that is unlike every leader so far becomes the next leader, so the number of layouts need
+    not be known and a rare one still gets a cluster. In the end every shape joins the leader that it is most like.
+    """
+    leaders: list[dict] = []
+
+    def closest_leader() -> Column:
+        ranked = F.transform(
+            constant(leaders, _SHAPES_TYPE), lambda leader, i: record(likeness=_likeness(leader), precedence=-i)
+        )
+        return F.array_max(ranked)
+
+    while len(leaders) < max_clusters:
+        unlike = shapes.where(closest_leader()["likeness"] < min_likeness) if leaders else shapes
+        leader = unlike.orderBy(F.desc("n_pages"), "example").select("pairs", "repeated").first()
+        if leader is None:
+            break
+        leaders.append(leader.asDict())
+    return shapes.withColumn("cluster_id", 1 - closest_leader()["precedence"])
 
 
 def describe_clusters(clustered_shapes: DataFrame) -> DataFrame:
@@ -74,12 +90,22 @@ def describe_clusters(clustered_shapes: DataFrame) -> DataFrame:
         F.expr("max(last_seen) AS last_seen"),
         F.expr("sum(n_fields) / sum(n_pages) AS mean_fields"),
         F.expr("sum(n_failed) / sum(n_pages) AS failure_rate"),
-        F.expr("max(struct(n_pages, example, repeated, shape)) AS typical"),
+        F.expr("max(struct(n_pages, example, repeated, pairs)) AS typical"),
     )
     return clusters.selectExpr(
         "* EXCEPT (typical)",
         "array_join(typical.repeated, ' ') AS repeated_markup",
-        "array_join(array_distinct(typical.shape), ' ') AS typical_markup",
+        "array_join(typical.pairs, ' ') AS typical_markup",
         "typical.example.fetch_id AS example_fetch_id",
         "typical.example.detail_url AS example_url",
     )
+
+
+def _likeness(other: Column) -> Column:
+    """The weighted Jaccard similarity of the row's shape and another; 1 for two pages without any element."""
+
+    def weight(combine: Callable[[str, Column], Column]) -> Column:
+        n_pairs, n_repeated = (F.array_size(combine(part, other[part])) for part in ("pairs", "repeated"))
+        return n_pairs + _EXTRA_WEIGHT_OF_REPEATED * n_repeated
+
+    return F.coalesce(F.try_divide(weight(F.array_intersect), weight(F.array_union)), F.lit(1.0))

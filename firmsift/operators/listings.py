@@ -22,14 +22,14 @@ ACCEPTANCE_RANK = ("valid", "loaded", *NEWEST_FETCH)
 
 
 def read_listing_pages(fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY) -> DataFrame:
-    """Each fetch with its `entries` and checks in place of its page; fetches of page 1 also have the `totals`.
+    """Each fetch with its `entries` and checks in place of its page; a loaded page 1 also has the `totals`.
 
     A fetch is valid if it carries the month's heading and enough entries, which blocked, cut-off and wrong pages
     do not. Nothing is shuffled, so copies of a fetch are still there and the input may be a stream.
     """
     read = with_entries(parse_pages(fetches), directory).withColumns(
         {
-            "totals": F.when(F.expr("page_no = 1"), announced_totals("tokens", directory)),
+            "totals": F.when(F.expr("page_no = 1 AND html IS NOT NULL"), announced_totals("tokens", directory)),
             "loaded": F.isnotnull("html"),
             "heading_ok": F.contains(or_empty("html"), F.lit(directory.heading)),
             "n_entries": F.expr("CAST(coalesce(array_size(entries), 0) AS bigint)"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions import industries, markup
 from firmsift.functions.expressions import ColumnOrName, head, let, record
 from firmsift.functions.urls import with_site
+from firmsift.operators.joins import in_place
 from firmsift.operators.pages import parse_pages
 from firmsift.operators.rows import NEWEST_FETCH, best_per_key, compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import LOOKUP_SITE
@@ -25,7 +26,7 @@ def newest_searches(fetches: DataFrame) -> DataFrame:
 def newest_follows(fetches: DataFrame, url: str) -> DataFrame:
     """The newest `html` and `error` for each tax code and followed link; the link's column is called `url`."""
     newest = best_per_key(fetches.where("stage = 'follow'").drop("stage"), ["mst", "url"], NEWEST_FETCH)
-    return newest.selectExpr("mst", f"url AS {url}", "error", "html")
+    return in_place(newest.selectExpr("mst", f"url AS {url}", "error", "html"))
 
 
 def search_routes(fetches: DataFrame, site: str = LOOKUP_SITE) -> DataFrame:
@@ -64,7 +65,7 @@ def lookup_results(fetches: DataFrame, keys: DataFrame | None = None, site: str
     )
     searches = newest_searches(fetches)
     if keys is not None:
-        searches = searches.join(keys.select("mst"), "mst", "left_semi")
+        searches = in_place(searches).join(keys.select("mst"), "mst", "left_semi")
     searched = compute_once(
         parse_pages(searches),
         link=_result_link("tokens", site),

@@ -19,13 +19,14 @@ logger = logging.getLogger("firmsift")
 
 @dataclass(frozen=True)
 class JobResult:
-    """The job's main table, and the counts by which to judge the run."""
+    """The job's main table, and the counts and paths that tell how the run went."""
 
     rows: DataFrame
     report: dict[str, Any]
 
 
 def finish(job: str, rows: DataFrame, report: dict[str, Any]) -> JobResult:
+    """Log the job's report and return its result."""
     logger.info("%s: %s", job, report)
     return JobResult(rows, report)
 

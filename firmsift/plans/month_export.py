@@ -28,7 +28,7 @@ def month_stages(
     accepted = read.where(pages.covers())
     companies = listings.listed_companies(accepted, directory)
     return accounting.MonthStages(
-        announced=read.where("page_no = 1 AND loaded").select("totals.*"),
+        announced=read.where("page_no = 1").select("totals.*"),
         accepted=accepted,
         companies=companies,
         verified=completion.complete(companies.where("needs_detail"), detail_fetches, directory),

@@ -38,6 +38,7 @@ class PageOutputs:
         self.sheet_folder = join_path(folder, "sheets") if with_sheets else None
 
     def rows(self) -> DataFrame:
+        """The current rows of all pages, under the columns' own names."""
         return with_own_names(self.pages.read())
 
     def redo(self, accepted: DataFrame, detail_fetches: DataFrame, directory: Directory) -> None:

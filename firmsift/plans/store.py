@@ -33,8 +33,9 @@ def open_store(spark: SparkSession, path: str, start_from: DataFrame | None = No
 
 
 def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The JSON files and saved documents in real folders, with the columns of the `checkpoint_files` table."""
-    return read_text_files(spark, folders, r"\.json\z|\Apart-").selectExpr(
+    """Each folder's JSON files or latest exported checkpoint, with the columns of the `checkpoint_files` table."""
+    current = [latest_version(spark, folder) or folder for folder in folders]
+    return read_text_files(spark, current, r"\.json\z|\Apart-").selectExpr(
         "file_id AS checkpoint_id",
         "concat(source_dir, '/', file_name) AS file_path",
         "modified_at AS saved_at",

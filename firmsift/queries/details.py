@@ -56,7 +56,7 @@ def complete_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed company completed from its own page, with listing values as fallback and failures noted."""
     return snapshots.complete_listed_companies(
         LISTING_FETCHES.read_spread(spark, data_dir),
-        DETAIL_FETCHES.read(spark, data_dir),
+        _by_url(spark, data_dir),
         scratch_folder(spark, "failed-details"),
     )
 
@@ -68,12 +68,16 @@ def detail_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefilter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's zone companies that the exports lose because the list shows an outdated address."""
-    return completion.prefilter_misses(_listed(spark, data_dir), DETAIL_FETCHES.read(spark, data_dir))
+    return completion.prefilter_misses(_listed(spark, data_dir), _by_url(spark, data_dir))
 
 
 def listing_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a company's card in the list and its own page disagree on name, address or tax code."""
-    return completion.conflicts(completion.complete(_listed(spark, data_dir), DETAIL_FETCHES.read(spark, data_dir)))
+    return completion.conflicts(completion.complete(_listed(spark, data_dir), _by_url(spark, data_dir)))
+
+
+def _by_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DETAIL_FETCHES.read_spread(spark, data_dir, "detail_url")
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def enrich_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company row with its industries, from the store or else from a lookup, and which of the two it was."""
     enriched = enrich_table(
         COMPANY_ROWS.read(spark, data_dir),
-        LOOKUP_FETCHES.read(spark, data_dir),
+        LOOKUP_FETCHES.read_spread(spark, data_dir, "mst"),
         scratch_folder(spark, "enriched"),
         _working_store(spark, data_dir),
     )
@@ -44,8 +44,8 @@ def enrich_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and tax codes are stored, newly looked up, pending or without a usable code."""
-    tables = (COMPANY_ROWS, LOOKUP_STORE, LOOKUP_FETCHES)
-    return enrichment.progress(*(table.read(spark, data_dir) for table in tables))
+    rows, stored = COMPANY_ROWS.read(spark, data_dir), LOOKUP_STORE.read(spark, data_dir)
+    return enrichment.progress(rows, stored, LOOKUP_FETCHES.read_spread(spark, data_dir, "mst"))
 
 
 def retry_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

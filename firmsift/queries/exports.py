@@ -27,7 +27,7 @@ def page_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's zone companies with their industries: page export, merge and enrichment in one run."""
     store = open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))
-    lookup_fetches = LOOKUP_FETCHES.read(spark, data_dir)
+    lookup_fetches = LOOKUP_FETCHES.read_spread(spark, data_dir, "mst")
     return run_workflow(*_fetch_logs(spark, data_dir), lookup_fetches, scratch_folder(spark, "workflow"), store).rows
 
 
@@ -52,4 +52,4 @@ def page_keep_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetch_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return LISTING_FETCHES.read_spread(spark, data_dir), DETAIL_FETCHES.read(spark, data_dir)
+    return LISTING_FETCHES.read_spread(spark, data_dir), DETAIL_FETCHES.read_spread(spark, data_dir, "detail_url")

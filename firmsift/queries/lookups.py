@@ -27,7 +27,7 @@ def registered_industries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result with a status for each tax code searched on the lookup site."""
-    return lookups.lookup_results(LOOKUP_FETCHES.read(spark, data_dir))
+    return lookups.lookup_results(LOOKUP_FETCHES.read_spread(spark, data_dir, "mst"))
 
 
 def lookup_loose_fields(spark: SparkSession, data_dir: str) -> DataFrame:

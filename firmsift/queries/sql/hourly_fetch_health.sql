@@ -1,5 +1,5 @@
 SELECT
-    to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start,
+    time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour_start,
     count(*) AS n_fetches,
     count(*) FILTER (body IS NULL) AS n_failed,
     count(*) FILTER (http_status IN (403, 429, 503)) AS n_throttled,

@@ -35,7 +35,8 @@ def stream_company_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-page outputs, replaced page by page as listing fetches arrive."""
-    listing_stream, detail_fetches = LISTING_FETCHES.stream(spark, data_dir), DETAIL_FETCHES.read(spark, data_dir)
+    listing_stream = LISTING_FETCHES.stream(spark, data_dir)
+    detail_fetches = DETAIL_FETCHES.read_spread(spark, data_dir, "detail_url")
     return exports.follow_page_export(listing_stream, detail_fetches, scratch_folder(spark, "page-export")).rows()
 
 
@@ -53,7 +54,8 @@ def stream_merge_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after enriching company rows as they arrive, with the number of enriched rows per tax code."""
     store = open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))
-    row_stream, lookup_fetches = COMPANY_ROWS.stream(spark, data_dir), LOOKUP_FETCHES.read(spark, data_dir)
+    row_stream = COMPANY_ROWS.stream(spark, data_dir)
+    lookup_fetches = LOOKUP_FETCHES.read_spread(spark, data_dir, "mst")
     enriched = companies.follow_enrichment(row_stream, lookup_fetches, scratch_folder(spark, "enriched"), store)
     uses = enriched.read().groupBy("mst").agg(F.expr("count(*) AS n_rows"))
     return store.read().join(uses, "mst", "left").fillna(0, "n_rows")

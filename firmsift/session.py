@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or spark-submit gives another value.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parsing a megabyte of shuffled pages takes seconds, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A table is broadcast on its measured size only: estimates say little about what is extracted from pages.
@@ -24,17 +31,26 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation takes longer than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` unset under spark-submit; `settings` override the recommended ones."""
-    builder = SparkSession.builder.appName("firmsift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Leave `master` unset under spark-submit; `settings` override all others."""
+    given = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("firmsift").config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if name not in given and not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

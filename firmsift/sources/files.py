@@ -20,10 +20,9 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI; one without a scheme lies on Spark's default file system."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `folder` is the parent of `path`, however the two are spelled."""
+    return _locate(spark, path)[1].getParent().equals(_locate(spark, folder)[1])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +45,8 @@ def read_text_files(spark: SparkSession, folders: Sequence[str], name_pattern: s
     `content` is null if a file cannot be read as UTF-8. The executors list and read the files themselves, because
     Spark's file sources leave out empty and unreadable files, and such a file can be the newest of its page.
     """
+    if missing := [str(folder) for folder in folders if not exists(spark, folder)]:
+        raise FileNotFoundError(f"no such folder: {', '.join(missing)}")
     uris = {str(folder): _arrow_uri(spark, folder) for folder in folders}
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +108,11 @@ def write_text_files(files: DataFrame, folder: str) -> None:
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return full_uri(spark, path).replace("s3a://", "s3://", 1)
+    return _locate(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    """Hadoop's file system and absolute path objects, for which PySpark has no wrapper."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(given)

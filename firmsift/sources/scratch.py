@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import atexit
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.sources.files import full_uri, join_path
+from firmsift.session import is_local
+from firmsift.sources.files import join_path, lies_in
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -18,10 +18,10 @@ def scratch_root(spark: SparkSession) -> str:
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if shared:
         # Spark makes a subfolder for each application. The setting may also be younger than the application.
-        if not current or full_uri(spark, current) != full_uri(spark, join_path(shared, current.rpartition("/")[2])):
+        if not current or not lies_in(spark, current, shared):
             context.setCheckpointDir(shared)
     elif not current:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(_local_folder())
     return context.getCheckpointDir()

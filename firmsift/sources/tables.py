@@ -25,9 +25,9 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read for work that costs much more per row than a shuffle, such as parsing pages."""
-        return spread(self.read(spark, data_dir))
+    def read_spread(self, spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+        """Read for work that costs much more per row than a shuffle, such as parsing pages; see `spread`."""
+        return spread(self.read(spark, data_dir), *by)
 
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table's files as they arrive. A batch holds one file, or as many as fit in `batch_bytes`."""
@@ -37,10 +37,13 @@ class Table:
         return spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits. A large scan is left as it is.
+
+    Name the key `by` which the rows are grouped next, or Spark will merge the small partitions again.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 _SEARCH_LOG = "fetch_id bigint, mst string, stage string, url string, fetched_at timestamp, error string, html string"

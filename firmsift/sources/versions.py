@@ -28,6 +28,7 @@ def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the newest finished write, or None."""
     return next(finished_versions(spark, folder), None)
 
 

@@ -12,6 +12,7 @@ from firmsift.plans.job import side_by_side
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
+from firmsift.sources.tables import spread
 from firmsift.streaming.runner import beating_stored, run_stream
 
 _FETCH_SCHEMA = "detail_url string, fetch_id bigint, fetched_at timestamp"
@@ -62,12 +63,13 @@ def follow_company_details(
 
 
 def record_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table in a job's output folder that has the latest record of each company URL."""
     return KeyedTable(spark, join_path(output, "records"), "detail_url", _RECORD_SCHEMA)
 
 
 def newer_records(detail_fetches: DataFrame, records: KeyedTable, directory: Directory) -> DataFrame:
     """The records of those pages in a batch that are newer than the table's. No other page is parsed."""
-    pages = details.loaded(detail_fetches).select("detail_url", "fetch_id", "fetched_at", "body")
+    pages = spread(details.loaded(detail_fetches).select("detail_url", "fetch_id", "fetched_at", "body"), "detail_url")
     return details.with_record(beating_stored(details.latest_fetches(pages), records, NEWEST_FETCH), directory)
 
 

@@ -30,7 +30,7 @@ ZONE_ADDRESSES = [
 ]
 OTHER_ADDRESSES = ["số 5 đường CN11", "đkcn, Tỉnh B", "kcn_1", "12kcn", "ệkcx x", "Tòa nhà Công Nghệ"]
 ODD_DATES = ["31/02/2026", "1/2/2026", "2026-02-03", "10/02/2026 (x)", "01/01/1899", " 02/2026", "2026-2-3"]
-DATES = ["10/02/2026"] * 6 + ODD_DATES
+DATES = ["10/02/2026"] * 21 + ODD_DATES
 SOUP = [
     *("<div>", "</div>", "<DIV class='tax-info  detail'>", "</DIV >", "<p>", "</p>", "<li>", "</li>", "<b>", "</b>"),
     *("<br>", "</br>", "<br/>", "<div/>", "<x-y a=b/>", "</x-y>", '<span title="a > b" class=result-item>', "</span>"),
@@ -113,7 +113,7 @@ class Maker:
         return 45 * self.random.randrange(4)
 
     def address(self):
-        return self.any_of("", *ZONE_ADDRESSES, *OTHER_ADDRESSES[:3])
+        return self.any_of("", *ZONE_ADDRESSES, *OTHER_ADDRESSES)
 
     def soup(self, parts, most=25):
         return "".join(self.any_of(*self.any_of(SOUP, parts)) for _ in range(self.random.randrange(most)))
@@ -126,7 +126,7 @@ class Maker:
         return self.random.sample(delivered, len(delivered))
 
     def listing(self, fetch_id):
-        numbers = [0, *self.random.sample(range(1, 40), self.random.randrange(9))]
+        numbers = [0, *self.random.sample(range(1, 90), self.random.randrange(13))]
         cards = (card(number, self.address(), self.any_of(None, "😀", "12")) for number in numbers)
         html = self.any_of(HEADING, HEADING, HEADING.upper()) + "".join(cards) + self.soup(LISTING_PARTS, 60)
         page_no = self.any_of(1, *self.random.sample([2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 1000], 2))
@@ -134,13 +134,13 @@ class Maker:
 
     def detail(self, fetch_id):
         facts = f"<p>Ngày cấp: {self.any_of(*DATES)}</p><p>Địa chỉ:</p>{self.address()}"
-        html = self.damaged(self.soup(DETAIL_PARTS, 8) + facts + self.soup(DETAIL_PARTS, 30))
-        body = None if html is None else self.any_of(html, html, "<p>MST: 1</p>").encode()
+        html = self.damaged(self.soup(DETAIL_PARTS, 5) + facts + self.soup(DETAIL_PARTS, 30))
+        body = None if html is None else self.any_of(*[html] * 5, "<p>MST: 1</p>").encode()
         if body:
             at = self.random.randrange(len(body))
             junk = self.any_of(*BROKEN_BYTES)
             body = body[:at] + junk + body[at:]
-        number = self.any_of(0, *self.random.sample(range(44), 2))
+        number = self.any_of(0, *self.random.sample(range(100), 2))
         error = self.any_of("HTTPError", "TimeoutError", None)
         return detail_fetch(fetch_id, number, body, self.minute(), error, self.any_of(200, 403, 429, 500, 503, None))
 

@@ -119,8 +119,10 @@ def test_a_rare_layout_on_which_extraction_fails_gets_a_cluster_of_its_own(spark
     lines = ["<tr><td>{}:</td><td>1</td></tr>"] * 60 + ["<li><i>{}: 1</i></li>"] * 40 + ["<p><b>{}</b>: x</p>"] * 2
     fetches = [detail_fetch(n, n, page(line, "<aside></aside>" * (n % 2))) for n, line in enumerate(lines)]
     shapes = materialize(layouts.page_shapes(frame(spark, "detail_fetches", fetches + fetches[:5])))
-    clusters = layouts.describe_clusters(layouts.cluster_shapes(shapes, n_clusters=3))
+    clusters = layouts.describe_clusters(layouts.cluster_shapes(shapes))
     assert_same_rows(
         clusters.select("n_pages", "failure_rate", "repeated_markup"),
         [(60, 0.0, "div>tr tr>td"), (40, 0.0, "div>li li>i"), (2, 1.0, "div>p p>b")],
     )
+    capped = layouts.describe_clusters(layouts.cluster_shapes(shapes, max_clusters=1))
+    assert_same_rows(capped.select("cluster_id", "n_pages"), [(1, 102)])

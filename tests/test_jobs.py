@@ -238,7 +238,7 @@ def test_an_exported_checkpoint_is_plain_json_and_survives_a_failed_export(spark
     (tmp_path / "0000000002-checkpoint").mkdir()
     (tmp_path / "0000000002-checkpoint/part-00000.txt").write_text('{"cut off')
     assert_same_rows(store.load_checkpoint(spark, str(tmp_path)), stored.fillna("").collect())
-    imported = store.import_checkpoints(store.read_checkpoint_folders(spark, [saved]), str(tmp_path / "import"))
+    imported = store.import_checkpoints(store.read_checkpoint_folders(spark, [tmp_path]), str(tmp_path / "import"))
     assert_same_rows(imported.rows.drop("checkpoint_id", "saved_at"), stored.fillna("").collect())
 
 

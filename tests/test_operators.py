@@ -116,6 +116,11 @@ def test_page_gaps_keep_to_the_page_limits(spark, pages, expected):
     assert_same_rows(listings.page_gaps(read, pages=pages).drop("first_url"), expected)
 
 
+def test_no_page_is_wanted_until_page_one_has_loaded(spark):
+    fetches = frame(spark, "listing_fetches", [listing_fetch(1, 1, None), listing_fetch(2, 2, "blocked")])
+    assert listings.page_gaps(listings.read_listing_pages(fetches)).collect() == []
+
+
 def test_zone_filter_takes_a_pattern_and_leaves_a_table_without_addresses_alone(spark):
     sheet = spark.createDataFrame([("KCN 1",), ("Bến  CẢNG",)], ["Địa chỉ"])
     assert_same_rows(companies.keep_zone_rows(sheet, "bến cảng"), [("Bến  CẢNG",)])
