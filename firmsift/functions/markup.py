@@ -19,6 +19,7 @@ _RAW_ELEMENT = rf"(?i:(script|style)(?=[\s/>])({_ATTRIBUTES})>.*?(?:</\2(?=[\s/>
 _TAG = rf"(/?\p{{Alpha}}[^\s/>]*+)({_ATTRIBUTES})(/?)>"
 _IGNORED = r"!--.*?(?:-->|\z)|[!?][^>]*+>?|/?\p{Alpha}.*"  # comments, declarations and a tag cut off by the end
 _MARKUP = f"(?s)<(?:{_BARE_TAG}|{_RAW_ELEMENT}|{_TAG}|{_IGNORED})"
+# The groups above are the name (1, 2 or 4), the attributes (3 or 5) and the slash of a self-closed tag (6).
 _NAME_AND_ATTRIBUTES = "$1$2$4$6 $3$5"
 
 # The character at which a page is cut. Where a page has one itself, it is first written as an entity.
@@ -43,6 +44,7 @@ def tokenize(html: ColumnOrName) -> Column:
 
 def skeleton(tokens: str) -> Column:
     """The names in a column of tokens as one text, each name followed by a space."""
+    # The last index lies just past the end, which gives the last name its space.
     names = f"transform(sequence(1, array_size({tokens}), 2), i -> substring_index(get({tokens}, i), ' ', 1))"
     return F.array_join(F.expr(names), " ", null_replacement="")
 

@@ -19,10 +19,6 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def null_if_empty(text: ColumnOrName) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the Java regular expression matches anywhere in the text."""
     return F.rlike(text, F.lit(pattern))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.operators.numbering import number_blocks
 from firmsift.operators.sheet_columns import (
     DISPLAY_NAMES,
+    EXPORT_COLUMNS,
     export_columns,
     text_schema,
     with_display_names,
@@ -15,15 +16,18 @@ from firmsift.operators.sheet_columns import (
 )
 from firmsift.sources.sinks import read_table, write_table
 
+_SHEET_ORDER = ("ma_so_thue", "ten_tieng_viet")
+
 
 def write_company_sheet(rows: DataFrame, folder: str) -> str:
     """Replace the sheet at `folder` and return where its files are.
 
     It has the eleven display columns and is sorted by tax code, name and then `row_id` if there is one.
     """
-    tie_break = [name for name in ("row_id",) if name in rows.columns]
-    ordered = export_columns(with_own_names(rows), *tie_break).orderBy("ma_so_thue", "ten_tieng_viet", *tie_break)
-    return write_table(with_display_names(ordered.drop(*tie_break)), folder, "csv")
+    row_id = ["row_id"] if "row_id" in rows.columns else []
+    # Breaking ties also lets the sort split the many rows of one company over several tasks.
+    ordered = export_columns(with_own_names(rows), *row_id).orderBy(*_SHEET_ORDER, *(row_id or EXPORT_COLUMNS))
+    return write_table(with_display_names(ordered.drop("row_id")), folder, "csv")
 
 
 def read_company_sheet(spark: SparkSession, folder: str) -> DataFrame:

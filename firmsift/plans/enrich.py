@@ -42,12 +42,20 @@ def enrich_table(
     for results in _lookups_in_batches(remaining, report["n_remaining"], lookup_fetches, save_every):
         store.replace(enrichment.with_source(results, "lookup"))
 
-    enriched = enrichment.attach_results(rows, store.read())
+    attach = _attach_in_order if file_format == "csv" else enrichment.attach_results
+    enriched = attach(rows, store.read())
     added = {display: F.col(f"enrichment.{name}") for name, display in ENRICHED_NAMES.items()}
     report |= save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
     return finish("enrichment", enriched, report)
 
 
+def _attach_in_order(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """People read a sheet from the top, so it is worth a sort to keep the order of the input's files."""
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    placed = rows.withColumn("_place", place)
+    return enrichment.attach_results(placed, results).orderBy("_place").drop("_place")
+
+
 def _lookups_in_batches(keys: DataFrame, n_keys: int, fetches: DataFrame, save_every: int) -> Iterator[DataFrame]:
     if n_keys == 0:
         return

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmsift.functions.text import null_if_empty
+from firmsift.functions.expressions import head
 from firmsift.operators import sheets
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import DISPLAY_NAMES, EXPORT_COLUMNS
@@ -24,7 +24,7 @@ def merge_sheets(
 ) -> JobResult:
     """Merge the sheets in a table of files, from all its folders or from `source_dirs`.
 
-    A page whose newest file is unreadable or empty gives no rows; older files never stand in. Replaces two folders
+    A page whose newest file is unreadable or empty gives no rows; older files never stand in. Replaces two tables
     in `output`: `companies`, in page and record order, and `unreadable_files`.
     """
     if source_dirs is None:
@@ -77,9 +77,11 @@ def _merged_sheet(rows: DataFrame) -> DataFrame:
             taken.add(name.lower())
             own_columns.append(name)
 
-    extras = F.map_from_entries("extras")
-    columns = [F.col(name).alias(display) for name, display in DISPLAY_NAMES.items()]
-    columns += [null_if_empty(F.try_element_at(extras, F.lit(name))).alias(name) for name in own_columns]
+    def cell(name: str) -> Column:
+        return head(F.array_remove(F.filter("extras", lambda extra: extra["name"] == name)["value"], "")).alias(name)
+
+    columns = [*(F.col(name).alias(display) for name, display in DISPLAY_NAMES.items()), *map(cell, own_columns)]
     if len(own_columns) < len(names):
-        columns.append(F.to_json(F.map_filter(extras, lambda name, _: ~name.isin(own_columns))).alias(OVERFLOW_COLUMN))
+        others = F.filter("extras", lambda extra: ~extra["name"].isin(own_columns))
+        columns.append(F.to_json(others).alias(OVERFLOW_COLUMN))
     return rows.select(*columns, "page_source")

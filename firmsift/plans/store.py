@@ -13,7 +13,7 @@ from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
 from firmsift.sources.files import read_text_files
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
-from firmsift.sources.versions import latest_version, next_version
+from firmsift.sources.versions import latest_version, write_version
 
 DOCUMENT_BYTES = 8 * 1024**2
 
@@ -90,9 +90,7 @@ def export_checkpoint(results: DataFrame, folder: str, document_bytes: int = DOC
         documents = checkpoints.checkpoint_documents(results, math.ceil(n_bytes / document_bytes))
     else:
         documents = results.sparkSession.sql("SELECT '{}' AS content")
-    path = next_version(results.sparkSession, folder, "checkpoint")
-    documents.write.option("maxRecordsPerFile", 1).text(path)
-    return path
+    return write_version(documents, folder, "checkpoint", "text", maxRecordsPerFile=1, compression="none")
 
 
 def load_checkpoint(spark: SparkSession, folder: str) -> DataFrame:

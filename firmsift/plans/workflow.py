@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import DISPLAY_NAMES, ENRICHED_NAMES, require_columns, text_schema, with_own_names
@@ -43,15 +43,20 @@ def run_workflow(
         report["by_page"] = export_pages(listing_fetches, detail_fetches, by_page, directory, pages).report
 
     if report or not latest_version(spark, merged):
-        page_rows = require_columns(page_outputs.pages.read()).drop("output_name")
+        _check_written_columns(spark, page_outputs.pages.path)
+        page_rows = page_outputs.pages.read().drop("output_name")
         placed = page_rows.withColumnsRenamed({"page_no": "page_source", "row_no": "row_in_page"})
         report |= save(number_rows(placed, ["page_source", "row_in_page"]).drop("row_in_page"), output, "merged")
 
     if report or not latest_version(spark, join_path(enriched, "companies")):
-        # A declared schema would fill in absent columns with nulls, so the check looks at the files' own.
-        require_columns(read_table(spark, merged))
+        _check_written_columns(spark, merged)
         rows = read_table(spark, merged, _MERGED_SCHEMA)
         report["enriched"] = enrich_table(rows, lookup_fetches, enriched, store, save_every).report
 
     result = read_table(spark, join_path(enriched, "companies"), _ENRICHED_SCHEMA)
     return finish("workflow", with_own_names(result), report)
+
+
+def _check_written_columns(spark: SparkSession, path: str) -> None:
+    """A declared schema would fill in absent columns with nulls, so this looks at the files' own."""
+    require_columns(read_table(spark, path))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmsift.operators.joins import with_keys_in
-from firmsift.sources.versions import finished_versions, latest_version, next_version
+from firmsift.sources.versions import finished_versions, latest_version, write_version
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -48,16 +48,16 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make these the only rows of their keys. Any of `keys` that has no row here is left without rows."""
-        if keys is not None:
-            rows = rows.unionByName(keys.selectExpr(self.key, "true AS _cleared"), allowMissingColumns=True)
         n_versions = len(self._current_versions())
-        rows.write.parquet(next_version(self.spark, self.path, _CHANGES if n_versions else _FULL))
+        if n_versions and keys is not None:
+            rows = rows.unionByName(keys.selectExpr(self.key, "true AS _cleared"), allowMissingColumns=True)
+        write_version(rows, self.path, _CHANGES if n_versions else _FULL)
         if n_versions >= self.compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as one folder, which any Parquet reader can use on its own."""
-        self.read().write.parquet(next_version(self.spark, self.path, _FULL))
+        write_version(self.read(), self.path, _FULL)
 
     def _current_versions(self) -> list[str]:
         versions = []

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmsift.sources.versions import latest_version, next_version
+from firmsift.sources.versions import is_version, latest_version, write_version
 
 # RFC 4180 with every cell quoted, so that outer spaces, quotes, backslashes and line breaks come back as they were.
 _CSV_OPTIONS = {
@@ -27,9 +27,7 @@ FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
     """Replace the table at `path` and return the folder of its new files, which in name order keep the row order."""
-    version = next_version(rows.sparkSession, path, file_format)
-    rows.write.save(version, format=file_format, maxRecordsPerFile=0, **FORMATS[file_format])
-    return version
+    return write_version(rows, path, file_format, file_format, maxRecordsPerFile=0, **FORMATS[file_format])
 
 
 def read_table(
@@ -37,10 +35,11 @@ def read_table(
 ) -> DataFrame:
     """Read a written table, or any plain file or folder. Without a schema, the columns of CSV are all text."""
     files = latest_version(spark, path) or str(path)
-    # Sheets from elsewhere may end their lines in CRLF, which Spark detects unless it is told the line end.
-    options = FORMATS[file_format] | ({"lineSep": None} if files == str(path) else {})
-    given = {name: value for name, value in options.items() if value is not None}
-    return spark.read.load(files, format=file_format, schema=schema, **given)
+    options = dict(FORMATS[file_format])
+    if not is_version(files):
+        # Sheets from elsewhere may end their lines in CRLF, which Spark detects unless it is told the line end.
+        options.pop("lineSep", None)
+    return spark.read.load(files, format=file_format, schema=schema, **options)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

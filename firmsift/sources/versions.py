@@ -7,23 +7,32 @@ One job at a time may write to a folder.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from pathlib import PurePosixPath
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.sources.files import child_names, exists, join_path
 
 _DIGITS = 10
+_VERSION_NAME = "[0-9]" * _DIGITS + "-*"
+# A write is finished once it has its _SUCCESS file, which some clusters turn off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def next_version(spark: SparkSession, folder: str, kind: str) -> str:
-    """The path for the next write: `<number>-<kind>`, numbered after every earlier one, finished or not."""
-    latest = max((int(name[:_DIGITS]) for name in _versions(spark, folder)), default=0)
-    return join_path(folder, f"{latest + 1:0{_DIGITS}d}-{kind}")
+def write_version(rows: DataFrame, folder: str, kind: str, file_format: str = "parquet", **options: Any) -> str:
+    """Write the rows to `folder/<number>-<kind>` and return that path. The number is above all, finished or not."""
+    names = child_names(rows.sparkSession, folder, _VERSION_NAME)
+    number = int(names[-1][:_DIGITS]) + 1 if names else 1
+    path = join_path(folder, f"{number:0{_DIGITS}d}-{kind}")
+    rows.write.save(path, format=file_format, **_MARK_SUCCESS, **options)
+    return path
 
 
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the finished writes, the newest first."""
-    paths = (join_path(folder, name) for name in reversed(_versions(spark, folder)))
+    paths = (join_path(folder, name) for name in reversed(child_names(spark, folder, _VERSION_NAME)))
     return (path for path in paths if exists(spark, join_path(path, "_SUCCESS")))
 
 
@@ -32,5 +41,5 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return next(finished_versions(spark, folder), None)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    return child_names(spark, folder, "[0-9]" * _DIGITS + "-*")
+def is_version(path: str) -> bool:
+    return fnmatchcase(PurePosixPath(path).name, _VERSION_NAME)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Some clusters do this; the tables must notice their finished writes all the same.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # No result may depend on the time zone, so the tests use one that is not even a whole hour off UTC.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }

@@ -119,9 +119,9 @@ def test_merge_of_real_folders_keeps_extra_columns_and_lets_an_empty_newest_file
     header, records = read_sheet(report["companies"])
     assert header == [*HEADER, "Phụ trách", "Phụ trách (4)", "a.b`", "other_columns", "page_source"]
     assert [(cells[2], *cells[11:]) for cells in records] == [
-        ("002", "", "", "z", "{}", "2"),
-        ("001", "", "", "", "{}", "2"),
-        ("007", "An", "y", "", '{"EMAIL":"x"}', "10"),
+        ("002", "", "", "z", "[]", "2"),
+        ("001", "", "", "", "[]", "2"),
+        ("007", "An", "y", "", '[{"name":"EMAIL","value":"x"}]', "10"),
     ]
     assert (report["n_pages_found"], report["n_pages_with_data"], report["n_rows"]) == (3, 2, 3)
     assert report["missing_folders"] == [str(tmp_path / "c")]
@@ -262,7 +262,7 @@ def test_checks_and_snapshots_write_their_side_tables(spark, hostile, tmp_path):
     assert n_with_code + read_table(spark, tmp_path / "without_code").count() == rows.count()
 
 
-@pytest.mark.usefixtures("spark")
+@pytest.mark.usefixtures("many_partitions")
 def test_the_command_line_chains_export_merge_and_enrichment_through_csv_files(sample, tmp_path, capsys):
     def run(*arguments):
         cli.main([str(argument) for argument in arguments])
@@ -276,4 +276,4 @@ def test_the_command_line_chains_export_merge_and_enrichment_through_csv_files(s
         *("--output", tmp_path / "enriched", "--format", "csv"),
     )
     expected = [(*row[2:13], str(row[1]), *row[13:]) for row in sample.expected("crawl_to_enriched")]
-    assert_same_rows(read_sheet(report["companies"])[1], expected)
+    assert read_sheet(report["companies"])[1] == expected

@@ -31,6 +31,10 @@ def test_unused_columns_are_not_read(spark, sample, query, unused):
     assert unused not in "".join(re.findall("ReadSchema.*", plan_of(QUERIES[query](spark, sample.folder))))
 
 
+def test_the_files_of_a_hot_page_are_cut_down_before_the_shuffle(spark, sample):
+    assert re.search(r"row_number\(\), 2, Partial", plan_of(QUERIES["page_version_diff"](spark, sample.folder)))
+
+
 def test_a_page_range_reaches_the_scan(spark, sample):
     [fetches] = sample.read(spark, "listing_fetches")
     plan = plan_of(listings.read_listing_pages(fetches.where(PageRange(3, 7).covers())))
