@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             subcommand.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
     try:
-        report = args.handler(SparkSession.getActiveSession() or build_session(), args)
+        report = args.handler(build_session(), args)
     except (ValueError, FileNotFoundError, PySparkException) as error:
         parser.exit(1, f"firmsift: {error}\n")
     print(json.dumps(report, ensure_ascii=False, indent=2))

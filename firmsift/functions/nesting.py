@@ -22,6 +22,7 @@ _CHILDLESS = frozenset("area base br col embed hr img input link meta param sour
 _POSITIONS = ("token", "parent", "first_piece", "n_pieces", "first_descendant", "n_descendants")
 _ELEMENT = pa.struct([("tag", pa.string()), *((name, pa.int32()) for name in _POSITIONS)])
 _OUTLINE = pa.struct([("elements", pa.list_(_ELEMENT)), ("holders", pa.list_(pa.int32()))])
+_PAGES_AT_A_TIME = 32
 
 
 def outline(skeleton: Column) -> Column:
@@ -69,5 +70,9 @@ def nest(names: list[str]) -> dict[str, list]:
 def _nest_all(skeletons: pa.Array) -> pa.Array:
     """Pages made from one template have the same skeleton, which is nested only once."""
     encoded = skeletons.dictionary_encode()
-    outlines = [nest(skeleton.lower().split(" ")[:-1]) for skeleton in encoded.dictionary.to_pylist()]
-    return pa.array(outlines, _OUTLINE).take(encoded.indices)
+    outlines = [pa.array([], _OUTLINE)]
+    # Python objects are ten times the size of Arrow's, so only a few pages are held as such at a time.
+    for start in range(0, len(encoded.dictionary), _PAGES_AT_A_TIME):
+        some = encoded.dictionary[start : start + _PAGES_AT_A_TIME].to_pylist()
+        outlines.append(pa.array([nest(skeleton.lower().split(" ")[:-1]) for skeleton in some], _OUTLINE))
+    return pa.concat_arrays(outlines).take(encoded.indices)

@@ -39,12 +39,15 @@ def in_place(grouped: DataFrame) -> DataFrame:
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among `keys`. Keys of a measured small size are broadcast, so that no row moves."""
+    """The rows whose text or number key is among `keys`. Keys of a measured small size are broadcast."""
     wanted = keys.select(key)
-    n_bytes = wanted.agg(F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW)).first()[0]
-    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(wanted), key, "left_semi")
-    return lookup_join(rows, wanted, key, "left_semi")
+    size = f"coalesce(sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
+    n_bytes, lowest, highest = wanted.selectExpr(size, f"min({key})", f"max({key})").first()
+    # The range reaches the scan, which then skips the files of other keys, such as those of earlier pages.
+    in_range = rows.where(F.col(key).between(lowest, highest))
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return in_range.join(F.broadcast(wanted), key, "left_semi")
+    return lookup_join(in_range, wanted, key, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:

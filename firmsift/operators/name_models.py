@@ -19,6 +19,8 @@ from firmsift.operators.rows import compute_once
 # Imagined companies that count against a phrase's evidence, so that rare phrases weigh little.
 _INDUSTRY_DOUBT = 2
 _ZONE_DOUBT = 20
+# The words and pairs of a name tell the same thing about this many times over.
+_PHRASE_OVERLAP = 4
 _SCORE_BINS = 10_000
 
 
@@ -65,11 +67,9 @@ def fit_zone_weights(train: DataFrame) -> DataFrame:
 
 
 def apply_zone_weights(companies: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add `score`, the estimated chance of a zone address. Rows must be distinct.
-
-    The phrases of a name overlap, so only the strongest for and the strongest against count, not their sum.
-    """
-    log_odds = "max(prior) + greatest(max(weight), 0) + least(min(weight), 0)"
+    """Add `score`, the estimated chance of a zone address. Rows must be distinct."""
+    # Decimals add up to the same sum in any order, so equal names get equal scores.
+    log_odds = f"max(prior) + sum(CAST(weight AS decimal(12, 9))) / {_PHRASE_OVERLAP}"
     return _per_company(companies, weights, F.expr(f"1 / (1 + exp(-({log_odds}))) AS score"))
 
 

@@ -36,14 +36,13 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under spark-submit; `settings` override all others."""
-    given = STARTUP_SETTINGS | dict(settings or {})
-    builder = SparkSession.builder.appName("firmsift").config(map=given)
+    builder = SparkSession.builder.appName("firmsift").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():
-        if name not in given and not spark.sparkContext.getConf().contains(name):
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 

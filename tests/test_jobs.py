@@ -1,6 +1,5 @@
 """What the batch jobs write and report, with other settings, when run again and when stopped halfway."""
 
-import csv
 import itertools
 import json
 import os
@@ -8,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from firmsift import cli
 from firmsift.plans import delivery, merge, refilter, store, workflow
 from firmsift.plans.enrich import enrich_table
 from firmsift.plans.month_export import export_month
@@ -19,23 +17,11 @@ from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.sinks import read_table
 from tests.made_up import HEADING, card, company_url, detail_fetch, listing_fetch, page_file
 from tests.plain.sheets import HEADERS
-from tests.support import assert_same_rows, frame, stopping_at
+from tests.support import assert_same_rows, frame, read_sheet, stopping_at
 
 HEADER = list(HEADERS.values())
 
 
-def read_sheet(folder):
-    """The header and the records of a written sheet, read with Python's own CSV reader in file name order."""
-    headers, records = set(), []
-    for path in sorted(Path(folder).glob("*.csv")):
-        with path.open(encoding="utf-8", newline="") as file:
-            header, *rows = csv.reader(file, strict=True)
-        headers.add(tuple(header))
-        records += map(tuple, rows)
-    [header] = headers
-    return list(header), records
-
-
 def valid_page(fetch_id, page_no, numbers, address="KCN 1"):
     return listing_fetch(fetch_id, page_no, HEADING + "".join(card(number, address) for number in numbers))
 
@@ -260,20 +246,3 @@ def test_checks_and_snapshots_write_their_side_tables(spark, hostile, tmp_path):
 
     n_with_code = sum(record.n_rows for record in build_company_master(rows, str(tmp_path)).collect())
     assert n_with_code + read_table(spark, tmp_path / "without_code").count() == rows.count()
-
-
-@pytest.mark.usefixtures("many_partitions")
-def test_the_command_line_chains_export_merge_and_enrichment_through_csv_files(sample, tmp_path, capsys):
-    def run(*arguments):
-        cli.main([str(argument) for argument in arguments])
-        return json.loads(capsys.readouterr().out)
-
-    run("page-export", "--data", sample.folder, "--output", tmp_path, "--sheets")
-    run("merge", tmp_path / "sheets", "--output", tmp_path / "merged", "--format", "csv")
-    report = run(
-        *("enrich", "--input", tmp_path / "merged/companies", "--input-format", "csv", "--data", sample.folder),
-        *("--store", tmp_path / "store", "--start-from", f"{sample.folder}/lookup_store.parquet"),
-        *("--output", tmp_path / "enriched", "--format", "csv"),
-    )
-    expected = [(*row[2:13], str(row[1]), *row[13:]) for row in sample.expected("crawl_to_enriched")]
-    assert read_sheet(report["companies"])[1] == expected

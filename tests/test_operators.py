@@ -55,6 +55,15 @@ def test_row_numbers_are_consecutive_across_partitions_even_if_every_task_fails_
     assert largest_partition_share(numbered) < 0.25
 
 
+def test_numbered_rows_stay_the_same_when_all_shuffle_output_is_lost(spark):
+    rows = spark.range(2000).withColumn("drawn", F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    numbered = number_rows(rows, ["drawn"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.select("*").collect() == before
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     generator = random.Random(0)
     edges = [(f"chain {n}", f"chain {n + 1}") for n in range(300)] + [("hub", f"leaf {n}") for n in range(300)]
