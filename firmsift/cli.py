@@ -50,12 +50,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--resume": {"action": "store_true", "help": "skip the pages that are finished"},
     "--sheets": {"action": "store_true", "help": "also write page_NNN.csv for each page"},
+    "--batch-bytes": {"type": int, "default": tables.DEFAULT_BATCH_BYTES, "help": "size of a batch's input files"},
     "--every": {"help": "keep running with this interval, such as '5 minutes' (default: stop when up to date)"},
 }
 _DIRECTORY = ("--month", "--site-root", "--zone-pattern")
 _PAGES = ("--start-page", "--end-page", "--max-pages")
 _STORE = ("--store", "--start-from")
-_STREAM = ("--data", "--output", "--every")
+_STREAM = ("--data", "--output", "--every", "--batch-bytes")
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
@@ -102,6 +103,10 @@ def _fetch_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFr
     return listing_fetches, tables.DETAIL_FETCHES.read_spread(spark, args.data, "detail_url")
 
 
+def _stream(table: tables.Table, spark: SparkSession, args: Namespace) -> DataFrame:
+    return table.stream(spark, args.data, args.batch_bytes)
+
+
 @_command("month-export", "--data", "--output", *_DIRECTORY, *_PAGES)
 def _month_export(spark: SparkSession, args: Namespace) -> Report:
     """Export the month's companies that may lie in industrial zones as one sorted sheet."""
@@ -190,14 +195,14 @@ def _query(spark: SparkSession, args: Namespace) -> Report:
 @_command("follow-month-export", *_STREAM, *_DIRECTORY)
 def _follow_month_export(spark: SparkSession, args: Namespace) -> Report:
     """Keep the month's company table current while fetches arrive."""
-    logs = tables.LISTING_FETCHES.stream(spark, args.data), tables.DETAIL_FETCHES.stream(spark, args.data)
+    logs = _stream(tables.LISTING_FETCHES, spark, args), _stream(tables.DETAIL_FETCHES, spark, args)
     return {"companies": exports.follow_month_export(*logs, args.output, _directory(args), args.every).path}
 
 
 @_command("follow-page-export", *_STREAM, *_DIRECTORY, "--sheets")
 def _follow_page_export(spark: SparkSession, args: Namespace) -> Report:
     """Keep the per-page outputs current while listing fetches arrive."""
-    logs = tables.LISTING_FETCHES.stream(spark, args.data), tables.DETAIL_FETCHES.read(spark, args.data)
+    logs = _stream(tables.LISTING_FETCHES, spark, args), tables.DETAIL_FETCHES.read(spark, args.data)
     outputs = exports.follow_page_export(*logs, args.output, _directory(args), args.sheets, args.every)
     return {"pages": outputs.pages.path}
 
@@ -205,33 +210,33 @@ def _follow_page_export(spark: SparkSession, args: Namespace) -> Report:
 @_command("follow-merge", *_STREAM)
 def _follow_merge(spark: SparkSession, args: Namespace) -> Report:
     """Keep the merged table current while sheets arrive."""
-    files = tables.PAGE_FILES.stream(spark, args.data)
+    files = _stream(tables.PAGE_FILES, spark, args)
     return {"companies": companies.follow_merge(files, args.output, args.every).path}
 
 
 @_command("follow-enrich", *_STREAM, *_STORE)
 def _follow_enrich(spark: SparkSession, args: Namespace) -> Report:
     """Enrich company rows as they arrive."""
-    rows, fetches = tables.COMPANY_ROWS.stream(spark, args.data), tables.LOOKUP_FETCHES.read(spark, args.data)
+    rows, fetches = _stream(tables.COMPANY_ROWS, spark, args), tables.LOOKUP_FETCHES.read(spark, args.data)
     return {"companies": companies.follow_enrichment(rows, fetches, args.output, _store(spark, args), args.every).path}
 
 
 @_command("follow-details", *_STREAM, *_DIRECTORY)
 def _follow_details(spark: SparkSession, args: Namespace) -> Report:
     """Keep the latest record of each company while its pages arrive."""
-    fetches = tables.DETAIL_FETCHES.stream(spark, args.data)
+    fetches = _stream(tables.DETAIL_FETCHES, spark, args)
     return {"records": crawl.follow_company_details(fetches, args.output, _directory(args), args.every).path}
 
 
 @_command("follow-frontier", *_STREAM, *_DIRECTORY)
 def _follow_frontier(spark: SparkSession, args: Namespace) -> Report:
     """Queue the company pages worth fetching while listing pages arrive."""
-    fetches = tables.LISTING_FETCHES.stream(spark, args.data)
+    fetches = _stream(tables.LISTING_FETCHES, spark, args)
     return {"queue": crawl.follow_link_frontier(fetches, args.output, _directory(args), args.every).path}
 
 
 @_command("follow-health", *_STREAM)
 def _follow_health(spark: SparkSession, args: Namespace) -> Report:
     """Count failures and throttling per hour while detail fetches arrive."""
-    fetches = tables.DETAIL_FETCHES.stream(spark, args.data)
+    fetches = _stream(tables.DETAIL_FETCHES, spark, args)
     return {"hours": crawl.follow_fetch_health(fetches, args.output, args.every).path}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions.text import compose_accents, remove_space
 from firmsift.functions.zones import is_zone_address
 from firmsift.operators import details, listings
-from firmsift.operators.joins import in_place, lookup_join
+from firmsift.operators.joins import KeyFilter, in_place, lookup_join
 from firmsift.operators.sheet_columns import export_columns
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
 
@@ -54,11 +54,11 @@ def complete_by_page(
 ) -> DataFrame:
     """The `page_candidates` issued in the month, completed, with `in_zone` for their completed address.
 
-    Each detail page is parsed once, however many listing pages show the company. `candidates` is read three times.
+    Each detail page is parsed once, however many listing pages show the company. Materialize `candidates` first.
     """
-    pages = details.latest_fetches(details.loaded(detail_fetches)).select("detail_url", "body")
-    wanted = in_place(pages).join(candidates.select("detail_url").distinct(), "detail_url", "left_semi")
-    of_the_month = details.with_record(wanted, directory).where("in_month")
+    wanted = KeyFilter(candidates.select("detail_url").distinct(), "detail_url")
+    pages = wanted.keep_grouped(details.loaded(detail_fetches), details.latest_fetches).select("detail_url", "body")
+    of_the_month = details.with_record(pages, directory).where("in_month")
     completed = with_listing_fallbacks(lookup_join(candidates, of_the_month, "detail_url", "inner"))
     return export_columns(completed.withColumn("listing_page", F.col("page_no")), "page_no").withColumn(
         "in_zone", is_zone_address("dia_chi", directory.zone_pattern)

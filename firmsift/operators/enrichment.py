@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmsift.functions.expressions import constant, quoted
+from firmsift.functions.expressions import quoted
 from firmsift.functions.text import comparable, has_text, normalize_space
 from firmsift.operators.companies import distinct_keys, with_key
 from firmsift.operators.joins import lookup_join
@@ -75,8 +77,7 @@ def progress(rows: DataFrame, store: DataFrame, lookup_fetches: DataFrame) -> Da
 
 def retried(store: DataFrame, lookup_fetches: DataFrame, reopen: Sequence[str] = (FAILED_STATUS,)) -> DataFrame:
     """The stored entries whose status starts with one of `reopen`, with what the newer pages say instead."""
-    beginnings = constant(list(reopen), "array<string>")
-    reopened = store.where(F.exists(beginnings, lambda beginning: F.startswith("status", beginning)))
+    reopened = store.where(reduce(or_, map(F.col("status").startswith, reopen), F.lit(False)))
     fresh = _packed(lookup_results(lookup_fetches, reopened), "new")
     return reopened.join(fresh, "mst", "left").selectExpr(
         "mst",

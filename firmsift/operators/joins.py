@@ -1,8 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and move little when few are wanted."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,34 @@ def in_place(grouped: DataFrame) -> DataFrame:
     return grouped.hint("merge")
 
 
-def with_keys_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose text or number key is among `keys`. Keys of a measured small size are broadcast."""
-    wanted = keys.select(key)
-    size = f"coalesce(sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
-    n_bytes, lowest, highest = wanted.selectExpr(size, f"min({key})", f"max({key})").first()
-    # The range reaches the scan, which then skips the files of other keys, such as those of earlier pages.
-    in_range = rows.where(F.col(key).between(lowest, highest))
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        return in_range.join(F.broadcast(wanted), key, "left_semi")
-    return lookup_join(in_range, wanted, key, "left_semi")
+class KeyFilter:
+    """Keeps the rows whose text or number key is among some distinct keys, whose size it measures first.
+
+    Few keys are broadcast, so that a small change reads a large table but moves only what it needs.
+    """
+
+    def __init__(self, keys: DataFrame, key: str) -> None:
+        self._key, self._keys = key, keys.select(key)
+        size = f"coalesce(sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
+        n_bytes, lowest, highest = self._keys.selectExpr(size, f"min({key})", f"max({key})").first()
+        self._are_few = n_bytes <= MAX_BROADCAST_BYTES
+        # The range reaches the scan, which then skips the files of other keys, such as those of earlier pages.
+        self._in_range = F.col(key).between(lowest, highest)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop as many unwanted rows as can be dropped without a shuffle: all of them if the keys are few."""
+        in_range = rows.where(self._in_range)
+        return in_range.join(F.broadcast(self._keys), self._key, "left_semi") if self._are_few else in_range
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Just the rows with a wanted key."""
+        narrowed = self.narrow(rows)
+        return narrowed if self._are_few else lookup_join(narrowed, self._keys, self._key, "left_semi")
+
+    def keep_grouped(self, rows: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`group(rows)`, an aggregation by the key, for just the wanted keys. The rows are shuffled only once."""
+        grouped = group(self.narrow(rows))
+        return grouped if self._are_few else in_place(grouped).join(self._keys, self._key, "left_semi")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:

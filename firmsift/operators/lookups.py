@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions import industries, markup
 from firmsift.functions.expressions import ColumnOrName, head, let, record
 from firmsift.functions.urls import with_site
-from firmsift.operators.joins import in_place
+from firmsift.operators.joins import KeyFilter, in_place
 from firmsift.operators.pages import parse_pages
 from firmsift.operators.rows import NEWEST_FETCH, best_per_key, compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import LOOKUP_SITE
@@ -23,10 +23,15 @@ def newest_searches(fetches: DataFrame) -> DataFrame:
     return best_per_key(fetches.where("stage = 'search'").drop("stage"), ["mst"], NEWEST_FETCH)
 
 
-def newest_follows(fetches: DataFrame, url: str) -> DataFrame:
-    """The newest `html` and `error` for each tax code and followed link; the link's column is called `url`."""
-    newest = best_per_key(fetches.where("stage = 'follow'").drop("stage"), ["mst", "url"], NEWEST_FETCH)
-    return in_place(newest.selectExpr("mst", f"url AS {url}", "error", "html"))
+def newest_follows(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of each link that was followed for a tax code."""
+    return best_per_key(fetches.where("stage = 'follow'").drop("stage"), ["mst", "url"], NEWEST_FETCH)
+
+
+def with_followed_page(searches: DataFrame, follows: DataFrame, link: str) -> DataFrame:
+    """Add the `html` and `error` that came of following the URL in the column `link`; null if nobody did."""
+    pages = follows.selectExpr("mst", f"url AS {link}", "error", "html")
+    return searches.join(in_place(pages), ["mst", link], "left")
 
 
 def search_routes(fetches: DataFrame, site: str = LOOKUP_SITE) -> DataFrame:
@@ -63,16 +68,17 @@ def lookup_results(fetches: DataFrame, keys: DataFrame | None = None, site: str
         industry=industries.main_industry()["industry"],
         industry_codes=industries.format_industries(industries.registered_industries()),
     )
-    searches = newest_searches(fetches)
-    if keys is not None:
-        searches = in_place(searches).join(keys.select("mst"), "mst", "left_semi")
+    if keys is None:
+        searches, follows = newest_searches(fetches), newest_follows(fetches)
+    else:
+        wanted = KeyFilter(keys, "mst")
+        searches, follows = wanted.keep_grouped(fetches, newest_searches), newest_follows(wanted.narrow(fetches))
     searched = compute_once(
         parse_pages(searches),
         link=_result_link("tokens", site),
         on_landing=F.when(F.expr(f"html IS NOT NULL AND {_LANDED_ON_COMPANY}"), found),
     ).selectExpr("mst", "link", "on_landing", "html IS NULL AS search_failed", "error AS search_error")
-    # A search without a link joins on its own code and a null, so the unmatched rows are spread like the others.
-    followed = parse_pages(searched.join(newest_follows(fetches, "link"), ["mst", "link"], "left"))
+    followed = parse_pages(with_followed_page(searched, follows, "link"))
     return compute_once(followed, page=F.coalesce("on_landing", F.when(F.isnotnull("html"), found))).selectExpr(
         "mst",
         """CASE WHEN search_failed THEN concat('error:', coalesce(search_error, 'NotFetched'))

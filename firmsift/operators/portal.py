@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.functions.expressions import head
 from firmsift.functions.labels import Labels, labelled_values
 from firmsift.functions.text import SPACE, literal_pattern
-from firmsift.operators.lookups import newest_follows, newest_searches
+from firmsift.operators.lookups import newest_follows, newest_searches, with_followed_page
 from firmsift.operators.pages import parse_pages, with_lines
 from firmsift.operators.rows import compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import PORTAL_SITE
@@ -43,7 +43,7 @@ def capital_lookup(fetches: DataFrame, site: str = PORTAL_SITE) -> DataFrame:
         F.expr("html IS NULL AS search_failed"),
         F.concat(F.lit(site), head(_company_paths())).alias("detail_url"),
     )
-    pages = searches.join(newest_follows(fetches, "detail_url"), ["mst", "detail_url"], "left")
+    pages = with_followed_page(searches, newest_follows(fetches), "detail_url")
     return _with_fields(pages, LOOSE_LABELS).selectExpr(
         "mst",
         """CASE WHEN detail_url IS NULL AND NOT search_failed THEN 'not_found'

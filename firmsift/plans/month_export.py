@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.operators import accounting, completion, listings
+from firmsift.operators.joins import KeyFilter
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import export_columns, with_display_names
 from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
@@ -27,11 +28,14 @@ def month_stages(
     read = materialize(listings.accepted_pages(listings.read_listing_pages(needed, directory)))
     accepted = read.where(pages.covers())
     companies = listings.listed_companies(accepted, directory)
+    wanted = companies.where("needs_detail")
+    if pages != ALL_PAGES:
+        detail_fetches = KeyFilter(wanted, "detail_url").narrow(detail_fetches)
     return accounting.MonthStages(
         announced=read.where("page_no = 1").select("totals.*"),
         accepted=accepted,
         companies=companies,
-        verified=completion.complete(companies.where("needs_detail"), detail_fetches, directory),
+        verified=completion.complete(wanted, detail_fetches, directory),
     )
 
 

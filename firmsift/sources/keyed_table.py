@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmsift.operators.joins import with_keys_in
+from firmsift.operators.joins import KeyFilter
 from firmsift.sources.versions import finished_versions, latest_version, write_version
 
 _FULL = "full"
@@ -33,14 +33,14 @@ class KeyedTable:
         return latest_version(self.spark, self.path) is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of the given keys. Later changes do not alter the DataFrame."""
+        """The current rows, or those of some distinct keys. Later changes do not alter the DataFrame."""
         versions = self._current_versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(f"{self.schema}, _cleared boolean").parquet(*versions)
         rows = rows.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
         if keys is not None:
-            rows = with_keys_in(rows, keys, self.key)
+            rows = KeyFilter(keys, self.key).keep(rows)
         if len(versions) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")

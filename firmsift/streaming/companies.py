@@ -7,7 +7,6 @@ import operator
 from pyspark.sql import DataFrame
 
 from firmsift.operators import companies, enrichment, lookups, sheets
-from firmsift.operators.joins import with_keys_in
 from firmsift.operators.sheet_columns import EXPORT_COLUMNS, text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.sources.files import join_path
@@ -57,8 +56,7 @@ def follow_enrichment(
         keys = materialize(companies.distinct_keys(rows).select("mst"))
         new_keys = materialize(keys.join(store.read(keys), "mst", "left_anti"))
         if not new_keys.isEmpty():
-            results = lookups.lookup_results(with_keys_in(lookup_fetches, new_keys, "mst"))
-            store.replace(enrichment.with_source(results, "lookup"))
+            store.replace(enrichment.with_source(lookups.lookup_results(lookup_fetches, new_keys), "lookup"))
         enriched.replace(enrichment.attach_results(rows, store.read(keys)).select(*rows.columns, "enrichment.*"))
 
     run_stream(row_stream, output, handle, every)

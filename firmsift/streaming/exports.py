@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmsift.operators import completion, listings
-from firmsift.operators.joins import with_keys_in
+from firmsift.operators.joins import KeyFilter
 from firmsift.operators.sheet_columns import EXPORT_COLUMNS, export_columns, text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.plans.page_export import PageOutputs
@@ -75,7 +75,7 @@ def follow_month_export(
         shown_then_or_now = listings.explode_entries(pages.read(keys=new_pages).unionByName(new_pages))
         touched = materialize(shown_then_or_now.select("detail_url").union(new_records.select("detail_url")).distinct())
         entries = listings.explode_entries(_overlaid(pages.read(), new_pages, "page_no"))
-        listed = listings.unique_entries(with_keys_in(entries, touched, "detail_url"))
+        listed = listings.unique_entries(KeyFilter(touched, "detail_url").keep(entries))
         of_the_month = _overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
         wanted = listings.prefilter(listed, directory).where("needs_detail").join(of_the_month, "detail_url")
 

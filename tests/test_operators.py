@@ -12,10 +12,11 @@ from firmsift.operators import companies, details, listings, probes
 from firmsift.operators.components import connected_components
 from firmsift.operators.gaps import open_runs
 from firmsift.operators.history import change_history
-from firmsift.operators.joins import lookup_join, with_keys_in
+from firmsift.operators.joins import KeyFilter, lookup_join
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import MissingColumnsError, require_columns
 from firmsift.operators.similarity import similar_names
+from firmsift.queries import QUERIES
 from firmsift.settings import PageRange
 from tests.made_up import HEADING, START, card, detail_fetch, listing_fetch
 from tests.plain.companies import linked_groups, trigrams
@@ -37,9 +38,17 @@ def test_lookup_join_equals_the_plain_join_and_spreads_hot_and_null_keys(spark,
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
 def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr("firmsift.operators.joins.MAX_BROADCAST_BYTES", limit)
-    kept = with_keys_in(spark.range(100), spark.range(90, 110), "id")
-    assert ("Broadcast" in plan_of(kept)) == is_broadcast
-    assert kept.count() == 10
+    rows, wanted = spark.range(200).selectExpr("id % 100 AS id"), KeyFilter(spark.range(96, 110, 2), "id")
+    kept, counted = wanted.keep(rows), wanted.keep_grouped(rows, lambda some: some.groupBy("id").count())
+    assert ("Broadcast" in plan_of(kept)) == ("Broadcast" in plan_of(counted)) == is_broadcast
+    assert_same_rows(kept, [(96,), (98,)] * 2)
+    assert_same_rows(counted, [(96, 2), (98, 2)])
+
+
+@pytest.mark.parametrize("query", ["page_keep_ratio", "enrichment_progress"])
+def test_results_are_the_same_when_the_wanted_keys_are_too_many_to_broadcast(spark, monkeypatch, hostile, query):
+    monkeypatch.setattr("firmsift.operators.joins.MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(QUERIES[query](spark, hostile.folder), hostile.expected(query))
 
 
 def test_row_numbers_are_consecutive_across_partitions_even_if_every_task_fails_once(spark):
