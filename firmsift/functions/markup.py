@@ -63,6 +63,7 @@ def tag_name(start_tag: Column) -> Column:
 def attribute(start_tag: Column, name: str) -> Column:
     """The decoded value of the tag's first attribute of this name: '' if it has no value, null if there is none."""
     wanted = rf"{re.escape(name)}(?![^\s/=])"
+    # Earlier attributes are skipped whole, so the name cannot be found inside one of their values.
     others = rf"(?:[\s/]*+(?!{wanted})[^\s/][^\s/=]*+(?:\s*+=\s*+{_VALUE})?+)*+"
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)"""
     pattern = rf"(?i)\A\S++{others}[\s/]*+{wanted}(?:\s*+=\s*+{value})?"

@@ -6,7 +6,7 @@ Only tag names go to Python and only positions come back; text and attributes st
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,24 +30,24 @@ def outline(skeleton: Column) -> Column:
     return F.arrow_udf(_nest_all, from_arrow_type(_OUTLINE))(skeleton)
 
 
-def nest(names: list[str]) -> dict[str, list]:
+def nest(names: list[str]) -> tuple[list, list]:
     """The `elements` of a page with these tag names, and the `holders` of its text pieces.
 
     Element 0 is the page itself. An end tag closes the nearest open element of its name with all that are open
     inside it, or nothing. `token`, `parent` and holders count from 0; `first_...` count from 1, as `slice` does.
     A piece inside a template has no holder.
     """
-    elements = [{"first_piece": 1, "first_descendant": 2}]
-    holders = [0]
-    stack = [0]
-    n_open = Counter()
+    elements, holders = [None], [0]
+    # For each open element its tag, its place in `elements`, the place of its start tag in `names`, and its parent.
+    stack = [(None, 0, -1, None)]
+    n_open = defaultdict(int)
 
     def close() -> str | None:
-        element = elements[stack.pop()]
-        element["n_pieces"] = len(holders) + 1 - element["first_piece"]
-        element["n_descendants"] = len(elements) + 1 - element["first_descendant"]
-        n_open[element.get("tag")] -= 1
-        return element.get("tag")
+        tag, place, start, parent = stack.pop()
+        n_pieces, n_descendants = len(holders) - start - 1, len(elements) - place - 1
+        elements[place] = tag, 2 * start + 1, parent, start + 2, n_pieces, place + 2, n_descendants
+        n_open[tag] -= 1
+        return tag
 
     for index, name in enumerate(names):
         tag = name.strip("/")
@@ -55,16 +55,15 @@ def nest(names: list[str]) -> dict[str, list]:
             while n_open[tag] and close() != tag:
                 pass
         elif tag:
-            places = {"token": 2 * index + 1, "first_piece": index + 2, "first_descendant": len(elements) + 2}
-            elements.append({"tag": tag, "parent": stack[-1], **places})
-            stack.append(len(elements) - 1)
+            stack.append((tag, len(elements), index, stack[-1][1]))
+            elements.append(None)
             n_open[tag] += 1
             if name.endswith("/") or tag in _CHILDLESS:
                 close()
-        holders.append(None if n_open["template"] else stack[-1])
+        holders.append(None if n_open["template"] else stack[-1][1])
     while stack:
         close()
-    return {"elements": elements, "holders": holders}
+    return elements, holders
 
 
 def _nest_all(skeletons: pa.Array) -> pa.Array:

@@ -28,6 +28,7 @@ ZONE_WORDS = {
 
 def whole_word(pattern: str) -> str:
     r"""The pattern where it touches no letter, digit or underscore. What \b means depends on the Java version."""
+    # Looking ahead for the word first spares the costlier letter test at nearly every position.
     return rf"(?=(?:{pattern})(?![\p{{L}}\p{{N}}_]))(?<![\p{{L}}\p{{N}}_])"
 
 

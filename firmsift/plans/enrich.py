@@ -31,8 +31,8 @@ def enrich_table(
     """Replace `output/companies` by all rows and columns of the input plus the two industry columns.
 
     A code in the store keeps its result, even an error. The others are looked up in the stored searches and saved
-    to the store after every `save_every` codes, so a restart repeats at most one such batch. The returned rows
-    carry the struct `enrichment`, with each row's source and status.
+    to the store after every `save_every` codes, so a restart repeats at most one such batch. CSV output keeps the
+    order of the input's files. The returned rows carry the struct `enrichment`, with their source and status.
     """
     enrichment.check_save_interval(save_every)
     codes = with_key(rows, "_key").where("_key IS NOT NULL").selectExpr("_key AS mst").distinct()
