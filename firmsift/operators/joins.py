@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,24 +15,24 @@ from firmsift.session import shuffle_partitions
 MAX_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_BROADCAST_ROW = 48
 _SALTS_PER_PARTITION = 8
-_MAX_TRACKED_KEYS = 100_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Left, inner or semi join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
+    """Left, inner, semi or anti join of `rows`, whose keys may be hot, with a `table` that has few rows per key.
 
-    One pass over the key column finds the hot keys, so `rows` should be cheap to read. Their rows are spread over
-    salts and only their part of the table is repeated. The result is that of the plain join.
+    The keys are counted first, so `rows` should be cheap to read. Each hot key's rows are spread over as many salts
+    as that key needs, and only its part of the table is repeated. The result is that of the plain join.
     """
-    hot_keys, n_salts = _hot_keys(rows, key)
+    hot_keys = _hot_keys(rows, key)
     if not hot_keys:
         return rows.join(table, key, how)
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    n_salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot_keys.items()), F.lit(1))
     # The salt does not depend on row order, so a task that runs again sends each row the same way.
     row_hash = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), F.pmod(row_hash, F.lit(n_salts))).otherwise(0))
-    salts = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, n_salts - 1).otherwise(0))
-    return salted.join(table.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int"))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def in_place(grouped: DataFrame) -> DataFrame:
@@ -69,11 +70,15 @@ class KeyFilter:
         return grouped if self._are_few else in_place(grouped).join(self._keys, self._key, "left_semi")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
-    """The keys that would fill half a shuffle partition on their own, and how many salts the hottest needs."""
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    n_candidates = min(2 * n_partitions, _MAX_TRACKED_KEYS)
-    n_tracked = min(max(10 * n_candidates, 1000), _MAX_TRACKED_KEYS)
-    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {n_candidates}, {n_tracked})").first()
-    shares = {value: count / n_rows for value, count in frequent if count > 1 and 2 * n_partitions * count > n_rows}
-    return list(shares), math.ceil(max(shares.values(), default=0) * n_partitions * _SALTS_PER_PARTITION)
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill half a shuffle partition, by the power of two of salts that each needs.
+
+    There can be at most two such keys per partition, and nothing else leaves the executors.
+    """
+    n_partitions, n_rows = shuffle_partitions(rows.sparkSession), rows.count()
+    counts = rows.groupBy(F.xxhash64(key)).count()
+    hot_keys = defaultdict(list)
+    for key_hash, count in sorted(counts.where(F.col("count") > max(1, n_rows // (2 * n_partitions))).collect()):
+        needed = math.ceil(count / n_rows * n_partitions * _SALTS_PER_PARTITION)
+        hot_keys[1 << (needed - 1).bit_length()].append(key_hash)
+    return hot_keys
