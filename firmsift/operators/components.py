@@ -44,6 +44,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node numbered from 0, the lowest one that the edges from `a[i]` to `b[i]` connect it with."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _members_of_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each node with its `root` in every chunk that has it, and the one of those roots that is its `leader`."""
     # Sorting makes the chunks the same when a lost task runs again, and keeps a node's edges together.
@@ -76,11 +86,6 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     ranks[ends.indices] = np.concatenate([edges["a_rank"], edges["b_rank"]])
     by_rank = np.argsort(ranks, kind="stable")
     a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
-
-    root = np.arange(len(by_rank))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_reachable(a, b, len(by_rank))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})

@@ -1,7 +1,7 @@
 """Guessing a company's industry or zone from its name alone.
 
 A model is a table with a row per word or word pair, learnt by counting and applied by a join, so neither the
-vocabulary nor the number of industries has to fit on one machine. Every name also has the empty phrase, whose row
+vocabulary nor the number of industries has to fit on one host. Every name also has the empty phrase, whose row
 holds what is known without looking at a name.
 """
 

@@ -30,6 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    """Make a folder with a new name, which is removed when this application ends."""
+    path = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return path
+
+
 def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, located = _locate(spark, folder)

@@ -8,8 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.session import is_local
-from firmsift.sources.files import join_path, lies_in
+from firmsift.session import is_local, overridden
+from firmsift.sources.files import join_path, lies_in, make_transient_folder
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,6 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for large results: they are kept as compressed Parquet, and their shuffle files are freed."""
+    spark = rows.sparkSession
+    path = join_path(make_transient_folder(spark, scratch_root(spark), "staged"), "rows")
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _local_folder() -> str:
     folder = tempfile.TemporaryDirectory(prefix="firmsift-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
