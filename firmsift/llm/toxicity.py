@@ -1,13 +1,16 @@
 """Tagging toxic spans with a linear-chain conditional random field over words.
 
 The field is trained on labelled words. Where only whole documents are labelled, the word labels are derived first: a
-word of a toxic document is toxic if it has a cue, that is, a form or stem that toxic documents alone use too often for
-chance. A word's features are its form, prefixes and suffixes, so unseen inflections of a toxic stem are tagged too.
+word of a toxic document is toxic if it has a cue, that is, a form or stem that toxic documents use far too often for
+chance. A word's features are its form, prefixes and suffix, so unseen inflections of a toxic stem are tagged too.
+
+A document's score is a logistic function of its words' marginals. One certain insult is enough, while a word that is
+also used harmlessly takes company, and more of it in a long text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -16,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firmsift.llm.arrays import RangeHashes, as_lists, mix, owners, portions, raw_bytes, run_starts, sums
-from firmsift.llm.crf import Chains, Crf, fit_crf
+from firmsift.llm.crf import Chains, Crf, fit_crf, minimize
 from firmsift.llm.examples import sample_examples
 from firmsift.llm.tasks import text_udf
 from firmsift.llm.words import Words, split_words
 
-_STEM_BYTES = 4, 5, 6
+_STEM_BYTES = 4, 5, 6, 7, 8
 _OTHER_PREFIX_BYTES = (3,)
 _SUFFIX_BYTES = (4,)
-_CUE_PRECISION = 0.99
-_L2 = 0.02
+_CUE_PRECISION = 0.95
+_L2 = 0.3
+_N_HIGHEST = 4
+_SCORE_L2 = 0.03
 _WORDS_PER_EXAMPLE = 50_000
 _RESULT = "struct<score: double, spans: array<struct<start: bigint, end: bigint, score: double>>>"
 
@@ -34,13 +39,18 @@ _RESULT = "struct<score: double, spans: array<struct<start: bigint, end: bigint,
 class ToxicityModel:
     features: pd.Index  # hashes; all unknown features share the weight after the last
     field: Crf
+    score_weights: np.ndarray | None = None  # for `_summaries`; without them the score is the highest marginal
+
+    def marginals(self, words: Words) -> np.ndarray:
+        features = _numbered(_feature_hashes(words.distinct), self.features)
+        return self.field.marginals(Chains(features, words.codes, words.offsets))
 
     def tag(self, texts: pa.Array, threshold: float) -> pa.Array:
         words = split_words(texts)
-        chains = Chains(_numbered(_feature_hashes(words.distinct), self.features), words.codes, words.offsets)
-        marginals, text_of = self.field.marginals(chains), owners(words.offsets)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, text_of, marginals)
+        marginals, text_of = self.marginals(words), owners(words.offsets)
+        summaries = _summaries(words, marginals)
+        highest = summaries[0]
+        scores = highest if self.score_weights is None else _logistic(self.score_weights @ summaries) * (highest > 0)
 
         tagged = np.flatnonzero(marginals >= threshold)
         opening = run_starts(text_of[tagged], tagged - np.arange(len(tagged)))
@@ -65,7 +75,8 @@ def fit_toxicity(
     texts, is_toxic = sample_examples(documents, labels, label, bytes_per_label)
     novel = _are_novel(split_words(texts))
     words = split_words(texts.filter(novel))
-    return fit_word_labels(words, _label_words(words, is_toxic[novel]))
+    model = fit_word_labels(words, _label_words(words, is_toxic[novel]))
+    return replace(model, score_weights=_fit_logistic(_summaries(words, model.marginals(words)), is_toxic[novel]))
 
 
 def fit_word_labels(words: Words, is_toxic: np.ndarray) -> ToxicityModel:
@@ -89,14 +100,41 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     """Add the `score` and the toxic `spans` of the whole `text`, replacing columns of those names.
 
     A span is a run of words whose marginal probability reaches `threshold`: its code points from `start` to just
-    before `end`, and its highest marginal as `score`. The text's score is the highest marginal of all its words, so
-    length neither dilutes an insult nor adds up to one. Each row is judged on its own, without a shuffle; a text that
-    is null or has no word scores 0.
+    before `end`, and its highest marginal as `score`. Each row is judged on its own, without a shuffle; a text that is
+    null or has no word scores 0.
     """
     tagged = text_udf(partial(model.tag, threshold=threshold), _RESULT)
     return documents.withColumns({name: tagged[name] for name in ("score", "spans")})
 
 
+def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Measures by texts: the highest marginals of distinct words, how many such words to expect, and a constant."""
+    cells, distinct = pd.factorize(owners(words.offsets) * len(words.distinct) + words.codes)
+    peaks, text = np.zeros(len(distinct)), distinct // max(len(words.distinct), 1)
+    np.maximum.at(peaks, cells, marginals)
+    highest = np.zeros((_N_HIGHEST, len(words.offsets) - 1))
+    # Squaring keeps the tiny marginals of a long text's clean words from adding up.
+    expected = np.log1p(np.bincount(text, peaks**2, highest.shape[1]))
+    for row in highest:
+        np.maximum.at(row, text, peaks)
+        on_top = np.flatnonzero(peaks == row[text])
+        peaks[on_top[run_starts(text[on_top])]] = 0
+    return np.vstack([highest, expected, highest[0] * np.log1p(np.diff(words.offsets)) / 8, np.ones(len(expected))])
+
+
+def _fit_logistic(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = weights @ measures
+        loss = (np.logaddexp(0, odds) - odds * labels).sum() + _SCORE_L2 / 2 * weights @ weights
+        return loss, measures @ (_logistic(odds) - labels) + _SCORE_L2 * weights
+
+    return minimize(objective, np.ones(len(measures)), 200)
+
+
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -odds))
+
+
 def _feature_hashes(distinct: pa.Array) -> np.ndarray:
     """Templates by words. The form and the stems, which can be cues, come first."""
     data, offsets = raw_bytes(distinct)
@@ -122,8 +160,8 @@ def _are_novel(words: Words, shingle_words: int = 4) -> np.ndarray:
 def _label_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """Mark the words of toxic texts that have a cue.
 
-    All features with clear evidence are cues. The texts that have one are then explained and set aside, which lets
-    the rarer cues of the remaining texts stand out, one at a time.
+    The feature with the clearest evidence becomes a cue and its words are set aside, again and again. When none is
+    clear any more, the texts that have a cue are set aside whole, which lets the rarer cues of the others stand out.
     """
     if not len(words.codes):
         return np.zeros(0, bool)
@@ -134,16 +172,17 @@ def _label_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     clean_uses = np.bincount(features[:, word[~is_toxic[text]]].ravel(), minlength=len(distinct))
     text, used = text[is_toxic[text]], features[:, word[is_toxic[text]]]
 
-    is_cue = np.zeros(len(distinct), bool)
+    is_cue, is_explained = np.zeros(len(distinct), bool), np.zeros(len(is_toxic), bool)
     while len(text) and clean_uses.any():
         # The log-likelihood ratio of being a cue against falling into toxic and clean texts by their sizes.
         by_chance = used.size / (used.size + clean_uses.sum())
         evidence = np.bincount(used.ravel(), minlength=len(distinct)) * np.log(_CUE_PRECISION / by_chance)
         evidence += clean_uses * min(0.0, np.log((1 - _CUE_PRECISION) / (1 - by_chance)))
-        convincing = np.flatnonzero(evidence > np.log(len(distinct)))
-        if not len(convincing):
+        best = evidence.argmax()
+        if evidence[best] > np.log(len(distinct)):
+            set_aside = (used == best).any(axis=0)
+            is_cue[best] = is_explained[text[set_aside]] = True
+        elif not (set_aside := is_explained[text]).any():
             break
-        is_cue[evidence.argmax() if is_cue.any() else convincing] = True
-        unexplained = ~np.isin(text, text[is_cue[used].any(axis=0)])
-        text, used = text[unexplained], used[:, unexplained]
+        text, used = text[~set_aside], used[:, ~set_aside]
     return is_cue[features].any(axis=0)[words.codes] & is_toxic[text_of]
