@@ -5,7 +5,7 @@ children's densities; the container with the greatest sum is the article's core.
 there to the body is the threshold that further parts of the article must reach.
 
 Density cannot tell a long notice or comment from an article, so whatever the markup itself declares to be page
-furniture is taken out first.
+furniture is taken out first, and what it declares to be the main region, an article or a title weighs more.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,10 +32,10 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright discussion foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo rail related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that say what an element has or is filed under, not what it is.
 _QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -43,7 +44,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CONTAINERS = frozenset("article body center div main section td".split())
 _LINK_LISTS = frozenset("div dl ol section table td ul".split())
 _MENU_LINK_SHARE = 0.8
+# A further part of the article has at least this share of the core's density and of its sum.
 _MIN_PART_SHARE = 0.5
+# A container's sum counts this many times for each sign that the markup means it as the article.
+_WEIGHT_OF_A_SIGN = 8
 
 
 @dataclass
@@ -116,19 +120,27 @@ def _main_text(elements: list[Element]) -> str:
 
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """The elements that are not furniture and lie in none."""
-    # A class name or a form may wrap the whole page. What holds the main region, or a title and paragraphs, stays.
-    inside = {element: set() for element in elements}
-    for element in reversed(elements[1:]):
-        inside[element.parent] |= inside[element] | {element.tag} & {"main", "article", "h1", "p"}
-    titled = [element for element in elements if element.tag == "h1"]
-    around_last_title = set(titled[-1].path()) if titled else set()
+
+    @cache
+    def holding(tag: str) -> set[Element]:
+        holders = set()
+        for element in reversed(elements):
+            if element.tag == tag or element in holders:
+                holders |= {element, element.parent}
+        return holders
+
+    @cache
+    def plain_chars() -> dict[Element, int]:
+        return {element: held.chars - held.link_chars for element, held in measure(elements).items()}
 
     def wraps_article(element: Element) -> bool:
-        held, on_page = inside[element], inside[elements[0]]
-        if "main" in held or element.tag == "main" or (element.tag == "form" and "article" in held):
+        """A form or a box with a telling name may lie around the whole page."""
+        if element in holding("main"):
             return True
-        has_rival = "article" in on_page and "article" not in held | {element.tag}
-        return element in around_last_title and "p" in held and not has_rival and _holds_most_text(element, elements)
+        if holding("article"):
+            return element in holding("article") and (element.tag == "form" or element in holding("h1"))
+        has_story = element in holding("h1") and element in holding("p") and element.tag != "header"
+        return has_story and 2 * plain_chars()[element] > plain_chars()[elements[0]]
 
     in_article = {elements[0]: False}
     for element in elements[1:]:
@@ -140,12 +152,6 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
     return list(in_article)
 
 
-def _holds_most_text(element: Element, elements: list[Element]) -> bool:
-    densities = measure(elements)
-    own, page = densities[element], densities[elements[0]]
-    return 2 * (own.chars - own.link_chars) > page.chars - page.link_chars
-
-
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
@@ -164,15 +170,37 @@ def _is_named_furniture(element: Element, attributes: dict[str, str], in_article
     return not words.isdisjoint(_FURNITURE_WORDS) or (not in_article and "header" in (element.tag, *words))
 
 
+def _core(densities: dict[Element, Density]) -> Element:
+    """The container with the greatest sum, weighted by the signs around it and by a title of its own."""
+    containers = [element for element in densities if element.tag in _CONTAINERS]
+    around = {None: frozenset()}
+    for element in densities:
+        around[element] = around[element.parent] | {element.tag} & {"article", "main"}
+    titled = {element.parent for element in densities if element.tag == "h1"}
+    titled &= {element.parent for element in densities if element.tag == "p"}
+
+    def weighted_sum(element: Element) -> float:
+        total = densities[element].children_sum
+        if not element.parent:
+            # The boxes of a page are its layout, so the body counts only what lies outside them.
+            boxes = (densities[box] for box in containers if box.parent is element)
+            total -= sum(box.composite for box in boxes if box.tags)
+        return total * _WEIGHT_OF_A_SIGN ** (len(around[element]) + (element in titled))
+
+    return max(containers, key=weighted_sum)
+
+
 def _article_parts(densities: dict[Element, Density]) -> list[Element]:
     """The subtrees that make up the article, in page order."""
-    containers = [element for element in densities if element.tag in _CONTAINERS]
-    core = max(containers, key=lambda element: densities[element].children_sum)
+    core = _core(densities)
     path = core.path()
     threshold = min(densities[element].composite for element in path)
+    least_density = max(threshold, _MIN_PART_SHARE * densities[core].composite)
     least_sum = _MIN_PART_SHARE * densities[core].children_sum
     # Sections are only parts of the article that the markup draws around them.
     core = next((element for element in path if element.tag == "article"), core)
+    is_whole = core.tag == "article" or any(getattr(child, "tag", "") == "h1" for child in core.children)
+    is_in_a_box = not is_whole and len(path) > 2
 
     def belongs(element: Element) -> bool:
         if element is core:
@@ -181,11 +209,11 @@ def _article_parts(densities: dict[Element, Density]) -> list[Element]:
             return False
         if element.parent is core.parent and core.tag != "article":
             is_alike = element.tag == core.tag and (core.tag == "section" or element.markup == core.markup != "")
-            if is_alike or element.tag == "h1" or (element.parent.parent and element.tag in BLOCKS - _CONTAINERS):
+            if is_alike or element.tag == "h1" or (is_in_a_box and element.tag in BLOCKS - _CONTAINERS):
                 return True
         own = densities[element]
-        is_peer = element.tag == "article" if core.tag == "article" else element.tag in _CONTAINERS
-        return is_peer and own.composite >= threshold and own.children_sum >= least_sum
+        is_dense = element.tag in _CONTAINERS and own.composite >= least_density and own.children_sum >= least_sum
+        return is_dense and (not is_whole or (element.tag, element.markup) == ("article", core.markup))
 
     ancestors, parts, searched = set(path[1:]), [], {None}
     for element, own in densities.items():
