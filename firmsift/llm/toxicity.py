@@ -28,6 +28,7 @@ _STEM_BYTES = 4, 5, 6, 7, 8
 _OTHER_PREFIX_BYTES = (3,)
 _SUFFIX_BYTES = (4,)
 _CUE_PRECISION = 0.95
+_EXPECTED_CUES = 30
 _L2 = 0.3
 _N_HIGHEST = 4
 _SCORE_L2 = 0.03
@@ -76,6 +77,8 @@ def fit_toxicity(
     novel = _are_novel(split_words(texts))
     words = split_words(texts.filter(novel))
     model = fit_word_labels(words, _label_words(words, is_toxic[novel]))
+    if model.features.empty:
+        return model
     return replace(model, score_weights=_fit_logistic(_summaries(words, model.marginals(words)), is_toxic[novel]))
 
 
@@ -179,7 +182,7 @@ def _label_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
         evidence = np.bincount(used.ravel(), minlength=len(distinct)) * np.log(_CUE_PRECISION / by_chance)
         evidence += clean_uses * min(0.0, np.log((1 - _CUE_PRECISION) / (1 - by_chance)))
         best = evidence.argmax()
-        if evidence[best] > np.log(len(distinct)):
+        if evidence[best] > np.log1p(len(distinct) / _EXPECTED_CUES):
             set_aside = (used == best).any(axis=0)
             is_cue[best] = is_explained[text[set_aside]] = True
         elif not (set_aside := is_explained[text]).any():
