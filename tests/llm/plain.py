@@ -18,18 +18,13 @@ COMMON_WORDS = {"en": "the of and a is".split(), "fr": "le de la et est".split()
 def prose(seed, n_words, lang="en"):
     """One sentence of made-up words."""
     rng = random.Random(seed)
-    words = [
-        rng.choice(COMMON_WORDS[lang]) if rng.random() < 0.3 else "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)))
-        for _ in range(n_words)
-    ]
-    return " ".join(words).capitalize() + "."
+    rare = ("".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4))) for _ in range(n_words))
+    return " ".join(rng.choice(COMMON_WORDS[lang]) if rng.random() < 0.3 else word for word in rare).capitalize() + "."
 
 
 def reworded(text, every, seed=0):
     """The text with one word in `every` replaced."""
-    rng = random.Random(seed)
-    shift = rng.randrange(every)
-    return " ".join(f"x{rng.random()}".replace(".", "") if i % every == shift else w for i, w in enumerate(text.split()))
+    return " ".join(f"x{seed}y{i}" if (i + seed) % every == 0 else word for i, word in enumerate(text.split()))
 
 
 def simhash(text, shingle_words=4):
