@@ -14,6 +14,8 @@ from firmsift.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_BROADCAST_ROW = 48
+_MIN_BLOOM_KEYS = 100
+_KEYS_PER_BLOOM_WORD = 32
 _SALTS_PER_PARTITION = 8
 
 
@@ -23,16 +25,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     The keys are counted first, so `rows` should be cheap to read. Each hot key's rows are spread over as many salts
     as that key needs, and only its part of the table is repeated. The result is that of the plain join.
     """
-    hot_keys = _hot_keys(rows, key)
-    if not hot_keys:
-        return rows.join(table, key, how)
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
-    n_salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot_keys.items()), F.lit(1))
-    # The salt does not depend on row order, so a task that runs again sends each row the same way.
-    row_hash = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
-    salted = rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    rows, table, salt = _salted(rows, table, key, _hot_keys(rows, key), "_salt")
+    return rows.join(table, [key, *salt], how).drop(*salt)
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join on a key that may be hot on either side or on both. Such a key's pairs are spread over a grid."""
+    hot_on_left, hot_on_right = _hot_keys(left, key), _hot_keys(right, key)
+    left, right, row_salt = _salted(left, right, key, hot_on_left, "_row_salt")
+    right, left, column_salt = _salted(right, left, key, hot_on_right, "_column_salt")
+    return left.join(right, [key, *row_salt, *column_salt]).drop(*row_salt, *column_salt)
 
 
 def in_place(grouped: DataFrame) -> DataFrame:
@@ -43,21 +45,34 @@ def in_place(grouped: DataFrame) -> DataFrame:
 class KeyFilter:
     """Keeps the rows whose text or number key is among some distinct keys, whose size it measures first.
 
-    Few keys are broadcast, so that a small change reads a large table but moves only what it needs.
+    Few keys are broadcast, so that a small change reads a large table but moves only what it needs. Of many more, a
+    Bloom filter of the same bounded size is broadcast instead.
     """
 
     def __init__(self, keys: DataFrame, key: str) -> None:
         self._key, self._keys = key, keys.select(key)
         size = f"coalesce(sum(octet_length(CAST({key} AS string)) + {_BYTES_PER_BROADCAST_ROW}), 0)"
-        n_bytes, lowest, highest = self._keys.selectExpr(size, f"min({key})", f"max({key})").first()
+        n_bytes, n_keys, lowest, highest = self._keys.selectExpr(size, "count(*)", f"min({key})", f"max({key})").first()
         self._are_few = n_bytes <= MAX_BROADCAST_BYTES
+        n_words = MAX_BROADCAST_BYTES // _BYTES_PER_BROADCAST_ROW
+        self._n_bloom_words = n_words if _MIN_BLOOM_KEYS <= n_keys <= _KEYS_PER_BLOOM_WORD * n_words else 0
         # The range reaches the scan, which then skips the files of other keys, such as those of earlier pages.
         self._in_range = F.col(key).between(lowest, highest)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop as many unwanted rows as can be dropped without a shuffle: all of them if the keys are few."""
         in_range = rows.where(self._in_range)
-        return in_range.join(F.broadcast(self._keys), self._key, "left_semi") if self._are_few else in_range
+        if self._are_few:
+            return in_range.join(F.broadcast(self._keys), self._key, "left_semi")
+        if not self._n_bloom_words:
+            return in_range
+        # Each key sets two bits in one 64-bit word.
+        key_hash = f"xxhash64(string({self._key}))"
+        word = F.expr(f"pmod(shiftright({key_hash}, 12), {self._n_bloom_words})")
+        bits = F.expr(f"shiftleft(1L, int({key_hash} & 63)) | shiftleft(1L, int(shiftright({key_hash}, 6) & 63))")
+        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return in_range.join(F.broadcast(words), may_be_wanted, "left_semi")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Just the rows with a wanted key."""
@@ -70,15 +85,29 @@ class KeyFilter:
         return grouped if self._are_few else in_place(grouped).join(self._keys, self._key, "left_semi")
 
 
+def _salted(
+    rows: DataFrame, other: DataFrame, key: str, hot_keys: dict[int, list[int]], salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give `rows` one salt each and `other` all salts of its key. Also returns the added column's name, if any."""
+    if not hot_keys:
+        return rows, other, []
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    n_salts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot_keys.items()), F.lit(1))
+    # The salt does not depend on row order, so a task that runs again sends each row the same way.
+    row_hash = F.xxhash64(F.spark_partition_id(), *(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return rows.withColumn(salt, F.pmod(row_hash, n_salts).cast("int")), other.withColumn(salt, all_salts), [salt]
+
+
 def _hot_keys(rows: DataFrame, key: str) -> dict[int, list[int]]:
     """The hashes of the keys that would fill half a shuffle partition, by the power of two of salts that each needs.
 
     There can be at most two such keys per partition, and nothing else leaves the executors.
     """
-    n_partitions, n_rows = shuffle_partitions(rows.sparkSession), rows.count()
-    counts = rows.groupBy(F.xxhash64(key)).count()
+    n_partitions, counts = shuffle_partitions(rows.sparkSession), rows.groupBy(F.xxhash64(key)).count()
+    shares = counts.withColumn("share", F.col("count") / counts.select(F.sum("count")).scalar())
     hot_keys = defaultdict(list)
-    for key_hash, count in sorted(counts.where(F.col("count") > max(1, n_rows // (2 * n_partitions))).collect()):
-        needed = math.ceil(count / n_rows * n_partitions * _SALTS_PER_PARTITION)
+    for key_hash, _, share in sorted(shares.where(f"count > 1 AND share * {2 * n_partitions} > 1").collect()):
+        needed = math.ceil(share * n_partitions * _SALTS_PER_PARTITION)
         hot_keys[1 << (needed - 1).bit_length()].append(key_hash)
     return hot_keys

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmsift.functions.text import comparable
 from firmsift.operators.companies import master_records, rows_without_key
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import grid_join, lookup_join
 from firmsift.operators.rows import compute_once, stack
 from firmsift.session import shuffle_partitions
 from firmsift.sources.scratch import materialize
@@ -89,7 +89,7 @@ def _candidates(wanted: DataFrame, offered: DataFrame, threshold: float, radius:
     possible_sizes = F.sequence(F.floor(size * threshold), F.ceil(size / threshold))
     ours = _signatures(wanted, F.array_distinct(F.transform(possible_sizes, part_count)), radius)
     theirs = _signatures(offered, F.array(part_count(size)), radius)
-    met = ours.toDF("a", "signature").join(theirs.toDF("b", "signature").hint("merge"), "signature")
+    met = grid_join(ours.toDF("a", "signature"), theirs.toDF("b", "signature").hint("merge"), "signature")
     # Sets differ in at least as many grams as their bitmaps in bits, so chance meetings never leave the join.
     differing_bits = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
     close = met.where(differing_bits <= most_differences(F.least("a.size", "b.size")))
