@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
-from firmsift.functions.expressions import constant, record
+from firmsift.functions.expressions import constant
 from firmsift.operators import details
+from firmsift.operators.joins import lookup_join
+from firmsift.operators.numbering import number_rows
 from firmsift.operators.rows import compute_once, once_per_fetch
+from firmsift.sources.scratch import materialize
 
 # An export needs these fields; a page that lacks one of them counts as a failure of the rules.
 KEY_FIELDS = ("ma_so_thue", "dia_chi", "ngay_cap")
 MIN_LIKENESS = 0.6
-MAX_CLUSTERS = 50
 
 # A pair that a page has this often, as the rows of its field list do, says more than a header or sidebar does.
 _REPEATS = 4
 _EXTRA_WEIGHT_OF_REPEATED = 3
-_SHAPES_TYPE = "array<struct<pairs: array<string>, repeated: array<string>>>"
+_ROUNDING_MARGIN = 1e-9
 
 
 def page_shapes(detail_fetches: DataFrame) -> DataFrame:
@@ -56,29 +56,35 @@ def page_shapes(detail_fetches: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(
-    shapes: DataFrame, min_likeness: float = MIN_LIKENESS, max_clusters: int = MAX_CLUSTERS
-) -> DataFrame:
-    """Add `cluster_id` to materialized shapes, in one scan of them per cluster.
-
-    The most common shape that is unlike every leader so far becomes the next leader, so the number of layouts need
-    not be known and a rare one still gets a cluster. In the end every shape joins the leader that it is most like.
-    """
-    leaders: list[dict] = []
+def cluster_shapes(shapes: DataFrame, min_likeness: float = MIN_LIKENESS) -> DataFrame:
+    """Add `cluster_id` to materialized shapes. There may be any number of clusters.
 
-    def closest_leader() -> Column:
-        ranked = F.transform(
-            constant(leaders, _SHAPES_TYPE), lambda leader, i: record(likeness=_likeness(leader), precedence=-i)
-        )
-        return F.array_max(ranked)
+    A shape leads a cluster if it is unlike every more common leader, so a rare layout still gets its own. Every shape
+    joins the leader that it is most like, which is always by at least `min_likeness` of weighted Jaccard similarity.
 
-    while len(leaders) < max_clusters:
-        unlike = shapes.where(closest_leader()["likeness"] < min_likeness) if leaders else shapes
-        leader = unlike.orderBy(F.desc("n_pages"), "example").select("pairs", "repeated").first()
-        if leader is None:
-            break
-        leaders.append(leader.asDict())
-    return shapes.withColumn("cluster_id", 1 - closest_leader()["precedence"])
+    Like shapes share one of their rarest tokens. A shape that is the most common undecided one for each of those can
+    therefore have no leader above it, and each pass finds all such shapes at once.
+    """
+    if not 0 < min_likeness <= 1:
+        raise ValueError(f"the least likeness must be above 0 and at most 1, not {min_likeness}")
+    copies = f"transform(sequence(1, {_EXTRA_WEIGHT_OF_REPEATED}), n -> transform(repeated, pair -> xxhash64(pair, n)))"
+    tokens = f"if(pairs = array(), array(0L), concat(transform(pairs, pair -> xxhash64(pair)), flatten({copies})))"
+    ranked = number_rows(shapes.withColumn("tokens", F.expr(tokens)), [F.desc("n_pages"), "example"], "rank")
+    entries = materialize(_rarest_tokens(ranked, min_likeness))
+
+    undecided, offers = entries, None
+    while offers is None or not undecided.isEmpty():
+        firsts = undecided.groupBy("token").agg(F.expr("min(struct(rank, n_rarest)) AS first"))
+        won = firsts.groupBy("first").agg(F.expr("collect_list(token) AS won"))
+        leaders = won.where("size(won) = first.n_rarest").selectExpr("first.rank AS leader", "explode(won) AS token")
+        found = _offers(entries, leaders, ranked, min_likeness)
+        offers = found if offers is None else offers.union(found)
+        offers = materialize(offers.groupBy("rank").agg(F.max("offer").alias("offer")))
+        undecided = entries.join(offers, "rank", "left_anti")
+
+    members = offers.selectExpr("rank", "-offer.precedence AS leader")
+    clusters = number_rows(members.where("rank = leader").select("leader"), ["leader"], "cluster_id")
+    return ranked.join(lookup_join(members, clusters, "leader"), "rank").select(*shapes.columns, "cluster_id")
 
 
 def describe_clusters(clustered_shapes: DataFrame) -> DataFrame:
@@ -101,11 +107,22 @@ def describe_clusters(clustered_shapes: DataFrame) -> DataFrame:
     )
 
 
-def _likeness(other: Column) -> Column:
-    """The weighted Jaccard similarity of the row's shape and another; 1 for two pages without any element."""
+def _rarest_tokens(ranked: DataFrame, min_likeness: float) -> DataFrame:
+    """For each shape so many of its rarest tokens, `n_rarest`, that no like shape can miss them all."""
+    uses = ranked.selectExpr("rank", "explode(tokens) AS token")
+    counted = lookup_join(uses, uses.groupBy("token").count(), "token")
+    by_rarity = counted.groupBy("rank").agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
+    n_rarest = F.floor(F.array_size("tokens") * (1 - min_likeness + _ROUNDING_MARGIN)).cast("int") + 1
+    rarest = by_rarity.withColumn("tokens", F.slice("tokens", 1, n_rarest))
+    return rarest.selectExpr("rank", "array_size(tokens) AS n_rarest", "explode(tokens) AS token")
 
-    def weight(combine: Callable[[str, Column], Column]) -> Column:
-        n_pairs, n_repeated = (F.array_size(combine(part, other[part])) for part in ("pairs", "repeated"))
-        return n_pairs + _EXTRA_WEIGHT_OF_REPEATED * n_repeated
 
-    return F.coalesce(F.try_divide(weight(F.array_intersect), weight(F.array_union)), F.lit(1.0))
+def _offers(entries: DataFrame, leaders: DataFrame, ranked: DataFrame, min_likeness: float) -> DataFrame:
+    """Each shape with the leaders, at most one per token, that it is like. The best `offer` sorts last."""
+    met = entries.join(leaders, "token").select("rank", "leader").distinct()
+    compared = met.join(ranked.select("rank", "tokens"), "rank").join(
+        ranked.selectExpr("rank AS leader", "tokens AS other"), "leader"
+    )
+    likeness = "array_size(array_intersect(tokens, other)) / array_size(array_union(tokens, other))"
+    offers = compared.selectExpr("rank", f"struct({likeness} AS likeness, -leader AS precedence) AS offer")
+    return offers.where(F.col("offer.likeness") >= min_likeness)
