@@ -14,6 +14,7 @@ from firmsift.functions.text import comparable, has_text, normalize_space
 from firmsift.functions.zones import ZONE_PATTERN, is_zone_address
 from firmsift.operators.companies import master_records
 from firmsift.operators.joins import lookup_join
+from firmsift.operators.numbering import number_rows
 from firmsift.operators.rows import compute_once
 
 # Imagined companies that count against a phrase's evidence, so that rare phrases weigh little.
@@ -21,7 +22,6 @@ _INDUSTRY_DOUBT = 2
 _ZONE_DOUBT = 20
 # The words and pairs of a name tell the same thing about this many times over.
 _PHRASE_OVERLAP = 4
-_SCORE_BINS = 10_000
 
 
 def industry_examples(rows: DataFrame, store: DataFrame) -> DataFrame:
@@ -74,14 +74,13 @@ def apply_zone_weights(companies: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a true `label` has a higher `score` than a false one, from a histogram of the scores."""
-    bins = scored.where("score IS NOT NULL").groupBy(F.expr(f"floor(score * {_SCORE_BINS})"))
-    wins = n_true = n_false = 0
-    for _, true_here, false_here in sorted(bins.agg(F.count_if("label"), F.expr("count_if(NOT label)")).collect()):
-        wins += true_here * (n_false + false_here / 2)
-        n_true += true_here
-        n_false += false_here
-    return wins / (n_true * n_false) if n_true and n_false else None
+    """The chance that a true `label` has a higher `score` than a false one, from the sum of the true ones' ranks."""
+    ranked = number_rows(scored.where("score IS NOT NULL AND label IS NOT NULL"), ["score", "mst"], "rank")
+    ties = ranked.groupBy("score").agg(
+        F.expr("avg(rank) AS rank"), F.expr("count_if(label) AS n_true"), F.expr("count_if(NOT label) AS n_false")
+    )
+    rank_sum, n_true, n_false = ties.selectExpr("sum(rank * n_true)", "sum(n_true)", "sum(n_false)").first()
+    return (rank_sum - n_true * (n_true + 1) / 2) / (n_true * n_false) if n_true and n_false else None
 
 
 def _with_split(labelled: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The sketches, models and clusters, against exact counts and held-out companies."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
+from unittest import mock
 
 import pytest
 
@@ -97,7 +99,7 @@ def test_zone_model_ranks_held_out_companies_better_than_chance(spark, large_sam
     inside, outside = ([row.score for row in held_out[label]] for label in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in inside for b in outside) / (len(inside) * len(outside))
     assert area >= 0.6
-    assert result.report["test_area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert result.report["test_area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 @pytest.mark.parametrize("labelled_code, has_model", [("11", True), ("15", False)])
@@ -124,5 +126,31 @@ def test_a_rare_layout_on_which_extraction_fails_gets_a_cluster_of_its_own(spark
         clusters.select("n_pages", "failure_rate", "repeated_markup"),
         [(60, 0.0, "div>tr tr>td"), (40, 0.0, "div>li li>i"), (2, 1.0, "div>p p>b")],
     )
-    capped = layouts.describe_clusters(layouts.cluster_shapes(shapes, max_clusters=1))
-    assert_same_rows(capped.select("cluster_id", "n_pages"), [(1, 102)])
+
+
+def test_any_number_of_layouts_is_clustered_without_a_pass_for_each(spark):
+    fields = "Mã số thuế: 1<br>Địa chỉ: 1<br>Ngày cấp: 1"
+    pages = [f"<body><x{n}><y{n}>{fields}</y{n}></x{n}></body>" for n in range(60)] * 2
+    pages.append("<body><p><b>new</b></p></body>")
+    fetches = frame(spark, "detail_fetches", [detail_fetch(n, n, page.encode()) for n, page in enumerate(pages)])
+    with mock.patch.object(layouts, "_offers", wraps=layouts._offers) as passes:
+        clusters = layouts.describe_clusters(layouts.cluster_shapes(materialize(layouts.page_shapes(fetches))))
+    expected = [*((number, 2, 0.0) for number in range(1, 61)), (61, 1, 1.0)]
+    assert_same_rows(clusters.select("cluster_id", "n_pages", "failure_rate"), expected)
+    assert passes.call_count == 1
+
+
+def test_clusters_are_those_of_choosing_leaders_one_by_one(spark):
+    def likeness(a, b):
+        return len(a & b) / len(a | b) if a | b else 1
+
+    generator = random.Random(0)
+    shapes = list({frozenset(generator.sample(range(9), generator.choice([0, 5, 6, 7]))) for _ in range(60)})
+    leaders = []
+    for shape in shapes:
+        leaders += [shape] * all(likeness(shape, leader) < 0.6 for leader in leaders)
+    closest = [max(leaders, key=lambda leader: likeness(shape, leader)) for shape in shapes]
+    rows = [(number, 1000 - number, sorted(map(str, shape)), []) for number, shape in enumerate(shapes)]
+    table = spark.createDataFrame(rows, "example int, n_pages int, pairs array<string>, repeated array<string>")
+    expected = [(number, leaders.index(leader) + 1) for number, leader in enumerate(closest)]
+    assert_same_rows(layouts.cluster_shapes(materialize(table)).select("example", "cluster_id"), expected)
