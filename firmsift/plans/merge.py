@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,6 @@ from firmsift.plans.job import JobResult, finish, logger, save, side_by_side, ta
 from firmsift.sources.files import exists, read_text_files
 from firmsift.sources.scratch import materialize
 
-MAX_EXTRA_COLUMNS = 200
-OVERFLOW_COLUMN = "other_columns"
-
 
 def merge_sheets(
     files: DataFrame, output: str, source_dirs: Sequence[str] | None = None, file_format: str = "parquet"
@@ -65,23 +63,19 @@ def _merge(files: DataFrame, output: str, missing_folders: list[str], file_forma
 def _merged_sheet(rows: DataFrame) -> DataFrame:
     """The export columns under their display names, the sheets' extra columns, and `page_source`.
 
-    Extra headers that cannot be columns, because they are blank, clash with another in all but case or are too
-    many, go into one column as JSON.
+    An extra header that is blank, or clashes with another column in all but case, gets a number added.
     """
-    headers = rows.select(F.explode("extras.name").alias("name")).distinct().orderBy("name")
-    names = [row.name for row in headers.take(MAX_EXTRA_COLUMNS + 1)]
-    taken = {"", "page_source", OVERFLOW_COLUMN, *(name.lower() for name in DISPLAY_NAMES.values())}
-    own_columns = []
-    for name in names[:MAX_EXTRA_COLUMNS]:
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            own_columns.append(name)
-
-    def cell(name: str) -> Column:
-        return head(F.array_remove(F.filter("extras", lambda extra: extra["name"] == name)["value"], "")).alias(name)
-
-    columns = [*(F.col(name).alias(display) for name, display in DISPLAY_NAMES.items()), *map(cell, own_columns)]
-    if len(own_columns) < len(names):
-        others = F.filter("extras", lambda extra: ~extra["name"].isin(own_columns))
-        columns.append(F.to_json(others).alias(OVERFLOW_COLUMN))
-    return rows.select(*columns, "page_source")
+    headers = sorted(row.name for row in rows.select(F.explode("extras.name").alias("name")).distinct().collect())
+    taken, names = {"", "page_source", *(name.lower() for name in DISPLAY_NAMES.values())}, {}
+    spelled = {header.lower() for header in headers}
+    for header in headers:
+        numbered = (f"{header} ({number})".strip() for number in itertools.count(2))
+        free = (name for name in numbered if name.lower() not in taken and name.lower() not in spelled)
+        names[header] = next(free) if header.lower() in taken or header.isspace() else header
+        taken.add(names[header].lower())
+
+    def cell(header: str) -> Column:
+        return head(F.array_remove(F.filter("extras", lambda extra: extra["name"] == header)["value"], ""))
+
+    own = (F.col(name).alias(display) for name, display in DISPLAY_NAMES.items())
+    return rows.select(*own, *(cell(header).alias(name) for header, name in names.items()), "page_source")
