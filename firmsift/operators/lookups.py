@@ -28,6 +28,12 @@ def newest_follows(fetches: DataFrame) -> DataFrame:
     return best_per_key(fetches.where("stage = 'follow'").drop("stage"), ["mst", "url"], NEWEST_FETCH)
 
 
+def deciding_fetches(fetches: DataFrame) -> DataFrame:
+    """The part of the log that results depend on: the `newest_searches` and the `newest_follows`."""
+    searches = newest_searches(fetches).withColumn("stage", F.lit("search"))
+    return searches.unionByName(newest_follows(fetches).withColumn("stage", F.lit("follow")))
+
+
 def with_followed_page(searches: DataFrame, follows: DataFrame, link: str) -> DataFrame:
     """Add the `html` and `error` that came of following the URL in the column `link`; null if nobody did."""
     pages = follows.selectExpr("mst", f"url AS {link}", "error", "html")

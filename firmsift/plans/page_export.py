@@ -66,13 +66,14 @@ def export_pages(
     """Redo the pages in the range and leave all others as they are; see `PageOutputs` for what is written.
 
     A company counts for a page if it was issued in the month and its completed address is in a zone. With `resume`,
-    pages that were finished from a valid fetch are skipped.
+    a finished page is redone only if a better or newer fetch of it has arrived.
     """
     outputs = PageOutputs(listing_fetches.sparkSession, output, with_sheets)
-    accepted = listings.accepted_pages(listings.read_listing_pages(listing_fetches.where(pages.covers()), directory))
+    read = listings.read_listing_pages(listing_fetches.where(pages.covers()), directory)
+    accepted = materialize(listings.accepted_pages(read))
     if resume:
-        accepted = accepted.join(outputs.ledger.read().where("valid"), "page_no", "left_anti")
-    outputs.redo(materialize(accepted), detail_fetches, directory)
+        accepted = materialize(outputs.ledger.beaten_by(accepted, listings.ACCEPTANCE_RANK))
+    outputs.redo(accepted, detail_fetches, directory)
     report = tally(
         outputs.ledger.read().where(pages.covers()),
         n_pages_completed="count_if(loaded)",

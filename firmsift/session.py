@@ -16,6 +16,13 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column operation takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The streams remember every fetch they have seen, which is too much state for the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Settings that apply unless the cluster or spark-submit gives another value.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,11 +34,7 @@ DEFAULT_SETTINGS = {
     # Rows that hold whole pages are wide, so scans and Arrow transfers take fewer of them at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
-    # The streams remember every fetch they have seen, which is too much state for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
 }
 
 
@@ -42,12 +45,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unset_among(spark, defaults).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which nobody has chosen a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply some settings to the session for the length of a block."""

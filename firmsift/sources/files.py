@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firmsift.session import shuffle_partitions
 
 _LISTING = "source_dir string, uri string, file_name string, modified_ns bigint"
+_NAMES_PER_BATCH = 10_000
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -30,6 +31,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
+class OwnFolder:
+    """A folder that this run makes, which is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str, make: Callable[[str], None]) -> None:
+        if exists(spark, path):
+            raise FileExistsError(path)
+        make(path)
+        self.path = path
+
+    def remove(self, spark: SparkSession) -> None:
+        file_system, located = _locate(spark, self.path)
+        file_system.delete(located, True)
+
+
 def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Make a folder with a new name, which is removed when this application ends."""
     path = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
@@ -62,9 +82,10 @@ def read_text_files(spark: SparkSession, folders: Sequence[str], name_pattern: s
         for folder in (row for batch in batches for row in batch.to_pylist()):
             file_system, root = FileSystem.from_uri(folder["uri"])
             files = [info for info in file_system.get_file_info(FileSelector(root)) if info.is_file]
-            if files:
+            for start in range(0, len(files), _NAMES_PER_BATCH):
+                some = files[start : start + _NAMES_PER_BATCH]
                 yield pa.RecordBatch.from_pylist(
-                    [folder | {"file_name": info.base_name, "modified_ns": info.mtime_ns} for info in files]
+                    [folder | {"file_name": info.base_name, "modified_ns": info.mtime_ns} for info in some]
                 )
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

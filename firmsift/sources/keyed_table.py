@@ -1,17 +1,41 @@
-"""A Parquet table in which the rows of a key can be replaced without rewriting the rest."""
+"""A Parquet table in which the rows of a key can be read and replaced without touching the rest."""
 
 from __future__ import annotations
 
+import operator
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from firmsift.functions.expressions import quoted
 from firmsift.operators.joins import KeyFilter
-from firmsift.sources.versions import finished_versions, latest_version, write_version
+from firmsift.sources.files import child_names, join_path, total_bytes
+from firmsift.sources.versions import discard_superseded, finished_versions, latest_version, write_version
 
-_FULL = "full"
-_CHANGES = "changes"
+BUCKET_BYTES = 128 * 1024**2
+
+_VERSION = r"([0-9]+)-(full|changes)(?:-since([0-9]+))?(?:-in([0-9]+))?"
+
+
+class _Version(NamedTuple):
+    """A folder such as 0000000040-changes-since9-in16, which stands for versions 9 to 40 and has 16 buckets."""
+
+    path: str
+    number: int
+    since: int  # 0 if it holds the full table
+    n_buckets: int
+
+    @classmethod
+    def at(cls, path: str) -> _Version:
+        if not (found := re.search(rf"/{_VERSION}\Z", path)):
+            raise ValueError(f"{path} is not part of a keyed table")
+        number, kind, since, n_buckets = found.groups()
+        return cls(path, int(number), 0 if kind == "full" else int(since or number), int(n_buckets or 1))
 
 
 @dataclass(frozen=True)
@@ -19,50 +43,131 @@ class KeyedTable:
     """Each change is one more folder of Parquet files, and a key's rows are those of the last folder that has it.
 
     A change therefore costs only its own size, shows all at once or not at all, and can be repeated without harm.
-    After `compact_after` changes the table is written in full again; folders before that one are no longer read
-    and may be removed by whoever manages the storage.
+    A large folder is split by the key's hash into buckets of `BUCKET_BYTES`, and reading some keys opens only theirs.
+    Beyond `compact_after` folders the newest are merged, taking in older ones only while those are no larger, so a row
+    is rewritten a logarithmic number of times.
+
+    With a `subkey`, rows are still read by key but replaced by key and subkey.
     """
 
     spark: SparkSession
     path: str
     key: str
     schema: str
-    compact_after: int = 32
+    compact_after: int = 16
+    subkey: str | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the columns and the key that its files declare."""
+        if not (versions := _current_versions(spark, path)):
+            raise FileNotFoundError(f"no finished table in {path}")
+        stored = spark.read.parquet(*(version.path for version in versions), recursiveFileLookup=True).drop("_cleared")
+        roles = {field.metadata["role"]: field.name for field in stored.schema if "role" in field.metadata}
+        if not roles:
+            raise ValueError(f"the files in {path} do not name their key")
+        return cls(spark, path, schema=stored.schema.toDDL(), **roles)
 
     def exists(self) -> bool:
         return latest_version(self.spark, self.path) is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some distinct keys. Later changes do not alter the DataFrame."""
-        versions = self._current_versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(f"{self.schema}, _cleared boolean").parquet(*versions)
-        rows = rows.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        return self._newest(_current_versions(self.spark, self.path), keys).where("_cleared IS NULL").drop("_cleared")
+
+    def beaten_by(
+        self, candidates: DataFrame, rank: Sequence[str], beats: Callable[[Column, Column], Column] = operator.gt
+    ) -> DataFrame:
+        """The candidates, one per key, whose key is new to the table or whose `rank` beats that of its stored row."""
+        if not self.exists():
+            return candidates
+        ranking = F.struct(*map(F.expr, rank))
+        stored = self.read(keys=candidates).select(self.key, ranking.alias("_stored"))
+        wins = F.isnull("_stored") | beats(ranking, F.col("_stored"))
+        return candidates.join(stored, self.key, "left").where(wins).drop("_stored")
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Make these the only rows of their keys. Any of `keys` that has no row here is left without rows."""
+        older = _current_versions(self.spark, self.path)
+        if older and keys is not None:
+            cleared = keys.selectExpr(*self._roles().values(), "true AS _cleared")
+            rows = rows.unionByName(cleared, allowMissingColumns=True)
+        merged = [self._write(rows, "changes" if older else "full")]
+        n_bytes = total_bytes(self.spark, merged[0].path)
+        for version in older if len(older) >= self.compact_after else ():
+            size = total_bytes(self.spark, version.path)
+            if size > max(n_bytes, BUCKET_BYTES):
+                break
+            merged.append(version)
+            n_bytes += size
+        if len(merged) > 1 or n_bytes > 2 * BUCKET_BYTES:
+            self._merge(merged)
+
+    def compact(self, keep_superseded: int | None = None) -> None:
+        """Write the current rows as one folder; see `discard_superseded` for what becomes of the earlier ones."""
+        self._merge(_current_versions(self.spark, self.path), keep_superseded)
+
+    def _merge(self, versions: list[_Version], keep_superseded: int | None = None) -> None:
+        rows, since = self._newest(versions), versions[-1].since if versions else 0
+        kind = f"changes-since{since}" if since else "full"
+        if not since:
+            rows = rows.where("_cleared IS NULL").drop("_cleared")
+        n_bytes = sum(total_bytes(self.spark, version.path) for version in versions)
+        n_buckets = 1 << (n_bytes // BUCKET_BYTES).bit_length()
+        if n_buckets == 1:
+            self._write(rows, kind)
+        else:
+            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+            self._write(bucketed, f"{kind}-in{n_buckets}", partitionBy="_bucket")
+        current = [version.path for version in _current_versions(self.spark, self.path)]
+        discard_superseded(self.spark, self.path, current, keep_superseded)
+
+    def _write(self, rows: DataFrame, kind: str, **options: str) -> _Version:
+        for role, name in self._roles().items():
+            rows = rows.withMetadata(name, {"role": role})
+        return _Version.at(write_version(rows, self.path, kind, **options))
+
+    def _newest(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows in the last of these versions that has it, among them the marks of `_cleared` keys."""
+        schema, folders = f"{self.schema}, _cleared boolean", self._folders(versions, keys)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        number = F.regexp_extract("_metadata.file_path", rf"/{_VERSION}/(?:_bucket=[0-9]+/)?[^/]+\z", 1)
+        rows = rows.withColumn("_version", number)
         if keys is not None:
-            rows = KeyFilter(keys, self.key).keep(rows)
+            rows = KeyFilter(keys, self.key).keep(rows).select(*map(quoted, rows.columns))
         if len(versions) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*self._roles().values()).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.where("_cleared IS NULL").drop("_cleared", "_version", "_age")
+        return rows.drop("_version", "_age")
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make these the only rows of their keys. Any of `keys` that has no row here is left without rows."""
-        n_versions = len(self._current_versions())
-        if n_versions and keys is not None:
-            rows = rows.unionByName(keys.selectExpr(self.key, "true AS _cleared"), allowMissingColumns=True)
-        write_version(rows, self.path, _CHANGES if n_versions else _FULL)
-        if n_versions >= self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as one folder, which any Parquet reader can use on its own."""
-        write_version(self.read(), self.path, _FULL)
-
-    def _current_versions(self) -> list[str]:
-        versions = []
-        for version in finished_versions(self.spark, self.path):
+    def _folders(self, versions: list[_Version], keys: DataFrame | None) -> list[str]:
+        """The folders in which these keys can be. At most one number per bucket is collected."""
+        most_buckets = max((version.n_buckets for version in versions), default=1)
+        if keys is None or most_buckets == 1:
+            return [version.path for version in versions]
+        buckets, folders = [row[0] for row in keys.select(self._bucket(most_buckets)).distinct().collect()], []
+        for path, _, _, n_buckets in versions:
+            # The numbers of buckets are powers of two, so each divides the greatest.
+            names = {f"_bucket={bucket % n_buckets}" for bucket in buckets} & set(child_names(self.spark, path, "_*"))
+            folders += [path] if n_buckets == 1 else [join_path(path, name) for name in sorted(names)]
+        return folders
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+
+    def _roles(self) -> dict[str, str]:
+        return {"key": self.key} | ({"subkey": self.subkey} if self.subkey else {})
+
+
+def _current_versions(spark: SparkSession, folder: str) -> list[_Version]:
+    """The versions that no later one stands for, the newest first."""
+    versions = []
+    for version in map(_Version.at, finished_versions(spark, folder)):
+        if not versions or version.number < versions[-1].since:
             versions.append(version)
-            if version.endswith(_FULL):
+            if not version.since:
                 break
-        return versions
+    return versions

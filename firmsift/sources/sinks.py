@@ -1,7 +1,7 @@
 """Writing result tables as Parquet or as CSV sheets, and reading them back unchanged.
 
 A table is a folder of numbered versions, and the newest finished one is the table. Replacing it therefore takes
-effect all at once, deletes nothing, and is safe even while the old table is being read.
+effect all at once, and is safe even while the old table is being read. By default the old versions stay.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from firmsift.sources.versions import is_version, latest_version, write_version
+from firmsift.sources.versions import discard_superseded, is_version, latest_version, write_version
 
 # RFC 4180 with every cell quoted, so that outer spaces, quotes, backslashes and line breaks come back as they were.
 _CSV_OPTIONS = {
@@ -27,7 +27,9 @@ FORMATS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
     """Replace the table at `path` and return the folder of its new files, which in name order keep the row order."""
-    return write_version(rows, path, file_format, file_format, maxRecordsPerFile=0, **FORMATS[file_format])
+    files = write_version(rows, path, file_format, file_format, maxRecordsPerFile=0, **FORMATS[file_format])
+    discard_superseded(rows.sparkSession, path, [files])
+    return files
 
 
 def read_table(

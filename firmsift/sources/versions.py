@@ -6,19 +6,24 @@ One job at a time may write to a folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from fnmatch import fnmatchcase
+from functools import partial
 from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.sources.files import child_names, exists, join_path
+from firmsift.sources.files import OwnFolder, child_names, exists, join_path
+
+KEEP_SUPERSEDED = "spark.firmsift.keepSuperseded"
 
 _DIGITS = 10
 _VERSION_NAME = "[0-9]" * _DIGITS + "-*"
 # A write is finished once it has its _SUCCESS file, which some clusters turn off by default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_written_by_this_run: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 def write_version(rows: DataFrame, folder: str, kind: str, file_format: str = "parquet", **options: Any) -> str:
@@ -26,10 +31,28 @@ def write_version(rows: DataFrame, folder: str, kind: str, file_format: str = "p
     names = child_names(rows.sparkSession, folder, _VERSION_NAME)
     number = int(names[-1][:_DIGITS]) + 1 if names else 1
     path = join_path(folder, f"{number:0{_DIGITS}d}-{kind}")
-    rows.write.save(path, format=file_format, **_MARK_SUCCESS, **options)
+    write = partial(rows.write.save, format=file_format, **_MARK_SUCCESS, **options)
+    _written_by_this_run[join_path(folder)].append(OwnFolder(rows.sparkSession, path, write))
     return path
 
 
+def discard_superseded(spark: SparkSession, folder: str, current: Collection[str], keep: int | None = None) -> None:
+    """Of the versions that this run wrote and that are not `current`, remove all but the newest `keep`.
+
+    `keep` defaults to the session's setting `KEEP_SUPERSEDED`; without either, nothing is removed. Versions of
+    earlier runs always stay. A DataFrame that was read from a removed version can no longer be computed.
+    """
+    keep = spark.conf.get(KEEP_SUPERSEDED, None) if keep is None else keep
+    if keep is None:
+        return
+    if int(keep) < 0:
+        raise ValueError(f"the number of superseded versions to keep cannot be {keep}")
+    written = _written_by_this_run[join_path(folder)]
+    for version in [version for version in reversed(written) if version.path not in current][int(keep) :]:
+        version.remove(spark)
+        written.remove(version)
+
+
 def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of the finished writes, the newest first."""
     paths = (join_path(folder, name) for name in reversed(child_names(spark, folder, _VERSION_NAME)))

@@ -13,7 +13,7 @@ from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
 from firmsift.sources.tables import COMPANY_ROWS, spread
-from firmsift.streaming.runner import beating_stored, run_stream
+from firmsift.streaming.runner import KeyedLog, run_stream
 
 _FILE_SCHEMA = "file_id bigint, source_dir string, file_name string"
 _WINNER_SCHEMA = f"page_no int, {_FILE_SCHEMA}, modified_at timestamp"
@@ -34,7 +34,7 @@ def follow_merge(file_stream: DataFrame, output: str, every: str | None = None)
     def handle(files: DataFrame) -> None:
         parsed = materialize(sheets.parse_sheets(spread(files)).drop("content", "written"))
         newest = sheets.newest_files(sheets.page_files(parsed))
-        changed = materialize(beating_stored(newest, winners, sheets.FILE_ORDER, operator.lt))
+        changed = materialize(winners.beaten_by(newest, sheets.FILE_ORDER, operator.lt))
         by_source = changed.withColumnRenamed("page_no", "page_source")
         side_by_side(
             lambda: merged.replace(sheets.sheet_records(by_source, "page_source", "file_id").drop("extras"), by_source),
@@ -51,12 +51,13 @@ def follow_enrichment(
 ) -> KeyedTable:
     """Keep `output/companies`, each arriving row once with its result, and add each new code's result to the store."""
     enriched = KeyedTable(row_stream.sparkSession, join_path(output, "companies"), "row_id", _ENRICHED_SCHEMA)
+    log = KeyedLog(lookup_fetches, "mst", lookups.deciding_fetches)
 
     def handle(rows: DataFrame) -> None:
         keys = materialize(companies.distinct_keys(rows).select("mst"))
         new_keys = materialize(keys.join(store.read(keys), "mst", "left_anti"))
         if not new_keys.isEmpty():
-            store.replace(enrichment.with_source(lookups.lookup_results(lookup_fetches, new_keys), "lookup"))
+            store.replace(enrichment.with_source(lookups.lookup_results(log.rows(new_keys), new_keys), "lookup"))
         enriched.replace(enrichment.attach_results(rows, store.read(keys)).select(*rows.columns, "enrichment.*"))
 
     run_stream(row_stream, output, handle, every)

@@ -13,7 +13,7 @@ from firmsift.settings import DEFAULT_DIRECTORY, Directory
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.tables import spread
-from firmsift.streaming.runner import beating_stored, run_stream
+from firmsift.streaming.runner import run_stream
 
 _FETCH_SCHEMA = "detail_url string, fetch_id bigint, fetched_at timestamp"
 _RECORD_SCHEMA = f"{_FETCH_SCHEMA}, {text_schema(['heading', *details.DETAIL_LABELS])}, in_month boolean"
@@ -70,7 +70,7 @@ def record_table(spark: SparkSession, output: str) -> KeyedTable:
 def newer_records(detail_fetches: DataFrame, records: KeyedTable, directory: Directory) -> DataFrame:
     """The records of those pages in a batch that are newer than the table's. No other page is parsed."""
     pages = spread(details.loaded(detail_fetches).select("detail_url", "fetch_id", "fetched_at", "body"), "detail_url")
-    return details.with_record(beating_stored(details.latest_fetches(pages), records, NEWEST_FETCH), directory)
+    return details.with_record(records.beaten_by(details.latest_fetches(pages), NEWEST_FETCH), directory)
 
 
 def _mirror(aggregate: DataFrame, output: str, name: str, key: str, every: str | None) -> KeyedTable:

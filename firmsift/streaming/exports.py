@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmsift.operators import completion, listings
-from firmsift.operators.joins import KeyFilter
+from firmsift.operators import completion, details, listings
+from firmsift.operators.rows import stack
 from firmsift.operators.sheet_columns import EXPORT_COLUMNS, export_columns, text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.plans.page_export import PageOutputs
@@ -15,13 +15,14 @@ from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
 from firmsift.sources.tables import spread
 from firmsift.streaming.crawl import newer_records, record_table
-from firmsift.streaming.runner import beating_stored, run_stream
+from firmsift.streaming.runner import KeyedLog, run_stream
 
 _REJECTED_SCHEMA = "fetch_id bigint, page_no int, heading_ok boolean, n_entries bigint, valid boolean, reason string"
 _ACCEPTED_SCHEMA = (
     "page_no int, valid boolean, loaded boolean, fetched_at timestamp, fetch_id bigint, "
     f"entries array<struct<{text_schema(['detail_url', *listings.ENTRY_VALUES])}>>"
 )
+_SIGHTING_SCHEMA = f"page_no int, entry_no int, {text_schema(['detail_url', *listings.ENTRY_VALUES])}"
 
 
 def follow_page_export(
@@ -36,14 +37,16 @@ def follow_page_export(
     spark = listing_stream.sparkSession
     outputs = PageOutputs(spark, output, with_sheets)
     rejected = KeyedTable(spark, join_path(output, "rejected_fetches"), "fetch_id", _REJECTED_SCHEMA)
+    log = KeyedLog(details.loaded(detail_fetches), "detail_url", details.latest_fetches)
+
+    def redo(pages: DataFrame) -> None:
+        if not pages.isEmpty():
+            outputs.redo(pages, log.rows(listings.explode_entries(pages).select("detail_url").distinct()), directory)
 
     def handle(fetches: DataFrame) -> None:
         read = materialize(listings.read_listing_pages(spread(fetches), directory).drop("totals"))
-        changed = materialize(beating_stored(listings.accepted_pages(read), outputs.ledger, listings.ACCEPTANCE_RANK))
-        side_by_side(
-            lambda: rejected.replace(listings.fetch_checks(read.where("NOT valid"))),
-            lambda: None if changed.isEmpty() else outputs.redo(changed, detail_fetches, directory),
-        )
+        changed = materialize(outputs.ledger.beaten_by(listings.accepted_pages(read), listings.ACCEPTANCE_RANK))
+        side_by_side(lambda: rejected.replace(listings.fetch_checks(read.where("NOT valid"))), lambda: redo(changed))
 
     run_stream(listing_stream, output, handle, every)
     return outputs
@@ -58,24 +61,28 @@ def follow_month_export(
 ) -> KeyedTable:
     """Keep `output/companies` equal to the month export, in whatever order listing and detail fetches arrive.
 
-    Each page's accepted entries and each URL's latest record are kept beside it. A batch works out anew only the
-    companies that a changed page showed or shows, or whose record changed; a row may thereby also disappear.
+    Beside it lie the accepted entries, once by page and once by URL, and each URL's latest record. A batch reads and
+    works out anew only the companies that a changed page showed or shows, or whose record changed; a row may thereby
+    also disappear.
     """
     spark = listing_stream.sparkSession
     pages = KeyedTable(spark, join_path(output, "accepted_pages"), "page_no", _ACCEPTED_SCHEMA)
+    sightings = KeyedTable(spark, join_path(output, "sightings"), "detail_url", _SIGHTING_SCHEMA, subkey="page_no")
     records = record_table(spark, output)
     companies = KeyedTable(spark, join_path(output, "companies"), "detail_url", text_schema(EXPORT_COLUMNS))
+    if pages.exists() and not sightings.exists():
+        sightings.replace(listings.explode_entries(pages.read()))
 
     def handle(fetches: DataFrame) -> None:
         read = listings.read_listing_pages(spread(fetches.where("page_no IS NOT NULL")), directory)
         accepted = listings.accepted_pages(read.select("page_no", *listings.ACCEPTANCE_RANK, "entries")).drop("state")
-        new_pages = materialize(beating_stored(materialize(accepted), pages, listings.ACCEPTANCE_RANK))
+        new_pages = materialize(pages.beaten_by(materialize(accepted), listings.ACCEPTANCE_RANK))
         new_records = materialize(newer_records(fetches, records, directory))
 
-        shown_then_or_now = listings.explode_entries(pages.read(keys=new_pages).unionByName(new_pages))
-        touched = materialize(shown_then_or_now.select("detail_url").union(new_records.select("detail_url")).distinct())
-        entries = listings.explode_entries(_overlaid(pages.read(), new_pages, "page_no"))
-        listed = listings.unique_entries(KeyFilter(touched, "detail_url").keep(entries))
+        shown_before, shown_now = map(listings.explode_entries, (pages.read(keys=new_pages), new_pages))
+        sightings.replace(shown_now, keys=shown_before)
+        touched = materialize(stack(shown_before, shown_now, new_records).select("detail_url").distinct())
+        listed = listings.unique_entries(sightings.read(keys=touched))
         of_the_month = _overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
         wanted = listings.prefilter(listed, directory).where("needs_detail").join(of_the_month, "detail_url")
 

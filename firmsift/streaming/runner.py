@@ -7,14 +7,14 @@ counts however late it comes.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from firmsift.session import STATE_STORE_SETTINGS, overridden, unset_among
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
+from firmsift.sources.scratch import scratch_folder
 
 
 def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame], None], every: str | None = None) -> None:
@@ -24,23 +24,30 @@ def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame], Non
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", join_path(output, "checkpoint"))
-    query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger).start()
+    with overridden(stream.sparkSession, unset_among(stream.sparkSession, STATE_STORE_SETTINGS)):
+        query = writer.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def beating_stored(
-    candidates: DataFrame,
-    table: KeyedTable,
-    rank: Sequence[str],
-    beats: Callable[[Column, Column], Column] = operator.gt,
-) -> DataFrame:
-    """The candidates, one per key, whose key is new to the table or whose `rank` beats that of its stored row."""
-    if not table.exists():
-        return candidates
-    ranking = F.struct(*map(F.expr, rank))
-    stored = table.read(keys=candidates).select(table.key, ranking.alias("_stored"))
-    wins = F.isnull("_stored") | beats(ranking, F.col("_stored"))
-    return candidates.join(stored, table.key, "left").where(wins).drop("_stored")
+class KeyedLog:
+    """A static log in which every batch looks up some keys.
+
+    The first batch, often the only one, scans it. From the second on, the fetches that count are kept in a keyed
+    snapshot for the rest of the run, and a batch reads only its own buckets.
+    """
+
+    def __init__(self, log: DataFrame, key: str, counting: Callable[[DataFrame], DataFrame]) -> None:
+        spark, self._log, self._counting, self._was_scanned = log.sparkSession, log, counting, False
+        self._snapshot = KeyedTable(spark, scratch_folder(spark, "log"), key, log.schema.toNullable().toDDL())
+
+    def rows(self, keys: DataFrame) -> DataFrame:
+        """At least the fetches that count for these distinct keys."""
+        if not self._was_scanned:
+            self._was_scanned = True
+            return self._log
+        if not self._snapshot.exists():
+            self._snapshot.replace(self._counting(self._log))
+        return self._snapshot.read(keys)

@@ -5,9 +5,13 @@ from collections import namedtuple
 import pyarrow.parquet as pq
 import pytest
 
+from firmsift.operators import lookups
 from firmsift.plans.store import open_store
+from firmsift.session import STATE_STORE_SETTINGS, overridden
 from firmsift.sources.keyed_table import KeyedTable
+from firmsift.sources.scratch import materialize
 from firmsift.streaming import companies, crawl, exports
+from firmsift.streaming.runner import KeyedLog
 from tests.made_up import HEADING, card, company_url, detail_fetch, listing_fetch, page_file
 from tests.support import TABLES, assert_same_rows, frame, stopping_at, to_arrow
 
@@ -146,3 +150,43 @@ def test_an_unreadable_newest_file_blocks_an_older_one_that_arrives_later(feed):
         feed.deliver("page_files", [file])
         merged = companies.follow_merge(feed.stream("page_files"), feed.output)
     assert merged.read().count() == 0
+
+
+def test_a_batch_of_one_row_reads_only_its_own_keys_and_buckets(feed, monkeypatch):
+    def follow():
+        return exports.follow_month_export(feed.stream("listing_fetches"), feed.stream("detail_fetches"), feed.output)
+
+    def recording(table, keys=None):
+        reads.append(read(table, keys))
+        return reads[-1]
+
+    monkeypatch.setattr("firmsift.sources.keyed_table.BUCKET_BYTES", 2000)
+    feed.deliver("listing_fetches", [listing_fetch(n, n + 1, zone_page(range(5 * n, 5 * n + 5))) for n in range(60)])
+    feed.deliver("detail_fetches", [detail_fetch(n, n, "Ngày cấp: 01/02/2026".encode()) for n in range(1, 300)])
+    follow()
+    read, reads = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    feed.deliver("detail_fetches", [detail_fetch(300, 0, "Ngày cấp: 01/02/2026".encode())])
+
+    assert read(follow()).count() == 300
+    assert sum(rows.count() for rows in reads) == 1
+    folders = [{file.split("/")[-2] for file in rows.inputFiles()} for rows in reads]
+    assert any(folders) and all(len(names) <= 1 and all("_bucket=" in name for name in names) for names in folders)
+
+
+def test_later_batches_read_a_snapshot_of_the_static_log(spark, hostile):
+    [fetches] = hostile.read(spark, "lookup_fetches")
+    log, keys = KeyedLog(fetches, "mst", lookups.deciding_fetches), materialize(fetches.select("mst").distinct())
+    assert log.rows(keys) is fetches
+    later = log.rows(keys)
+    assert not set(later.inputFiles()) & set(fetches.inputFiles())
+    assert_same_rows(lookups.lookup_results(later, keys), hostile.expected("lookup_results"))
+
+
+def test_state_stays_off_the_heap_in_any_session(spark, feed, tmp_path):
+    feed.deliver("detail_fetches", [detail_fetch(1, 1, b"")])
+    with overridden(spark, STATE_STORE_SETTINGS):
+        for name in STATE_STORE_SETTINGS:
+            spark.conf.unset(name)
+        crawl.follow_fetch_health(feed.stream("detail_fetches"), feed.output)
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
