@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import DISPLAY_NAMES, ENRICHED_NAMES, require_columns, text_schema, with_own_names
@@ -12,7 +16,7 @@ from firmsift.plans.page_export import PageOutputs, export_pages
 from firmsift.settings import ALL_PAGES, DEFAULT_DIRECTORY, Directory, PageRange
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
-from firmsift.sources.sinks import read_table
+from firmsift.sources.sinks import read_table, write_table
 from firmsift.sources.versions import latest_version
 
 _MERGED_SCHEMA = f"row_no bigint, page_source int, {text_schema(DISPLAY_NAMES.values())}"
@@ -32,11 +36,13 @@ def run_workflow(
     """Write `by_page`, `merged` and `enriched` in `output`, each from what the stage before it wrote.
 
     One output folder is one run: called again with the same folder, the workflow goes on at the first stage that
-    has not finished. The report has an entry for each stage that ran.
+    has not finished, and it refuses another month, site, zone pattern or range. The report has an entry for each
+    stage that ran.
     """
     spark = listing_fetches.sparkSession
     by_page, merged, enriched = (join_path(output, stage) for stage in ("by_page", "merged", "enriched"))
     page_outputs = PageOutputs(spark, by_page)
+    _claim(spark, join_path(output, "settings"), asdict(directory) | {"first": pages.first, "last": pages.last})
     report = {}
 
     if not page_outputs.ledger.exists():
@@ -57,6 +63,16 @@ def run_workflow(
     return finish("workflow", with_own_names(result), report)
 
 
+def _claim(spark: SparkSession, path: str, settings: dict) -> None:
+    """Record the run's settings, or make sure that they are those with which it began."""
+    if not latest_version(spark, path):
+        write_table(spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)).alias("settings")), path)
+        return
+    earlier = json.loads(read_table(spark, path, "settings string").first().settings)
+    if differing := [f"{name} {earlier.get(name)!r}" for name, value in settings.items() if earlier.get(name) != value]:
+        raise ValueError(f"the output folder belongs to a run with {', '.join(differing)}; use another folder")
+
+
 def _check_written_columns(spark: SparkSession, path: str) -> None:
     """A declared schema would fill in absent columns with nulls, so this looks at the files' own."""
     require_columns(read_table(spark, path))
