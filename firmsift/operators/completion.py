@@ -11,6 +11,7 @@ from firmsift.operators import details, listings
 from firmsift.operators.joins import KeyFilter, in_place, lookup_join
 from firmsift.operators.sheet_columns import export_columns
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
+from firmsift.sources.scratch import materialize
 
 EXPORT_ORDER = ("ma_so_thue", "ten_tieng_viet", "detail_url")
 COMPLETED_COLUMNS = ("detail_url", "listing_page", "ten_tieng_viet", *details.DETAIL_LABELS, "in_month", "ghi_chu")
@@ -94,9 +95,10 @@ def prefilter_misses(
     companies: DataFrame, detail_fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY
 ) -> DataFrame:
     """Companies skipped for their listing address although their own page puts them in the month and in a zone."""
-    skipped = complete(companies.where("NOT needs_detail"), detail_fetches, directory)
+    skipped = materialize(companies.where("NOT needs_detail"))
     return (
-        skipped.where("in_month")
+        complete(skipped, KeyFilter(skipped, "detail_url").narrow(detail_fetches), directory)
+        .where("in_month")
         .where(is_zone_address("dia_chi", directory.zone_pattern))
         .select("detail_url", "listing_page", "ten_tieng_viet", "ma_so_thue", "dia_chi_listing", "dia_chi")
     )

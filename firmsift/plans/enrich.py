@@ -34,19 +34,26 @@ def enrich_table(
     to the store after every `save_every` codes, so a restart repeats at most one such batch. CSV output keeps the
     order of the input's files. The returned rows carry the struct `enrichment`, with their source and status.
     """
+    report = look_up_missing(rows, lookup_fetches, store, save_every)
+    attach = _attach_in_order if file_format == "csv" else enrichment.attach_results
+    enriched = materialize(attach(rows, store.read()))
+    added = {display: F.col(f"enrichment.{name}") for name, display in ENRICHED_NAMES.items()}
+    report |= save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
+    return finish("enrichment", enriched, report)
+
+
+def look_up_missing(
+    rows: DataFrame, lookup_fetches: DataFrame, store: KeyedTable, save_every: int = DEFAULT_SAVE_EVERY
+) -> dict[str, int]:
+    """Add the results for those of the rows' tax codes that the store lacks, and count the codes."""
     enrichment.check_save_interval(save_every)
     codes = with_key(rows, "_key").where("_key IS NOT NULL").selectExpr("_key AS mst").distinct()
     keys = materialize(codes.join(store.read().selectExpr("mst", "true AS stored"), "mst", "left"))
-    report = tally(keys, n_distinct="count(*)", n_stored="count(stored)", n_remaining="count_if(stored IS NULL)")
+    counts = tally(keys, n_distinct="count(*)", n_stored="count(stored)", n_remaining="count_if(stored IS NULL)")
     remaining = keys.where("stored IS NULL").select("mst")
-    for results in _lookups_in_batches(remaining, report["n_remaining"], lookup_fetches, save_every):
+    for results in _lookups_in_batches(remaining, counts["n_remaining"], lookup_fetches, save_every):
         store.replace(enrichment.with_source(results, "lookup"))
-
-    attach = _attach_in_order if file_format == "csv" else enrichment.attach_results
-    enriched = attach(rows, store.read())
-    added = {display: F.col(f"enrichment.{name}") for name, display in ENRICHED_NAMES.items()}
-    report |= save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
-    return finish("enrichment", enriched, report)
+    return counts
 
 
 def _attach_in_order(rows: DataFrame, results: DataFrame) -> DataFrame:

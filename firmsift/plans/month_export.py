@@ -27,15 +27,13 @@ def month_stages(
     needed = listing_fetches.where(pages.covers() | F.expr("page_no = 1"))
     read = materialize(listings.accepted_pages(listings.read_listing_pages(needed, directory)))
     accepted = read.where(pages.covers())
-    companies = listings.listed_companies(accepted, directory)
+    companies = materialize(listings.listed_companies(accepted, directory))
     wanted = companies.where("needs_detail")
-    if pages != ALL_PAGES:
-        detail_fetches = KeyFilter(wanted, "detail_url").narrow(detail_fetches)
     return accounting.MonthStages(
         announced=read.where("page_no = 1").select("totals.*"),
         accepted=accepted,
         companies=companies,
-        verified=completion.complete(wanted, detail_fetches, directory),
+        verified=completion.complete(wanted, KeyFilter(wanted, "detail_url").narrow(detail_fetches), directory),
     )
 
 
