@@ -12,6 +12,8 @@ _NOT_SPACE = r"\P{IsWhite_Space}"
 _SPACE_IN_LINE = r"[\t\p{Zs}]"
 # LF, VT, FF, CR, U+0085, U+2028, U+2029 (together \v) and the separators U+001C to U+001E.
 _LINE_BREAK = r"[\v\x1c-\x1e]"
+# Anything but the Latin letters, precomposed ones included, and the signs among them.
+_MAY_NEED_COMPOSING = r"[^\x00-\u02ff\u1e00-\u1eff]"
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -49,7 +51,8 @@ def compose_accents(text: ColumnOrName) -> Column:
     Spark has no function for it but ships ICU, so the work stays in the JVM. Spark allows such a call in a
     projection or filter, not as the argument of an aggregate: add it as a column first.
     """
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), or_empty(text), F.lit(False))
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(matches(text, _MAY_NEED_COMPOSING), composed).otherwise(or_empty(text))
 
 
 def clean_text(text: ColumnOrName) -> Column:

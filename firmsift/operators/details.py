@@ -11,7 +11,7 @@ from firmsift.functions.expressions import constant
 from firmsift.functions.labels import Labels, labelled_values
 from firmsift.functions.text import SPACE, decode_utf8
 from firmsift.operators.joins import in_place
-from firmsift.operators.pages import parse_pages, with_lines
+from firmsift.operators.pages import parse_pages, parse_text, with_lines
 from firmsift.operators.rows import NEWEST_FETCH, best_per_key, compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
 
@@ -51,18 +51,18 @@ def decoded_bodies(fetches: DataFrame) -> DataFrame:
 
 def text_lines(fetches: DataFrame) -> DataFrame:
     """One row per line of visible text."""
-    pages = once_per_fetch(_parse(loaded(fetches)).selectExpr("fetch_id", "lines AS line"))
+    pages = once_per_fetch(_parse(loaded(fetches), with_elements=False).selectExpr("fetch_id", "lines AS line"))
     return explode_numbered(pages, "line", "line_no")
 
 
-def with_fields(pages: DataFrame, labels: Labels = DETAIL_LABELS) -> DataFrame:
+def with_fields(pages: DataFrame, labels: Labels = DETAIL_LABELS, with_elements: bool = True) -> DataFrame:
     """Parse `body` and add `fields`: for each field its label, line and value, or null."""
-    return compute_once(_parse(pages), fields=labelled_values("lines", labels))
+    return compute_once(_parse(pages, with_elements), fields=labelled_values("lines", labels))
 
 
 def field_hits(fetches: DataFrame, labels: Labels = DETAIL_LABELS) -> DataFrame:
     """One row per fetch and field that has a value, with the label and line that gave it."""
-    pages = once_per_fetch(with_fields(loaded(fetches), labels).select("fetch_id", "fields"))
+    pages = once_per_fetch(with_fields(loaded(fetches), labels, with_elements=False).select("fetch_id", "fields"))
     return pages.selectExpr("fetch_id", "inline(array_compact(fields))")
 
 
@@ -119,7 +119,8 @@ def current_pages(fetches: DataFrame) -> DataFrame:
 
 def label_usage(fetches: DataFrame, labels: Labels = DETAIL_LABELS) -> DataFrame:
     """Per UTC day and field the share of pages that each label served; label '' counts those without a value."""
-    pages = with_fields(loaded(fetches), labels).select("fetch_id", utc_day("fetched_at").alias("day"), "fields.label")
+    read = with_fields(loaded(fetches), labels, with_elements=False)
+    pages = read.select("fetch_id", utc_day("fetched_at").alias("day"), "fields.label")
     # Few combinations of labels occur, so they are counted before each is split into its fields.
     layouts = pages.distinct().groupBy("day", "label").count()
     uses = layouts.select("day", "count", F.posexplode("label").alias("index", "label")).withColumns(
@@ -129,5 +130,6 @@ def label_usage(fetches: DataFrame, labels: Labels = DETAIL_LABELS) -> DataFrame
     return counts.withColumn("share", F.col("n_pages") / F.sum("n_pages").over(Window.partitionBy("day", "field")))
 
 
-def _parse(pages: DataFrame) -> DataFrame:
-    return with_lines(parse_pages(pages, decode_utf8("body")))
+def _parse(pages: DataFrame, with_elements: bool) -> DataFrame:
+    parse = parse_pages if with_elements else parse_text
+    return with_lines(parse(pages, decode_utf8("body")))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements, markup
 from firmsift.functions.entities import decode_entities
-from firmsift.functions.expressions import ColumnOrName, record
+from firmsift.functions.expressions import ColumnOrName, let, record
 from firmsift.functions.nesting import outline
 from firmsift.functions.text import matches, split_lines
 from firmsift.operators.rows import compute_once
@@ -24,6 +24,12 @@ _SOURCE_KINDS = {
     "open": r"<[A-Za-z][^>]*+>",
 }
 _SOURCE_TEXT = r"(?:[^<]++|<(?![!?]|/?[A-Za-z])|<[^>]*+\z)++"
+# The kinds whose end may be far away: the place just inside their opener, and their end.
+_FAR_ENDS = {"(?<=<!)(?=--)": "-->"} | {
+    f"(?i)(?<=<s)(?={name[1:]})": f"(?i:</{name}{_NAME_END})" for name in ("script", "style")
+}
+_FEW_OPENERS = 16
+_ESCAPE, _ESCAPED, _BREAK = "\x01", "\x01\x02", "\x01\x03"
 
 
 def parse_pages(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
@@ -33,15 +39,22 @@ def parse_pages(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
     its row, so nothing is shuffled.
     """
     nested = outline(markup.skeleton("tokens"))
-    visible = F.transform(nested["holders"], lambda holder, i: F.nvl2(holder, F.get("tokens", 2 * i), F.lit("")))
     return compute_once(
         compute_once(pages, tokens=markup.tokenize(html)),
         elements=nested["elements"],
         holders=nested["holders"],
-        pieces=F.transform(visible, decode_entities),
+        pieces=F.transform(_held_pieces(nested["holders"]), decode_entities),
     )
 
 
+def parse_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
+    """Add just the `tokens` and `pieces` of `parse_pages`. Only pages with a template, which hides text, are nested."""
+    cut = compute_once(pages, tokens=markup.tokenize(html), has_template=markup.may_have(html, "template"))
+    holders = outline(F.when(F.col("has_template"), markup.skeleton("tokens")))["holders"]
+    visible = F.coalesce(_held_pieces(holders), F.filter("tokens", lambda _, index: index % 2 == 0))
+    return compute_once(cut, pieces=F.transform(visible, decode_entities)).drop("has_template")
+
+
 def with_lines(parsed: DataFrame) -> DataFrame:
     """Add `lines` to parsed pages: the visible text, in which every tag starts a new line."""
     return compute_once(parsed, lines=split_lines(elements.page_text()))
@@ -49,8 +62,10 @@ def with_lines(parsed: DataFrame) -> DataFrame:
 
 def source_tokens(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
     """One row per tag, comment or stretch of text, unchanged: joined by `pos` the tokens give back the page."""
-    found = F.regexp_extract_all("html", F.lit("(?s)" + "|".join([_SOURCE_TEXT, *_SOURCE_KINDS.values()])), 0)
-    tokens = pages.select(page_id, F.posexplode(found).alias("index", "token"))
+    pattern = F.lit("(?s)" + "|".join([_SOURCE_TEXT, *_SOURCE_KINDS.values()]))
+    found = F.regexp_extract_all(_with_endless_openers_broken("html"), pattern, 0)
+    mended = F.replace(F.replace("token", F.lit(_BREAK)), F.lit(_ESCAPED), F.lit(_ESCAPE))
+    tokens = pages.select(page_id, F.posexplode(found).alias("index", "token")).withColumn("token", mended)
     kind = F.when(~F.startswith("token", F.lit("<")), "text")
     for name, pattern in _SOURCE_KINDS.items():
         kind = kind.when(matches("token", rf"(?s)\A(?:{pattern})"), name)
@@ -75,3 +90,28 @@ def page_links(pages: DataFrame, page_id: str = "page_id") -> DataFrame:
         ),
     )
     return parse_pages(pages).select(page_id, F.inline(links))
+
+
+def _held_pieces(holders: Column) -> Column:
+    return F.transform(holders, lambda holder, index: F.nvl2(holder, F.get("tokens", 2 * index), F.lit("")))
+
+
+def _with_endless_openers_broken(html: ColumnOrName) -> Column:
+    """The escaped page, with a break inside each opener that comes after the last end of its kind.
+
+    Each of them would otherwise be a search to the page's end. A page with few openers is not worth the trouble.
+    """
+
+    def broken(page: Column, inside_opener: str, end: str) -> Column:
+        def after(closed: Column, whole: Column) -> Column:
+            return F.concat(closed, F.regexp_replace(F.substr(whole, F.length(closed) + 1), inside_opener, _BREAK))
+
+        def up_to_last_end(whole: Column) -> Column:
+            return F.regexp_extract(F.regexp_extract(whole, r"(?s)\A.*>", 0), rf"(?s)\A.*{end}", 0)
+
+        return let(page, lambda whole: let(up_to_last_end(whole), lambda closed: after(closed, whole)))
+
+    page = escaped = F.replace(html, F.lit(_ESCAPE), F.lit(_ESCAPED))
+    for inside_opener, end in _FAR_ENDS.items():
+        page = broken(page, inside_opener, end)
+    return F.when(F.regexp_count(html, F.lit("<(?i:!--|script|style)")) > _FEW_OPENERS, page).otherwise(escaped)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions.expressions import head
+from firmsift.functions.industries import main_industry
 from firmsift.functions.labels import Labels, labelled_values
-from firmsift.functions.text import SPACE, literal_pattern
+from firmsift.functions.text import SPACE, comparable, literal_pattern
 from firmsift.operators.lookups import newest_follows, newest_searches, with_followed_page
-from firmsift.operators.pages import parse_pages, with_lines
+from firmsift.operators.pages import parse_pages, parse_text, with_lines
 from firmsift.operators.rows import compute_once, explode_numbered, once_per_fetch
 from firmsift.settings import PORTAL_SITE
 
@@ -19,7 +20,8 @@ LOOSE_LABELS = {
     "capital": ("Vốn điều lệ",),
 }
 
-_PATH_CHARACTERS = f'[^">{SPACE}]*'
+_PATH_START = "/ma-so-thue/"
+_IN_PATH = f'[^">{SPACE}]'
 
 
 def detail_links(fetches: DataFrame) -> DataFrame:
@@ -33,7 +35,18 @@ def detail_links(fetches: DataFrame) -> DataFrame:
 
 def loose_fields(fetches: DataFrame, labels: Labels = LOOSE_LABELS) -> DataFrame:
     """The value of each field on every loaded page, also where no colon follows the label."""
-    return once_per_fetch(_with_fields(fetches.where("html IS NOT NULL"), labels).select("fetch_id", "mst", *labels))
+    read = _with_fields(parse_text(fetches.where("html IS NOT NULL")), labels)
+    return once_per_fetch(read.select("fetch_id", "mst", *labels))
+
+
+def cross_checked_fields(lookup_fetches: DataFrame) -> DataFrame:
+    """The `loose_fields` of the lookup site's pages, with the `layout_industry` that its own rules find.
+
+    The two industries `agree` if they differ at most in case, Unicode form and white space.
+    """
+    read = _with_fields(parse_pages(lookup_fetches.where("html IS NOT NULL")), LOOSE_LABELS)
+    both = read.select("fetch_id", "mst", *LOOSE_LABELS, main_industry()["industry"].alias("layout_industry"))
+    return once_per_fetch(both).withColumn("agree", comparable("industry") == comparable("layout_industry"))
 
 
 def capital_lookup(fetches: DataFrame, site: str = PORTAL_SITE) -> DataFrame:
@@ -44,7 +57,7 @@ def capital_lookup(fetches: DataFrame, site: str = PORTAL_SITE) -> DataFrame:
         F.concat(F.lit(site), head(_company_paths())).alias("detail_url"),
     )
     pages = with_followed_page(searches, newest_follows(fetches), "detail_url")
-    return _with_fields(pages, LOOSE_LABELS).selectExpr(
+    return _with_fields(parse_text(pages), LOOSE_LABELS).selectExpr(
         "mst",
         """CASE WHEN detail_url IS NULL AND NOT search_failed THEN 'not_found'
                 WHEN html IS NULL THEN 'error'
@@ -56,10 +69,13 @@ def capital_lookup(fetches: DataFrame, site: str = PORTAL_SITE) -> DataFrame:
 
 
 def _company_paths() -> Column:
-    before, after = f"(?iu)/ma-so-thue/{_PATH_CHARACTERS}", rf"{_PATH_CHARACTERS}\.html"
-    return F.regexp_extract_all("html", F.concat(F.lit(before), literal_pattern("mst"), F.lit(after)), 0)
+    """Each run of path characters is read a fixed number of times: it gives its one path, or is skipped whole."""
+    before = f"(?iu)({_PATH_START}(?>{_IN_PATH}*?"
+    after = rf"){_IN_PATH}*\.html)|{_PATH_START}{_IN_PATH}*+"
+    pattern = F.concat(F.lit(before), literal_pattern("mst"), F.lit(after))
+    return F.array_remove(F.regexp_extract_all("html", pattern, 1), "")
 
 
-def _with_fields(pages: DataFrame, labels: Labels) -> DataFrame:
-    read = compute_once(with_lines(parse_pages(pages)), fields=labelled_values("lines", labels, colon_required=False))
+def _with_fields(parsed: DataFrame, labels: Labels) -> DataFrame:
+    read = compute_once(with_lines(parsed), fields=labelled_values("lines", labels, colon_required=False))
     return read.withColumns({name: F.expr(f"coalesce(fields[{index}].value, '')") for index, name in enumerate(labels)})

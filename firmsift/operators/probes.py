@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firmsift.functions import elements, markup
 from firmsift.functions.expressions import constant, head, record
 from firmsift.functions.text import normalize_space, or_empty
-from firmsift.operators.pages import parse_pages, with_lines
+from firmsift.operators.pages import parse_pages, parse_text, with_lines
 from firmsift.operators.rows import compute_once, once_per_fetch, stack
 
 # Words that announce the fields of interest on a company page.
@@ -216,7 +216,7 @@ def keyword_context(
         [{"spelled": keyword, "folded": keyword.lower()} for keyword in dict.fromkeys(keywords)],
         "array<struct<spelled: string, folded: string>>",
     )
-    lined = compute_once(with_lines(parse_pages(pages)), folded=F.transform("lines", searchable))
+    lined = compute_once(with_lines(parse_text(pages)), folded=F.transform("lines", searchable))
     mentioned = F.filter(F.transform(wanted, first_mention), lambda mention: mention["line_no"] > 0)
     return _rows_per_page(lined, F.transform(mentioned, with_context))
 

@@ -31,8 +31,8 @@ def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_loose_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Industry and capital on each lookup page by labels alone, a cross-check of the rules that rely on its layout."""
-    return portal.loose_fields(LOOKUP_FETCHES.read_spread(spark, data_dir))
+    """Industry and capital on each lookup page by labels alone, and whether the layout's rules agree."""
+    return portal.cross_checked_fields(LOOKUP_FETCHES.read_spread(spark, data_dir))
 
 
 def portal_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:

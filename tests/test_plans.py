@@ -5,6 +5,7 @@ import re
 import pytest
 
 from firmsift.operators import listings
+from firmsift.plans.month_export import month_stages
 from firmsift.queries import QUERIES
 from firmsift.settings import PageRange
 from tests.support import plan_of
@@ -40,3 +41,15 @@ def test_a_page_range_reaches_the_scan(spark, sample):
     plan = plan_of(listings.read_listing_pages(fetches.where(PageRange(3, 7).covers())))
     assert "GreaterThanOrEqual(page_no,3), LessThanOrEqual(page_no,7)" in plan
     assert "Exchange" not in plan
+
+
+def test_unwanted_detail_pages_are_dropped_before_any_is_shuffled(spark, sample):
+    stages = month_stages(*sample.read(spark, "listing_fetches", "detail_fetches"))
+    tree = plan_of(stages.verified).split("\n\n")[0]
+    assert re.search(r"Exchange.*Aggregate.*BroadcastHashJoin LeftSemi.*Scan parquet", tree, re.DOTALL)
+    assert "Aggregate" not in plan_of(stages.companies)
+
+
+@pytest.mark.parametrize("query", ["detail_text_lines", "detail_fields", "loose_fields", "keyword_context"])
+def test_reading_lines_nests_only_pages_with_a_template(spark, sample, query):
+    assert "_nest_all(CASE WHEN has_template" in plan_of(QUERIES[query](spark, sample.folder))
