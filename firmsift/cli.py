@@ -11,8 +11,9 @@ from typing import Any
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from firmsift.operators import pacing
 from firmsift.operators.enrichment import FAILED_STATUS
-from firmsift.plans import delivery, merge, refilter, snapshots, store
+from firmsift.plans import delivery, merge, publish, refilter, snapshots, store
 from firmsift.plans.enrich import DEFAULT_SAVE_EVERY, enrich_table
 from firmsift.plans.month_export import export_month
 from firmsift.plans.page_export import export_pages
@@ -21,6 +22,7 @@ from firmsift.queries import QUERIES
 from firmsift.session import build_session
 from firmsift.settings import DEFAULT_DIRECTORY, Directory, PageRange
 from firmsift.sources import tables
+from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.sinks import FORMATS, read_table, write_table
 from firmsift.streaming import companies, crawl, exports
@@ -31,10 +33,12 @@ Handler = Callable[[SparkSession, Namespace], Report]
 _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: " + ", ".join(QUERIES)},
     "folder": {"help": "folder of page_NNN.csv files"},
+    "table": {"help": "folder of a keyed table: the store, a run's pages, or what a stream maintains"},
     "folders": {"nargs": "+", "help": "folders to read"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--input": {"required": True, "help": "company table or sheet"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--report": {"help": "folder for the tables of outcomes (default: _report in the folder)"},
     "--store": {"required": True, "help": "folder of the working store of lookup results; made if absent"},
     "--start-from": {"help": "Parquet table of results with which a new store starts"},
     "--source-dirs": {"nargs": "+", "help": "run folders to use (default: all)"},
@@ -46,9 +50,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--max-pages": {"type": int, "help": "highest listing page allowed"},
     "--save-every": {"type": int, "default": DEFAULT_SAVE_EVERY, "help": "lookups between two saves of the store"},
     "--reopen": {"nargs": "+", "default": [FAILED_STATUS], "help": "how the statuses to retry start"},
+    "--keep": {"type": int, "help": "how many of this run's superseded saves to keep (default: all)"},
+    "--compact": {"action": "store_true", "help": "first merge the table's saves into one"},
+    "--rate": {"type": float, "default": pacing.REQUESTS_PER_SECOND, "help": "allowed requests per second"},
+    "--min-interval": {"type": float, "default": pacing.MIN_INTERVAL_SECONDS, "help": "least seconds between requests"},
     "--input-format": {"choices": FORMATS, "default": "parquet"},
     "--format": {"choices": FORMATS, "default": "parquet"},
-    "--resume": {"action": "store_true", "help": "skip the pages that are finished"},
+    "--resume": {"action": "store_true", "help": "skip the finished pages that have no better fetch"},
     "--sheets": {"action": "store_true", "help": "also write page_NNN.csv for each page"},
     "--batch-bytes": {"type": int, "default": tables.DEFAULT_BATCH_BYTES, "help": "size of a batch's input files"},
     "--every": {"help": "keep running with this interval, such as '5 minutes' (default: stop when up to date)"},
@@ -133,10 +141,11 @@ def _merge_stored(spark: SparkSession, args: Namespace) -> Report:
     return merge.merge_sheets(files, args.output, args.source_dirs, args.format).report
 
 
-@_command("refilter", "folder", *_PAGES, "--zone-pattern")
+@_command("refilter", "folder", *_PAGES, "--zone-pattern", "--report")
 def _refilter(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite a folder's page_NNN.csv files in place, keeping only companies in industrial zones."""
-    return refilter.refilter_folder(spark, args.folder, _pages(args), args.zone_pattern).report
+    output = args.report or join_path(args.folder, "_report")
+    return refilter.refilter_folder(spark, args.folder, output, _pages(args), args.zone_pattern).report
 
 
 @_command("enrich", "--input", "--input-format", "--data", *_STORE, "--save-every", "--output", "--format")
@@ -186,6 +195,38 @@ def _retry(spark: SparkSession, args: Namespace) -> Report:
     return store.retry_lookups(_store(spark, args), tables.LOOKUP_FETCHES.read(spark, args.data), args.reopen).report
 
 
+@_command("publish", "table", "--output", "--format", "--compact")
+def _publish(spark: SparkSession, args: Namespace) -> Report:
+    """Write the current rows of any keyed table as plain files."""
+    table = KeyedTable.open(spark, args.table)
+    if args.compact:
+        table.compact()
+    return publish.publish_rows(table.read(), args.output, args.format).report
+
+
+@_command("publish-store", "--data", *_STORE, "--output", "--format", "--keep")
+def _publish_store(spark: SparkSession, args: Namespace) -> Report:
+    """Bring the store up to date with checkpoints and lookups, compact it and write it as plain files."""
+    needed = tables.CHECKPOINT_FILES, tables.COMPANY_ROWS, tables.LOOKUP_FETCHES
+    inputs = (table.read(spark, args.data) for table in needed)
+    return publish.refresh_and_publish_store(_store(spark, args), *inputs, args.output, args.format, args.keep).report
+
+
+@_command("profiles", "--data", *_STORE, "--output")
+def _profiles(spark: SparkSession, args: Namespace) -> Report:
+    """Write one profile per company, with its industry and charter capital from both lookup sites."""
+    needed = tables.COMPANY_ROWS, tables.LOOKUP_FETCHES, tables.PORTAL_FETCHES
+    inputs = (table.read(spark, args.data) for table in needed)
+    return publish.build_profiles(*inputs, _store(spark, args), args.output).report
+
+
+@_command("pacing", "--data", "--output", "--format", "--rate", "--min-interval")
+def _pacing(spark: SparkSession, args: Namespace) -> Report:
+    """Count hour by hour the requests to the directory that came too soon."""
+    logs = (table.read(spark, args.data) for table in (tables.LISTING_FETCHES, tables.DETAIL_FETCHES))
+    return {"hours": write_table(pacing.hourly_pacing(*logs, args.rate, args.min_interval), args.output, args.format)}
+
+
 @_command("query", "name", "--data", "--output", "--format")
 def _query(spark: SparkSession, args: Namespace) -> Report:
     """Run one of the ready-made queries and write its result."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from firmsift.operators import companies, completion, details, listings, market, portal, sheets
+from firmsift.operators import companies, completion, details, forms, listings, market, portal, sheets
 from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
 from firmsift.settings import DEFAULT_DIRECTORY, PORTAL_SITE, Directory
 from firmsift.sources.scratch import materialize
@@ -76,3 +76,20 @@ def look_up_capital(portal_fetches: DataFrame, path: str, site: str = PORTAL_SIT
         n_errors="count_if(status = 'error')",
     )
     return finish("portal lookup", results, report)
+
+
+def read_search_forms(site_pages: DataFrame, output: str) -> JobResult:
+    """The inputs of every page. Pages whose search box is absent or in no form go to `output/unusable_pages`."""
+    read = materialize(forms.read_forms(site_pages))
+    unusable = read.where("search_box.form_no IS NULL").selectExpr(
+        "site", "fetch_id", "if(search_box IS NULL, 'no_search_box', 'search_box_in_no_form') AS reason"
+    )
+    report = side_by_side(
+        lambda: save(unusable, output, "unusable_pages"),
+        lambda: tally(
+            unusable,
+            n_without_search_box="count_if(reason = 'no_search_box')",
+            n_search_box_in_no_form="count_if(reason = 'search_box_in_no_form')",
+        ),
+    )
+    return finish("search forms", forms.form_values(read), report)

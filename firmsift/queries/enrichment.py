@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators import checkpoints, companies, enrichment
 from firmsift.operators.numbering import number_rows
-from firmsift.plans import store
+from firmsift.plans import publish, store
 from firmsift.plans.enrich import enrich_table
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import scratch_folder
-from firmsift.sources.tables import CHECKPOINT_FILES, COMPANY_ROWS, LOOKUP_FETCHES, LOOKUP_STORE
+from firmsift.sources.tables import CHECKPOINT_FILES, COMPANY_ROWS, LOOKUP_FETCHES, LOOKUP_STORE, PORTAL_FETCHES
 
 
 def distinct_tax_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,18 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.upsert_checkpoints(_working_store(spark, data_dir), files, scratch_folder(spark, "upsert")).rows
 
 
+def publish_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after checkpoints, retries and new lookups, published as a plain table and read back."""
+    inputs = (table.read(spark, data_dir) for table in (CHECKPOINT_FILES, COMPANY_ROWS, LOOKUP_FETCHES))
+    output = scratch_folder(spark, "published-store")
+    return publish.refresh_and_publish_store(_working_store(spark, data_dir), *inputs, output, keep_superseded=0).rows
+
+
+def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's main industry from either lookup site, where it came from, and its charter capital."""
+    inputs = (table.read(spark, data_dir) for table in (COMPANY_ROWS, LOOKUP_FETCHES, PORTAL_FETCHES))
+    return publish.build_profiles(*inputs, _working_store(spark, data_dir), scratch_folder(spark, "profiles")).rows
+
+
 def _working_store(spark: SparkSession, data_dir: str) -> KeyedTable:
     return store.open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.operators import accounting, completion, listings
+from firmsift.operators import accounting, completion, listings, pacing
 from firmsift.plans import delivery
 from firmsift.plans.month_export import export_month, month_stages
 from firmsift.plans.page_export import export_pages
@@ -51,5 +51,10 @@ def page_keep_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.page_funnel(accepted, candidates, completion.complete_by_page(candidates, detail_fetches))
 
 
+def request_pacing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many requests to the directory came too soon after another, and how many were throttled."""
+    return pacing.hourly_pacing(LISTING_FETCHES.read(spark, data_dir), DETAIL_FETCHES.read(spark, data_dir))
+
+
 def _fetch_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return LISTING_FETCHES.read_spread(spark, data_dir), DETAIL_FETCHES.read_spread(spark, data_dir, "detail_url")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators import health, pages, probes
+from firmsift.plans import snapshots
+from firmsift.sources.scratch import scratch_folder
 from firmsift.sources.tables import DETAIL_FETCHES, LISTING_FETCHES, LOOKUP_FETCHES, PAGES, PORTAL_FETCHES, spread
 
 
@@ -53,6 +55,11 @@ def form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.form_inputs(_site_pages(spark, data_dir))
 
 
+def search_form_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input of the lookup sites' pages with its value and form, and which one takes the tax code."""
+    return snapshots.read_search_forms(_site_pages(spark, data_dir), scratch_folder(spark, "search-forms")).rows
+
+
 def keyword_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines around the first mention of each field keyword on every page."""
     return probes.keyword_context(_site_pages(spark, data_dir))

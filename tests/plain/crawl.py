@@ -338,3 +338,17 @@ def page_keep_ratio(tables):
         n_in_month, n_kept = len(in_month[page]), sum(in_zone(company.dia_chi) for company in in_month[page])
         ratio = n_kept / n_in_month if n_in_month else None
         yield page, state, len(entries[page]), sum(map(wanted, entries[page])), n_in_month, n_kept, ratio
+
+
+def request_pacing_audit(tables):
+    requests = sorted(
+        (fetch["fetched_at"], log_no, fetch["fetch_id"], fetch.get("http_status") in (403, 429, 503))
+        for log_no, log in enumerate(["listing_fetches", "detail_fetches"])
+        for fetch in distinct_fetches(tables[log])
+    )
+    gaps = [None, *((later[0] - earlier[0]).total_seconds() for earlier, later in zip(requests, requests[1:]))]
+    hours = grouped(zip(requests, gaps), lambda paced: paced[0][0].replace(minute=0, second=0, microsecond=0))
+    for hour, paced in hours.items():
+        measured = [(gap, request[3]) for request, gap in paced if gap is not None]
+        hasty = [throttled for gap, throttled in measured if gap < 5]
+        yield hour, len(paced), len(hasty), sum(hasty), max(measured)[0] if measured else None

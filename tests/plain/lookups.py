@@ -3,6 +3,7 @@
 import json
 import re
 
+from tests.plain.companies import latest, rows_by_key
 from tests.plain.crawl import page_batch_export
 from tests.plain.text import WHITE_SPACE, WS, fold, grouped, key_of, labelled_value, loaded, newest, numbered, squeeze
 from tests.plain.tree import parse
@@ -200,7 +201,9 @@ def loose_fields(tables):
 
 
 def lookup_loose_fields(tables):
-    return loose_fields({"portal_fetches": tables["lookup_fetches"]})
+    for fetch in loaded(tables["lookup_fetches"]):
+        (industry, capital), by_layout = loose_values(fetch), industry_of(fetch)[0]
+        yield fetch["fetch_id"], fetch["mst"], industry, capital, by_layout, fold(industry) == fold(by_layout)
 
 
 def portal_capital_lookup(tables):
@@ -224,3 +227,23 @@ def industry_source_comparison(tables):
         given = list(filter(None, values))
         if len(given) >= 2:
             yield key, *values, len(given), len(set(map(fold, given))) == 1
+
+
+def publish_result_store(tables):
+    entries, fresh = {row[0]: row[1:4] for row in store_upsert(tables)}, looked_up(tables)
+    entries |= {key: fresh[key] for key, entry in entries.items() if entry[0].startswith("error") and key in fresh}
+    entries |= {key: fresh[key] for key in rows_by_key(tables) if key not in entries and key in fresh}
+    return [(key, *entry) for key, entry in entries.items()]
+
+
+def company_profiles(tables):
+    results, shown = known(tables), {row[0]: row[3:] for row in portal_capital_lookup(tables)}
+    for key, rows in rows_by_key(tables).items():
+        source, _, industry, codes = results.get(key, [""] * 4)
+        on_portal, capital = shown.get(key, ["", ""])
+        offers = [(squeeze(industry), source), (squeeze(on_portal), "portal")]
+        number = re.fullmatch("([0-9]+|[0-9]{1,3}([.,][0-9]{3})+)( đồng)?", fold(capital))
+        amount = number and int(re.sub("[.,]", "", number[1]))
+        names = latest(rows, "ten_tieng_viet"), latest(rows, "dia_chi")
+        chosen = next((offer for offer in offers if offer[0]), ("", "none"))
+        yield key, *names, *chosen, codes, capital, amount if number and amount < 2**63 else None

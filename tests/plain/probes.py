@@ -111,3 +111,25 @@ def keyword_context(tables):
             if first := next((number for number, line in lines if keyword.lower() in line.lower()), None):
                 context = "\n".join(line[:150] for number, line in lines if -1 <= number - first <= 2)
                 yield site, fetch["fetch_id"], keyword, first, context
+
+
+def search_form_values(tables):
+    tests = {
+        "lookup": "name=q type=search class=form-control type=text",
+        "portal": "name=keyword name=q type=search type=text",
+    }
+
+    def traits(field):
+        name, kind, classes = (field.attributes.get(attribute, "") for attribute in ("name", "type", "class"))
+        return {f"name={name}", f"type={kind.lower()}", *(f"class={token}" for token in classes.split())}
+
+    for site, fetch, page in site_pages(tables):
+        fields, forms = page.find_all("input"), page.find_all("form")
+        visible = [field for field in fields if "type=hidden" not in traits(field)]
+        box = next((field for test in tests[site].split() for field in visible if test in traits(field)), None)
+        for number, field in enumerate(fields, 1):
+            form = field.parent
+            while form and form.tag != "form":
+                form = form.parent
+            values = (field.attributes.get(attribute, "") for attribute in ("name", "value"))
+            yield site, fetch["fetch_id"], number, *values, form and forms.index(form) + 1, field is box

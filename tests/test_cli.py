@@ -19,6 +19,10 @@ COMMANDS = {
     "import-checkpoints DATA --store OUT/store --output OUT": "unreadable_checkpoints",
     "export-checkpoint --store OUT/store --output OUT/saved": "saved",
     "retry --data DATA --store OUT --start-from DATA/lookup_store.parquet --reopen not_found": "",
+    "publish-store --data DATA --store OUT/store --output OUT --keep 0": "results",
+    "profiles --data DATA --store OUT/store --output OUT": "",
+    "pacing --data DATA --output OUT --rate 1": "",
+    "refilter DATA --report OUT": "files",
     "query zone_filter --data DATA --output OUT --format csv": "",
     "follow-month-export --data DATA --output OUT": "companies",
     "follow-page-export --data DATA --output OUT --sheets": "pages",
@@ -46,6 +50,11 @@ def test_the_command_line_chains_export_merge_and_enrichment_through_csv_files(s
     expected = [(*row[2:13], str(row[1]), *row[13:]) for row in sample.expected("crawl_to_enriched")]
     assert read_sheet(report["companies"])[1] == expected
 
+    report = run("publish", tmp_path / "pages", "--output", tmp_path / "plain", "--format", "csv", "--compact")
+    header, records = read_sheet(report["files"])
+    assert header[:3] == ["page_no", "output_name", "row_no"]
+    assert sorted(records) == sorted(tuple(map(str, row)) for row in sample.expected("page_batch_export"))
+
 
 @pytest.mark.usefixtures("spark")
 def test_each_other_command_writes_its_table(hostile, tmp_path):
