@@ -7,17 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from firmsift.plans import delivery, merge, refilter, store, workflow
+from firmsift.operators.probes import site_pages
+from firmsift.plans import delivery, merge, publish, refilter, snapshots, store, workflow
 from firmsift.plans.enrich import enrich_table
 from firmsift.plans.month_export import export_month
 from firmsift.plans.page_export import PageOutputs, export_pages
 from firmsift.plans.snapshots import build_company_master, check_listing_fetches, check_sheets, compact_detail_log
-from firmsift.settings import Directory, PageRange
+from firmsift.settings import PORTAL_SITE, Directory, PageRange
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.sinks import read_table
 from tests.made_up import HEADING, card, company_url, detail_fetch, listing_fetch, page_file
 from tests.plain.sheets import HEADERS
-from tests.support import assert_same_rows, frame, read_sheet, stopping_at
+from tests.support import assert_same_rows, frame, plan_of, read_sheet, stopping_at
 
 HEADER = list(HEADERS.values())
 
@@ -84,13 +85,16 @@ def test_a_page_is_redone_alone_even_to_nothing_and_a_stopped_export_resumes(spa
     assert header == HEADER
     assert [(cells[2], cells[9]) for cells in records] == [(f"{n:010d}", company_url(n)) for n in range(5)]
 
-    run(moved, resume=True)
+    run(moved[:3] + moved[4:], resume=True)
     assert rows_per_page() == {1: 5, 3: 5}
+    assert_same_rows(spark.read.parquet(str(max((tmp_path / "ledger").iterdir()))).select("page_no"), [(3,)])
+    run(moved, resume=True)
+    assert rows_per_page() == {3: 5}
 
 
 def test_merge_of_real_folders_keeps_extra_columns_and_lets_an_empty_newest_file_win(spark, tmp_path):
     files = [
-        ("a/page_010.csv", 1, "Mã số thuế,Phụ trách,EMAIL,Phụ trách\n007,An,x,y\n"),
+        ("a/page_010.csv", 1, "Mã số thuế,Phụ trách,EMAIL,Phụ trách,\n007,An,x,y,w\n"),
         ("a/page_002.csv", 1, "Mã số thuế\nold\n"),
         ("b/page_0002.csv", 2, "ma_so_thue,a.b`\n002,z\n001,\n"),
         ("a/page_003.csv", 1, "Mã số thuế\nold\n"),
@@ -103,17 +107,24 @@ def test_merge_of_real_folders_keeps_extra_columns_and_lets_an_empty_newest_file
 
     report = merge.merge_folders(spark, [tmp_path / name for name in "abc"], str(tmp_path / "out"), "csv").report
     header, records = read_sheet(report["companies"])
-    assert header == [*HEADER, "Phụ trách", "Phụ trách (4)", "a.b`", "other_columns", "page_source"]
+    assert header == [*HEADER, "(2)", "EMAIL (2)", "Phụ trách", "Phụ trách (4)", "a.b`", "page_source"]
     assert [(cells[2], *cells[11:]) for cells in records] == [
-        ("002", "", "", "z", "[]", "2"),
-        ("001", "", "", "", "[]", "2"),
-        ("007", "An", "y", "", '[{"name":"EMAIL","value":"x"}]', "10"),
+        ("002", "", "", "", "", "z", "2"),
+        ("001", "", "", "", "", "", "2"),
+        ("007", "w", "x", "An", "y", "", "10"),
     ]
     assert (report["n_pages_found"], report["n_pages_with_data"], report["n_rows"]) == (3, 2, 3)
     assert report["missing_folders"] == [str(tmp_path / "c")]
     assert read_table(spark, tmp_path / "out/unreadable_files").first().reason == "no_header"
 
 
+def test_every_extra_header_stays_a_column(spark, tmp_path):
+    names = [f"extra {number:03d}" for number in range(250)]
+    files = frame(spark, "page_files", [page_file(1, "page_001.csv", "\n".join([",".join(names)] * 2))])
+    written = read_sheet(merge.merge_sheets(files, str(tmp_path), file_format="csv").report["companies"])
+    assert written == ([*HEADER, *names, "page_source"], [(*[""] * len(HEADER), *names, "1")])
+
+
 def test_merge_of_chosen_folders_writes_an_empty_table_when_none_has_data(spark, tmp_path):
     versions = [page_file(1, "page_001.csv", "Email\nx", "a"), page_file(2, "page_001.csv", "Email", "b")]
     files = frame(spark, "page_files", versions)
@@ -129,16 +140,29 @@ def test_refilter_rewrites_only_readable_pages_in_the_range(spark, tmp_path):
     for page, content in before.items():
         (tmp_path / f"page_{page:03d}.csv").write_bytes(content.encode())
 
-    report = refilter.refilter_folder(spark, str(tmp_path), PageRange(1, 7)).report
-    after = {int(path.stem[5:]): path.read_bytes().decode() for path in tmp_path.iterdir()}
+    report = refilter.refilter_folder(spark, str(tmp_path), str(tmp_path / "out"), PageRange(1, 7)).report
+    after = {int(path.stem[5:]): path.read_bytes().decode() for path in tmp_path.iterdir() if path.is_file()}
     assert after == before | {1: mixed.replace("2,Phố B\r\n", ""), 2: "Địa chỉ\r\n"}
-    assert report["first_unreadable"] == [(str(tmp_path), 4)]
-    assert report["first_missing"] == [(str(tmp_path), 3, 3), (str(tmp_path), 6, 7)]
+    assert_same_rows(spark.read.parquet(report["unreadable_pages"]), [(str(tmp_path), 4)])
+    assert_same_rows(spark.read.parquet(report["missing_pages"]), [(str(tmp_path), 3, 3, 1), (str(tmp_path), 6, 7, 2)])
+    outcomes = [(1, "filtered", 2), (2, "filtered", 0), (4, "unreadable", None), (5, "unchanged", 1)]
+    assert_same_rows(spark.read.parquet(report["files"]).select("page_no", "outcome", "rows_after"), outcomes)
+
+
+def test_refilter_reports_every_missing_and_unreadable_page(spark, tmp_path):
+    files = [page_file(page, f"page_{page:03d}.csv", None) for page in range(2, 86, 2)]
+    files.append(page_file(100, "page_100.csv", "x", "run_b"))
+    table = refilter.working_copy(frame(spark, "page_files", files), str(tmp_path / "copy"))
+    report = refilter.refilter_table(table, str(tmp_path), PageRange(1, 86)).report
+    missing = [*(("run_a", page, page, 1) for page in range(1, 85, 2)), ("run_a", 85, 86, 2), ("run_b", 1, 86, 86)]
+    assert_same_rows(spark.read.parquet(report["missing_pages"]), missing)
+    assert spark.read.parquet(report["unreadable_pages"]).count() == 42
+    assert refilter.refilter_folder(spark, str(tmp_path), str(tmp_path), PageRange(1, 86)).report["n_missing"] == 86
 
 
 def test_refiltering_a_working_copy_again_removes_nothing(spark, hostile, tmp_path):
-    files = refilter.working_copy(*hostile.read(spark, "page_files"), str(tmp_path))
-    first, second = refilter.refilter_table(files).report, refilter.refilter_table(files).report
+    files = refilter.working_copy(*hostile.read(spark, "page_files"), str(tmp_path / "copy"))
+    first, second = (refilter.refilter_table(files, str(tmp_path)).report for _ in range(2))
     assert first["rows_before"] > first["rows_after"] == second["rows_before"] == second["rows_after"]
     assert (second["n_rewritten"], second["n_unreadable"]) == (0, first["n_unreadable"])
     assert files.read().count() == len(hostile.tables["page_files"])
@@ -165,6 +189,7 @@ def test_a_stopped_enrichment_keeps_its_saved_batches_and_ends_like_an_unbroken_
 
     result = enrich_table(rows, fetches, str(tmp_path), store.open_store(spark, working.path, stored), save_every=150)
     assert result.report["n_remaining"] == len(sample.expected("remaining_tax_codes")) - n_saved
+    assert "Join" not in plan_of(result.rows)
     described = result.rows.select("row_id", "ten_tieng_viet", "ma_so_thue", "enrichment.*").drop("mst")
     assert_same_rows(described, sample.expected("enrich_companies"))
     assert_same_rows(working.read(), [row[:-1] for row in sample.expected("stream_enrich")])
@@ -191,6 +216,10 @@ def test_the_workflow_goes_on_at_the_first_unfinished_stage(spark, hostile, tmp_
     assert list(result.report) == ["enriched"]
     assert_same_rows(result.rows, hostile.expected("crawl_to_enriched"))
     assert workflow.run_workflow(*inputs).report == {}
+    with pytest.raises(ValueError, match="a run with month '02/2026'"):
+        workflow.run_workflow(*inputs, directory=Directory("03/2026"))
+    with pytest.raises(ValueError, match="a run with last None"):
+        workflow.run_workflow(*inputs, pages=PageRange(1, 2))
 
 
 def test_checkpoints_are_upserted_once_and_broken_ones_quarantined(spark, hostile, tmp_path):
@@ -246,3 +275,58 @@ def test_checks_and_snapshots_write_their_side_tables(spark, hostile, tmp_path):
 
     n_with_code = sum(record.n_rows for record in build_company_master(rows, str(tmp_path)).collect())
     assert n_with_code + read_table(spark, tmp_path / "without_code").count() == rows.count()
+
+
+def test_reading_sheets_and_the_portal_report_what_led_nowhere(spark, hostile, tmp_path):
+    files, fetches = hostile.read(spark, "page_files", "portal_fetches")
+    report = snapshots.read_sheets(files, str(tmp_path)).report
+    unreadable = [row[:1] for row in hostile.expected("page_file_checks") if not row[1]]
+    assert_same_rows(spark.read.parquet(report["unreadable_files"]).select("file_id"), unreadable)
+    assert report["n_unreadable"] == len(unreadable) > 0
+
+    report = snapshots.look_up_capital(fetches, str(tmp_path / "portal")).report
+    assert report["n_without_link"] == sum(row[2] is None for row in hostile.expected("portal_capital_lookup")) > 0
+
+
+def test_the_published_store_is_plain_csv_and_its_superseded_saves_go(spark, hostile, tmp_path):
+    stored, *inputs = hostile.read(spark, "lookup_store", "checkpoint_files", "company_rows", "lookup_fetches")
+    working = store.open_store(spark, str(tmp_path / "store"), stored)
+    result = publish.refresh_and_publish_store(working, *inputs, str(tmp_path), "csv", keep_superseded=1)
+    header, records = read_sheet(result.report["files"])
+    assert header == stored.columns
+    assert_same_rows(records, hostile.expected("publish_result_store"))
+    assert_same_rows(result.rows, records)
+    assert sorted(path.name for path in (tmp_path / "store").iterdir()) == ["0000000004-changes", "0000000005-full"]
+
+
+def test_profiles_fall_back_on_the_portal_and_count_unreadable_capital(spark, tmp_path):
+    capitals = {"1": "1.500.000 ĐỒNG", "2": "1.50 đồng", "3": "9" * 19, "4": "007"}
+    log = []
+    for code, capital in capitals.items():
+        path, page = f"/ma-so-thue/{code}.html", f"<p>Ngành nghề: Dệt</p><p>Vốn điều lệ: {capital}</p>"
+        log.append({"fetch_id": len(log), "mst": code, "stage": "search", "html": path})
+        log.append({"fetch_id": len(log), "mst": code, "stage": "follow", "url": PORTAL_SITE + path, "html": page})
+    rows = frame(spark, "company_rows", [{"row_id": number, "ma_so_thue": str(number)} for number in range(1, 6)])
+    results = frame(spark, "lookup_store", [{"mst": "1", "industry": " May"}, {"mst": "2", "industry": " "}])
+    logs = frame(spark, "lookup_fetches", []), frame(spark, "portal_fetches", log)
+    working = store.open_store(spark, str(tmp_path / "store"), results)
+
+    result = publish.build_profiles(rows, *logs, working, str(tmp_path / "profiles"))
+    from_portal = [(code, "Dệt", "portal", amount) for code, amount in [("2", None), ("3", None), ("4", 7)]]
+    expected = [("1", "May", "store", 1_500_000), *from_portal, ("5", "", "none", None)]
+    assert_same_rows(result.rows.select("mst", "industry", "industry_source", "capital_dong"), expected)
+    assert (result.report["n_industry_from_portal"], result.report["n_capital_without_amount"]) == (3, 2)
+
+
+def test_search_forms_report_pages_without_a_usable_search_box(spark, tmp_path):
+    pages = [
+        "<form><input name=q type=HIDDEN value=' a&amp;b'><form><input type=Text></form><input class='x form-control'>",
+        "<form></form><input type=search>",
+        "<input name=Q>",
+        "no input",
+    ]
+    log = frame(spark, "lookup_fetches", [{"fetch_id": number, "html": page} for number, page in enumerate(pages)])
+    result = snapshots.read_search_forms(site_pages(lookup=log), str(tmp_path))
+    first = [(0, 1, "q", " a&b", 1, False), (0, 2, "", "", 2, False), (0, 3, "", "", 1, True)]
+    assert_same_rows(result.rows.drop("site"), [*first, (1, 1, "", "", None, True), (2, 1, "Q", "", None, False)])
+    assert (result.report["n_without_search_box"], result.report["n_search_box_in_no_form"]) == (2, 1)

@@ -1,6 +1,8 @@
 """The operators that spread work over partitions, on hot keys and long chains, and the operators' parameters."""
 
 import random
+import re
+import time
 from datetime import timedelta
 from itertools import groupby
 
@@ -8,17 +10,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from firmsift.operators import companies, details, listings, probes
+from firmsift.operators import companies, details, listings, pacing, pages, portal, probes
 from firmsift.operators.components import connected_components
 from firmsift.operators.gaps import open_runs
 from firmsift.operators.history import change_history
-from firmsift.operators.joins import KeyFilter, lookup_join
+from firmsift.operators.joins import KeyFilter, grid_join, lookup_join
 from firmsift.operators.numbering import number_rows
 from firmsift.operators.sheet_columns import MissingColumnsError, require_columns
 from firmsift.operators.similarity import similar_names
 from firmsift.queries import QUERIES
 from firmsift.settings import PageRange
 from tests.made_up import HEADING, START, card, detail_fetch, listing_fetch
+from tests.plain import expected_rows
 from tests.plain.companies import linked_groups, trigrams
 from tests.plain.text import grouped
 from tests.support import assert_same_rows, frame, largest_partition_share, plan_of
@@ -35,6 +38,27 @@ def test_lookup_join_equals_the_plain_join_and_spreads_hot_and_null_keys(spark,
     assert largest_partition_share(joined) < 0.25 < largest_partition_share(rows.join(table, "code", how))
 
 
+def test_each_hot_key_repeats_the_table_only_as_often_as_it_needs(spark):
+    rows = spark.range(10_000).selectExpr("CASE WHEN id < 7000 THEN -1 WHEN id < 7700 THEN -2 ELSE id END AS code")
+    plan = plan_of(lookup_join(rows, spark.range(-2, 5).toDF("code"), "code"))
+    assert set(re.findall(r"THEN (\d+) END", plan)) == {"64", "8"}
+
+
+def test_grid_join_spreads_a_key_that_is_hot_on_either_side(spark):
+    few = spark.range(40).selectExpr("id AS a", "id AS code")
+    many = spark.range(3000).selectExpr("id AS b", "if(id % 2 = 0, 7, id) AS code")
+    for left, right in (few, many), (many, few), (many.where("b < 20").toDF("a", "code"), many):
+        joined = grid_join(left, right, "code")
+        assert_same_rows(joined, left.join(right, "code").collect())
+        assert largest_partition_share(joined) < 0.35
+
+
+def test_a_bloom_filter_drops_most_rows_when_the_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("firmsift.operators.joins.MAX_BROADCAST_BYTES", 10_000)
+    kept = {row.id for row in KeyFilter(spark.range(0, 20_000, 20), "id").narrow(spark.range(20_000)).collect()}
+    assert set(range(0, 20_000, 20)) < kept and len(kept) < 2000
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (100, False)])
 def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr("firmsift.operators.joins.MAX_BROADCAST_BYTES", limit)
@@ -120,18 +144,18 @@ def test_similar_names_finds_every_pair_that_comparing_all_finds(spark, threshol
 
 
 @pytest.mark.parametrize(
-    "pages, expected",
+    "limits, expected",
     [
         (PageRange(start_page=3, end_page=8, max_pages=6), [(3, 3, 1, 0), (5, 6, 2, 2)]),
         (PageRange(start_page=-2, end_page=50), [(2, 3, 2, 1), (5, 9, 5, 5)]),
         (PageRange(start_page=7, end_page=6), []),
     ],
 )
-def test_page_gaps_keep_to_the_page_limits(spark, pages, expected):
+def test_page_gaps_keep_to_the_page_limits(spark, limits, expected):
     valid = HEADING + "".join(map(card, range(5))) + "<a href='/thang-02/2026/page-9'>"
     fetches = [listing_fetch(1, 1, valid), listing_fetch(2, 3, "blocked"), listing_fetch(3, 4, valid)]
     read = listings.read_listing_pages(frame(spark, "listing_fetches", fetches))
-    assert_same_rows(listings.page_gaps(read, pages=pages).drop("first_url"), expected)
+    assert_same_rows(listings.page_gaps(read, pages=limits).drop("first_url"), expected)
 
 
 def test_no_page_is_wanted_until_page_one_has_loaded(spark):
@@ -159,3 +183,44 @@ def test_keyword_context_takes_keywords_lines_after_and_a_length_limit(spark):
 def test_missing_required_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="Tên Tiếng Việt, Link chi tiết$"):
         require_columns(spark.range(1).toDF("Mã số thuế"))
+
+
+def in_seconds(rows):
+    start = time.perf_counter()
+    return [tuple(row.values()) for row in rows.toArrow().to_pylist()], time.perf_counter() - start
+
+
+def test_pages_full_of_unclosed_markup_are_cut_in_linear_time(spark):
+    # The pages are made up to be broken.
+    generator = random.Random(0)
+    parts = ["<!-- x >", "-->", "<!-->", "<Script>", "</script >", "<style", "</style", *">é\x01\x02\x03"]
+    sources = ("".join(generator.choices(parts[n % 4 :] + parts[:1] * 9, k=90)) for n in range(80))
+    soups = [{"page_id": number, "html": source} for number, source in enumerate(sources)]
+    assert_same_rows(pages.source_tokens(frame(spark, "pages", soups)), expected_rows("page_tokens", {"pages": soups}))
+
+    large = frame(spark, "pages", [{"page_id": 1, "html": "<!-- x >" * 160_000 + "<script>" * 40_000}])
+    kinds, seconds = in_seconds(pages.source_tokens(large).groupBy("kind").count())
+    assert sorted(kinds) == [("decl", 160_000), ("open", 40_000)] and seconds < 20
+
+
+def test_paths_without_an_end_are_skipped_in_linear_time(spark):
+    page = ",".join(["/ma-so-thue/a-0312345678"] * 4000) + " /ma-so-thue/b-mst-0312345678.html"
+    log = frame(spark, "portal_fetches", [{"fetch_id": 1, "mst": "0312345678", "stage": "search", "html": page}])
+    links, seconds = in_seconds(portal.detail_links(log))
+    assert links == [(1, 1, "0312345678", "/ma-so-thue/b-mst-0312345678.html", True)] and seconds < 20
+
+
+def test_labels_and_layout_agree_on_one_page_and_differ_on_another(spark):
+    both = "<p>Ngành nghề chính: May</p>", "<p>Ngành nghề: Dệt</p><p>Ngành nghề chính: May</p>"
+    log = frame(spark, "lookup_fetches", [{"fetch_id": number, "html": page} for number, page in enumerate(both)])
+    checked = portal.cross_checked_fields(log).select("industry", "layout_industry", "agree")
+    assert_same_rows(checked, [("May", "May", True), ("Dệt", "May", False)])
+
+
+@pytest.mark.parametrize("rate, min_interval, n_too_soon", [(0.2, 0.7, 3), (0, 0.1, 2), (100, 0.5, 1)])
+def test_pacing_takes_its_limits_and_looks_across_days(spark, rate, min_interval, n_too_soon):
+    seconds = [-86_400 * 3, 0, 0, 0.5, 2, 7]
+    fetches = [detail_fetch(n, n, None, minute=at / 60, http_status=429) for n, at in enumerate(seconds)]
+    logs = frame(spark, "listing_fetches", []), frame(spark, "detail_fetches", fetches * 2)
+    hours = pacing.hourly_pacing(*logs, rate, min_interval).drop("hour_start")
+    assert_same_rows(hours, [(1, 0, 0, None), (5, n_too_soon, n_too_soon, 86_400 * 3.0)])
