@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from firmsift.functions.expressions import quoted
 from firmsift.operators.joins import KeyFilter
 from firmsift.sources.files import child_names, join_path, total_bytes
-from firmsift.sources.versions import discard_superseded, finished_versions, latest_version, write_version
+from firmsift.sources.versions import begun_versions, discard_superseded, is_finished, latest_version, write_version
 
 BUCKET_BYTES = 128 * 1024**2
 
@@ -165,8 +165,8 @@ class KeyedTable:
 def _current_versions(spark: SparkSession, folder: str) -> list[_Version]:
     """The versions that no later one stands for, the newest first."""
     versions = []
-    for version in map(_Version.at, finished_versions(spark, folder)):
-        if not versions or version.number < versions[-1].since:
+    for version in map(_Version.at, begun_versions(spark, folder)):
+        if (not versions or version.number < versions[-1].since) and is_finished(spark, version.path):
             versions.append(version)
             if not version.since:
                 break

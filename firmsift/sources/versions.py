@@ -7,7 +7,7 @@ One job at a time may write to a folder.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from fnmatch import fnmatchcase
 from functools import partial
 from pathlib import PurePosixPath
@@ -53,15 +53,18 @@ def discard_superseded(spark: SparkSession, folder: str, current: Collection[str
         written.remove(version)
 
 
-def finished_versions(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths of the finished writes, the newest first."""
-    paths = (join_path(folder, name) for name in reversed(child_names(spark, folder, _VERSION_NAME)))
-    return (path for path in paths if exists(spark, join_path(path, "_SUCCESS")))
+def begun_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all writes, finished or not, the newest first."""
+    return [join_path(folder, name) for name in reversed(child_names(spark, folder, _VERSION_NAME))]
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return exists(spark, join_path(path, "_SUCCESS"))
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest finished write, or None."""
-    return next(finished_versions(spark, folder), None)
+    return next((path for path in begun_versions(spark, folder) if is_finished(spark, path)), None)
 
 
 def is_version(path: str) -> bool:
