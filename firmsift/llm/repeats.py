@@ -79,7 +79,7 @@ def _repeated_spans(texts: DataFrame, width: int, anchor_sizes: list[int], max_g
     open_groups = groups.where("size > 1 AND fewest_copies = 1").select("anchor", "size")
     undecided = staged(_with_bytes(lookup_join(distinct, open_groups, "anchor", "inner"), texts))
     is_crowded = (F.col("size") > max_group) & F.lit(bool(longer_sizes))
-    gathered = F.collect_list(F.struct("key", "start", "anchor_at", "data")).alias("excerpts")
+    gathered = F.collect_set(F.struct("key", "start", "anchor_at", "data")).alias("excerpts")
     meetings = undecided.where(~is_crowded).groupBy("anchor").agg(gathered)
     matched = meetings.mapInArrow(partial(_match, width), f"{key_column}, start int, end int")
     spans = copied.selectExpr("key", "start", "reach AS end").unionByName(matched)
