@@ -41,7 +41,8 @@ class Criteria:
 
     A passage is a candidate for a part from `min_cosine` on. It matches if the words around it share a subsequence of
     `min_overlap` of the part's words, and of `min_shared_words` or the whole part. If the item's answer stands nearby
-    word for word, `min_overlap_with_answer` is enough. Items of fewer than `min_item_words` match nothing.
+    word for word, `min_overlap_with_answer` is enough, and so are `min_quoted_words` in an unbroken row. Items of
+    fewer than `min_item_words` match nothing.
     """
 
     passage_words: int = 32
@@ -50,6 +51,7 @@ class Criteria:
     min_overlap: float = 0.6
     min_shared_words: int = 12
     min_overlap_with_answer: float = 0.5
+    min_quoted_words: int = 13
     min_item_words: int = 8
 
 
@@ -129,9 +131,11 @@ class _Items:
         def around(margin: int) -> np.ndarray:
             return text[max(0, start - margin) : start + criteria.passage_words + margin]
 
-        n_shared = common_subsequence(words.tolist(), around(len(words)).tolist())
+        pattern, context, n_quoted = words.tolist(), around(len(words)).tolist(), criteria.min_quoted_words
+        n_shared = common_subsequence(pattern, context)
         overlap = n_shared / len(words)
-        if overlap < min(criteria.min_overlap, criteria.min_overlap_with_answer):
+        is_quoted = n_shared >= n_quoted and bool(_rows_of(pattern, n_quoted) & _rows_of(context, n_quoted))
+        if not is_quoted and overlap < min(criteria.min_overlap, criteria.min_overlap_with_answer):
             return None
         answer = self.answers[item]
         nearby = around(self.parts.bounds[item + 1] - self.parts.bounds[item] + len(answer))
@@ -139,7 +143,11 @@ class _Items:
         has_answer = any(np.array_equal(nearby[at : at + len(answer)], answer) for at in openings)
         is_close = overlap >= criteria.min_overlap and n_shared >= min(criteria.min_shared_words, len(words))
         is_reworded = has_answer and overlap >= criteria.min_overlap_with_answer
-        return (overlap, has_answer) if is_close or is_reworded else None
+        return (overlap, has_answer) if is_close or is_reworded or is_quoted else None
+
+
+def _rows_of(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[skip:] for skip in range(length))))
 
 
 def _search(documents: DataFrame, items: _Items, criteria: Criteria) -> DataFrame:
