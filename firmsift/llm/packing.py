@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -66,16 +65,17 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = Encoder(definition), SumOfSquaresPacker(window, max_padding, max_open)
-        sequence_ids = itertools.count(TaskContext.get().partitionId() << 32)
+        numbers, partition = itertools.count(), 0
         for batch in in_portions(batches, "text"):
-            sequences = []
+            sequences, partition = [], batch["partition"][0].as_py()
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 sequences += packer.add(Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id))))
-            yield _as_rows(sequences, sequence_ids)
-        yield _as_rows(packer.close_all(), sequence_ids)
+            yield _as_rows(sequences, partition, numbers)
+        yield _as_rows(packer.close_all(), partition, numbers)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
+    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -154,10 +154,10 @@ class SumOfSquaresPacker:
         return self._window - sum(len(piece.ids) for piece in pieces)
 
 
-def _as_rows(sequences: list[list[Piece]], sequence_ids: Iterator[int]) -> pa.RecordBatch:
+def _as_rows(sequences: list[list[Piece]], partition: int, numbers: Iterator[int]) -> pa.RecordBatch:
     rows = []
-    for pieces, sequence_id in zip(sequences, sequence_ids):
-        offset = 0
+    for pieces, number in zip(sequences, numbers):
+        sequence_id, offset = partition << 32 | number, 0
         for doc_id, doc_tokens, start, ids in pieces:
             rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.astype("<u4").tobytes()))
             offset += len(ids)

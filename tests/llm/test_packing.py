@@ -62,9 +62,10 @@ def test_odd_and_repeated_rows_come_back_from_the_padded_sequences(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
-def test_lost_tasks_change_nothing(spark):
+def test_lost_tasks_and_merged_partitions_change_nothing(spark):
     rows = documents(spark, [prose(seed, seed) for seed in range(60)]).select("doc_id", "text")
-    assert pack_documents(failing_once(rows), window=64).collect() == pack_documents(rows, window=64).collect()
+    disturbed = pack_documents(failing_once(rows), window=64).coalesce(1)
+    assert sorted(disturbed.collect()) == sorted(pack_documents(rows, window=64).collect())
 
 
 def test_each_document_goes_where_the_sum_of_squares_ends_smallest():
