@@ -79,15 +79,20 @@ def follow_month_export(
         new_pages = materialize(pages.beaten_by(materialize(accepted), listings.ACCEPTANCE_RANK))
         new_records = materialize(newer_records(fetches, records, directory))
 
-        shown_before, shown_now = map(listings.explode_entries, (pages.read(keys=new_pages), new_pages))
-        sightings.replace(shown_now, keys=shown_before)
-        touched = materialize(stack(shown_before, shown_now, new_records).select("detail_url").distinct())
+        touched, has_new_pages = new_records, not new_pages.isEmpty()
+        if has_new_pages:
+            shown_before, shown_now = map(listings.explode_entries, (pages.read(keys=new_pages), new_pages))
+            sightings.replace(shown_now, keys=shown_before)
+            touched = stack(touched, shown_before, shown_now)
+        touched = materialize(touched.select("detail_url").distinct())
         listed = listings.unique_entries(sightings.read(keys=touched))
         of_the_month = _overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
         wanted = listings.prefilter(listed, directory).where("needs_detail").join(of_the_month, "detail_url")
 
         companies.replace(export_columns(completion.with_listing_fallbacks(wanted)), keys=touched)
-        side_by_side(lambda: pages.replace(new_pages), lambda: records.replace(new_records))
+        if has_new_pages:
+            pages.replace(new_pages)
+        records.replace(new_records)
 
     run_stream(listing_stream.unionByName(detail_stream, allowMissingColumns=True), output, handle, every)
     return companies
