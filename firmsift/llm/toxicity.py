@@ -30,8 +30,11 @@ _SUFFIX_BYTES = (4,)
 _CUE_PRECISION = 0.95
 _EXPECTED_CUES = 30
 _L2 = 0.3
-_N_HIGHEST = 4
-_SCORE_L2 = 0.03
+# What each measure of a text adds to the log-odds of its score, until enough examples say otherwise.
+_PRIOR_WEIGHTS = {"highest marginal": 0.0, "certainty": 3.0, "toxic words": 5.0, "length": 0.0, "constant": -5.0}
+_SCORE_L2 = 0.2
+_USUAL_WORDS = 300
+_STRETCH_WORDS, _ONE_PLAIN_STRETCH_IN = 8, 8
 _WORDS_PER_EXAMPLE = 50_000
 _RESULT = "struct<score: double, spans: array<struct<start: bigint, end: bigint, score: double>>>"
 
@@ -83,19 +86,26 @@ def fit_toxicity(
 
 
 def fit_word_labels(words: Words, is_toxic: np.ndarray) -> ToxicityModel:
-    """Fit on texts in which every word is labelled."""
+    """Fit on texts in which every word is labelled.
+
+    Nearly all words are plainly clean, so only some of the stretches without a toxic word's stem are used.
+    """
     if not is_toxic.any():
         return ToxicityModel(pd.Index([], np.uint64), Crf(np.zeros((3, 2)), np.array([-np.inf])))
-    hashes = _feature_hashes(words.distinct)
+    hashes, stretch = _feature_hashes(words.distinct), np.arange(len(is_toxic)) // _STRETCH_WORDS
+    has_toxic_stem = np.isin(hashes[1], hashes[1][words.codes[is_toxic]])[words.codes]
+    kept = np.flatnonzero(np.isin(stretch, stretch[has_toxic_stem]) | (stretch % _ONE_PLAIN_STRETCH_IN == 0))
+    codes, labels = words.codes[kept], is_toxic[kept]
+    bounds = np.append(run_starts(owners(words.offsets)[kept], kept - np.arange(len(kept))), len(kept))
+
     # Features of a single clean word stay unknown, which teaches the model what to make of words it has never seen.
-    counts = np.bincount(words.codes, 1 + is_toxic)
-    distinct, places = np.unique(hashes.ravel(), return_inverse=True)
-    features = pd.Index(distinct[np.bincount(places, np.tile(counts, len(hashes))) > 1])
+    distinct, counts = np.unique(hashes[:, np.append(codes, codes[labels])], return_counts=True)
+    features = pd.Index(distinct[counts > 1])
     numbered, examples = _numbered(hashes, features), []
-    for part in portions(np.diff(words.offsets), _WORDS_PER_EXAMPLE):
-        offsets = words.offsets[part.start : part.stop + 1]
-        used, kinds = np.unique(words.codes[offsets[0] : offsets[-1]], return_inverse=True)
-        examples.append((Chains(numbered[:, used], kinds, offsets - offsets[0]), is_toxic[offsets[0] : offsets[-1]]))
+    for part in portions(np.diff(bounds), _WORDS_PER_EXAMPLE):
+        offsets = bounds[part.start : part.stop + 1]
+        used, kinds = np.unique(codes[offsets[0] : offsets[-1]], return_inverse=True)
+        examples.append((Chains(numbered[:, used], kinds, offsets - offsets[0]), labels[offsets[0] : offsets[-1]]))
     return ToxicityModel(features, fit_crf(examples, len(features) + 1, _L2))
 
 
@@ -111,27 +121,27 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
 
 
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Measures by texts: the highest marginals of distinct words, how many such words to expect, and a constant."""
+    """Measures by texts, in the order of `_PRIOR_WEIGHTS`. A word that recurs counts with its highest marginal."""
     cells, distinct = pd.factorize(owners(words.offsets) * len(words.distinct) + words.codes)
     peaks, text = np.zeros(len(distinct)), distinct // max(len(words.distinct), 1)
     np.maximum.at(peaks, cells, marginals)
-    highest = np.zeros((_N_HIGHEST, len(words.offsets) - 1))
+    highest = np.zeros(len(words.offsets) - 1)
+    np.maximum.at(highest, text, peaks)
     # Squaring keeps the tiny marginals of a long text's clean words from adding up.
-    expected = np.log1p(np.bincount(text, peaks**2, highest.shape[1]))
-    for row in highest:
-        np.maximum.at(row, text, peaks)
-        on_top = np.flatnonzero(peaks == row[text])
-        peaks[on_top[run_starts(text[on_top])]] = 0
-    return np.vstack([highest, expected, highest[0] * np.log1p(np.diff(words.offsets)) / 8, np.ones(len(expected))])
+    n_toxic_words = np.bincount(text, peaks**2, len(highest))
+    relative_length = np.log((np.diff(words.offsets) + 1) / _USUAL_WORDS)
+    return np.array([highest, highest**16, np.log1p(n_toxic_words), highest * relative_length, np.ones(len(highest))])
 
 
 def _fit_logistic(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = weights @ measures
-        loss = (np.logaddexp(0, odds) - odds * labels).sum() + _SCORE_L2 / 2 * weights @ weights
-        return loss, measures @ (_logistic(odds) - labels) + _SCORE_L2 * weights
+    prior = np.array(list(_PRIOR_WEIGHTS.values()))
+
+    def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = (prior + change) @ measures
+        loss = (np.logaddexp(0, odds) - odds * labels).sum() + _SCORE_L2 / 2 * change @ change
+        return loss, measures @ (_logistic(odds) - labels) + _SCORE_L2 * change
 
-    return minimize(objective, np.ones(len(measures)), 200)
+    return prior + minimize(objective, np.ones(len(prior)), 200)
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
