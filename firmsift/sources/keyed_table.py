@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from firmsift.functions.expressions import quoted
 from firmsift.operators.joins import KeyFilter
-from firmsift.sources.files import child_names, join_path, total_bytes
+from firmsift.sources.files import exists, join_path, total_bytes
 from firmsift.sources.versions import begun_versions, discard_superseded, is_finished, latest_version, write_version
 
 BUCKET_BYTES = 128 * 1024**2
@@ -44,8 +44,8 @@ class KeyedTable:
 
     A change therefore costs only its own size, shows all at once or not at all, and can be repeated without harm.
     A large folder is split by the key's hash into buckets of `BUCKET_BYTES`, and reading some keys opens only theirs.
-    Beyond `compact_after` folders the newest are merged, taking in older ones only while those are no larger, so a row
-    is rewritten a logarithmic number of times.
+    Beyond `compact_after` folders the newest are merged, taking in older ones only while those are of a like size, so a
+    row is rewritten a logarithmic number of times.
 
     With a `subkey`, rows are still read by key but replaced by key and subkey.
     """
@@ -96,7 +96,7 @@ class KeyedTable:
         n_bytes = total_bytes(self.spark, merged[0].path)
         for version in older if len(older) >= self.compact_after else ():
             size = total_bytes(self.spark, version.path)
-            if size > max(n_bytes, BUCKET_BYTES):
+            if size > 2 * max(n_bytes, BUCKET_BYTES):
                 break
             merged.append(version)
             n_bytes += size
@@ -147,12 +147,12 @@ class KeyedTable:
         most_buckets = max((version.n_buckets for version in versions), default=1)
         if keys is None or most_buckets == 1:
             return [version.path for version in versions]
-        buckets, folders = [row[0] for row in keys.select(self._bucket(most_buckets)).distinct().collect()], []
+        buckets, folders = [row[0] for row in keys.select(self._bucket(most_buckets)).distinct().collect()], set()
         for path, _, _, n_buckets in versions:
             # The numbers of buckets are powers of two, so each divides the greatest.
-            names = {f"_bucket={bucket % n_buckets}" for bucket in buckets} & set(child_names(self.spark, path, "_*"))
-            folders += [path] if n_buckets == 1 else [join_path(path, name) for name in sorted(names)]
-        return folders
+            own = {join_path(path, f"_bucket={bucket % n_buckets}") for bucket in buckets}
+            folders |= own if n_buckets > 1 else {path}
+        return sorted(folder for folder in folders if exists(self.spark, folder))
 
     def _bucket(self, n_buckets: int) -> Column:
         key = F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)
