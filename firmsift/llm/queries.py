@@ -21,7 +21,7 @@ DECISION_THRESHOLD = 0.3
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(DOCUMENTS.read(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
