@@ -73,7 +73,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2048 tokens; see `pack_documents` for the pieces that this returns."""
-    return pack_documents(_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
