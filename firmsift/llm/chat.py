@@ -68,10 +68,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     the calls that needed only those, and so on. `tools` has the JSON Schema of each tool's arguments.
 
     Nothing is dropped for a problem. The first call and the first result with an id are the pair; further ones, and
-    results without a call, stay where they were. Rows meet by call id, never by conversation, so a conversation may be
-    of any length. A repeated row counts once, and different messages of one turn are ordered by a hash. A null text
-    is empty, a null role is unknown, a null turn comes first, and a null `conv_id` is one conversation. Other columns
-    are ignored.
+    results without a call, stay where they were. Rows meet by call id, never by conversation, so conversations and
+    texts may be of any length. A repeated row counts once, and different messages of one turn are ordered by a hash. A
+    null text is empty, a null role is unknown, a null turn comes first, and a null `conv_id` is one conversation. An
+    empty table gives no rows, and other columns are ignored.
     """
     for schema in tools.values():
         require_supported(schema)

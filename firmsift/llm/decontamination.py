@@ -65,8 +65,9 @@ def find_contamination(
     Words are runs of letters and digits in any case. The benchmark goes to the executors in blocks of about
     `block_bytes`, each of which is searched in all documents without shuffling them.
 
-    Null and empty texts match nothing on either side, and a repeated item counts once. Rows with the same `doc_id`,
-    null included, share their matches. Other columns are ignored.
+    Null and empty texts match nothing on either side, long ones are searched whole, and a repeated item counts once.
+    Rows with the same `doc_id`, null included, share their matches; of equally good passages the last is reported.
+    Without items every row is clean, and an empty table gives no rows. Other columns are ignored.
     """
     answer = readable("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), readable("text").alias("text"), answer.alias("answer"))

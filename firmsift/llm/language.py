@@ -83,8 +83,9 @@ def fit_languages(documents: DataFrame, vocabulary_path: str | None = None, n_it
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score` from the whole `text`, replacing columns of those names.
 
-    Each row is judged on its own, without a shuffle. A text that is null or has no letter, and every text under a
-    model without languages, gets 'und' and 0. Of equally likely languages the first in name order wins.
+    Each row is judged on its own at any length, without a shuffle, so repeated rows stay repeated and an empty table
+    stays empty. A text that is null or has no letter, and every text under a model without languages, gets 'und' and 0.
+    Of equally likely languages the first in name order wins.
     """
     prediction = text_udf(model.predict, "struct<lang_pred: string, score: double>")
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})

@@ -67,8 +67,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the article in each page's whole `html` as `text`, replacing a column of that name.
 
     Character references are decoded, white space within a block becomes one space, and the blocks are joined in page
-    order by an empty line. One line break is white space; two in a row end a block. Each row is read on its own,
-    without a shuffle. A page that is null, empty or all furniture gives ''.
+    order by an empty line. One line break is white space; two in a row end a block. Each row is read on its own at any
+    length and depth, without a shuffle, so repeated rows stay repeated and an empty table stays empty. A page that is
+    null, empty or all furniture gives ''. Of containers with equal sums the first is the core.
     """
 
     def extract(token_lists: pd.Series) -> pd.Series:

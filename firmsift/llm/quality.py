@@ -55,8 +55,8 @@ def score_quality(documents: DataFrame, field: Crf) -> DataFrame:
     """Add the `score` and the `lines` of the whole `text`, replacing columns of those names.
 
     `lines` has the `line_no`, from 1, and the marginal probability `p_good` of each line that is not blank. The score
-    is their mean, weighted by the lines' lengths. Each row is judged on its own, without a shuffle; a text that is
-    null or blank has no lines and scores 0.
+    is their mean, weighted by the lines' lengths. Each row is judged on its own at any length, without a shuffle, so
+    repeated rows stay repeated and an empty table stays empty. A text that is null or blank has no lines and scores 0.
     """
     scored = text_udf(partial(_score, field), _RESULT)
     return documents.withColumns({name: scored[name] for name in ("score", "lines")})

@@ -40,7 +40,8 @@ def remove_repeats(
     crosses documents. With `whole_characters` the spans widen to character boundaries, so that `kept` is valid UTF-8.
     One task sorts at most `max_group` excerpts of one anchor; the result does not depend on it.
 
-    A null text is empty. Every row is a document of its own whatever its `doc_id`, so a repeated row is a copy.
+    A null text is empty, long texts are searched whole, and an empty table stays empty. Every row is a document of its
+    own whatever its `doc_id`, null included, so a repeated row is a copy and both lose their text.
     """
     if min_bytes < 1 or max_group < 1:
         raise ValueError("min_bytes and max_group must be positive")

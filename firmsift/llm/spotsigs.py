@@ -110,7 +110,11 @@ def likeness(a: ColumnOrName, b: ColumnOrName, threshold: float = 0.0) -> Column
 
 
 def fingerprint_documents(documents: DataFrame, spotting: Spotting = Spotting()) -> DataFrame:
-    """Add the `signatures` of each `text`, replacing a column of that name. Each row is read on its own."""
+    """Add the `signatures` of each `text`, replacing a column of that name.
+
+    Each row is read on its own at any length, without a shuffle, so equal texts get equal signatures and an empty table
+    stays empty. A text that is null or has no word has none.
+    """
     return documents.withColumn("signatures", spot_signatures("text", spotting))
 
 
@@ -122,7 +126,7 @@ def similar_groups(
     Equal fingerprints travel once. The others meet only within neighbouring length partitions, and only at their
     rarest signatures, of which any two similar sets share one; crowded meetings are cut into tiles of `tile_size`
     signatures a side. Texts that are null or have no word form one group. A repeated row is returned as often as it
-    occurs, and other columns are ignored.
+    occurs, an empty table gives no rows, and other columns are ignored.
     """
     if not 0.01 <= threshold <= 1:
         raise ValueError("threshold must be from 0.01 to 1")

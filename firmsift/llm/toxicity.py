@@ -112,9 +112,9 @@ def fit_word_labels(words: Words, is_toxic: np.ndarray) -> ToxicityModel:
 def tag_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add the `score` and the toxic `spans` of the whole `text`, replacing columns of those names.
 
-    A span is a run of words whose marginal probability reaches `threshold`: its code points from `start` to just
-    before `end`, and its highest marginal as `score`. Each row is judged on its own, without a shuffle; a text that is
-    null or has no word scores 0.
+    A span is a run of words whose marginal probability reaches `threshold`: its code points from `start` to just before
+    `end`, and its highest marginal as `score`. Each row is judged on its own at any length, without a shuffle, so
+    repeated rows stay repeated and an empty table stays empty. A text that is null or has no word scores 0.
     """
     tagged = text_udf(partial(model.tag, threshold=threshold), _RESULT)
     return documents.withColumns({name: tagged[name] for name in ("score", "spans")})
