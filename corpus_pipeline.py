@@ -2,23 +2,28 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
 return the columns of `documents` and drop any others. A stage's result is written to the shared scratch space and read
-back, so losing an executor never repeats an earlier stage. An empty table stays empty throughout.
+back, so losing an executor never repeats an earlier stage. Texts are read whole at any length, and an empty table
+stays empty throughout.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmsift.functions.text import has_text, matches
 from firmsift.llm.decontamination import find_contamination
 from firmsift.llm.language import fit_languages, identify_languages
-from firmsift.llm.packing import pack_documents
+from firmsift.llm.packing import assemble_sequences, pack_documents
 from firmsift.llm.repeats import remove_repeats
 from firmsift.llm.simhash import near_duplicate_groups
 from firmsift.llm.tables import BENCHMARK, DOCUMENTS
 from firmsift.operators.rows import best_per_key
+from firmsift.session import build_session
 from firmsift.sources.scratch import staged
+from firmsift.sources.sinks import write_table
 from firmsift.sources.tables import spread
 
 COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
@@ -93,5 +98,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as padded training sequences.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="folder for the sequences")
+    args = parser.parse_args()
+    print(write_table(assemble_sequences(run(build_session(), args.data)), args.output))
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*COLUMNS), "doc_id")
+
+
+if __name__ == "__main__":
+    main()
