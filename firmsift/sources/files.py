@@ -49,14 +49,9 @@ class OwnFolder:
         file_system, located = _locate(spark, self.path)
         file_system.delete(located, True)
 
-
-def make_transient_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a folder with a new name, which is removed when this application ends."""
-    path = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return path
+    def remove_at_exit(self, spark: SparkSession) -> None:
+        file_system, located = _locate(spark, self.path)
+        file_system.deleteOnExit(located)
 
 
 def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:

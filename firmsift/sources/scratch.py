@@ -5,13 +5,17 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.session import is_local, overridden
-from firmsift.sources.files import join_path, lies_in, make_transient_folder
+from firmsift.sources.files import OwnFolder, join_path, lies_in
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_intermediate_tables: ContextVar[list[OwnFolder]] = ContextVar("intermediate_tables")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -41,12 +45,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for large results: they are kept as compressed Parquet, and their shuffle files are freed."""
+    """Like `materialize`, for large results: they are kept as compressed Parquet until the application ends.
+
+    The shuffle files that computing them took are freed at once.
+    """
     spark = rows.sparkSession
-    path = join_path(make_transient_folder(spark, scratch_root(spark), "staged"), "rows")
     with overridden(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+        table = OwnFolder(spark, scratch_folder(spark, "staged"), partial(rows.write.parquet, compression="zstd"))
+    table.remove_at_exit(spark)
+    _intermediate_tables.get([]).append(table)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def staged_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`staged(compute())`, after which the tables that `compute` itself staged are removed."""
+    outer_scope = _intermediate_tables.set(tables := [])
+    try:
+        rows = compute()
+    finally:
+        _intermediate_tables.reset(outer_scope)
+    result = staged(rows)
+    for table in tables:
+        table.remove(rows.sparkSession)
+    return result
 
 
 def _local_folder() -> str:
