@@ -22,7 +22,7 @@ from firmsift.llm.simhash import near_duplicate_groups
 from firmsift.llm.tables import BENCHMARK, DOCUMENTS
 from firmsift.operators.rows import best_per_key
 from firmsift.session import build_session
-from firmsift.sources.scratch import staged
+from firmsift.sources.scratch import staged, staged_alone
 from firmsift.sources.sinks import write_table
 from firmsift.sources.tables import spread
 
@@ -91,11 +91,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, and return the packed pieces."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to `documents`, and return the packed pieces. A finished stage frees all that it read."""
+
+    def after(stages: list[tuple]) -> DataFrame:
+        if not stages:
+            return DOCUMENTS.read(spark, sf_dir)
+        *earlier, (_, last) = stages
+        return staged_alone(lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def main() -> None:
