@@ -79,6 +79,12 @@ class KeyFilter:
         narrowed = self.narrow(rows)
         return narrowed if self._are_few else lookup_join(narrowed, self._keys, self._key, "left_semi")
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that `keep` leaves out."""
+        if self._are_few:
+            return rows.join(F.broadcast(self._keys), self._key, "left_anti")
+        return lookup_join(rows, self._keys, self._key, "left_anti")
+
     def keep_grouped(self, rows: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """`group(rows)`, an aggregation by the key, for just the wanted keys. The rows are shuffled only once."""
         grouped = group(self.narrow(rows))

@@ -67,6 +67,7 @@ def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch, limit,
     assert ("Broadcast" in plan_of(kept)) == ("Broadcast" in plan_of(counted)) == is_broadcast
     assert_same_rows(kept, [(96,), (98,)] * 2)
     assert_same_rows(counted, [(96, 2), (98, 2)])
+    assert_same_rows(wanted.others(rows).union(kept), rows.collect())
 
 
 @pytest.mark.parametrize("query", ["page_keep_ratio", "enrichment_progress"])
