@@ -24,6 +24,7 @@ from firmsift.llm.tokens import Encoder
 
 WINDOW = 2048
 _BYTES_PER_ID = 4
+_TEXT_BYTES_AT_A_TIME = 6 * 1024**2
 _NUMBERS = "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 
@@ -56,8 +57,8 @@ def pack_documents(
     rows. A document is cut where it fills whole windows. Open windows are closed at the partition's end, or when
     `max_open` are held; if padding would then exceed the share `max_padding`, the emptiest are cut up to fill others.
 
-    A null or empty text is `end_id` alone. Repeated rows are packed as often as they occur, a null `doc_id` stays
-    null, and other columns are ignored.
+    A null or empty text is `end_id` alone. Repeated rows are packed as often as they occur, equal ids in the order of
+    their texts, and a null `doc_id` stays null. An empty table gives no rows, and other columns are ignored.
     """
     if window < 1 or max_open < 1:
         raise ValueError("window and max_open must be positive")
@@ -66,7 +67,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = Encoder(definition), SumOfSquaresPacker(window, max_padding, max_open)
         numbers, partition = itertools.count(), 0
-        for batch in in_portions(batches, "text"):
+        for batch in in_portions(batches, "text", _TEXT_BYTES_AT_A_TIME):
             sequences, partition = [], batch["partition"][0].as_py()
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 sequences += packer.add(Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.uint32(end_id))))

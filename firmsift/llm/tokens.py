@@ -2,61 +2,84 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from firmsift.llm.arrays import as_lists, offsets_of
+from firmsift.llm.arrays import as_lists
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MAX_KNOWN_WORDS = 500_000
-_WORDS_PER_CALL = 256
-_PROBE = " It's 42,  or\tso.\n\nÉté (x) "
+_WORDS_AT_A_TIME = 256
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = " It's 42,  or\tSO!?\n\nÉté... (x) Straße; unTOKENisable-\n"
 
 
 class Encoder:
     """Encodes whole texts without special tokens around them.
 
-    If the tokenizer drops white space, a word's ids do not depend on its neighbours. Each distinct word is then
-    encoded once and remembered, which is several times faster and gives the same ids.
+    Some tokenizers lower-case, drop white space and part letters from punctuation, so that a word's ids do not depend
+    on its neighbours. Each distinct word is then encoded once and remembered, which is many times faster and gives the
+    same ids. A probe text shows whether the tokenizer is one of them.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-        if self._by_word:
-            # No word holds a line break, so as a token of its own it shows where each word of a call ends.
-            self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        self._stems, self._others = _Memory(), _Memory()
+        probe = pa.array([_PROBE])
+        self._by_word = np.array_equal(self._encode_by_word(probe)[0], self._ids([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers."""
-        if not self._by_word:
-            return [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return [np.array(self._ids([text])[0], np.uint32) for text in texts.to_pylist()]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
         return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]])
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, of which only the unknown ones are encoded."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known_words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-        all_ids = pa.concat_arrays([self._known_ids, *map(self._ids_by_word, calls)])
-        if len(all_ids) <= _MAX_KNOWN_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
-        return all_ids.take(places)
-
-    def _ids_by_word(self, words: pa.Array) -> pa.Array:
-        ids = np.array(self._ids("\n".join(words.to_numpy(zero_copy_only=False)) + "\n"), np.uint32)
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        return as_lists(ids[~is_break], offsets_of(np.diff(np.flatnonzero(is_break), prepend=-1) - 1))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Most words are a stem of Latin letters and perhaps punctuation. Only the rest needs the whole tokenizer."""
+        stems, rests = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(rests)), pc.binary_length(words))
+        stem_ids = self._stems.recall(pc.if_else(is_plain, pc.utf8_lower(stems), ""), self._stem_ids)
+        other_ids = self._others.recall(pc.if_else(is_plain, rests, words), self._ids)
+        in_turns = pa.concat_arrays([stem_ids, other_ids]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return as_lists(in_turns.flatten(), in_turns.offsets.to_numpy()[::2])
+
+    def _stem_ids(self, stems: list[str]) -> list[list[int]]:
+        # The model's alphabet has one character per byte; 'Ġ' is its space.
+        [(spelled, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ".join(stems) + " ")
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(stem)] for stem in spelled.split("Ġ")[:-1]]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+class _Memory:
+    """The ids of a bounded number of words."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def recall(self, words: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+        """The ids of the words, of which only the unknown ones are encoded."""
+        # A dictionary lists values as they first occur, so the known words keep their places.
+        n_known, coded = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        unknown = coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist()
+        calls = (unknown[start : start + _WORDS_AT_A_TIME] for start in range(0, len(unknown), _WORDS_AT_A_TIME))
+        ids = pa.concat_arrays([self._ids, *(pa.array(encode(some), _ID_LISTS) for some in calls)])
+        if len(ids) <= _MAX_KNOWN_WORDS:
+            self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[n_known:])
