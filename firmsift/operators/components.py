@@ -56,10 +56,11 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 
 def _members_of_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each node with its `root` in every chunk that has it, and the one of those roots that is its `leader`."""
-    # Sorting makes the chunks the same when a lost task runs again, and keeps a node's edges together.
+    distinct = materialize(edges.select("a", "b").distinct())
+    # Full chunks join the most, so a shrinking graph goes to ever fewer tasks. Sorting makes the chunks the same when
+    # a lost task runs again, and keeps a node's edges together.
     ranked = (
-        edges.select("a", "b")
-        .distinct()
+        distinct.coalesce(distinct.count() // edges_per_chunk + 1)
         .sortWithinPartitions("a", "b")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
     )
