@@ -26,7 +26,7 @@ from firmsift.functions.expressions import ColumnOrName
 from firmsift.llm.arrays import offsets_of, portions, ranges
 from firmsift.llm.linking import spanning_links, tiles, with_components
 from firmsift.llm.tasks import text_udf
-from firmsift.sources.scratch import materialize, staged
+from firmsift.sources.scratch import staged
 
 MAX_DISTANCE = 7
 _SEED = 42
@@ -56,29 +56,30 @@ def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """For each row its `doc_id`, the `fingerprint` of its `text`, and the `component_id` of `fingerprint_groups`.
 
-    Null and empty texts share the fingerprint zero. A repeated row is returned as often as it occurs, a null `doc_id`
-    never names a group that has another, and other columns are ignored.
+    Null and empty texts share the fingerprint zero, long ones count whole, and a bit set in just half the hashes is 0.
+    A repeated row is returned as often as it occurs, and a null `doc_id` never names a group that has another. An
+    empty table gives no rows, and other columns are ignored.
     """
     fingerprinted = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(staged(fingerprinted), max_distance)
 
 
 def fingerprint_groups(fingerprinted: DataFrame, max_distance: int = 4, tile_size: int = 512) -> DataFrame:
-    """Add `component_id`: the smallest `doc_id` reachable over steps of at most `max_distance` bits of `fingerprint`.
+    """Each `doc_id` and `fingerprint` with `component_id`: the smallest id reachable in steps of `max_distance` bits.
 
     Equal fingerprints travel once. A crowded anchor is compared in tiles of `tile_size` fingerprints a side, and a tile
     passes on only enough links to connect its members.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    distinct = materialize(fingerprinted.select("fingerprint").distinct())
+    distinct = staged(fingerprinted.select("fingerprint").distinct())
     # Exceeding both thresholds takes one bit more than `max_distance`.
     thresholds = [threshold for threshold in (max_distance // 2, (max_distance - 1) // 2) if threshold >= 0]
     inhabited = _inhabited_anchors(_visits(distinct, [0] * len(thresholds)))
     visits = staged(_visits(distinct, thresholds, inhabited)).withColumn("weight", F.lit(1))
-    meetings = tiles(visits, tile_size).select("hosts", "guests")
+    meetings = staged(tiles(visits, tile_size).select("hosts", "guests"))
     links = meetings.mapInArrow(partial(_close_pairs, max_distance), "a string, b string")
-    return with_components(fingerprinted, "fingerprint", links)
+    return with_components(fingerprinted.select("doc_id", "fingerprint"), "fingerprint", links)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> str:
