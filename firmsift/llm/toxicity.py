@@ -53,7 +53,7 @@ class ToxicityModel:
         words = split_words(texts)
         marginals, text_of = self.marginals(words), owners(words.offsets)
         summaries = _summaries(words, marginals)
-        highest = summaries[0]
+        highest = summaries[0].round(15)
         scores = highest if self.score_weights is None else _logistic(self.score_weights @ summaries) * (highest > 0)
 
         tagged = np.flatnonzero(marginals >= threshold)
@@ -129,8 +129,9 @@ def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
     np.maximum.at(highest, text, peaks)
     # Squaring keeps the tiny marginals of a long text's clean words from adding up.
     n_toxic_words = np.bincount(text, peaks**2, len(highest))
-    relative_length = np.log((np.diff(words.offsets) + 1) / _USUAL_WORDS)
-    return np.array([highest, highest**16, np.log1p(n_toxic_words), highest * relative_length, np.ones(len(highest))])
+    # Length explains away only the doubtful words, and only as far as examples of such lengths are likely to exist.
+    certainty, length = highest**16, np.log((np.diff(words.offsets) + 1) / _USUAL_WORDS).clip(-2, 2)
+    return np.array([highest, certainty, np.log1p(n_toxic_words), (highest - certainty) * length, np.ones(len(length))])
 
 
 def _fit_logistic(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
