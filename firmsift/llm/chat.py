@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions.expressions import record
+from firmsift.functions.text import or_empty
 from firmsift.llm.json_values import canonical, parse, placeholder_id, require_supported, violations
 from firmsift.llm.tasks import readable, row_udf
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import KeyFilter, lookup_join
 from firmsift.operators.numbering import number_rows
-from firmsift.sources.scratch import staged
+from firmsift.operators.rows import stack
+from firmsift.sources.scratch import materialize, staged
 
 ROLES = frozenset({"system", "user", "assistant", "tool"})
 _CALL = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
@@ -89,19 +91,25 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         {"problems": F.concat("problems", found), "place": F.coalesce(beside_call, "place")}
     )
     columns = "link.conv_id", "place", "kind", "link.call_id", "json", "problems"
-    return linked.select(*columns).unionByName(without_id.select(*columns))
+    return staged(linked.select(*columns)).unionByName(without_id.select(*columns))
 
 
 def transcripts(items: DataFrame, max_items: int = 1024) -> DataFrame:
     """Each conversation of `link_tool_calls` as canonical `json`, with its `n_items` and distinct `problems`.
 
-    A conversation of more than `max_items` goes on in further rows; `part` counts them from 0.
+    A conversation of more than `max_items` goes on in further rows; `part` counts them from 0. Only those are sorted
+    across tasks, and the others are shuffled once.
     """
-    numbered = number_rows(items, ["conv_id", "place"]).withColumn("conversation", F.struct("conv_id"))
+    keyed = items.withColumn("conversation", or_empty(F.col("conv_id").cast("string")))
+    sizes = keyed.groupBy("conversation").count()
+    long_ones = KeyFilter(materialize(sizes.where(F.col("count") > max_items)), "conversation")
+    numbered = number_rows(long_ones.keep(keyed), ["conversation", "place"])
     firsts = numbered.groupBy("conversation").agg(F.min("row_no").alias("first_row"))
-    part = F.expr(f"(row_no - first_row) div {int(max_items)}").alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "json", "problems"))).alias("items")
-    parts = lookup_join(numbered, firsts, "conversation").groupBy("conv_id", part).agg(in_order)
+    part = F.expr(f"(row_no - first_row) div {max_items:d}")
+    cut = lookup_join(numbered, firsts, "conversation").withColumn("part", part)
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "json", "problems"))).alias("items")
+    parts = stack(cut, long_ones.others(keyed).withColumn("part", F.lit(0))).groupBy("conv_id", "part").agg(in_order)
     return parts.select(
         "conv_id",
         "part",
