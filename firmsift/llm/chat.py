@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from firmsift.functions.expressions import record
 from firmsift.functions.text import or_empty
-from firmsift.llm.json_values import canonical, parse, placeholder_id, require_supported, violations
+from firmsift.llm.json_values import canonical, parse, placeholder_ids, require_supported, violations
 from firmsift.llm.tasks import readable, row_udf
 from firmsift.operators.joins import KeyFilter, lookup_join
 from firmsift.operators.numbering import number_rows
@@ -157,7 +157,7 @@ def _read_call(tools: Mapping[str, Mapping], payload: str) -> _Item:
     else:
         problems = ["unknown_tool"]
     written = canonical({"type": "tool_call", "id": call["id"], "name": call["name"], "arguments": arguments})
-    return _Item("tool_call", written, problems, call["id"], _placeholders(arguments))
+    return _Item("tool_call", written, problems, call["id"], placeholder_ids(arguments))
 
 
 def _read_result(payload: str) -> _Item:
@@ -177,17 +177,6 @@ def _payload(text: str) -> dict | None:
     return value if isinstance(value, dict) and isinstance(value.get("id"), str) else None
 
 
-def _placeholders(arguments: Any) -> tuple[str, ...]:
-    found, waiting = set(), [arguments]
-    while waiting:
-        value = waiting.pop()
-        if (call_id := placeholder_id(value)) is not None:
-            found.add(call_id)
-        elif isinstance(value, dict | list):
-            waiting += value.values() if isinstance(value, dict) else value
-    return tuple(sorted(found))
-
-
 def _in_waves(items: list[_Item]) -> list[_Item]:
     """Number one message's calls by topological generation, from 1. Those that a cycle holds up come last."""
     number_of = {item.call_id: item.number for item in reversed(items)}

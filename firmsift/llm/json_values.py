@@ -1,11 +1,16 @@
-"""Reading JSON strictly, writing it canonically, and checking it against the common part of JSON Schema."""
+"""Reading JSON strictly, writing it canonically, and checking it against a JSON Schema."""
 
 from __future__ import annotations
 
 import json
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from graphlib import CycleError, TopologicalSorter
 from typing import Any
+from urllib.parse import unquote
+
+Schema = Mapping | bool
 
 _TYPE_NAMES = {
     type(None): {"null"},
@@ -23,15 +28,27 @@ _RULES = {
     "const": (None, lambda value, rule: canonical(value) == canonical(rule)),
     "minimum": ("number", lambda value, rule: value >= rule),
     "maximum": ("number", lambda value, rule: value <= rule),
+    "exclusiveMinimum": ("number", lambda value, rule: value > rule),
+    "exclusiveMaximum": ("number", lambda value, rule: value < rule),
+    "multipleOf": ("number", lambda value, rule: Fraction(str(value)) % Fraction(str(rule)) == 0),
     "minLength": ("string", lambda value, rule: len(value) >= rule),
     "maxLength": ("string", lambda value, rule: len(value) <= rule),
     "pattern": ("string", lambda value, rule: re.search(rule, value)),
     "minItems": ("array", lambda value, rule: len(value) >= rule),
     "maxItems": ("array", lambda value, rule: len(value) <= rule),
+    "uniqueItems": ("array", lambda value, rule: not rule or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, rule: len(value) >= rule),
+    "maxProperties": ("object", lambda value, rule: len(value) <= rule),
     "required": ("object", lambda value, rule: value.keys() >= set(rule)),
+    "dependentRequired": ("object", lambda value, rule: all(value.keys() >= set(rule.get(key, ())) for key in value)),
 }
-_NESTING = {"properties", "additionalProperties", "items"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+# The keywords that hold further schemas: by name, in a list, or just one.
+_NAMED = "properties", "patternProperties", "$defs", "definitions"
+_LISTED = "allOf", "anyOf", "oneOf", "prefixItems"
+_SINGLE = "additionalProperties", "items", "contains", "propertyNames", "not", "if", "then", "else"
+_ON_THE_SAME_VALUE = {"$ref", "allOf", "anyOf", "oneOf", "not", "if", "then", "else"}
+_ANNOTATIONS = "$schema $comment title description default examples format deprecated readOnly writeOnly discriminator"
+_KEYWORDS = {*_RULES, *_NAMED, *_LISTED, *_SINGLE, "$ref", *_ANNOTATIONS.split()}
 
 
 def parse(text: str) -> Any:
@@ -55,33 +72,122 @@ def placeholder_id(value: Any) -> str | None:
     return value["$ref"] if is_placeholder else None
 
 
-def require_supported(schema: Mapping | bool) -> None:
-    """Refuse a schema with a keyword that `violations` would silently pass over."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - _RULES.keys() - _NESTING - _ANNOTATIONS:
-        raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
-    for inner in (*schema.get("properties", {}).values(), schema.get("additionalProperties"), schema.get("items")):
-        if inner is not None:
-            require_supported(inner)
+def placeholder_ids(value: Any) -> tuple[str, ...]:
+    """The distinct ids of the placeholders at any depth of a value, sorted."""
+    found, waiting = set(), [value]
+    while waiting:
+        value = waiting.pop()
+        if (call_id := placeholder_id(value)) is not None:
+            found.add(call_id)
+        elif isinstance(value, dict | list):
+            waiting += value.values() if isinstance(value, dict) else value
+    return tuple(sorted(found))
+
+
+def require_supported(root: Schema) -> None:
+    """Refuse a keyword that `violations` would silently pass over, and a `$ref` that leads nowhere or in a circle."""
+    same_value, waiting = {}, [root]
+    while waiting:
+        schema = waiting.pop()
+        if isinstance(schema, bool) or id(schema) in same_value:
+            continue
+        if not isinstance(schema, Mapping):
+            raise ValueError(f"not a schema: {schema!r}")
+        if unknown := schema.keys() - _KEYWORDS:
+            raise ValueError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        held = list(_held_schemas(schema, root))
+        same_value[id(schema)] = [id(inner) for keyword, inner in held if keyword in _ON_THE_SAME_VALUE]
+        waiting += (inner for _, inner in held)
+    try:
+        TopologicalSorter(same_value).prepare()
+    except CycleError:
+        raise ValueError("$ref leads in a circle without entering the value") from None
+
+
+def violations(value: Any, schema: Schema) -> list[str]:
+    """The path and keyword of each rule that the value breaks; '$ depth' if it is nested too deeply to be checked.
+
+    A placeholder fits wherever any value may stand. What it will turn into is unknown, so `not`, `if` and the upper
+    bound of `oneOf` are not applied to a value that holds one.
+    """
+    try:
+        return list(dict.fromkeys(_broken(value, schema, schema, "$")))
+    except RecursionError:
+        return ["$ depth"]
+
 
+def _broken(value: Any, schema: Schema, root: Schema, path: str) -> Iterator[str]:
+    def fits(part: Any, inner: Schema) -> bool:
+        return not any(_broken(part, inner, root, path))
 
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """The path and keyword of each rule that the value breaks. A placeholder fits wherever any value may stand."""
     if schema is False:
         yield f"{path} unexpected"
     if isinstance(schema, bool) or placeholder_id(value) is not None:
         return
-    for keyword, (kind, holds) in _RULES.items():
-        if keyword in schema and kind in (None, *_TYPE_NAMES[type(value)]) and not holds(value, schema[keyword]):
+    for keyword in filter(schema.__contains__, _RULES):
+        kind, holds = _RULES[keyword]
+        if kind in (None, *_TYPE_NAMES[type(value)]) and not holds(value, schema[keyword]):
             yield f"{path} {keyword}"
+
+    if "contains" in schema and isinstance(value, list) and not any(fits(item, schema["contains"]) for item in value):
+        yield f"{path} contains"
+    if "anyOf" in schema and not any(fits(value, inner) for inner in schema["anyOf"]):
+        yield f"{path} anyOf"
+    if "oneOf" in schema:
+        n_fitting = sum(fits(value, inner) for inner in schema["oneOf"])
+        if not n_fitting or (n_fitting > 1 and not placeholder_ids(value)):
+            yield f"{path} oneOf"
+    if "not" in schema and fits(value, schema["not"]) and not placeholder_ids(value):
+        yield f"{path} not"
+
+    further = list(schema.get("allOf", ()))
+    if "$ref" in schema:
+        further.append(_resolved(schema["$ref"], root))
+    if "if" in schema and not placeholder_ids(value):
+        further.append(schema.get("then" if fits(value, schema["if"]) else "else", True))
+    for inner in further:
+        yield from _broken(value, inner, root, path)
+    for step, part, inner in _parts(value, schema):
+        yield from _broken(part, inner, root, path + step)
+
+
+def _parts(value: Any, schema: Mapping) -> Iterator[tuple[str, Any, Schema]]:
+    """The names, members and items of a value, each with its step in a path and a schema that applies to it."""
     if isinstance(value, dict):
+        properties, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         for name in sorted(value):
-            inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], inner, f"{path}.{name}")
+            if "propertyNames" in schema:
+                yield f".{name} name", name, schema["propertyNames"]
+            matching = [properties[name]] if name in properties else []
+            matching += (inner for pattern, inner in patterns.items() if re.search(pattern, name))
+            for inner in matching or [schema.get("additionalProperties", True)]:
+                yield f".{name}", value[name], inner
     elif isinstance(value, list):
+        leading = schema.get("prefixItems", ())
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield f"[{index}]", item, leading[index] if index < len(leading) else schema.get("items", True)
+
+
+def _held_schemas(schema: Mapping, root: Schema) -> Iterator[tuple[str, Schema]]:
+    for keyword, rule in schema.items():
+        if keyword == "$ref":
+            yield keyword, _resolved(rule, root)
+        elif keyword in _SINGLE:
+            yield keyword, rule
+        elif keyword in _NAMED + _LISTED:
+            yield from ((keyword, inner) for inner in (rule.values() if keyword in _NAMED else rule))
+
+
+def _resolved(pointer: str, root: Schema) -> Schema:
+    """The part of a schema that a pointer such as '#/$defs/address' names. Nothing outside the schema is fetched."""
+    origin, *steps = unquote(pointer).split("/")
+    try:
+        found = {"#": root}[origin]
+        for step in steps:
+            found = found[int(step) if isinstance(found, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"$ref {pointer} names no part of the schema") from None
+    return found
 
 
 def _number(text: str) -> int | float:

@@ -113,6 +113,56 @@ def test_what_cannot_be_written_again_is_not_json(text):
         parse(text)
 
 
-def test_a_schema_with_unknown_keywords_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"properties": {"x": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    "schema, good, bad, broken",
+    [
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 0.5, 1, "$ exclusiveMaximum"),
+        ({"multipleOf": 0.01}, 19.99, 0.015, "$ multipleOf"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$ uniqueItems"),
+        ({"minProperties": 1, "maxProperties": 1}, {"a": 1}, {}, "$ minProperties"),
+        ({"dependentRequired": {"a": ["b"]}}, {"b": 1}, {"a": 1}, "$ dependentRequired"),
+        ({"anyOf": [{"type": "string"}, {"type": "null"}]}, None, 3, "$ anyOf"),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, 1, 3, "$ oneOf"),
+        ({"allOf": [{"minimum": 1}, {"minimum": 2}]}, 2, 0, "$ minimum"),
+        ({"not": {"const": "root"}}, "guest", "root", "$ not"),
+        ({"if": {"type": "string"}, "then": {"minLength": 2}, "else": {"minimum": 5}}, "ab", 4, "$ minimum"),
+        ({"contains": {"const": 1}}, [0, 1], [], "$ contains"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1] unexpected"),
+        ({"patternProperties": {"^x": True}, "additionalProperties": False}, {"x1": 1}, {"y": 1}, "$.y unexpected"),
+        ({"propertyNames": {"maxLength": 1}}, {"a": 1}, {"ab": 1}, "$.ab name maxLength"),
+        ({"$defs": {"a/b": {"type": "null"}}, "items": {"$ref": "#/$defs/a~1b"}}, [None], [0], "$[0] type"),
+        ({"type": "array", "items": {"$ref": "#"}}, [[], [[]]], [[], [[1]]], "$[1][0][0] type"),
+    ],
+)
+def test_each_keyword_passes_one_value_and_names_another(schema, good, bad, broken):
+    require_supported(schema)
+    assert (violations(good, schema), violations(bad, schema)) == ([], [broken])
+
+
+def test_a_result_yet_to_come_breaks_no_rule_that_depends_on_it():
+    as_text, as_number = ({"properties": {"x": {"type": kind}}} for kind in ("string", "number"))
+    schema = {"oneOf": [as_text, as_number], "not": as_text, "if": as_text, "then": False}
+    assert violations({"x": {"$ref": "a"}}, schema) == []
+    assert violations({"x": "a"}, schema) == ["$ not", "$ unexpected"]
+
+
+def test_a_value_too_deep_for_a_recursive_schema_is_a_problem_and_no_failure():
+    deep = []
+    for _ in range(100_000):
+        deep = [deep]
+    assert violations(deep, {"items": {"$ref": "#"}}) == ["$ depth"]
+
+
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"properties": {"x": {"anyOf": [{"unevaluatedItems": False}]}}}, "unevaluatedItems"),
+        ({"items": [{"type": "string"}]}, "not a schema"),
+        ({"$ref": "#/$defs/absent"}, "no part"),
+        ({"$ref": "https://example.com/schema"}, "no part"),
+        ({"anyOf": [{"$ref": "#"}]}, "circle"),
+    ],
+)
+def test_a_schema_that_cannot_be_applied_in_full_is_refused(schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        require_supported(schema)
