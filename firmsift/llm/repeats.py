@@ -47,7 +47,7 @@ def remove_repeats(
         raise ValueError("min_bytes and max_group must be positive")
     data = or_empty("text").cast("binary")
     # The checksum tells apart different texts under one id, and as a struct the key matches even if the id is null.
-    key = record(doc_id=F.col("doc_id"), checksum=F.crc32(data))
+    key = record(doc_id=F.col("doc_id"), checksum=F.xxhash64(data))
     texts = documents.select(key.alias("key"), data.alias("data"))
     found = _repeated_spans(texts, min_bytes, _anchor_sizes(min_bytes), max_group)
     by_text = staged(found.groupBy("key").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("found")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -56,6 +57,11 @@ def test_texts_of_few_letters_and_crowded_anchors(spark, width, max_group):
     assert_like_counting(spark, [*(text() for _ in range(60)), "q"], width, max_group=max_group)
 
 
+def test_texts_of_one_id_and_one_32_bit_checksum_keep_their_own_spans(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    assert_like_counting(spark, ["plumless", "buckeroo", "plumless!"], 8, ids=[None, None, 1])
+
+
 def test_spans_widen_to_whole_characters(spark):
     found = remove_repeats(documents(spark, ["1é0123456789é2", "3ũ0123456789è4"]), 8, whole_characters=True)
     assert by_id(found, "kept") == {0: b"12", 1: b"34"}
