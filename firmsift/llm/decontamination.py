@@ -22,7 +22,7 @@ from firmsift.llm.arrays import offsets_of, owners, portions, ranges, sums
 from firmsift.llm.latent import Passages, Weighting, latent_basis, passage_frequencies
 from firmsift.llm.tasks import in_portions, readable, text_udf
 from firmsift.llm.words import split_words
-from firmsift.sources.scratch import staged
+from firmsift.sources.scratch import staged, staged_alone
 
 _MATCHES = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
@@ -63,7 +63,7 @@ def find_contamination(
     A match has the best `overlap` of an item, whether it `has_answer`, and the `cosine` and `word_offset` of the
     passage. `benchmark` has `item_id`, `text` and optionally `answer`; an item without one is taken to end with it.
     Words are runs of letters and digits in any case. The benchmark goes to the executors in blocks of about
-    `block_bytes`, each of which is searched in all documents without shuffling them.
+    `block_bytes`, each of which is searched in all documents without shuffling them and leaves only its matches behind.
 
     Null and empty texts match nothing on either side, long ones are searched whole, and a repeated item counts once.
     Rows with the same `doc_id`, null included, share their matches; of equally good passages the last is reported.
@@ -80,7 +80,7 @@ def find_contamination(
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
         coded = _Items(block.sort_by([(name, "ascending") for name in items.columns]), criteria)
         if len(coded.parts.text):
-            found.append(_search(documents, coded, criteria))
+            found.append(staged_alone(partial(_search, documents, coded, criteria)))
 
     evidence = F.max(F.struct("overlap", "has_answer", "cosine", "word_offset")).alias("best")
     best = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(evidence)

@@ -1,5 +1,7 @@
 """Small tables of documents for the corpus tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
@@ -31,6 +33,10 @@ def stored(dataset, name):
     return pq.read_table(f"{dataset.folder}/{name}.parquet").to_pylist()
 
 
+def staged_files(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("staged-*/*.parquet"))
+
+
 def by_id(rows, *columns):
     found = rows.select("doc_id", *columns).collect()
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
