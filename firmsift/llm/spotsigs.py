@@ -22,6 +22,7 @@ from firmsift.llm.arrays import RangeHashes, as_lists, mix, offsets_of, owners,
 from firmsift.llm.linking import tiles, with_components
 from firmsift.llm.tasks import text_udf
 from firmsift.llm.words import split_words
+from firmsift.operators.components import connected_components
 from firmsift.operators.joins import lookup_join
 from firmsift.sources.scratch import staged
 
@@ -124,9 +125,11 @@ def similar_groups(
     """For each row its `doc_id` and `component_id`: the smallest id reachable over a likeness of `threshold` or more.
 
     Equal fingerprints travel once. The others meet only within neighbouring length partitions, and only at their
-    rarest signatures, of which any two similar sets share one; crowded meetings are cut into tiles of `tile_size`
-    signatures a side. Texts that are null or have no word form one group. A repeated row is returned as often as it
-    occurs, an empty table gives no rows, and other columns are ignored.
+    rarest signatures, of which any two similar sets share one. The index holds lengths, not signatures: those are
+    fetched just for the sets that pruning cannot rule out, in tiles of `tile_size` signatures a side.
+
+    Texts that are null or have no word form one group, and long ones count whole. A repeated row is returned as often
+    as it occurs, an empty table gives no rows, and other columns are ignored.
     """
     if not 0.01 <= threshold <= 1:
         raise ValueError("threshold must be from 0.01 to 1")
@@ -134,28 +137,77 @@ def similar_groups(
     sets = staged(fingerprinted.select("doc_id", F.md5(as_text("signatures")).alias("node"), "signatures"))
     distinct = staged(sets.select("node", "signatures").dropDuplicates(["node"]))
 
-    # A set is a host in its own length partition and a guest in the one below, so it meets all that can be similar.
-    n_signatures = F.array_size("signatures")
-    entries = _index_entries(distinct, threshold).join(distinct, "node").withColumn("below", F.explode(F.lit([0, 1])))
-    members = entries.select(
-        F.xxhash64("signature", length_partition(n_signatures, threshold) - F.col("below")).alias("group"),
-        F.struct("node", "n_left", "signatures").alias("member"),
-        (F.col("below") == 0).alias("is_host"),
-        n_signatures.alias("weight"),
-    )
-    meetings = tiles(staged(members), tile_size).select("hosts", "guests")
-    links = meetings.mapInArrow(partial(_similar_pairs, threshold), "a string, b string")
-    return with_components(sets.select("doc_id", "node"), "node", links).drop("node")
+    entries = staged(_index_entries(distinct, threshold))
+    to_leaders = staged(_links_to_leaders(entries, distinct, threshold))
+    meetings = _open_meetings(entries, connected_components(to_leaders), threshold, tile_size)
+    others = _with_signatures(meetings, distinct).mapInArrow(partial(_similar_pairs, threshold), "a string, b string")
+    return with_components(sets.select("doc_id", "node"), "node", to_leaders.unionByName(others)).drop("node")
 
 
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest signatures, unless no other set has them, with the number `n_left` of those not rarer."""
+    """Each set of `n` in a `group` for each of its rarest shared signatures, with the number `n_left` not rarer.
+
+    A set is listed in its own length partition and in the one below, so it meets all that can be similar.
+    """
     uses = sets.select("node", F.explode("signatures").alias("signature"))
-    counted = lookup_join(uses, uses.groupBy("signature").agg(F.count("*").alias("n_sets")), "signature")
-    ranked = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n_sets", "signature"))).alias("ranked"))
-    entries = ranked.selectExpr("node", "array_size(ranked) AS n", "posexplode(ranked) AS (rank, entry)")
-    useful = entries.where("entry.n_sets > 1").where(F.col("n") - F.col("rank") >= F.col("n") * (threshold - _SLACK))
-    return useful.selectExpr("node", "entry.signature", "n - rank AS n_left")
+    shared = staged(uses.groupBy("signature").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "signature")))["signature"].alias("shared")
+    ranked = lookup_join(uses, shared, "signature", "inner").groupBy("node").agg(by_rarity)
+    sized = ranked.join(sets.select("node", F.array_size("signatures").alias("n")), "node")
+    entries = sized.selectExpr("node", "n", "inline(transform(shared, (x, i) -> struct(x, size(shared) - i)))")
+    useful = entries.toDF("node", "n", "signature", "n_left").where(f"n_left >= n * {threshold - _SLACK}")
+    group = F.xxhash64("signature", length_partition(F.col("n"), threshold) - F.col("below"))
+    return useful.withColumn("below", F.explode(F.lit([0, 1]))).select(group.alias("group"), "node", "n", "n_left")
+
+
+def _may_reach(a: Column, b: Column, threshold: float) -> Column:
+    """At the rarest signature that two sets share, neither can share more than it has left."""
+    return F.least(a["n_left"], b["n_left"]) >= _needed(a["n"] + b["n"], threshold)
+
+
+def _needed(both_lengths: Column | int, threshold: float) -> Column | float:
+    """How many signatures two sets must share to be similar."""
+    return both_lengths * threshold / (1 + threshold) - _SLACK
+
+
+def _links_to_leaders(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare each set with just the first of each of its groups, which already connects nearly all near copies."""
+    member = F.struct("node", "n", "n_left")
+    led = lookup_join(entries, entries.groupBy("group").agg(F.min(member).alias("leader")), "group", "inner")
+    hopeful = led.where("node != leader.node").where(_may_reach(member, F.col("leader"), threshold))
+    pairs = staged(hopeful.selectExpr("leader.node AS a", "node AS b").distinct())
+    with_leader = lookup_join(pairs, sets.selectExpr("node AS a", "signatures AS of_a"), "a", "inner")
+    with_both = with_leader.join(sets.selectExpr("node AS b", "signatures AS of_b"), "b")
+    return with_both.where(likeness("of_a", "of_b") >= threshold - _SLACK).select("a", "b")
+
+
+def _open_meetings(entries: DataFrame, components: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The distinct tiles of `hosts` and `guests` that may be similar although their `component` differs."""
+    known = staged(entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    sizes = known.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    # Of two sets in different components at least one is outside the group's largest, so only those need to be hosts.
+    members = lookup_join(known, largest, "group", "inner").selectExpr(
+        "group", "struct(node, component, n, n_left) AS member", "component != largest AS is_host", "n AS weight"
+    )
+
+    def hopeful(side: str, other_side: str) -> Column:
+        def has_partner(a: Column) -> Column:
+            return F.exists(other_side, lambda b: (a["component"] != b["component"]) & _may_reach(a, b, threshold))
+
+        return F.sort_array(F.transform(F.filter(side, has_partner), lambda a: a.dropFields("n", "n_left")))
+
+    pruned = tiles(staged(members), tile_size).select(hopeful("hosts", "guests"), hopeful("guests", "hosts"))
+    return pruned.toDF("hosts", "guests").distinct()
+
+
+def _with_signatures(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    tile = F.md5(F.to_json(F.struct("hosts", "guests"))).alias("tile")
+    sides = meetings.select(tile, F.posexplode(F.array("hosts", "guests")).alias("side", "members"))
+    seats = lookup_join(staged(sides.select("tile", "side", F.inline("members"))), sets, "node", "inner")
+    member = F.struct("component", "signatures")
+    hosts, guests = (F.collect_list(F.when(F.col("side") == side, member)) for side in (0, 1))
+    return seats.groupBy("tile").agg(hosts.alias("hosts"), guests.alias("guests"))
 
 
 def _similar_pairs(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,21 +219,20 @@ def _similar_pairs(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _link(hosts: list[dict], guests: list[dict], threshold: float) -> Iterator[tuple[str, str]]:
-    """Just enough links to connect the similar sets of one tile."""
-    parent = {member["node"]: member["node"] for member in hosts + guests}
+    """Just enough links to connect the components that have similar sets in one tile."""
+    parent = {member["component"]: member["component"] for member in hosts + guests}
 
-    def root(node: str) -> str:
+    def root(member: dict) -> str:
+        node = member["component"]
         while parent[node] != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for host in hosts:
         own = set(host["signatures"])
         for guest in guests:
-            needed = (len(own) + len(guest["signatures"])) * threshold / (1 + threshold) - _SLACK
-            # At the rarest signature that two sets share, neither can share more than it has left.
-            if min(host["n_left"], guest["n_left"]) < needed or root(host["node"]) == root(guest["node"]):
-                continue
-            if len(own.intersection(guest["signatures"])) >= needed:
-                parent[root(guest["node"])] = root(host["node"])
-                yield host["node"], guest["node"]
+            other = guest["signatures"]
+            if root(host) != root(guest) and len(own.intersection(other)) >= _needed(len(own) + len(other), threshold):
+                parent[root(guest)] = root(host)
+                yield host["component"], guest["component"]

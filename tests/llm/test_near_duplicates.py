@@ -12,7 +12,7 @@ from firmsift.llm.simhash import fingerprint_groups, near_duplicate_groups
 from firmsift.llm.spotsigs import Spotting, as_text, fingerprint_documents, likeness, similar_groups, spot_signatures
 from tests.llm import plain
 from tests.llm.plain import prose, reworded
-from tests.llm.support import ODD_TEXTS, by_id, documents, stored
+from tests.llm.support import ODD_TEXTS, by_id, documents, staged_files, stored
 from tests.support import assert_same_rows
 
 
@@ -85,6 +85,25 @@ def test_length_partitions_and_pruning_lose_no_link(spark, threshold, tile_size)
     assert found == plain.components(sets, lambda a, b: plain.jaccard(a, b) >= threshold)
 
 
+@pytest.mark.parametrize("tile_size", [100, 50_000])
+def test_sets_that_are_like_each_other_but_not_like_their_leader_are_linked(spark, tile_size):
+    # Every word is a signature and in a third of the texts, so no group has a leader that is like its members.
+    generator, words = random.Random(0), [f"w{number}" for number in range(24)]
+    spotting = Spotting(anchors=frozenset(words), chain_length=0)
+    sets = {number: set(generator.sample(words, generator.randint(7, 9))) for number in range(250)}
+    rows = documents(spark, [" ".join(chosen) for chosen in sets.values()])
+    expected = plain.components(sets, lambda a, b: plain.jaccard(a, b) >= 0.6)
+    assert by_id(similar_groups(rows, 0.6, spotting, tile_size), "component_id") == expected
+    assert 50 < len(set(expected.values())) < 200
+
+
+def test_long_near_copies_are_not_repeated_for_each_signature_that_they_share(spark):
+    long = prose(0, 150_000)
+    texts, before = [long, reworded(long, 500), reworded(long, 300, 1), prose(1, 150_000)], staged_files(spark)
+    assert by_id(similar_groups(documents(spark, texts)), "component_id") == {0: 0, 1: 0, 2: 0, 3: 3}
+    assert sum(file.stat().st_size for file in staged_files(spark) - before) < 2 * sum(map(len, texts))
+
+
 def test_spot_signatures_of_odd_repeated_and_no_rows(spark):
     rows = documents(spark, [*ODD_TEXTS, prose(0, 400_000)])
     sizes = fingerprint_documents(rows.union(rows), Spotting()).groupBy("doc_id", F.hash("signatures"))
