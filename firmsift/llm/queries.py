@@ -77,8 +77,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether a row's `doc_id` falls into one of so many stable folds."""
-    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+    """Whether a row's `doc_id` falls into one of so many stable folds. A null falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
