@@ -2,40 +2,57 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.llm.tasks import readable
 
 # A short text counts as this long, which bounds the number of examples too.
 _MIN_BYTES = 1024
+_BYTES_PER_PLACE = 16
+
+
+class Examples(NamedTuple):
+    texts: pa.Array
+    labels: np.ndarray
+    places: list[list | None]  # what was marked within each text; None if only the whole text is labelled
 
 
 def sample_examples(
-    documents: DataFrame, labels: DataFrame, label: str, bytes_per_label: int
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their labels, 0 or 1: at most `bytes_per_label` of text for each label, chosen by hash.
+    documents: DataFrame, labels: DataFrame, label: str, bytes_per_label: int, places: Column | None = None
+) -> Examples:
+    """Whole texts and their labels, 0 or 1: at most `bytes_per_label` for each label, chosen by hash.
+
+    `places` is an array in `labels` of what was marked within a text, such as spans. It counts towards the allowance.
 
     Copies of a text count once. Empty texts, other labels, labels without a document and texts that would take more
-    than a quarter of the allowance are left out. A text with both labels counts as 1.
+    than a quarter of the allowance are left out. A text with both labels counts as 1, and of several arrays of places
+    it gets the one that sorts last.
     """
     digest = F.xxhash64("text").alias("digest")
-    sizes = documents.select("doc_id", digest, F.octet_length("text").alias("n_bytes"))
-    marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    labelled = sizes.where(F.col("n_bytes").between(1, bytes_per_label // 4)).join(marks, "doc_id")
-    distinct = labelled.groupBy("digest").agg(F.max("label").alias("label"), F.max("n_bytes").alias("n_bytes"))
+    sizes = documents.select("doc_id", digest, F.octet_length("text").alias("n_bytes")).where("n_bytes > 0")
+    places = F.max(F.lit(None).cast("array<int>") if places is None else places).alias("places")
+    marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"), places)
+    n_bytes = F.expr(f"n_bytes + {_BYTES_PER_PLACE}L * coalesce(array_size(places), 0)")
+    labelled = sizes.join(marks, "doc_id").where(n_bytes <= bytes_per_label // 4).withColumn("n_bytes", n_bytes)
+    distinct = labelled.groupBy("digest").agg(*(F.max(name).alias(name) for name in ("label", "n_bytes", "places")))
 
     chosen, distinct = {}, distinct.persist()
     for value in (0, 1):
-        room = bytes_per_label
-        for row in distinct.where(F.col("label") == value).orderBy("digest").take(bytes_per_label // _MIN_BYTES):
-            if row.n_bytes <= room:
-                chosen[row.digest], room = value, room - row.n_bytes
+        room, in_order = bytes_per_label, distinct.where(F.col("label") == value).orderBy("digest")
+        for key, size in in_order.select("digest", "n_bytes").take(bytes_per_label // _MIN_BYTES):
+            if size <= room:
+                chosen[key], room = value, room - size
+    wanted = documents.sparkSession.createDataFrame(pa.table({"digest": pa.array(list(chosen), pa.int64())}))
+    marked = distinct.where("places IS NOT NULL").join(F.broadcast(wanted), "digest", "left_semi")
+    places_of = dict(marked.select("digest", "places").collect())
     distinct.unpersist()
 
-    wanted = documents.sparkSession.createDataFrame(pa.table({"digest": pa.array(list(chosen), pa.int64())}))
     found = documents.select(digest, "text").join(F.broadcast(wanted), "digest", "left_semi").distinct()
     sample = found.select("digest", readable("text").alias("text")).toArrow().sort_by("digest")
-    return sample["text"].combine_chunks(), np.array([chosen[key] for key in sample["digest"].to_pylist()], bool)
+    keys, texts = sample["digest"].to_pylist(), sample["text"].combine_chunks()
+    return Examples(texts, np.array([chosen[key] for key in keys], bool), [places_of.get(key) for key in keys])

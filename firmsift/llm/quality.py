@@ -1,12 +1,13 @@
 """Document quality from a linear-chain conditional random field that labels every line good or bad.
 
 A line is described by a few measures of its shape, and by the same measures of the lines before and after it. None of
-them depends on the language. In training, each line has the label of its document.
+them depends on the language. In training, a line that has no label of its own has that of its document.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firmsift.functions.expressions import quoted
 from firmsift.llm.arrays import as_lists, owners, portions, raw_bytes, run_starts, sums
 from firmsift.llm.crf import Chains, Crf, fit_crf
 from firmsift.llm.examples import sample_examples
@@ -37,17 +40,28 @@ class _Lines(NamedTuple):
 
 
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", bytes_per_label: int = 8 * 1024**2
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    bytes_per_label: int = 8 * 1024**2,
+    bad_lines: str | None = None,
 ) -> Crf:
     """Fit on at most `bytes_per_label` of the `text` of each `label`, matched by `doc_id`; see `sample_examples`.
 
-    Label 1 is good. Without examples the field gives every line one half.
+    Label 1 is good. `bad_lines` may name a column of `labels` with the numbers, from 1, of each text's bad lines. All
+    its other lines are then good, unless the array is null; numbers that name no line are ignored. Without examples
+    the field gives every line one half.
     """
-    texts, is_good = sample_examples(documents, labels, label, bytes_per_label)
+    marked = F.array_compact(quoted(bad_lines)) if bad_lines else None
+    texts, is_good, places = sample_examples(documents, labels, label, bytes_per_label, marked)
     examples = []
     for part in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
-        chains = _read_lines(texts[part]).chains
-        examples.append((chains, np.repeat(is_good[part], np.diff(chains.offsets))))
+        chains, numbers, _ = _read_lines(texts[part])
+        line_labels = np.repeat(is_good[part], np.diff(chains.offsets))
+        for (first, last), given in zip(pairwise(chains.offsets), places[part]):
+            if given is not None:
+                line_labels[first:last] = ~np.isin(numbers[first:last], given)
+        examples.append((chains, line_labels))
     return fit_crf(examples, _N_FEATURES, _L2)
 
 

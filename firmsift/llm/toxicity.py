@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from firmsift.functions.expressions import quoted
 from firmsift.llm.arrays import RangeHashes, as_lists, mix, owners, portions, raw_bytes, run_starts, sums
 from firmsift.llm.crf import Chains, Crf, fit_crf, minimize
 from firmsift.llm.examples import sample_examples
@@ -60,9 +63,7 @@ class ToxicityModel:
         opening = run_starts(text_of[tagged], tagged - np.arange(len(tagged)))
         first, last = tagged[opening], tagged[opening + np.diff(opening, append=len(tagged)) - 1]
         data, bounds = raw_bytes(texts)
-        continuations = np.flatnonzero(data >> 6 == 0b10)
-        in_bytes = np.array([bounds[text_of[first]], words.starts[first], words.ends[last]])
-        origins, starts, ends = in_bytes - np.searchsorted(continuations, in_bytes)
+        origins, starts, ends = _in_code_points(data, [bounds[text_of[first]], words.starts[first], words.ends[last]])
         peaks = np.maximum.reduceat(marginals[tagged], opening)
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins, peaks], ["start", "end", "score"])
         by_text = as_lists(spans, np.searchsorted(first, words.offsets))
@@ -70,19 +71,31 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", bytes_per_label: int = 4 * 1024**2
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    bytes_per_label: int = 4 * 1024**2,
+    spans: str | None = None,
 ) -> ToxicityModel:
     """Fit on at most `bytes_per_label` of the `text` of each `label`, matched by `doc_id`; see `sample_examples`.
 
-    If the sample shows no cue, as when it is empty or has only one label, the model tags nothing.
+    `spans` may name a column of `labels` with each text's toxic spans, as `tag_toxicity` gives them. Just the words
+    that they touch are then toxic; a null or reversed span touches none. Where the array is null, the word labels are
+    derived. If no word is toxic, as in an empty sample, the model tags nothing.
     """
-    texts, is_toxic = sample_examples(documents, labels, label, bytes_per_label)
-    novel = _are_novel(split_words(texts))
-    words = split_words(texts.filter(novel))
-    model = fit_word_labels(words, _label_words(words, is_toxic[novel]))
+    marked = F.expr(f"transform({quoted(spans)}, span -> struct(span.start, span.end))") if spans else None
+    examples = sample_examples(documents, labels, label, bytes_per_label, marked)
+    used = _are_novel(split_words(examples.texts)) | np.array([given is not None for given in examples.places], bool)
+    texts, is_toxic = examples.texts.filter(used), examples.labels[used]
+    words = split_words(texts)
+    word_labels = _label_words(words, is_toxic)
+    for number, given in enumerate(compress(examples.places, used)):
+        if given is not None:
+            word_labels[words.offsets[number] : words.offsets[number + 1]] = _touched(texts.slice(number, 1), given)
+    model = fit_word_labels(words, word_labels)
     if model.features.empty:
         return model
-    return replace(model, score_weights=_fit_logistic(_summaries(words, model.marginals(words)), is_toxic[novel]))
+    return replace(model, score_weights=_fit_logistic(_summaries(words, model.marginals(words)), is_toxic))
 
 
 def fit_word_labels(words: Words, is_toxic: np.ndarray) -> ToxicityModel:
@@ -120,6 +133,22 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     return documents.withColumns({name: tagged[name] for name in ("score", "spans")})
 
 
+def _in_code_points(data: np.ndarray, byte_offsets: list[np.ndarray]) -> np.ndarray:
+    continuations = np.flatnonzero(data >> 6 == 0b10)
+    return np.array(byte_offsets) - np.searchsorted(continuations, byte_offsets)
+
+
+def _touched(text: pa.Array, spans: list[tuple[int | None, int | None]]) -> np.ndarray:
+    """For each word of one text, whether any of its code points lies in a span."""
+    words = split_words(text)
+    starts, ends = _in_code_points(raw_bytes(text)[0], [words.starts, words.ends])
+    touched = np.zeros(len(starts), bool)
+    for start, end in spans:
+        if None not in (start, end) and start < end:
+            touched[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = True
+    return touched
+
+
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Measures by texts, in the order of `_PRIOR_WEIGHTS`. A word that recurs counts with its highest marginal."""
     cells, distinct = pd.factorize(owners(words.offsets) * len(words.distinct) + words.codes)

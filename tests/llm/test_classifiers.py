@@ -93,6 +93,37 @@ def test_quality_is_the_length_weighted_mean_of_the_lines(spark):
     assert score == pytest.approx(np.average([line.p_good for line in lines], weights=lengths))
 
 
+def test_labelled_spans_teach_what_whole_documents_cannot(spark):
+    # 'honestly' occurs in just the toxic texts too, so only the spans show that it is harmless.
+    texts = [f"Ré 😀 honestly zorblat {prose(seed, 30)}" for seed in range(30)] + [prose(n, 30) for n in range(30, 99)]
+    spans = [(16, 18), None, (None, 9), (12, 6), (10**6, 10**7)]
+    rows = [(n, int(n < 30), spans if n < 30 else [] if n % 2 else None) for n in range(len(texts))]
+    marked = spark.createDataFrame(rows, "doc_id bigint, toxic int, marks array<struct<start: int, end: int>>")
+    unseen = f"{prose(200, 9)} honestly {prose(201, 9)} zorblat {prose(202, 9)}"
+
+    model = fit_toxicity(documents(spark, texts), marked, spans="marks")
+    [found] = tag_toxicity(documents(spark, [unseen]), model).collect()
+    assert [unseen[start:end] for start, end, _ in found.spans] == ["zorblat"] and found.score >= 0.3
+
+
+def test_labelled_lines_teach_the_bad_lines_of_good_documents(spark):
+    def page(seed):
+        lines = [prose(10 * seed + line, 25) for line in range(4)]
+        lines.insert(seed % 5, f"*** CLICK {seed} $$$")
+        return "\n" + "\n".join(lines)
+
+    rows = [(seed, 1, [seed % 5 + 2, None, 99]) for seed in range(40)] + [(40, 1, None)]
+    marked = spark.createDataFrame(rows, "doc_id bigint, quality int, marks array<int>")
+    field = fit_quality(documents(spark, [*map(page, range(40)), prose(0, 25)]), marked, bad_lines="marks")
+    [found] = score_quality(documents(spark, [page(72)]), field).collect()
+    assert [line.line_no for line in found.lines if line.p_good < 0.5] == [4] and found.score > 0.9
+
+
+def test_a_null_id_is_in_no_fold(spark):
+    folds = documents(spark, ["text"], [None]).select(*(queries.in_fold(fold, 3) for fold in range(3)))
+    assert folds.collect() == [(False, False, False)]
+
+
 def test_models_without_examples_still_score(spark):
     nothing, some = documents(spark, []), documents(spark, ["a b", "a b"], [1, 1])
     toxicity = fit_toxicity(nothing, labels(spark, "toxic", []))
@@ -105,6 +136,6 @@ def test_models_without_examples_still_score(spark):
 def test_the_sample_keeps_to_its_bound_and_counts_copies_once(spark):
     texts = [prose(seed, 200) for seed in range(50)] + ["copy"] * 50 + [prose(99, 2000)]
     marked = labels(spark, "toxic", [0] * 50 + [1] * 51)
-    chosen, marks = sample_examples(documents(spark, texts), marked, "toxic", 10_000)
+    chosen, marks, _ = sample_examples(documents(spark, texts), marked, "toxic", 10_000)
     assert chosen.filter(marks).to_pylist() == ["copy"]
     assert 8000 < sum(map(len, chosen.filter(~marks).to_pylist())) <= 10_000
