@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmsift.functions.expressions import record
 from firmsift.functions.text import has_text, matches
 from firmsift.llm.decontamination import find_contamination
 from firmsift.llm.language import fit_languages, identify_languages
@@ -20,6 +21,7 @@ from firmsift.llm.packing import assemble_sequences, pack_documents
 from firmsift.llm.repeats import remove_repeats
 from firmsift.llm.simhash import near_duplicate_groups
 from firmsift.llm.tables import BENCHMARK, DOCUMENTS
+from firmsift.operators.joins import KeyFilter
 from firmsift.operators.rows import best_per_key
 from firmsift.session import build_session
 from firmsift.sources.scratch import staged, staged_alone
@@ -45,14 +47,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of SimHash near duplicates.
+    """Keep one row of each group of SimHash near duplicates: that with the smallest `doc_id`.
 
-    Null and empty texts are one group. Of rows that share a kept id one stays, chosen by a hash.
+    Null and empty texts are one group. A null id comes last, and a hash decides between equal ids. Unlike texts stay
+    even if they share an id.
     """
-    docs = _documents(docs)
-    firsts = near_duplicate_groups(docs).where("doc_id <=> component_id").select(F.struct("doc_id").alias("id"))
-    once = best_per_key(docs.withColumn("id", F.struct("doc_id")), ["id"], [F.xxhash64(*COLUMNS)])
-    return once.join(firsts, "id", "left_semi").select(*COLUMNS)
+    key = record(lacks_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), checksum=F.xxhash64("text"))
+    keyed = _documents(docs).withColumn("key", key)
+    groups = near_duplicate_groups(keyed.selectExpr("key AS doc_id", "text"))
+    firsts = groups.where("doc_id = component_id").selectExpr("doc_id AS key")
+    return best_per_key(keyed, ["key"], [F.xxhash64(*COLUMNS)]).join(firsts, "key", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +74,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row of a `doc_id` whose text holds an item of `benchmark`. Null and empty texts hold none."""
-    docs = _documents(docs)
-    leaks = find_contamination(docs, BENCHMARK.read(spark, sf_dir)).where("contaminated")
-    return docs.join(staged(leaks.selectExpr("doc_id AS leak_id")), F.equal_null("doc_id", "leak_id"), "left_anti")
+    """Drop each row whose own text holds an item of `benchmark`, also if its `doc_id` is null or shared.
+
+    Null and empty texts hold none. The texts are not shuffled unless the leaks prove too many to broadcast.
+    """
+    keyed = _documents(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    judged = find_contamination(keyed.selectExpr("key AS doc_id", "text"), BENCHMARK.read(spark, sf_dir))
+    leaks = staged(judged.where("contaminated").selectExpr("doc_id AS key").distinct())
+    return KeyFilter(leaks, "key").others(keyed).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
