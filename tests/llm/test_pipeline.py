@@ -1,13 +1,16 @@
 """The pipeline catches what is planted for each stage and leaves clean documents alone."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from firmsift.sources.scratch import staged
+from firmsift.sources.scratch import materialize, staged
 from tests.llm.plain import prose
 from tests.llm.support import by_id, documents
+from tests.support import plan_of
 
 ITEM, PASSAGE = prose(100, 30), prose(101, 55)
 CLEAN = {number: prose(number, 400, ("en", "de")[number % 2]) for number in range(20)}
@@ -46,6 +49,22 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, folder), "length").keys() == left.keys()
 
 
+def test_each_group_of_copies_keeps_one_row_whatever_the_ids(spark, folder):
+    staying = [(None, CLEAN[0]), (None, CLEAN[1]), (1, CLEAN[2]), (5, CLEAN[3]), (5, CLEAN[4]), (9, CLEAN[5])]
+    copies = [(None, CLEAN[0]), (5, CLEAN[2].upper()), (None, CLEAN[5])]
+    ids, texts = zip(*copies, *staying)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts, ids), folder)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
+
+
+def test_a_leak_takes_no_other_text_of_its_id_along_and_no_text_is_shuffled(spark, folder):
+    docs = documents(spark, [PLANTED[27], CLEAN[0], PLANTED[27], CLEAN[1], None], [None, None, 3, 3, None])
+    on_every_core = materialize(docs.repartition(spark.sparkContext.defaultParallelism))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, on_every_core, folder)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert {row[:2] for row in kept.collect()} == {(None, CLEAN[0]), (3, CLEAN[1]), (None, None)}
+
+
 def test_texts_stay_when_no_language_can_be_learned(spark, folder):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ["word", "12", None]), folder)
     assert by_id(kept, "text") == {0: "word"}
