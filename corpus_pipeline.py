@@ -53,7 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     even if they share an id.
     """
     key = record(lacks_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), checksum=F.xxhash64("text"))
-    keyed = _documents(docs).withColumn("key", key)
+    # Stored keys come back with nullable fields; joining them to any other type would shuffle the texts a second time.
+    keyed = _documents(docs).withColumn("key", key.cast("struct<lacks_id: boolean, doc_id: bigint, checksum: bigint>"))
     groups = near_duplicate_groups(keyed.selectExpr("key AS doc_id", "text"))
     firsts = groups.where("doc_id = component_id").selectExpr("doc_id AS key")
     return best_per_key(keyed, ["key"], [F.xxhash64(*COLUMNS)]).join(firsts, "key", "left_semi").select(*COLUMNS)
