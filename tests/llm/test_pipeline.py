@@ -1,5 +1,6 @@
 """The pipeline catches what is planted for each stage and leaves clean documents alone."""
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -49,11 +50,12 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, folder):
     assert by_id(corpus_pipeline.pack_sequences(spark, docs, folder), "length").keys() == left.keys()
 
 
-def test_each_group_of_copies_keeps_one_row_whatever_the_ids(spark, folder):
+def test_each_group_of_copies_keeps_one_row_whatever_the_ids_and_each_side_is_shuffled_once(spark, folder):
     staying = [(None, CLEAN[0]), (None, CLEAN[1]), (1, CLEAN[2]), (5, CLEAN[3]), (5, CLEAN[4]), (9, CLEAN[5])]
     copies = [(None, CLEAN[0]), (5, CLEAN[2].upper()), (None, CLEAN[5])]
     ids, texts = zip(*copies, *staying)
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts, ids), folder)
+    assert len(re.findall(r"hashpartitioning\((cast\()?key", plan_of(kept))) == 2
     assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
 
 
