@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmsift.functions.expressions import constant
 from firmsift.llm.decontamination import find_contamination
 from firmsift.llm.language import fit_languages, identify_languages
 from firmsift.llm.main_text import extract_main_text
+from firmsift.llm.minhash import minhash_groups
 from firmsift.llm.packing import pack_documents
 from firmsift.llm.quality import fit_quality, score_quality
 from firmsift.llm.repeats import remove_repeats
+from firmsift.llm.shingles import MinHashScheme
 from firmsift.llm.simhash import near_duplicate_groups
-from firmsift.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from firmsift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
 from firmsift.llm.toxicity import fit_toxicity, tag_toxicity
+from firmsift.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from firmsift.operators.rows import compute_once
+from firmsift.sources.scratch import staged
 from firmsift.sources.tables import PAGES
 
 DECISION_THRESHOLD = 0.3
+# Embeddings are coded in steps of 1/64, with an offset that keeps the codes positive.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +84,45 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 80% of their 4-word shingles, and whether it is the one to keep."""
+    return minhash_groups(_documents(spark, data_dir), MinHashScheme(shingle_words=4))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, with how much each explains and how white they are.
+
+    Entries are first coded as integers, so that copies are recognised and sums are exact. The `n` distinct codes are
+    fitted, and `deviation` is a vector's exact squared distance from their mean times `n` squared; null beyond 64 bits.
+    A vector gives no rows if `whiten` cannot use it or if a code does not fit 64 bits.
+    """
+
+    def code(entry: Column) -> Column:
+        return F.when(F.abs(entry) * GRID_STEPS < 2.0**62, F.floor(entry * GRID_STEPS) + GRID_OFFSET)
+
+    finite = EMBEDDINGS.read(spark, data_dir).where(is_finite("embedding"))
+    coded = compute_once(finite, codes=F.transform("embedding", code))
+    distinct = staged(coded.select("codes").where(is_finite("codes")).distinct())
+    model = fit_whitening(distinct, "codes")
+    fitted = distinct.where(F.array_size("codes") == len(model.mean))
+    by_dimension = fitted.select(F.posexplode("codes")).groupBy("pos").agg(F.try_sum("col"))
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "array<bigint>")
+
+    n = F.lit(model.count).cast("bigint")
+    offsets = F.zip_with("codes", sums, lambda own, total: F.try_subtract(F.try_multiply(n, own), total))
+    deviation = F.aggregate(offsets, 0 * n, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    whitened = compute_once(whiten(coded, model, "codes"), deviation=deviation)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(constant(model.explained.tolist(), "array<double>"), "index").alias("explained"),
+        F.lit(identity_error(whiten(fitted, model, "codes"), len(model.variances))).alias("identity_error"),
+    )
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a row's `doc_id` falls into one of so many stable folds. A null falls into none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -10,6 +10,7 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
 
 
 def tokenizer_file(name: str) -> str:

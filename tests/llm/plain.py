@@ -1,9 +1,10 @@
 """Brute-force versions of the corpus operators, and made-up prose to try them on."""
 
+import hashlib
 import random
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import xxhash
 
@@ -35,6 +36,11 @@ def simhash(text, shingle_words=4):
     return int("0" + "".join("01"[2 * column.count("1") > n_shingles] for column in columns), 2)
 
 
+def shingle_set(text, shingle_words):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return {tuple(words[i : i + shingle_words]) for i in range(max(1, len(words) - shingle_words + 1) if words else 0)}
+
+
 def components(values, are_linked):
     """For a dict of values by id, the smallest id that each one reaches."""
     groups = {key: {key} for key in values}
@@ -79,3 +85,37 @@ def common_subsequence(a, b):
         for j, other in enumerate(b):
             row[j + 1] = above[j] + 1 if item == other else max(row[j], above[j + 1])
     return row[-1]
+
+
+def repair_report(messages, rerole=2, delete=3, insert=2, truncated=1):
+    """For (turn, role, text) triples: the six counts, the audit and the digest. Whole audits are built and compared."""
+    messages = sorted(messages, key=lambda message: (message[0] is not None, message[0] or 0, *message[1:]))
+    faults, seen = [], set()
+    for _, role, text in messages:
+        last = text.rstrip(" \t\n\v\f\r")[-1:]
+        faults.append("blank" if not last else "duplicate" if (role, text) in seen else "cut" * (last not in ".!?"))
+        seen.add((role, text))
+
+    # For each initial of the message before, the best (cost, audit, lines) of the rest; "^" is the beginning.
+    due = {"^": "user", "s": "user", "a": "user", "u": "assistant"}
+    best = {"^": (0, "", ()), "a": (0, "", ())}
+    for (_, role, text), fault in [((None, None, None), None), *reversed(list(zip(messages, faults)))]:
+        after, best = best, {} if role is not None else best
+        for before in due if role is not None else ():
+            choices = [(delete, "D", (), before)]
+            if fault in ("", "cut"):
+                extra = truncated * (fault == "cut")
+                choices.append((rerole + extra, "R", (f"{due[before]}:{text}",), due[before][0]))
+                if before + role[:1] in ("^s", "^u", "su", "ua", "au"):
+                    choices.append((extra, "K", (f"{role}:{text}",), role[0]))
+            best[before] = min((a + after[to][0], b + after[to][1], c + after[to][2]) for a, b, c, to in choices)
+        for before in [*due] * 3:
+            if rest := best.get(due[before][0]):
+                inserted = insert + rest[0], "I" + rest[1], (f"{due[before]}:", *rest[2])
+                best[before] = min(best.get(before, inserted), inserted)
+
+    turns, (cost, audit, lines) = {turn for turn, _, _ in messages} - {None}, best["^"]
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(messages))
+    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    return gaps, *map(faults.count, ("blank", "duplicate", "cut")), illegal, cost, audit, digest
