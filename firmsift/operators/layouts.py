@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
@@ -21,6 +21,7 @@ MIN_LIKENESS = 0.6
 _REPEATS = 4
 _EXTRA_WEIGHT_OF_REPEATED = 3
 _ROUNDING_MARGIN = 1e-9
+_FRONT_SHAPES = 64
 
 
 def page_shapes(detail_fetches: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def cluster_shapes(shapes: DataFrame, min_likeness: float = MIN_LIKENESS) -> Dat
     A shape leads a cluster if it is unlike every more common leader, so a rare layout still gets its own. Every shape
     joins the leader that it is most like, which is always by at least `min_likeness` of weighted Jaccard similarity.
 
-    Like shapes share one of their rarest tokens. A shape that is the most common undecided one for each of those can
-    therefore have no leader above it, and each pass finds all such shapes at once.
+    Like shapes share one of their rarest tokens. Each pass compares the most common undecided shapes of every token
+    with each other, so a shape waits only for those that it really is like, and no large family is compared in pairs.
     """
     if not 0 < min_likeness <= 1:
         raise ValueError(f"the least likeness must be above 0 and at most 1, not {min_likeness}")
@@ -74,10 +75,8 @@ def cluster_shapes(shapes: DataFrame, min_likeness: float = MIN_LIKENESS) -> Dat
 
     undecided, offers = entries, None
     while offers is None or not undecided.isEmpty():
-        firsts = undecided.groupBy("token").agg(F.expr("min(struct(rank, n_rarest)) AS first"))
-        won = firsts.groupBy("first").agg(F.expr("collect_list(token) AS won"))
-        leaders = won.where("size(won) = first.n_rarest").selectExpr("first.rank AS leader", "explode(won) AS token")
-        found = _offers(entries, leaders, ranked, min_likeness)
+        leaders = _sure_leaders(undecided, ranked, min_likeness)
+        found = _offers(lookup_join(entries, leaders, "token", "inner"), ranked, min_likeness)
         offers = found if offers is None else offers.union(found)
         offers = materialize(offers.groupBy("rank").agg(F.max("offer").alias("offer")))
         undecided = entries.join(offers, "rank", "left_anti")
@@ -117,9 +116,19 @@ def _rarest_tokens(ranked: DataFrame, min_likeness: float) -> DataFrame:
     return rarest.selectExpr("rank", "array_size(tokens) AS n_rarest", "explode(tokens) AS token")
 
 
-def _offers(entries: DataFrame, leaders: DataFrame, ranked: DataFrame, min_likeness: float) -> DataFrame:
-    """Each shape with the leaders, at most one per token, that it is like. The best `offer` sorts last."""
-    met = entries.join(leaders, "token").select("rank", "leader").distinct()
+def _sure_leaders(undecided: DataFrame, ranked: DataFrame, min_likeness: float) -> DataFrame:
+    """Each `leader` with its tokens: a shape in the front of all of them that is like no shape before it there."""
+    place = F.row_number().over(Window.partitionBy("token").orderBy("rank"))
+    front = materialize(undecided.withColumn("place", place).where(F.col("place") <= _FRONT_SHAPES))
+    rivals = front.join(front.selectExpr("token", "rank AS leader"), "token").where("leader < rank")
+    seen = front.groupBy("rank", "n_rarest").agg(F.collect_list("token").alias("tokens"))
+    free = seen.where("size(tokens) = n_rarest").join(_offers(rivals, ranked, min_likeness), "rank", "left_anti")
+    return free.selectExpr("rank AS leader", "explode(tokens) AS token")
+
+
+def _offers(meetings: DataFrame, ranked: DataFrame, min_likeness: float) -> DataFrame:
+    """Each shape `rank` with those of the `leader` shapes it meets that it is like. The best `offer` sorts last."""
+    met = meetings.select("rank", "leader").distinct()
     compared = met.join(ranked.select("rank", "tokens"), "rank").join(
         ranked.selectExpr("rank AS leader", "tokens AS other"), "leader"
     )

@@ -133,19 +133,20 @@ def test_any_number_of_layouts_is_clustered_without_a_pass_for_each(spark):
     pages = [f"<body><x{n}><y{n}>{fields}</y{n}></x{n}></body>" for n in range(60)] * 2
     pages.append("<body><p><b>new</b></p></body>")
     fetches = frame(spark, "detail_fetches", [detail_fetch(n, n, page.encode()) for n, page in enumerate(pages)])
-    with mock.patch.object(layouts, "_offers", wraps=layouts._offers) as passes:
+    with mock.patch.object(layouts, "_sure_leaders", wraps=layouts._sure_leaders) as passes:
         clusters = layouts.describe_clusters(layouts.cluster_shapes(materialize(layouts.page_shapes(fetches))))
     expected = [*((number, 2, 0.0) for number in range(1, 61)), (61, 1, 1.0)]
     assert_same_rows(clusters.select("cluster_id", "n_pages", "failure_rate"), expected)
     assert passes.call_count == 1
 
 
-def test_clusters_are_those_of_choosing_leaders_one_by_one(spark):
+@pytest.mark.parametrize(("n_pairs", "sizes", "n_shapes"), [(9, [0, 5, 6, 7], 60), (100, [30], 200)])
+def test_clusters_are_those_of_choosing_leaders_one_by_one_and_take_few_passes(spark, n_pairs, sizes, n_shapes):
     def likeness(a, b):
         return len(a & b) / len(a | b) if a | b else 1
 
     generator = random.Random(0)
-    shapes = list({frozenset(generator.sample(range(9), generator.choice([0, 5, 6, 7]))) for _ in range(60)})
+    shapes = list({frozenset(generator.sample(range(n_pairs), generator.choice(sizes))) for _ in range(n_shapes)})
     leaders = []
     for shape in shapes:
         leaders += [shape] * all(likeness(shape, leader) < 0.6 for leader in leaders)
@@ -153,4 +154,6 @@ def test_clusters_are_those_of_choosing_leaders_one_by_one(spark):
     rows = [(number, 1000 - number, sorted(map(str, shape)), []) for number, shape in enumerate(shapes)]
     table = spark.createDataFrame(rows, "example int, n_pages int, pairs array<string>, repeated array<string>")
     expected = [(number, leaders.index(leader) + 1) for number, leader in enumerate(closest)]
-    assert_same_rows(layouts.cluster_shapes(materialize(table)).select("example", "cluster_id"), expected)
+    with mock.patch.object(layouts, "_sure_leaders", wraps=layouts._sure_leaders) as passes:
+        assert_same_rows(layouts.cluster_shapes(materialize(table)).select("example", "cluster_id"), expected)
+    assert passes.call_count < 10
