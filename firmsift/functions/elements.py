@@ -25,11 +25,6 @@ def parent_of(element: Column) -> Column:
     return F.get("elements", element["parent"])
 
 
-def lies_in(element: Column, outer: Column) -> Column:
-    """Whether the element is inside `outer`, at any depth."""
-    return (element["first_descendant"] - outer["first_descendant"]).between(1, outer["n_descendants"])
-
-
 def holder_of(piece_index: Column) -> Column:
     """The element that directly holds a text piece."""
     return F.get("elements", F.get("holders", piece_index))

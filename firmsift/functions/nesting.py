@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,6 +31,17 @@ def outline(skeleton: Column) -> Column:
     return F.arrow_udf(_nest_all, from_arrow_type(_OUTLINE))(skeleton)
 
 
+def innermost(inner: Column, outer: Column) -> Column:
+    """For each of a page's `inner` elements, the number from 1 of the nearest `outer` one around it, or null."""
+
+    def of_pages(*positions: pa.Array) -> pa.Array:
+        pages = zip(*(column.fill_null([]).to_pylist() for column in positions))
+        return pa.array([list(_innermost(*page)) for page in pages], pa.list_(pa.int32()))
+
+    positions = inner["first_descendant"], outer["first_descendant"], outer["n_descendants"]
+    return F.arrow_udf(of_pages, "array<int>")(*positions)
+
+
 def nest(names: list[str]) -> tuple[list, list]:
     """The `elements` of a page with these tag names, and the `holders` of its text pieces.
 
@@ -75,3 +87,14 @@ def _nest_all(skeletons: pa.Array) -> pa.Array:
         some = encoded.dictionary[start : start + _PAGES_AT_A_TIME].to_pylist()
         outlines.append(pa.array([nest(skeleton.lower().split(" ")[:-1]) for skeleton in some], _OUTLINE))
     return pa.concat_arrays(outlines).take(encoded.indices)
+
+
+def _innermost(places: list[int], starts: list[int], sizes: list[int]) -> Iterator[int | None]:
+    around, n_opened = [], 0
+    for place in places:
+        while n_opened < len(starts) and starts[n_opened] < place:
+            around.append(n_opened)
+            n_opened += 1
+        while around and starts[around[-1]] + sizes[around[-1]] < place:
+            around.pop()
+        yield around[-1] + 1 if around else None

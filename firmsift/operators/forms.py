@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmsift.functions import elements, markup
 from firmsift.functions.expressions import record
+from firmsift.functions.nesting import innermost
 from firmsift.functions.text import SPACE, or_empty
 from firmsift.operators.pages import parse_pages
 from firmsift.operators.rows import compute_once, once_per_fetch
@@ -26,10 +27,9 @@ def read_forms(pages: DataFrame, tests: Mapping[str, Sequence[tuple[str, str]]]
     The earliest test that a visible input passes decides, and then the first such input.
     """
 
-    def attributes(element: Column) -> Column:
+    def attributes(element: Column, form_no: Column) -> Column:
         values = {name: or_empty(elements.attribute(element, name)) for name in ("name", "value", "type", "class")}
-        is_around = F.transform("forms", lambda form, index: F.when(elements.lies_in(element, form), index + 1))
-        return record(**values, form_no=F.array_max(is_around))
+        return record(**values, form_no=form_no)
 
     def described(field: Column, index: Column) -> Column:
         offered = {
@@ -46,8 +46,9 @@ def read_forms(pages: DataFrame, tests: Mapping[str, Sequence[tuple[str, str]]]
         return record(test_no=first_passed, input_no=index + 1, **values)
 
     parsed = parse_pages(pages, F.when(markup.may_have("html", "input"), F.col("html")))
-    inputs = F.transform(F.transform(elements.find_all("input"), attributes), described)
-    read = compute_once(compute_once(parsed, forms=elements.find_all("form")), inputs=inputs)
+    fields = elements.find_all("input")
+    placed = compute_once(parsed, form_numbers=innermost(fields, elements.find_all("form")))
+    read = compute_once(placed, inputs=F.transform(F.zip_with(fields, "form_numbers", attributes), described))
     search_box = F.expr("array_min(filter(inputs, input -> input.test_no IS NOT NULL)) AS search_box")
     return once_per_fetch(read.select("site", "fetch_id", "inputs", search_box))
 

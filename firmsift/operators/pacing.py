@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmsift.functions.dates import utc_hour
 from firmsift.operators.health import THROTTLING_STATUSES
 from firmsift.operators.rows import stack
+from firmsift.sources.scratch import materialize
 
 REQUESTS_PER_SECOND = 0.2
 MIN_INTERVAL_SECONDS = 0.7
@@ -45,7 +46,7 @@ def hourly_pacing(
     gap = (F.col("at") - F.col("previous")) / _SECOND
     waited = F.coalesce(gap >= spacing, F.lit(True)).cast("int")
     return (
-        _with_previous(instants, [_SECOND, _DAY])
+        _with_previous(materialize(instants), [_SECOND, _DAY])
         .groupBy("hour_start")
         .agg(
             F.sum("n").alias("n_requests"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from firmsift.operators import companies, details, listings, pacing, pages, portal, probes
+from firmsift.operators import companies, details, forms, listings, pacing, pages, portal, probes
 from firmsift.operators.components import connected_components
 from firmsift.operators.gaps import open_runs
 from firmsift.operators.history import change_history
@@ -225,3 +225,13 @@ def test_pacing_takes_its_limits_and_looks_across_days(spark, rate, min_interval
     logs = frame(spark, "listing_fetches", []), frame(spark, "detail_fetches", fetches * 2)
     hours = pacing.hourly_pacing(*logs, rate, min_interval).drop("hour_start")
     assert_same_rows(hours, [(1, 0, 0, None), (5, n_too_soon, n_too_soon, 86_400 * 3.0)])
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_each_input_of_16000_forms_finds_its_own_in_linear_time(spark, nested):
+    html = "<form>" * 16_000 + "<input></form>" * 16_000 if nested else "<form><input></form>" * 16_000
+    page = spark.createDataFrame([("lookup", 1, html + "<input>")], "site string, fetch_id bigint, html string")
+    started = time.monotonic()
+    [(numbers,)] = forms.read_forms(page).select("inputs.form_no").collect()
+    assert time.monotonic() - started < 10
+    assert numbers == [*sorted(range(1, 16_001), reverse=nested), None]
