@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSelector, FileSystem
+from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +59,49 @@ def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    matching = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
-    return sorted(status.getPath().getName() for status in matching)
+    matching = file_system.listStatus(located, _hadoop(spark, "fs.GlobFilter")(glob))
+    # Joined in the JVM, any number of names takes one call.
+    paths = spark._jvm.scala.Predef.genericWrapArray(_hadoop(spark, "fs.FileUtil").stat2Paths(matching))
+    return sorted(path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, located = FileSystem.from_uri(_arrow_uri(spark, path))
+    try:
+        with file_system.open_input_stream(located) as stream:
+            return stream.read().decode()
+    except FileNotFoundError:
+        return None
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this text, all at once."""
+    file_system, located = FileSystem.from_uri(_arrow_uri(spark, path))
+    draft = f"{located}.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft) as stream:
+        stream.write(text.encode())
+    file_system.move(draft, located)
+
+
+def put_in_place(spark: SparkSession, folder: str, sources: Mapping[str, str], shared_source: str | None) -> None:
+    """Have the executors give each name in a folder its finished draft. The `shared_source` is copied for each name.
+
+    A draft that is gone has been put in place before, so the call and any of its tasks may be repeated.
+    """
+    uri = _arrow_uri(spark, folder)
+
+    def move(rows: Iterable[Row]) -> None:
+        file_system, root = FileSystem.from_uri(uri)
+        for name, source in rows:
+            draft = f"{root}/{source}"
+            if source == shared_source:
+                draft = f"{draft}.{uuid.uuid4().hex}"
+                file_system.copy_file(f"{root}/{source}", draft)
+            if file_system.get_file_info(draft).type != FileType.NotFound:
+                file_system.move(draft, f"{root}/{name}")
+
+    spark.createDataFrame(pa.table({"name": list(sources), "source": list(sources.values())})).foreachPartition(move)
 
 
 def read_text_files(spark: SparkSession, folders: Sequence[str], name_pattern: str) -> DataFrame:
@@ -138,6 +179,10 @@ def _arrow_uri(spark: SparkSession, path: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and absolute path objects, for which PySpark has no wrapper."""
-    given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    given = _hadoop(spark, "fs.Path")(str(path))
     file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(given)
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

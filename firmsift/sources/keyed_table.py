@@ -8,22 +8,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmsift.functions.expressions import quoted
 from firmsift.operators.joins import KeyFilter
-from firmsift.sources.files import exists, join_path, total_bytes
+from firmsift.operators.rows import stack
+from firmsift.sources.files import total_bytes
 from firmsift.sources.versions import begun_versions, discard_superseded, is_finished, latest_version, write_version
 
 BUCKET_BYTES = 128 * 1024**2
 
-_VERSION = r"([0-9]+)-(full|changes)(?:-since([0-9]+))?(?:-in([0-9]+))?"
+# Releases before 0.3 wrote "-in16" for buckets in subfolders. Such a version is read whole until it is merged.
+_VERSION = r"([0-9]+)-(full|changes)(?:-since([0-9]+))?(?:-by([0-9]+)|-in[0-9]+)?"
 
 
 class _Version(NamedTuple):
-    """A folder such as 0000000040-changes-since9-in16, which stands for versions 9 to 40 and has 16 buckets."""
+    """A folder such as 0000000040-changes-since9-by16, which stands for versions 9 to 40 and has 16 buckets."""
 
     path: str
     number: int
@@ -43,10 +46,12 @@ class KeyedTable:
     """Each change is one more folder of Parquet files, and a key's rows are those of the last folder that has it.
 
     A change therefore costs only its own size, shows all at once or not at all, and can be repeated without harm.
-    A large folder is split by the key's hash into buckets of `BUCKET_BYTES`, and reading some keys opens only theirs.
     Beyond `compact_after` folders the newest are merged, taking in older ones only while those are of a like size, so a
     row is rewritten a logarithmic number of times.
 
+    A large folder is split by the key's hash into buckets of `BUCKET_BYTES`: one sorted file each, whose part number is
+    the bucket's. Reading some keys lists each folder once, and Spark then skips the other buckets' files by name.
+
     With a `subkey`, rows are still read by key but replaced by key and subkey.
     """
 
@@ -73,7 +78,7 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some distinct keys. Later changes do not alter the DataFrame."""
-        return self._newest(_current_versions(self.spark, self.path), keys).where("_cleared IS NULL").drop("_cleared")
+        return _live(self._newest(_current_versions(self.spark, self.path), keys))
 
     def beaten_by(
         self, candidates: DataFrame, rank: Sequence[str], beats: Callable[[Column, Column], Column] = operator.gt
@@ -103,6 +108,10 @@ class KeyedTable:
         if len(merged) > 1 or n_bytes > 2 * BUCKET_BYTES:
             self._merge(merged)
 
+    def add(self, rows: DataFrame) -> None:
+        """Add the rows of keys that the table lacks."""
+        self.replace(rows)
+
     def compact(self, keep_superseded: int | None = None) -> None:
         """Write the current rows as one folder; see `discard_superseded` for what becomes of the earlier ones."""
         self._merge(_current_versions(self.spark, self.path), keep_superseded)
@@ -111,57 +120,70 @@ class KeyedTable:
         rows, since = self._newest(versions), versions[-1].since if versions else 0
         kind = f"changes-since{since}" if since else "full"
         if not since:
-            rows = rows.where("_cleared IS NULL").drop("_cleared")
+            rows = _live(rows)
         n_bytes = sum(total_bytes(self.spark, version.path) for version in versions)
         n_buckets = 1 << (n_bytes // BUCKET_BYTES).bit_length()
         if n_buckets == 1:
             self._write(rows, kind)
         else:
-            bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
-            self._write(bucketed, f"{kind}-in{n_buckets}", partitionBy="_bucket")
+            bucketed = rows.repartitionById(n_buckets, self._bucket(n_buckets)).sortWithinPartitions(self.key)
+            self._write(bucketed, f"{kind}-by{n_buckets}")
         current = [version.path for version in _current_versions(self.spark, self.path)]
         discard_superseded(self.spark, self.path, current, keep_superseded)
 
-    def _write(self, rows: DataFrame, kind: str, **options: str) -> _Version:
+    def _write(self, rows: DataFrame, kind: str) -> _Version:
         for role, name in self._roles().items():
             rows = rows.withMetadata(name, {"role": role})
-        return _Version.at(write_version(rows, self.path, kind, **options))
+        return _Version.at(write_version(rows, self.path, kind))
 
     def _newest(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows in the last of these versions that has it, among them the marks of `_cleared` keys."""
-        schema, folders = f"{self.schema}, _cleared boolean", self._folders(versions, keys)
-        if not folders:
+        schema = f"{self.schema}, _cleared boolean"
+        if not versions:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        number = F.regexp_extract("_metadata.file_path", rf"/{_VERSION}/(?:_bucket=[0-9]+/)?[^/]+\z", 1)
-        rows = rows.withColumn("_version", number)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        scans = [reader.parquet(version.path).selectExpr("*", f"{version.number}L AS _version") for version in versions]
+        columns, untouched = [quoted(name) for name in scans[0].columns[:-1]], []
         if keys is not None:
-            rows = KeyFilter(keys, self.key).keep(rows).select(*map(quoted, rows.columns))
+            scans = [KeyFilter(keys, self.key).keep(stack(*self._in_buckets_of(keys, versions, scans)))]
+        elif len(versions) > 1 and versions[-1].n_buckets > 1 and not self.subkey:
+            # What the later versions left of a large one needs no ranking, and no shuffle if they changed little.
+            *scans, oldest = scans
+            changed = KeyFilter(stack(*scans).select(self.key).distinct(), self.key)
+            untouched.append(changed.others(oldest.where(F.isnotnull(self.key))))
+            scans.append(oldest.where(F.isnull(self.key)))
+        rows = stack(*scans)
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self._roles().values()).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
-
-    def _folders(self, versions: list[_Version], keys: DataFrame | None) -> list[str]:
-        """The folders in which these keys can be. At most one number per bucket is collected."""
-        most_buckets = max((version.n_buckets for version in versions), default=1)
-        if keys is None or most_buckets == 1:
-            return [version.path for version in versions]
-        buckets, folders = [row[0] for row in keys.select(self._bucket(most_buckets)).distinct().collect()], set()
-        for path, _, _, n_buckets in versions:
+        return stack(rows, *untouched).select(*columns)
+
+    def _in_buckets_of(self, keys: DataFrame, versions: list[_Version], scans: list[DataFrame]) -> list[DataFrame]:
+        """Each version's scan, narrowed to the files in which these keys can be. One number per bucket is collected."""
+        most_buckets = max(version.n_buckets for version in versions)
+        if most_buckets == 1:
+            return scans
+        buckets, narrowed = keys.select(self._bucket(most_buckets)).distinct().toArrow()[0].to_numpy(), []
+        for version, scan in zip(versions, scans, strict=True):
             # The numbers of buckets are powers of two, so each divides the greatest.
-            own = {join_path(path, f"_bucket={bucket % n_buckets}") for bucket in buckets}
-            folders |= own if n_buckets > 1 else {path}
-        return sorted(folder for folder in folders if exists(self.spark, folder))
+            flags = np.bincount(buckets % version.n_buckets, minlength=version.n_buckets) > 0
+            bucket = "int(split_part(_metadata.file_name, '-', 2))"
+            is_wanted = f"substring(X'{flags.tobytes().hex()}', {bucket} + 1, 1) = X'01'"
+            narrowed.append(scan.where(is_wanted) if version.n_buckets > 1 else scan)
+        return narrowed
 
     def _bucket(self, n_buckets: int) -> Column:
         key = F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(n_buckets))
+        return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
     def _roles(self) -> dict[str, str]:
         return {"key": self.key} | ({"subkey": self.subkey} if self.subkey else {})
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("_cleared IS NULL").drop("_cleared")
+
+
 def _current_versions(spark: SparkSession, folder: str) -> list[_Version]:
     """The versions that no later one stands for, the newest first."""
     versions = []

@@ -13,8 +13,9 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaMember
 
-from firmsift.sources import tables
+from firmsift.sources import files, tables
 from tests.plain import expected_rows
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
@@ -90,6 +91,30 @@ def stopping_at(owner, name: str, when):
         yield
 
 
+@contextmanager
+def counting_calls():
+    """Count the paths about which the library asks a file system, and all calls of methods in the JVM."""
+    calls = Counter()
+
+    def counting(name, function):
+        return lambda *args: calls.update([name]) or function(*args)
+
+    with (
+        mock.patch.object(files, "_locate", counting("file system", files._locate)),
+        mock.patch.object(JavaMember, "__call__", counting("JVM", JavaMember.__call__)),
+    ):
+        yield calls
+
+
+def opened_files(rows) -> list[str]:
+    """The files that the scans of a DataFrame have left after pruning."""
+    leaves, paths = rows._jdf.queryExecution().sparkPlan().collectLeaves(), []
+    for scan in map(leaves.apply, range(leaves.size())):
+        if scan.getClass().getSimpleName() == "FileSourceScanExec":
+            paths += [file.toPath().toString() for split in scan.inputRDD().partitions() for file in split.files()]
+    return paths
+
+
 def plan_of(rows) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
