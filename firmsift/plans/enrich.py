@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from firmsift.operators import enrichment, lookups
 from firmsift.operators.companies import with_key
 from firmsift.operators.joins import lookup_join
+from firmsift.operators.rows import stack
 from firmsift.operators.sheet_columns import ENRICHED_NAMES
 from firmsift.plans.job import JobResult, finish, save, tally
 from firmsift.sources.keyed_table import KeyedTable
+from firmsift.sources.plain_table import PlainTable
 from firmsift.sources.scratch import materialize, scratch_folder
 
 # A save is a Spark job, so the interval should be large enough to keep a cluster busy.
@@ -34,26 +36,40 @@ def enrich_table(
     to the store after every `save_every` codes, so a restart repeats at most one such batch. CSV output keeps the
     order of the input's files. The returned rows carry the struct `enrichment`, with their source and status.
     """
-    report = look_up_missing(rows, lookup_fetches, store, save_every)
+    found = look_up_missing(rows, lookup_fetches, store, save_every)
     attach = _attach_in_order if file_format == "csv" else enrichment.attach_results
-    enriched = materialize(attach(rows, store.read()))
+    enriched = materialize(attach(rows, found.rows))
     added = {display: F.col(f"enrichment.{name}") for name, display in ENRICHED_NAMES.items()}
-    report |= save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
+    report = found.report | save(enriched.withColumns(added).drop("enrichment"), output, "companies", file_format)
     return finish("enrichment", enriched, report)
 
 
 def look_up_missing(
-    rows: DataFrame, lookup_fetches: DataFrame, store: KeyedTable, save_every: int = DEFAULT_SAVE_EVERY
-) -> dict[str, int]:
-    """Add the results for those of the rows' tax codes that the store lacks, and count the codes."""
+    rows: DataFrame,
+    lookup_fetches: DataFrame | Callable[[DataFrame], DataFrame],
+    store: KeyedTable | PlainTable,
+    save_every: int = DEFAULT_SAVE_EVERY,
+    source: str = "lookup",
+) -> JobResult:
+    """Add the results for those of the rows' tax codes that the store lacks, with this `source`, and count the codes.
+
+    Returns one row per code with its result, which is 'pending' if it was never searched. The store is read once, for
+    just these codes. In place of the log, `lookup_fetches` may be a function that gives the fetches of some codes.
+    """
     enrichment.check_save_interval(save_every)
-    codes = with_key(rows, "_key").where("_key IS NOT NULL").selectExpr("_key AS mst").distinct()
-    keys = materialize(codes.join(store.read().selectExpr("mst", "true AS stored"), "mst", "left"))
-    counts = tally(keys, n_distinct="count(*)", n_stored="count(stored)", n_remaining="count_if(stored IS NULL)")
-    remaining = keys.where("stored IS NULL").select("mst")
-    for results in _lookups_in_batches(remaining, counts["n_remaining"], lookup_fetches, save_every):
-        store.replace(enrichment.with_source(results, "lookup"))
-    return counts
+    codes = materialize(with_key(rows, "_key").where("_key IS NOT NULL").selectExpr("_key AS mst").distinct())
+    known = materialize(codes.join(store.read(codes), "mst", "left"))
+    counts = tally(known, n_distinct="count(*)", n_stored="count(source)", n_remaining="count_if(source IS NULL)")
+    if not counts["n_remaining"]:
+        return JobResult(known, counts)
+    remaining, saved = known.where("source IS NULL").select("mst"), []
+    fetches = lookup_fetches if isinstance(lookup_fetches, DataFrame) else lookup_fetches(remaining)
+    for results in _lookups_in_batches(remaining, counts["n_remaining"], fetches, save_every):
+        saved.append(materialize(enrichment.with_source(results, source)))
+        if not saved[-1].isEmpty():
+            store.add(saved[-1])
+    answered = remaining.join(stack(*saved), "mst", "left").fillna({"source": "pending"}).fillna("")
+    return JobResult(known.where("source IS NOT NULL").unionByName(answered), counts)
 
 
 def _attach_in_order(rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -64,8 +80,6 @@ def _attach_in_order(rows: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _lookups_in_batches(keys: DataFrame, n_keys: int, fetches: DataFrame, save_every: int) -> Iterator[DataFrame]:
-    if n_keys == 0:
-        return
     if n_keys <= save_every:
         yield lookups.lookup_results(fetches, keys)
         return

@@ -10,17 +10,18 @@ from firmsift.plans.job import JobResult, finish, tally
 from firmsift.plans.store import retry_lookups, upsert_checkpoints
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
-from firmsift.sources.sinks import read_table, write_table
+from firmsift.sources.plain_table import PlainTable
 
 
 def publish_rows(rows: DataFrame, path: str, file_format: str = "parquet") -> JobResult:
-    """Replace the table at `path`, and read it back. The report names the folder of `files`, which any tool can open.
+    """Make `path` itself hold just these rows, as files that any tool can open, and read them back.
 
     Given `KeyedTable.read()`, this publishes the store, the per-page output or a stream's output.
     """
-    files = write_table(rows, path, file_format)
-    published = read_table(rows.sparkSession, files, rows.schema, file_format)
-    return finish("publication", published, {"files": files, "n_rows": published.count()})
+    table = PlainTable(rows.sparkSession, path, rows.schema, file_format)
+    table.overwrite(rows)
+    published = table.read()
+    return finish("publication", published, {"files": path, "n_rows": published.count()})
 
 
 def refresh_and_publish_store(
@@ -40,7 +41,7 @@ def refresh_and_publish_store(
     report = {
         "checkpoints": upsert_checkpoints(store, checkpoint_files, output).report,
         "retries": retry_lookups(store, lookup_fetches).report,
-        "lookups": look_up_missing(company_rows, lookup_fetches, store),
+        "lookups": look_up_missing(company_rows, lookup_fetches, store).report,
     }
     store.compact(keep_superseded)
     published = publish_rows(store.read().drop("source"), join_path(output, "results"), file_format)
@@ -52,9 +53,9 @@ def build_profiles(
     company_rows: DataFrame, lookup_fetches: DataFrame, portal_fetches: DataFrame, store: KeyedTable, path: str
 ) -> JobResult:
     """Replace the table at `path` by one profile per company. Codes that the store lacks are looked up first."""
-    look_up_missing(company_rows, lookup_fetches, store)
+    results = look_up_missing(company_rows, lookup_fetches, store).rows
     master = companies.master_records(company_rows, ["ten_tieng_viet", "dia_chi"])
-    rows = profiles.company_profiles(master, store.read(), portal.capital_lookup(portal_fetches))
+    rows = profiles.company_profiles(master, results, portal.capital_lookup(portal_fetches))
     published = publish_rows(rows, path)
     counts = tally(
         published.rows,

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from firmsift.operators import checkpoints, enrichment
 from firmsift.operators.lookups import RESULT_COLUMNS
 from firmsift.plans.job import JobResult, finish, save, side_by_side, tally
-from firmsift.sources.files import read_text_files
+from firmsift.sources.files import exists, join_path, read_text_files
 from firmsift.sources.keyed_table import KeyedTable
+from firmsift.sources.plain_table import NOTE, PlainTable
 from firmsift.sources.scratch import materialize
 from firmsift.sources.versions import latest_version, write_version
 
@@ -26,12 +27,24 @@ def open_store(spark: SparkSession, path: str, start_from: DataFrame | None = No
 
     Each entry keeps its `source`, so a run that is restarted reports the same as one that never stopped.
     """
+    if exists(spark, join_path(path, NOTE)):
+        raise ValueError(f"{path} holds a plain table; start a new store from it instead")
     store = KeyedTable(spark, path, "mst", _STORE_SCHEMA)
     if start_from is not None and not store.exists():
         store.replace(enrichment.with_source(start_from, "store"))
     return store
 
 
+def open_plain_store(spark: SparkSession, path: str, start_from: DataFrame | None = None) -> PlainTable:
+    """Like `open_store`, for jobs that only ever add codes: plain files that hold each entry once, and no old saves."""
+    if latest_version(spark, path):
+        raise ValueError(f"{path} holds a keyed table; publish it and start a new store from that instead")
+    store = PlainTable(spark, path, _STORE_SCHEMA, key="mst")
+    if start_from is not None and not store.n_saves():
+        store.overwrite(enrichment.with_source(start_from, "store"))
+    return store
+
+
 def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Each folder's JSON files or latest exported checkpoint, with the columns of the `checkpoint_files` table."""
     current = [latest_version(spark, folder) or folder for folder in folders]

@@ -6,8 +6,9 @@ import operator
 
 from pyspark.sql import DataFrame
 
-from firmsift.operators import companies, enrichment, lookups, sheets
+from firmsift.operators import enrichment, lookups, sheets
 from firmsift.operators.sheet_columns import EXPORT_COLUMNS, text_schema
+from firmsift.plans.enrich import look_up_missing
 from firmsift.plans.job import side_by_side
 from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
@@ -49,16 +50,16 @@ def follow_merge(file_stream: DataFrame, output: str, every: str | None = None)
 def follow_enrichment(
     row_stream: DataFrame, lookup_fetches: DataFrame, output: str, store: KeyedTable, every: str | None = None
 ) -> KeyedTable:
-    """Keep `output/companies`, each arriving row once with its result, and add each new code's result to the store."""
+    """Keep `output/companies`, each arriving row once with its result, and add each new code's result to the store.
+
+    A batch reads the store once, and only the buckets of its own codes. One that finds no new result saves nothing.
+    """
     enriched = KeyedTable(row_stream.sparkSession, join_path(output, "companies"), "row_id", _ENRICHED_SCHEMA)
     log = KeyedLog(lookup_fetches, "mst", lookups.deciding_fetches)
 
     def handle(rows: DataFrame) -> None:
-        keys = materialize(companies.distinct_keys(rows).select("mst"))
-        new_keys = materialize(keys.join(store.read(keys), "mst", "left_anti"))
-        if not new_keys.isEmpty():
-            store.replace(enrichment.with_source(lookups.lookup_results(log.rows(new_keys), new_keys), "lookup"))
-        enriched.replace(enrichment.attach_results(rows, store.read(keys)).select(*rows.columns, "enrichment.*"))
+        results = look_up_missing(rows, log.rows, store).rows
+        enriched.replace(enrichment.attach_results(rows, results).select(*rows.columns, "enrichment.*"))
 
     run_stream(row_stream, output, handle, every)
     return enriched

@@ -33,7 +33,10 @@ def follow_page_export(
     with_sheets: bool = False,
     every: str | None = None,
 ) -> PageOutputs:
-    """Redo a page's output whenever its accepted fetch changes. Rejected fetches go to `output/rejected_fetches`."""
+    """Redo a page's output whenever its accepted fetch changes. Rejected fetches go to `output/rejected_fetches`.
+
+    A batch makes two keyed reads: the ledger for its pages, and the detail log for the companies that those want.
+    """
     spark = listing_stream.sparkSession
     outputs = PageOutputs(spark, output, with_sheets)
     rejected = KeyedTable(spark, join_path(output, "rejected_fetches"), "fetch_id", _REJECTED_SCHEMA)
@@ -41,7 +44,8 @@ def follow_page_export(
 
     def redo(pages: DataFrame) -> None:
         if not pages.isEmpty():
-            outputs.redo(pages, log.rows(listings.explode_entries(pages).select("detail_url").distinct()), directory)
+            wanted = materialize(completion.page_candidates(pages, directory).select("detail_url").distinct())
+            outputs.redo(pages, log.rows(wanted), directory)
 
     def handle(fetches: DataFrame) -> None:
         read = materialize(listings.read_listing_pages(spread(fetches), directory).drop("totals"))

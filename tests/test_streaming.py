@@ -1,6 +1,8 @@
 """The streaming jobs end the same however their input is cut into batches, and when a batch is interrupted."""
 
 from collections import namedtuple
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from firmsift.sources.scratch import materialize
 from firmsift.streaming import companies, crawl, exports
 from firmsift.streaming.runner import KeyedLog
 from tests.made_up import HEADING, card, company_url, detail_fetch, listing_fetch, page_file
-from tests.support import TABLES, assert_same_rows, frame, stopping_at, to_arrow
+from tests.support import TABLES, assert_same_rows, counting_calls, frame, opened_files, stopping_at, to_arrow
 
 Feed = namedtuple("Feed", "deliver stream output")
 
@@ -170,8 +172,50 @@ def test_a_batch_of_one_row_reads_only_its_own_keys_and_buckets(feed, monkeypatc
 
     assert read(follow()).count() == 300
     assert sum(rows.count() for rows in reads) == 1
-    folders = [{file.split("/")[-2] for file in rows.inputFiles()} for rows in reads]
-    assert any(folders) and all(len(names) <= 1 and all("_bucket=" in name for name in names) for names in folders)
+    opened = [opened_files(rows) for rows in reads]
+    assert any(opened) and all(len(paths) <= 1 and all("-full-by" in path for path in paths) for paths in opened)
+
+
+@pytest.fixture
+def keyed_reads(monkeypatch):
+    """For each read of a keyed table: the table, how many buckets it has, and the file system calls that it took."""
+    read, reads = KeyedTable.read, []
+
+    def recording(table, keys):
+        with counting_calls() as calls:
+            rows = read(table, keys)
+        folder = Path(urlparse(table.path).path)
+        n_buckets = max((int(path.name.split("-by")[1]) for path in folder.glob("*-by*")), default=1)
+        reads.append((folder.name.split("-")[0], n_buckets, calls["file system"]))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    return reads
+
+
+def test_an_enrichment_batch_reads_the_store_once(spark, feed, hostile, keyed_reads, monkeypatch):
+    fetches, stored = hostile.read(spark, "lookup_fetches", "lookup_store")
+    with monkeypatch.context() as small:
+        small.setattr("firmsift.sources.keyed_table.BUCKET_BYTES", 100)
+        store = open_store(spark, f"{feed.output}/store", stored)
+    for _ in range(2):
+        feed.deliver("company_rows", hostile.tables["company_rows"])
+    companies.follow_enrichment(feed.stream("company_rows"), fetches, feed.output, store)
+    assert keyed_reads == [("store", 32, 2), ("store", 32, 3), ("log", 1, 2)]
+    assert len(list(Path(store.path).glob("*-changes"))) == 1
+
+
+def test_a_page_batch_makes_two_keyed_reads_of_two_calls_each(spark, feed, keyed_reads, monkeypatch):
+    monkeypatch.setattr("firmsift.sources.keyed_table.BUCKET_BYTES", 400)
+    details = [detail_fetch(n, n, "Ngày cấp: 01/02/2026".encode()) for n in range(300)]
+    for minute in range(2):
+        pages = [listing_fetch(60 * minute + n, n + 1, zone_page(range(5 * n, 5 * n + 5)), minute) for n in range(60)]
+        feed.deliver("listing_fetches", pages)
+    exports.follow_page_export(feed.stream("listing_fetches"), frame(spark, "detail_fetches", details), feed.output)
+    assert [(name, n_buckets >= 8, n_calls) for name, n_buckets, n_calls in keyed_reads] == [
+        ("ledger", True, 2),
+        ("log", True, 2),
+    ]
 
 
 def test_later_batches_read_a_snapshot_of_the_static_log(spark, hostile):
