@@ -6,17 +6,19 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.operators import pacing
+from firmsift.operators import completion, listings, pacing
 from firmsift.operators.enrichment import FAILED_STATUS
-from firmsift.plans import delivery, merge, publish, refilter, snapshots, store
+from firmsift.plans import catalogues, delivery, merge, publish, refilter, snapshots, store
 from firmsift.plans.enrich import DEFAULT_SAVE_EVERY, enrich_table
 from firmsift.plans.month_export import export_month
 from firmsift.plans.page_export import export_pages
+from firmsift.plans.refresh import redeliver
 from firmsift.plans.workflow import run_workflow
 from firmsift.queries import QUERIES
 from firmsift.session import build_session
@@ -41,6 +43,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--report": {"help": "folder for the tables of outcomes (default: _report in the folder)"},
     "--store": {"required": True, "help": "folder of the working store of lookup results; made if absent"},
     "--start-from": {"help": "Parquet table of results with which a new store starts"},
+    "--cutoff": {"type": datetime.fromisoformat, "help": "use only fetches before this time, in UTC unless it says"},
+    "--changes": {"help": "folder for each run's changes (default: the output's path with _changes added)"},
     "--source-dirs": {"nargs": "+", "help": "run folders to use (default: all)"},
     "--month": {"default": DEFAULT_DIRECTORY.month, "help": "MM/YYYY (default: %(default)s)"},
     "--site-root": {"default": DEFAULT_DIRECTORY.site_root, "help": "the directory's URL (default: %(default)s)"},
@@ -102,8 +106,11 @@ def _pages(args: Namespace) -> PageRange:
 
 
 def _store(spark: SparkSession, args: Namespace) -> KeyedTable:
-    results = read_table(spark, args.start_from, tables.LOOKUP_STORE.schema) if args.start_from else None
-    return store.open_store(spark, args.store, results)
+    return store.open_store(spark, args.store, _first_results(spark, args))
+
+
+def _first_results(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return read_table(spark, args.start_from, tables.LOOKUP_STORE.schema) if args.start_from else None
 
 
 def _fetch_logs(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -163,6 +170,38 @@ def _workflow(spark: SparkSession, args: Namespace) -> Report:
     return run_workflow(*logs, args.output, _store(spark, args), _directory(args), _pages(args), args.save_every).report
 
 
+@_command("deliver", "--data", "--output", *_STORE, "--cutoff", "--changes", *_DIRECTORY, *_PAGES, "--format")
+def _deliver(spark: SparkSession, args: Namespace) -> Report:
+    """Deliver the month's enriched companies at the same path as last time, and list what has changed since."""
+    logs = *_fetch_logs(spark, args), tables.LOOKUP_FETCHES.read(spark, args.data)
+    results = store.open_plain_store(spark, args.store, _first_results(spark, args))
+    settings = args.cutoff, _directory(args), _pages(args), args.format, args.changes
+    return redeliver(*logs, args.output, results, *settings).report
+
+
+@_command("displaced", "--data", "--output", *_DIRECTORY, "--format")
+def _displaced(spark: SparkSession, args: Namespace) -> Report:
+    """Recover the companies that dropped off the accepted pages because the list shifted."""
+    listing_fetches, detail_fetches = _fetch_logs(spark, args)
+    listing_pages = listings.read_listing_pages(listing_fetches, _directory(args))
+    lost = completion.recover_displaced(listing_pages, detail_fetches, _directory(args))
+    return {"companies": write_table(lost, args.output, args.format)}
+
+
+@_command("zones", "--data", "--output", "--zone-pattern")
+def _zones(spark: SparkSession, args: Namespace) -> Report:
+    """Write the directory of named industrial zones with their companies."""
+    rows = tables.COMPANY_ROWS.read(spark, args.data)
+    return catalogues.build_zone_directory(rows, args.output, args.zone_pattern).report
+
+
+@_command("industries", "--data", *_STORE, "--output")
+def _industries(spark: SparkSession, args: Namespace) -> Report:
+    """Write one row per company and registered industry, and the catalogue of industry codes."""
+    inputs = (table.read(spark, args.data) for table in (tables.COMPANY_ROWS, tables.LOOKUP_FETCHES))
+    return catalogues.build_industry_tables(*inputs, _store(spark, args), args.output).report
+
+
 @_command("sheet", "--input", "--input-format", "--output")
 def _sheet(spark: SparkSession, args: Namespace) -> Report:
     """Write a company table as sorted CSV files with the eleven display columns."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmsift.functions import elements
-from firmsift.functions.expressions import ColumnOrName, constant, head, let, record
+from firmsift.functions.expressions import ColumnOrName, constant, group_items, head, let, record
 from firmsift.functions.text import SPACE, matches, normalize_space, or_empty
 
 _MAIN_INDUSTRY_LABEL = f"(?iu)Ngành{SPACE}++nghề{SPACE}++chính"
@@ -51,6 +51,19 @@ def industry_codes(formatted: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(or_empty(formatted), F.lit(r"(?:\A|; )([0-9]+) - "), 1))
 
 
+def industry_entries(formatted: ColumnOrName) -> Column:
+    """The `code` and raw `name` of each code's first entry in a formatted list, in the list's order."""
+
+    def entry(piece: Column, place: Column) -> Column:
+        code, name = (F.regexp_extract(piece, r"(?s)\A([0-9]+) - (.*)", group) for group in (1, 2))
+        return record(code=code, place=place, name=name)
+
+    entries = F.transform(F.split(or_empty(formatted), "; (?=[0-9]+ - )"), entry)
+    by_code = group_items(F.filter(entries, lambda found: found["code"] != ""), "code")
+    firsts = F.transform(by_code, lambda same: record(place=head(same)["place"], entry=head(same).dropFields("place")))
+    return F.sort_array(firsts)["entry"]
+
+
 def _beside_label() -> Column:
     """What the first text with the label offers: the element after its parent, or else its own text after a colon."""
 

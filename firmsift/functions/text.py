@@ -14,6 +14,7 @@ _SPACE_IN_LINE = r"[\t\p{Zs}]"
 _LINE_BREAK = r"[\v\x1c-\x1e]"
 # Anything but the Latin letters, precomposed ones included, and the signs among them.
 _MAY_NEED_COMPOSING = r"[^\x00-\u02ff\u1e00-\u1eff]"
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -51,7 +52,7 @@ def compose_accents(text: ColumnOrName) -> Column:
     Spark has no function for it but ships ICU, so the work stays in the JVM. Spark allows such a call in a
     projection or filter, not as the argument of an aggregate: add it as a column first.
     """
-    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    composed = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
     return F.when(matches(text, _MAY_NEED_COMPOSING), composed).otherwise(or_empty(text))
 
 
@@ -65,6 +66,12 @@ def comparable(text: ColumnOrName) -> Column:
     return F.lower(clean_text(text))
 
 
+def without_accents(text: ColumnOrName) -> Column:
+    """Lower case without the combining marks U+0300 to U+036F of form NFD, and with 'd' for 'đ'; '' for null."""
+    apart = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), F.lower(or_empty(text)), F.lit(False))
+    return _replace(F.regexp_replace(apart, r"[\u0300-\u036f]+", ""), "đ", "d")
+
+
 def split_lines(text: ColumnOrName) -> Column:
     """The space-normalized, non-empty lines of a text."""
     lines = F.split(_collapse(text, _SPACE_IN_LINE), _LINE_BREAK)

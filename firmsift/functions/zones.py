@@ -1,11 +1,12 @@
-"""Whether an address lies in an industrial zone."""
+"""Whether an address lies in an industrial zone, and which zone it names."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from firmsift.functions.expressions import ColumnOrName
-from firmsift.functions.text import comparable, has_text, matches
+from firmsift.functions.expressions import ColumnOrName, constant, record
+from firmsift.functions.text import comparable, has_text, matches, or_empty, remove_space
 
 # Names of industrial, export-processing, economic and technology zones, with or without accents.
 ZONE_PHRASES = {
@@ -24,12 +25,22 @@ ZONE_WORDS = {
     "khu_cn": r"khu\s*cn",
     "industrial_park": r"industrial\s*park",
 }
+# The kinds of zone, with the unaccented words that stand before a zone's name.
+ZONE_MARKERS = {
+    "kcn": ("khu cong nghiep", "khu cn", "kcn", "industrial park"),
+    "ccn": ("cum cong nghiep", "ccn"),
+    "kcx": ("khu che xuat", "kcx"),
+    "kkt": ("khu kinh te",),
+    "kcnc": ("khu cong nghe cao", "khu cong nghe", "kcnc"),
+}
+_AROUND_NAMES = " ().:-"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def whole_word(pattern: str) -> str:
     r"""The pattern where it touches no letter, digit or underscore. What \b means depends on the Java version."""
     # Looking ahead for the word first spares the costlier letter test at nearly every position.
-    return rf"(?=(?:{pattern})(?![\p{{L}}\p{{N}}_]))(?<![\p{{L}}\p{{N}}_])"
+    return f"(?=(?:{pattern})(?!{_WORD_CHARACTER}))(?<!{_WORD_CHARACTER})"
 
 
 ZONE_KEYWORDS = ZONE_PHRASES | {name: whole_word(pattern) for name, pattern in ZONE_WORDS.items()}
@@ -39,3 +50,20 @@ ZONE_PATTERN = "|".join([*ZONE_PHRASES.values(), whole_word("|".join(ZONE_WORDS.
 def is_zone_address(address: ColumnOrName, pattern: str = ZONE_PATTERN) -> Column:
     """Whether the pattern occurs in the composed, space-normalized, lower-cased address; false if blank."""
     return has_text(address) & matches(comparable(address), pattern)
+
+
+def named_zone(address: ColumnOrName) -> Column:
+    """The `province`, `zone_kind` and `zone_name` in an address `without_accents`; '' for what it lacks.
+
+    The province follows the last comma. The leftmost marker, and there the longest, gives the kind; it counts as a
+    whole word, with or without its spaces. The name runs from there to the next comma.
+    """
+    kinds = {marker: kind for kind, markers in ZONE_MARKERS.items() for marker in markers}
+    markers = "|".join(sorted(kinds, key=len, reverse=True)).replace(" ", " ?")
+    pattern = f"(?<!{_WORD_CHARACTER})({markers})(?!{_WORD_CHARACTER})([^,]*)"
+    by_letters = constant({marker.replace(" ", ""): kind for marker, kind in kinds.items()}, "map<string, string>")
+    return record(
+        province=F.trim(F.regexp_extract(address, r",([^,]*+)\z", 1)),
+        zone_kind=or_empty(F.try_element_at(by_letters, remove_space(F.regexp_extract(address, pattern, 1)))),
+        zone_name=F.btrim(F.regexp_extract(address, pattern, 2), F.lit(_AROUND_NAMES)),
+    )

@@ -104,6 +104,18 @@ def prefilter_misses(
     )
 
 
+def recover_displaced(
+    listing_pages: DataFrame, detail_fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY
+) -> DataFrame:
+    """The `displaced_entries`, completed; `exportable` tells whether the month export would have taken them."""
+    lost = materialize(listings.prefilter(listings.displaced_entries(listing_pages), directory))
+    return complete(lost, KeyFilter(lost, "detail_url").narrow(detail_fetches), directory).selectExpr(
+        *("detail_url", "listing_page", "last_seen_at", "n_sightings"),
+        *("ten_tieng_viet", "ma_so_thue", "dia_chi", "ngay_cap", "ghi_chu"),
+        "needs_detail AND in_month IS TRUE AS exportable",
+    )
+
+
 def conflicts(completed: DataFrame) -> DataFrame:
     """One row per company and field on which listing and detail page differ by more than spelling conventions."""
     pairs = ", ".join(f"'{name}', {name}_listing, {name}" for name in ("ten_tieng_viet", "dia_chi", "ma_so_thue"))

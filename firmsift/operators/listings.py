@@ -120,6 +120,21 @@ def read_companies(fetches: DataFrame, directory: Directory = DEFAULT_DIRECTORY)
     return listed_companies(accepted_pages(pages), directory)
 
 
+def displaced_entries(listing_pages: DataFrame) -> DataFrame:
+    """The companies that a valid fetch showed but no accepted fetch does, as they were last seen.
+
+    The list shifts while it is crawled, so a company can leave a page that is reloaded for one that is not.
+    """
+    read = materialize(listing_pages.select("page_no", *ACCEPTANCE_RANK, "entries"))
+    sightings = explode_entries(once_per_fetch(read.where("valid")), *NEWEST_FETCH)
+    values = F.struct(F.col("page_no").alias("listing_page"), F.col("fetched_at").alias("last_seen_at"), *ENTRY_VALUES)
+    seen = sightings.groupBy("detail_url").agg(
+        F.max_by(values, F.struct(*NEWEST_FETCH)).alias("last"), F.expr("count(*) AS n_sightings")
+    )
+    listed = explode_entries(accepted_pages(read)).select("detail_url").distinct()
+    return seen.join(listed, "detail_url", "left_anti").select("detail_url", "last.*", "n_sightings")
+
+
 def page_gaps(
     listing_pages: DataFrame, directory: Directory = DEFAULT_DIRECTORY, pages: PageRange = ALL_PAGES
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators import companies, groups, market, similarity
-from firmsift.plans import models, snapshots
+from firmsift.plans import catalogues, models, snapshots
 from firmsift.sources.scratch import scratch_folder
 from firmsift.sources.tables import COMPANY_ROWS, LOOKUP_STORE
 
@@ -21,6 +21,11 @@ def zone_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.keyword_hits(COMPANY_ROWS.read(spark, data_dir))
 
 
+def zone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone company with the province, kind and name of the zone in its address, and that zone's size."""
+    return catalogues.build_zone_directory(COMPANY_ROWS.read(spark, data_dir), scratch_folder(spark, "zones")).rows
+
+
 def normalize_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, addresses and tax codes cleaned so that they can be compared and joined."""
     return companies.normalized(COMPANY_ROWS.read(spark, data_dir))

@@ -71,6 +71,12 @@ def prefilter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return completion.prefilter_misses(_listed(spark, data_dir), _by_url(spark, data_dir))
 
 
+def displaced_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that the exports lose because the list shifted before their page was loaded again."""
+    listing_pages = listings.read_listing_pages(LISTING_FETCHES.read_spread(spark, data_dir))
+    return completion.recover_displaced(listing_pages, _by_url(spark, data_dir))
+
+
 def listing_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a company's card in the list and its own page disagree on name, address or tax code."""
     return completion.conflicts(completion.complete(_listed(spark, data_dir), _by_url(spark, data_dir)))

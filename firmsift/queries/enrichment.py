@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmsift.operators import checkpoints, companies, enrichment
 from firmsift.operators.numbering import number_rows
-from firmsift.plans import publish, store
+from firmsift.plans import catalogues, publish, store
 from firmsift.plans.enrich import enrich_table
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import scratch_folder
@@ -84,5 +84,12 @@ def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.build_profiles(*inputs, _working_store(spark, data_dir), scratch_folder(spark, "profiles")).rows
 
 
+def company_industry_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per company and registered industry, with the code's usual name and whether it is the main industry."""
+    inputs = COMPANY_ROWS.read(spark, data_dir), LOOKUP_FETCHES.read_spread(spark, data_dir, "mst")
+    output = scratch_folder(spark, "industries")
+    return catalogues.build_industry_tables(*inputs, _working_store(spark, data_dir), output).rows
+
+
 def _working_store(spark: SparkSession, data_dir: str) -> KeyedTable:
     return store.open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.operators import accounting, completion, listings, pacing
+from firmsift.operators import accounting, completion, enrichment, listings, pacing
 from firmsift.plans import delivery
 from firmsift.plans.month_export import export_month, month_stages
 from firmsift.plans.page_export import export_pages
-from firmsift.plans.store import open_store
+from firmsift.plans.refresh import redeliver, saving_run
+from firmsift.plans.store import open_plain_store, open_store
 from firmsift.plans.workflow import run_workflow
 from firmsift.sources.scratch import materialize, scratch_folder
 from firmsift.sources.tables import COMPANY_ROWS, DETAIL_FETCHES, LISTING_FETCHES, LOOKUP_FETCHES, LOOKUP_STORE
 
+# The month is first delivered a week after its end, while the crawl is still running.
+FIRST_DELIVERY = datetime(2026, 3, 8, tzinfo=UTC)
+
 
 def month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted table of the month's new companies that may lie in industrial zones."""
@@ -31,6 +37,16 @@ def crawl_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_workflow(*_fetch_logs(spark, data_dir), lookup_fetches, scratch_folder(spark, "workflow"), store).rows
 
 
+def refresh_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between the month's first enriched delivery and its latest, and which run looked each company up."""
+    store = open_plain_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))
+    logs = *_fetch_logs(spark, data_dir), LOOKUP_FETCHES.read_spread(spark, data_dir, "mst")
+    output = scratch_folder(spark, "delivery")
+    redeliver(*logs, output, store, FIRST_DELIVERY)
+    enriched = enrichment.attach_results(redeliver(*logs, output, store).rows, store.read())
+    return enriched.withColumn("looked_up_in", saving_run("enrichment.source")).drop("enrichment")
+
+
 def export_company_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table written as sorted CSV files and read back from them."""
     folder = scratch_folder(spark, "company-sheet")

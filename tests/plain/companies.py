@@ -1,12 +1,20 @@
 """The merged company table."""
 
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import date
 
 from tests.plain.text import MONTH, ZONE_KEYWORDS, clean, fold, grouped, in_zone, key_of, squeeze, zone_keywords
 
 CLEANED = ["ten_tieng_viet", "ten_tieng_anh", "dia_chi", "nguoi_dai_dien"]
+MARKERS = {
+    "kcn": ["khu cong nghiep", "khu cn", "kcn", "industrial park"],
+    "ccn": ["cum cong nghiep", "ccn"],
+    "kcx": ["khu che xuat", "kcx"],
+    "kkt": ["khu kinh te"],
+    "kcnc": ["khu cong nghe cao", "khu cong nghe", "kcnc"],
+}
 
 
 def rows_by_key(tables):
@@ -150,3 +158,20 @@ def match_uncoded_companies(tables):
         if ours and not key_of(row["ma_so_thue"]):
             scores = ((key, len(ours & theirs) / len(ours | theirs)) for key, theirs in coded.items())
             yield from ((row["row_id"], key, score) for key, score in scores if score >= 0.85)
+
+
+def zone_of(address):
+    folded = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", address.lower())).replace("đ", "d")
+    hits = [
+        (found.start(), -found.end(), kind, folded[found.end() :].split(",")[0].strip(" ().:-"))
+        for kind, markers in MARKERS.items()
+        for marker in markers
+        if (found := re.search(rf"\b{marker.replace(' ', ' ?')}\b", folded))
+    ]
+    return folded.split(",")[-1].strip(" ") * ("," in folded), *min(hits, default=(0, 0, "", ""))[2:]
+
+
+def zone_directory(tables):
+    records = [(key, latest(rows, CLEANED[0]), latest(rows, "dia_chi")) for key, rows in rows_by_key(tables).items()]
+    zones = grouped([record for record in records if in_zone(record[2])], lambda record: zone_of(record[2]))
+    return [(*record, *zone, len(members)) for zone, members in zones.items() for record in members]

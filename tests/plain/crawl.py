@@ -352,3 +352,14 @@ def request_pacing_audit(tables):
         measured = [(gap, request[3]) for request, gap in paced if gap is not None]
         hasty = [throttled for gap, throttled in measured if gap < 5]
         yield hour, len(paced), len(hasty), sum(hasty), max(measured)[0] if measured else None
+
+
+def displaced_companies(tables):
+    listed = {entry.url for entry in accepted_entries(tables)}
+    valid = [fetch for fetch in loaded(tables["listing_fetches"]) if check(fetch)[2]]
+    sightings = [fetch | {"entry": entry} for fetch in valid for entry in entries_of(fetch) if entry.url not in listed]
+    for url, seen in grouped(sightings, lambda sighting: sighting["entry"].url).items():
+        last = newest(seen)
+        [c] = completed(tables, [last["entry"]])
+        values = c.name, c.ma_so_thue, c.dia_chi, c.ngay_cap, c.note
+        yield url, c.page, last["fetched_at"], len(seen), *values, wanted(last["entry"]) and bool(c.in_month)

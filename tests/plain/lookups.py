@@ -2,10 +2,23 @@
 
 import json
 import re
+from datetime import UTC, datetime
 
 from tests.plain.companies import latest, rows_by_key
-from tests.plain.crawl import page_batch_export
-from tests.plain.text import WHITE_SPACE, WS, fold, grouped, key_of, labelled_value, loaded, newest, numbered, squeeze
+from tests.plain.crawl import month_export, page_batch_export
+from tests.plain.text import (
+    WHITE_SPACE,
+    WS,
+    clean,
+    fold,
+    grouped,
+    key_of,
+    labelled_value,
+    loaded,
+    newest,
+    numbered,
+    squeeze,
+)
 from tests.plain.tree import parse
 
 MEMBERS = ("status", "industry", "industry_codes")
@@ -247,3 +260,35 @@ def company_profiles(tables):
         names = latest(rows, "ten_tieng_viet"), latest(rows, "dia_chi")
         chosen = next((offer for offer in offers if offer[0]), ("", "none"))
         yield key, *names, *chosen, codes, capital, amount if number and amount < 2**63 else None
+
+
+def refresh_delivery(tables):
+    store, saved_in, deliveries = stored(tables), {}, []
+    for run, cutoff in enumerate([datetime(2026, 3, 8, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC)], 1):
+        logs = ("listing_fetches", "detail_fetches", "lookup_fetches")
+        seen = {log: [fetch for fetch in tables[log] if fetch["fetched_at"] < cutoff] for log in logs}
+        rows, results = [row[1:] for row in month_export(seen)], looked_up(seen)
+        for key in {key_of(row[2]) for row in rows} & results.keys() - store.keys():
+            store[key], saved_in[key] = results[key], run
+        deliveries.append({row[9]: (*row[:9], row[10], *store.get(key_of(row[2]), [""] * 3)[1:]) for row in rows})
+    first, second = deliveries
+    for url, values in (first | second).items():
+        in_both = "unchanged" if first.get(url) == values else "changed"
+        change = "added" if url not in first else "removed" if url not in second else in_both
+        yield url, change, *values, saved_in.get(key_of(values[2]))
+
+
+def company_industry_tables(tables):
+    results, rows = known(tables), []
+    for key in rows_by_key(tables).keys() & results.keys():
+        names = {}
+        for piece in re.split("; (?=[0-9]+ - )", results[key][3]):
+            if found := re.match("([0-9]+) - ", piece):
+                names.setdefault(found[1], clean(piece[found.end() :]))
+        rows += [(key, code, position, name) for position, (code, name) in enumerate(names.items(), 1)]
+    for same_code in grouped(rows, 1).values():
+        spellings = sorted(row[3] for row in same_code)
+        usual = max(spellings, key=spellings.count)
+        for row in same_code:
+            main = fold(results[row[0]][2])
+            yield *row, usual, len(same_code), main != "" and main in (row[3].lower(), usual.lower())

@@ -21,6 +21,10 @@ COMMANDS = {
     "retry --data DATA --store OUT --start-from DATA/lookup_store.parquet --reopen not_found": "",
     "publish-store --data DATA --store OUT/store --output OUT --keep 0": "results",
     "profiles --data DATA --store OUT/store --output OUT": "",
+    "deliver --data DATA --store OUT/store --output OUT/month --cutoff 2026-03-08": "month",
+    "displaced --data DATA --output OUT": "",
+    "zones --data DATA --output OUT": "zones",
+    "industries --data DATA --store OUT/store --output OUT": "catalogue",
     "pacing --data DATA --output OUT --rate 1": "",
     "refilter DATA --report OUT": "files",
     "query zone_filter --data DATA --output OUT --format csv": "",
@@ -32,6 +36,7 @@ COMMANDS = {
     "follow-frontier --data DATA --output OUT": "queue",
     "follow-health --data DATA --output OUT": "hours",
 }
+AT_A_FIXED_PATH = "publish-store", "profiles", "deliver"
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -61,7 +66,8 @@ def test_each_other_command_writes_its_table(hostile, tmp_path):
     def wrote_its_table(command):
         output = tmp_path / command.split()[0]
         cli.main([word.replace("DATA", hostile.folder).replace("OUT", str(output)) for word in shlex.split(command)])
-        return any((output / COMMANDS[command]).glob("*/_SUCCESS"))
+        finished = "part-*.parquet" if command.startswith(AT_A_FIXED_PATH) else "*/_SUCCESS"
+        return any((output / COMMANDS[command]).glob(finished))
 
     with ThreadPoolExecutor(4) as pool:
         assert dict(zip(COMMANDS, pool.map(wrote_its_table, COMMANDS), strict=True)) == dict.fromkeys(COMMANDS, True)
