@@ -11,12 +11,12 @@ from firmsift.operators.joins import lookup_join
 from firmsift.sources.scratch import materialize
 
 
-def tiles(members: DataFrame, tile_size: int) -> DataFrame:
+def tiles(members: DataFrame, tile_size: int, together: str = "member") -> DataFrame:
     """Arrays of `hosts` and `guests`, such that each host of a `group` is in one row with each member of the group.
 
     `members` has a row for each distinct `member` of a group, with its `weight` and whether it `is_host`. A group whose
     weights add up to more than `tile_size` becomes a grid of tiles of about that weight on either side, which go to
-    different tasks.
+    different tasks. Members that are equal in the expression `together` share their tiles.
     """
     grids = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("is_host"), F.col("weight"))) / tile_size).alias("n_rows"),
@@ -24,7 +24,7 @@ def tiles(members: DataFrame, tile_size: int) -> DataFrame:
         F.count("*").alias("n_members"),
     )
     placed = lookup_join(members, grids.where("n_rows > 0 AND n_members > 1"), "group", "inner")
-    own_row, own_column = "pmod(xxhash64(member), n_rows) AS i", "pmod(xxhash64(member), n_columns) AS j"
+    own_row, own_column = f"pmod(xxhash64({together}), n_rows) AS i", f"pmod(xxhash64({together}), n_columns) AS j"
     as_host = f"transform(sequence(0, n_columns - 1), j -> struct({own_row}, j AS j, true AS hosting))"
     as_guest = f"transform(sequence(0, n_rows - 1), i -> struct(i AS i, {own_column}, false AS hosting))"
     seats = placed.selectExpr("group", "member", f"inline(concat(if(is_host, {as_host}, array()), {as_guest}))")

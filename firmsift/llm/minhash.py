@@ -4,8 +4,10 @@ Equal sets are one node. A bucket is the nodes that agree in one band, and its p
 
 1. Each node is tried against one leader, the most central node of its buckets whose signature it agrees with. That
    settles a group of near copies of any size with one comparison per member.
-2. Buckets that still hold several classes are compared in tiles, leaving out the pairs inside a class. Nodes whose
-   signatures agree then meet block by block, so a set travels once for a whole block of partners.
+2. The nodes of one leader are a family, which shares most buckets. Those that are not like their leader are therefore
+   compared with their family once, and a bucket is left only with its pairs from different families.
+3. Both comparisons are made on signatures, in tiles. Nodes whose signatures agree then meet block by block, so a full
+   set travels once for a whole block of partners.
 """
 
 from __future__ import annotations
@@ -119,27 +121,29 @@ def _tried_against_leaders(candidates: DataFrame, sets: DataFrame, scheme: MinHa
 
 
 def _placed(candidates: DataFrame, tried: DataFrame) -> DataFrame:
-    """Add each node's `class`, whose members are known to be connected, and its `block` among its leader's nodes."""
+    """Add each node's `leader`, its `class` of nodes known to be connected, and its `block` within its family."""
     placed = candidates.join(tried, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    placed = placed.withColumn("side", F.xxhash64("leader", "is_alike"))
     n_blocks = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_MIN_WEIGHT))) / _BLOCK_SHINGLES)
     return staged(
-        lookup_join(placed, placed.groupBy("leader").agg(n_blocks.alias("n_blocks")), "leader").selectExpr(
-            *("node", "n_shingles", "signature", "buckets", "centrality"),
+        lookup_join(placed, placed.groupBy("side").agg(n_blocks.alias("n_blocks")), "side").selectExpr(
+            *("node", "n_shingles", "signature", "buckets", "centrality", "leader"),
             "if(is_alike, leader, node) AS class",
-            "xxhash64(leader, pmod(xxhash64(node), n_blocks)) AS block",
+            "xxhash64(side, pmod(xxhash64(node), n_blocks)) AS block",
         )
     )
 
 
 def _links_between_classes(placed: DataFrame, sets: DataFrame, scheme: MinHashScheme, tile_size: int) -> DataFrame:
     """Links `a`, `b` that connect all the like nodes which share a bucket but not a class."""
-    members = placed.selectExpr("node", "class", "centrality", "explode(buckets) AS group")
-    buckets = members.groupBy("group").agg(
+    in_buckets = placed.selectExpr("node", "leader AS class", "centrality", "explode(buckets) AS group")
+    members = in_buckets.union(placed.select("node", "class", "centrality", F.xxhash64("leader")))
+    groups = members.groupBy("group").agg(
         F.expr("min(class) < max(class) AS is_open"),
         F.expr("max(struct(centrality, class)).class AS main_class"),
         (F.count("*") > tile_size).alias("is_crowded"),
     )
-    members = staged(lookup_join(members, buckets.where("is_open"), "group", "inner"))
+    members = staged(lookup_join(members, groups.where("is_open"), "group", "inner"))
     crowd = members.where("is_crowded").select("node")
     if not crowd.isEmpty():
         loners = _loners(sets.join(crowd, "node", "left_semi"), scheme).withColumn("is_crowded", F.lit(True))
@@ -147,7 +151,7 @@ def _links_between_classes(placed: DataFrame, sets: DataFrame, scheme: MinHashSc
     described = placed.selectExpr("node", "struct(node, class, block, n_shingles, signature) AS member")
     members = members.join(described, "node").selectExpr("group", "member", "class != main_class AS is_host")
 
-    compared = tiles(staged(members).withColumn("weight", F.lit(1)), tile_size).select("hosts", "guests")
+    compared = tiles(staged(members).withColumn("weight", F.lit(1)), tile_size, together="member.block")
     seats = compared.mapInArrow(partial(_seats, scheme), "low bigint, high bigint, node bigint").distinct()
     gathered = F.collect_list(F.struct("node", "shingles")).alias("sets")
     meetings = seats.join(sets, "node").groupBy("low", "high").agg(gathered)
