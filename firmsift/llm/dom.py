@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,6 +39,13 @@ class Element:
     def attributes(self) -> dict[str, str]:
         return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(self.markup))}
 
+    @cached_property
+    def child_tags(self) -> set[str]:
+        return {child.tag for child in self.children if isinstance(child, Element)}
+
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.markup.lower()
+
     def path(self) -> list[Element]:
         """This element and its ancestors, ending with the body."""
         path = [self]
@@ -88,6 +96,24 @@ def build_tree(tokens: Sequence[str]) -> list[Element]:
     return elements
 
 
+def without(elements: Sequence[Element], goes: Callable[[Element], bool]) -> list[Element]:
+    """The body, and the other elements that neither go nor lie in one that does."""
+    kept = {elements[0]: None}
+    for element in elements[1:]:
+        if element.parent in kept and not goes(element):
+            kept[element] = None
+    return list(kept)
+
+
+def holders_of(elements: Sequence[Element], tags: Collection[str]) -> set[Element]:
+    """The elements that have one of these names or hold such an element at any depth."""
+    holders = set()
+    for element in reversed(elements):
+        if element.tag in tags or element in holders:
+            holders |= {element, element.parent}
+    return holders - {None}
+
+
 def _decode(text: str) -> str:
     """Decode character references. Python refuses numbers of thousands of digits, so those are shortened first."""
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text

@@ -4,50 +4,33 @@ An article has many characters per tag and few links. Each element gets a densit
 children's densities; the container with the greatest sum is the article's core. The lowest density on the path from
 there to the body is the threshold that further parts of the article must reach.
 
-Density cannot tell a long notice or comment from an article, so whatever the markup itself declares to be page
-furniture is taken out first, and what it declares to be the main region, an article or a title weighs more.
+Density cannot tell a long notice or comment from an article, so a sum counts less in a box that looks like page
+furniture, and more beside a title. The core and its ancestors stay whatever they are called.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
-from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmsift.functions.markup import tokenize
-from firmsift.llm.dom import BLOCKS, HEADINGS, Element, build_tree
+from firmsift.llm import furniture
+from firmsift.llm.dom import BLOCKS, HEADINGS, Element, build_tree, holders_of, without
 from firmsift.llm.tasks import readable
 
-# Elements, ARIA roles and words of class names or ids that mark what is never part of an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright discussion foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo rail related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Class names that say what an element has or is filed under, not what it is.
-_QUALIFIED_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CONTAINERS = frozenset("article body center div main section td".split())
-_LINK_LISTS = frozenset("div dl ol section table td ul".split())
-_MENU_LINK_SHARE = 0.8
+_LISTS = frozenset("dl ol ul".split())
+_LINK_BOXES = _LISTS | frozenset("div section table td".split())
+# A menu is nearly all links, and they are shorter than the titles of sources.
+_MENU_LINK_SHARE, _MENU_LINK_CHARS = 0.8, 25
 # A further part of the article has at least this share of the core's density and of its sum.
 _MIN_PART_SHARE = 0.5
-# A container's sum counts this many times for each sign that the markup means it as the article.
-_WEIGHT_OF_A_SIGN = 8
+# How many times a container's sum counts within an article or main element, and if it has a title.
+_WEIGHT_IF_MARKED, _WEIGHT_IF_TITLED = 2, 4
 
 
 @dataclass
@@ -84,7 +67,7 @@ def measure(elements: list[Element]) -> dict[Element, Density]:
     for element, own in reversed(densities.items()):
         own.own_chars = sum(len(child.strip()) for child in element.children if isinstance(child, str))
         own.chars += own.own_chars
-        is_link = element.tag == "a" and "href" in element.markup.lower()
+        is_link = element.is_link()
         if is_link:
             own.link_chars = own.chars
         if outer := densities.get(element.parent):
@@ -114,86 +97,36 @@ def _composite(held: Density, page_link_share: float) -> float:
 
 
 def _main_text(elements: list[Element]) -> str:
-    densities = measure(_without_furniture(elements))
-    blocks = (block for part in _article_parts(densities) for block in _blocks(part, densities))
-    return "\n\n".join(blocks)
+    visible = without(elements, furniture.is_never_text)
+    densities, doubts = measure(visible), furniture.doubts(visible)
+    core = _core(densities, doubts)
+    least_density = _MIN_PART_SHARE * densities[core].composite
+    if dropped := furniture.around(core, doubts, visible, lambda box: densities[box].composite >= least_density):
+        densities = measure(without(visible, dropped.__contains__))
+    return "\n\n".join(block for part in _article_parts(core, densities) for block in _blocks(part, densities))
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """The elements that are not furniture and lie in none."""
-
-    @cache
-    def holding(tag: str) -> set[Element]:
-        holders = set()
-        for element in reversed(elements):
-            if element.tag == tag or element in holders:
-                holders |= {element, element.parent}
-        return holders
-
-    @cache
-    def plain_chars() -> dict[Element, int]:
-        return {element: held.chars - held.link_chars for element, held in measure(elements).items()}
-
-    def wraps_article(element: Element) -> bool:
-        """A form or a box with a telling name may lie around the whole page."""
-        if element in holding("main"):
-            return True
-        if holding("article"):
-            return element in holding("article") and (element.tag == "form" or element in holding("h1"))
-        has_story = element in holding("h1") and element in holding("p") and element.tag != "header"
-        return has_story and 2 * plain_chars()[element] > plain_chars()[elements[0]]
-
-    in_article = {elements[0]: False}
-    for element in elements[1:]:
-        if element.parent in in_article and element.tag not in _FURNITURE_TAGS:
-            attributes = element.attributes() if element.markup else {}
-            is_named = element.tag == "form" or _is_named_furniture(element, attributes, in_article[element.parent])
-            if not _is_hidden(attributes) and (not is_named or wraps_article(element)):
-                in_article[element] = in_article[element.parent] or element.tag in ("article", "main")
-    return list(in_article)
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return bool(attributes) and (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role", "").lower() in _FURNITURE_ROLES
-        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    )
-
-
-def _is_named_furniture(element: Element, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether a name gives the element away. An article's own header holds its title, and a heading's id its words."""
-    names = attributes.get("class", "")
-    if "id" in attributes and element.tag not in HEADINGS:
-        names += " " + attributes["id"]
-    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIED_NAME.sub("", names))} if names else set()
-    return not words.isdisjoint(_FURNITURE_WORDS) or (not in_article and "header" in (element.tag, *words))
-
-
-def _core(densities: dict[Element, Density]) -> Element:
+def _core(densities: dict[Element, Density], doubts: dict[Element, float]) -> Element:
     """The container with the greatest sum, weighted by the signs around it and by a title of its own."""
-    containers = [element for element in densities if element.tag in _CONTAINERS]
-    around = {None: frozenset()}
+    doubt, is_marked = {None: 1.0}, {None: False}
     for element in densities:
-        around[element] = around[element.parent] | {element.tag} & {"article", "main"}
-    titled = {element.parent for element in densities if element.tag == "h1"}
-    titled &= {element.parent for element in densities if element.tag == "p"}
+        doubt[element] = min(doubt[element.parent], doubts.get(element, 1.0))
+        is_marked[element] = is_marked[element.parent] or element.tag in ("article", "main")
 
     def weighted_sum(element: Element) -> float:
-        total = densities[element].children_sum
-        if not element.parent:
-            # The boxes of a page are its layout, so the body counts only what lies outside them.
-            boxes = (densities[box] for box in containers if box.parent is element)
-            total -= sum(box.composite for box in boxes if box.tags)
-        return total * _WEIGHT_OF_A_SIGN ** (len(around[element]) + (element in titled))
+        children = [child for child in element.children if child in densities]
+        # The boxes of a page are its layout, so the body counts only what lies outside them.
+        is_layout = (not element.parent and child.tag in _CONTAINERS and densities[child].tags for child in children)
+        apart = (child for child, is_box in zip(children, is_layout) if is_box or child in doubts)
+        total = round(densities[element].children_sum - sum(densities[child].composite for child in apart), 6)
+        is_titled = {"h1", "p"} <= {child.tag for child in children}
+        return total * doubt[element] * _WEIGHT_IF_MARKED ** is_marked[element] * _WEIGHT_IF_TITLED**is_titled
 
-    return max(containers, key=weighted_sum)
+    return max((element for element in densities if element.tag in _CONTAINERS), key=weighted_sum)
 
 
-def _article_parts(densities: dict[Element, Density]) -> list[Element]:
+def _article_parts(core: Element, densities: dict[Element, Density]) -> list[Element]:
     """The subtrees that make up the article, in page order."""
-    core = _core(densities)
     path = core.path()
     threshold = min(densities[element].composite for element in path)
     least_density = max(threshold, _MIN_PART_SHARE * densities[core].composite)
@@ -201,7 +134,7 @@ def _article_parts(densities: dict[Element, Density]) -> list[Element]:
     # Sections are only parts of the article that the markup draws around them.
     core = next((element for element in path if element.tag == "article"), core)
     is_whole = core.tag == "article" or any(getattr(child, "tag", "") == "h1" for child in core.children)
-    is_in_a_box = not is_whole and len(path) > 2
+    is_in_a_box, title = not is_whole and len(path) > 2, _title_before(core, densities)
 
     def belongs(element: Element) -> bool:
         if element is core:
@@ -210,7 +143,7 @@ def _article_parts(densities: dict[Element, Density]) -> list[Element]:
             return False
         if element.parent is core.parent and core.tag != "article":
             is_alike = element.tag == core.tag and (core.tag == "section" or element.markup == core.markup != "")
-            if is_alike or element.tag == "h1" or (is_in_a_box and element.tag in BLOCKS - _CONTAINERS):
+            if is_alike or element is title or (is_in_a_box and element.tag in BLOCKS - _CONTAINERS):
                 return True
         own = densities[element]
         is_dense = element.tag in _CONTAINERS and own.composite >= least_density and own.children_sum >= least_sum
@@ -226,6 +159,17 @@ def _article_parts(densities: dict[Element, Density]) -> list[Element]:
     return parts
 
 
+def _title_before(core: Element, densities: dict[Element, Density]) -> Element | None:
+    """The nearest earlier sibling that is a title, or holds one and is no part of the page's own layout."""
+    if not core.parent:
+        return None
+    titled, siblings = holders_of(list(densities), {"h1"}), core.parent.children
+    for sibling in reversed(siblings[: siblings.index(core)]):
+        if sibling in titled and (sibling.tag == "h1" or core.parent.parent or furniture.names_an_article(sibling)):
+            return sibling
+    return None
+
+
 def _blocks(part: Element, densities: dict[Element, Density]) -> list[str]:
     """The texts of a subtree's blocks, without the furniture and the lists of links in it."""
     blocks, waiting, after_break = [[]], [part], False
@@ -249,5 +193,10 @@ def _blocks(part: Element, densities: dict[Element, Density]) -> list[str]:
 
 
 def _is_menu(element: Element, held: Density) -> bool:
-    is_list = element.tag in _LINK_LISTS and held.link_tags > 1
-    return is_list and held.link_chars > _MENU_LINK_SHARE * (held.chars - held.link_tags)
+    """Whether a box is all short links. A list right among paragraphs or under a heading is the author's own."""
+    if element.tag not in _LINK_BOXES or held.link_tags < 2 or held.link_chars > _MENU_LINK_CHARS * held.link_tags:
+        return False
+    if held.link_chars <= _MENU_LINK_SHARE * (held.chars - held.link_tags):
+        return False
+    flow = element.parent if element.tag in _LISTS else element
+    return flow.child_tags.isdisjoint(HEADINGS | {"p"} if element.tag in _LISTS else HEADINGS)

@@ -1,19 +1,24 @@
 """Main-text extraction on the sample and on made-up pages of many layouts."""
 
 import html
+import math
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmsift.llm import queries
-from firmsift.llm.main_text import extract_main_text
+from firmsift.llm.dom import build_tree
+from firmsift.llm.main_text import extract_main_text, measure
 from tests.llm.plain import prose
 from tests.llm.support import with_clashing_columns
 
 A, B, C, D = (prose(seed, 40) for seed in range(4))
 NOISE = prose(9, 25)
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
-STORY = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>"
+BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 REMARKS = "".join(f'<div><a href="/u{seed}">user {seed}</a><p>{prose(seed, 30)}</p></div>' for seed in range(20, 26))
 
 # Each page with the blocks of its article.
@@ -57,6 +62,27 @@ PAGES = {
         f"<ul><li>{A}<li>one<ul><li>two</ul></ul><blockquote>1 < 2</blockquote><pre>x\n  y</pre>tail<p><a href=/y>link",
         ["ab c &lt; éA…", A, "one", "two", "1 < 2", "x y", "tail", "link"],
     ),
+    "open for comments": (f'<div>{NOISE}</div><div class="post comments-open"><h2>T</h2>{BODY}</div>', ["T", A, B, C]),
+    "filed under social": (f'<article class="story section-social"><h2>T</h2>{BODY}</article>', ["T", A, B, C]),
+    "named like furniture": (f"<div>{LINKS}</div><div class=promo><h2>T</h2>{BODY}</div>", ["T", A, B, C]),
+    "page builder": (
+        f"<div><h1>Title</h1><div class=widget-box>{BODY}</div><div class=widget-box><p>{D}</div>",
+        ["Title", A, B, C, D],
+    ),
+    "own sections and spans": (
+        f"<article>{STORY}<section id=discussion><p>A <span class='side-effect ad'>mild</span> rash.</section>"
+        "<div class=social>Follow us</div></article>",
+        ["Title", A, B, C, "A mild rash."],
+    ),
+    "sources": (f"<article>{STORY}{LINKS}</article>", ["Title", A, B, C, *(f"Section {n}" for n in range(8))]),
+    "title beside the body": (
+        f"<header><h1>Site</h1></header><div class=post-header><h1>Title</h1></div><div class=post-body>{BODY}</div>",
+        ["Title", A, B, C],
+    ),
+    "teaser": (f"<div>{BODY}</div><div><article><p>{D}</p></article></div>", [A, B, C]),
+    "comments in German": (f"<article>{STORY}<div class=kommentare><p>{D}<p>{NOISE}</div>", ["Title", A, B, C]),
+    "nameless remarks inside": (f"<article>{STORY}<div><h2>Readers</h2>{REMARKS}</div>", ["Title", A, B, C]),
+    "tie": ("<div><h1>One</h1><p>aaa aaa</div><div><h1>Two</h1><p>bbb bbb</div>", ["One", "aaa aaa"]),
     "huge number": ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     "deep": ("<div>" * 20_000 + A, [A]),
     "long": (f"<nav>{LINKS}</nav><div>" + f"<p><b>{A}<br>" * 20_000, [A] * 20_000),
@@ -85,6 +111,36 @@ def test_sample_pages_give_just_their_article_element(spark, sample):
     assert sorted(found) == sorted(map(article, sample.tables["pages"]))
 
 
+def test_sample_pages_keep_their_article_without_class_names_and_semantic_tags(spark, sample):
+    [pages] = sample.read(spark, "pages")
+    bare = pages.withColumn("html", F.regexp_replace("html", r'(?<=<|</)(article|nav|footer|div class="\w+")', "div"))
+    marked, unmarked = (dict(extract_main_text(table).select("page_id", "text").collect()) for table in (pages, bare))
+    assert sum(marked[page] == unmarked[page] for page in marked) >= 0.98 * len(marked)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_densities_and_their_sums_equal_plain_recursion_on_random_trees(seed):
+    def counts(node):
+        if isinstance(node, str):
+            return len(node), 0, 0, 0
+        chars, link_chars, tags, link_tags = map(sum, zip((0, 0, 0, 0), *map(counts, node.children)))
+        return chars, chars if node.tag == "a" else link_chars, tags + 1, link_tags + (node.tag == "a")
+
+    def density(node):
+        c, lc, t, lt = counts(node)
+        t, lt = max(t - 1, 1), max(lt - (getattr(node, "tag", "") == "a"), 1)
+        base = math.log(c / max(c - lc, 1) * lc + max(max(page[1], 1) / page[0] * c, 1) + math.e)
+        return c and c / t * math.log(c / max(lc, 1) * t / lt, base)
+
+    rng, tags = random.Random(seed), ["div", "div", "p", "b", "a href=x", "/div", "/div", "/p", "/a"]
+    elements = build_tree([rng.choice(tags) if n % 2 else "x" * rng.choice([0, 5, 90]) for n in range(161)])
+    page = counts(elements[0])
+    for element, found in measure(elements).items():
+        own_text = "".join(child for child in element.children if isinstance(child, str))
+        children = [own_text, *(child for child in element.children if not isinstance(child, str))]
+        assert (found.composite, found.children_sum) == pytest.approx((density(element), sum(map(density, children))))
+
+
 def test_repeated_pages_and_no_pages(spark):
     pages = spark.createDataFrame([("<p>a",)] * 2, "html string")
     assert [row.text for row in extract_main_text(pages).collect()] == ["a", "a"]
