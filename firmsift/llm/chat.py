@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmsift.functions.expressions import record
@@ -32,8 +32,10 @@ from firmsift.operators.rows import stack
 from firmsift.sources.scratch import materialize, staged
 
 ROLES = frozenset({"system", "user", "assistant", "tool"})
-_CALL = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
-_RESULT = re.compile(r"<tool_response>(.*?)(?:</tool_response>|\Z)", re.DOTALL)
+_TAGS = {"assistant": "tool_call", "tool": "tool_response"}
+# What can stand between two tags in JSON: strings, which may hold a tag themselves, and all but '<' outside them.
+_JSON_TEXT = re.compile(r'(?:"(?:[^"\\]++|\\.)*+"|[^"<]++)*+')
+_TURN_BITS_PER_WINDOW = 22
 _TEXTS = pa.list_(pa.string())
 _ITEMS = pa.list_(
     pa.struct(
@@ -45,7 +47,7 @@ _ITEMS = pa.list_(
 _LINK_PROBLEMS = {
     "duplicate_call": "kind = 'tool_call' AND place != call_place",
     "missing_result": "kind = 'tool_call' AND result_place IS NULL",
-    "unmet_dependency": "place = call_place AND is_unmet",
+    "unmet_dependency": "place = call_place AND place = unmet_place",
     "duplicate_result": "kind = 'tool_result' AND place != result_place",
     "orphan_result": "kind = 'tool_result' AND call_place IS NULL",
     "result_before_call": "place = result_place AND result_place.turn < call_place.turn",
@@ -66,28 +68,33 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row per text, tool call and tool result.
 
     Each has its `conv_id`, `kind`, `call_id`, canonical `json`, a list of `problems`, and a `place` by which a
-    conversation sorts into topological order: a message's text, its calls that need none of the others, their results,
+    conversation sorts into topological order: a turn's texts, its calls that need none of the others, their results,
     the calls that needed only those, and so on. `tools` has the JSON Schema of each tool's arguments.
 
-    Nothing is dropped for a problem. The first call and the first result with an id are the pair; further ones, and
-    results without a call, stay where they were. Rows meet by call id, never by conversation, so conversations and
-    texts may be of any length. A repeated row counts once, and different messages of one turn are ordered by a hash. A
-    null text is empty, a null role is unknown, a null turn comes first, and a null `conv_id` is one conversation. An
-    empty table gives no rows, and other columns are ignored.
+    No item or field is dropped for a problem. An id may be used again in a later turn, and then means the latest call.
+    A turn's first call with an id and the first result for it are the pair; further ones, and results without a call,
+    stay where they were. Rows meet by call id, never by conversation, so conversations and texts may be of any length.
+
+    A repeated row counts once, and where no dependency orders the messages of one turn, a hash does. A null text is
+    empty, a null role is unknown, a null turn comes first, and a null `conv_id` is one conversation. An empty table
+    gives no rows, and other columns are ignored.
     """
     for schema in tools.values():
         require_supported(schema)
     read = row_udf(partial(_read_message, dict(tools)), _ITEMS, "role", "text")
     distinct = messages.select("conv_id", "turn", *(readable(name).alias(name) for name in ("role", "text"))).distinct()
     items = distinct.select("conv_id", "turn", F.xxhash64("role", "text").alias("tie"), F.inline(read))
-    place = F.struct("turn", "tie", "wave", (F.col("kind") == "tool_result").alias("is_result"), "number")
+    place = F.struct("turn", "wave", (F.col("kind") == "tool_result").alias("is_result"), "tie", "number")
     link = record(conv_id=F.col("conv_id"), call_id=F.col("call_id"))
     items = staged(items.select(link.alias("link"), place.alias("place"), "kind", "json", "problems", "needs"))
 
     with_id, without_id = items.where("link.call_id IS NOT NULL"), items.where("link.call_id IS NULL")
+    uses = _uses_of_reused_ids(with_id)
+    with_id = _by_use(_ordered_across_messages(with_id), uses)
+    needs = _by_use(_needs(with_id), uses)
     found = F.array_compact(F.array(*(F.when(F.expr(test), name) for name, test in _LINK_PROBLEMS.items())))
     beside_call = F.when(F.expr("place = result_place"), F.col("call_place").withField("is_result", F.lit(True)))
-    linked = lookup_join(with_id, _links(with_id).hint("shuffle_hash"), "link").withColumns(
+    linked = lookup_join(with_id, _links(with_id, needs).hint("shuffle_hash"), "link").withColumns(
         {"problems": F.concat("problems", found), "place": F.coalesce(beside_call, "place")}
     )
     columns = "link.conv_id", "place", "kind", "link.call_id", "json", "problems"
@@ -119,22 +126,101 @@ def transcripts(items: DataFrame, max_items: int = 1024) -> DataFrame:
     )
 
 
-def _links(items: DataFrame) -> DataFrame:
-    """For each `link` the places of its first call and result, and whether that call needs a later or lost one."""
-    calls = items.where("kind = 'tool_call'").groupBy("link")
-    calls = calls.agg(F.min("place").alias("call_place"), F.min_by("needs", "place").alias("needs"))
+def _needs(items: DataFrame) -> DataFrame:
+    """For each reference in a call's arguments: the call's link as `user`, its `place`, and the needed `link`."""
+    needs = items.selectExpr("link AS user", "place", "explode(needs) AS call_id")
+    return needs.selectExpr("user", "place", "struct(user.conv_id, call_id) AS link")
+
+
+def _ordered_across_messages(items: DataFrame) -> DataFrame:
+    """Number the waves anew in the turns where a call needs one from another message, one pass per wave."""
+    turn, node = F.struct("link.conv_id", "place.turn").alias("turn"), F.struct("link.conv_id", "place").alias("node")
+    calls = items.where("kind = 'tool_call'").select("*", turn, node)
+    firsts = calls.groupBy(F.struct("link", "place.turn").alias("key")).agg(F.min("node").alias("needed"))
+    needs = _needs(calls).select(F.struct("link", "place.turn").alias("key"), turn, node)
+    edges = lookup_join(needs, firsts, "key", "inner")
+    tangled = staged(edges.where("node.place.tie != needed.place.tie").select("turn").distinct())
+    if tangled.isEmpty():
+        return items
+
+    edges = staged(lookup_join(edges, tangled, "turn", "left_semi").select("node", "needed"))
+    waiting, waves = staged(lookup_join(calls, tangled, "turn", "left_semi").select("node")), []
+    while not (ready := staged(waiting.join(edges, "node", "left_anti"))).isEmpty():
+        waves.append(ready.withColumn("wave", F.lit(len(waves) + 1)))
+        waiting = staged(waiting.join(ready, "node", "left_anti"))
+        edges = staged(lookup_join(edges, ready.toDF("needed"), "needed", "left_anti"))
+    held_up = waiting.withColumns({"wave": F.lit(len(waves) + 1), "cycle": F.lit(["cycle"])})
+    renumbered = items.select("*", node).join(stack(*waves, held_up), "node", "left")
+    place = F.col("place").withField("wave", F.coalesce("wave", "place.wave"))
+    problems = F.coalesce(F.array_union("problems", "cycle"), "problems")
+    return staged(renumbered.withColumns({"place": place, "problems": problems}).select(*items.columns))
+
+
+def _uses_of_reused_ids(items: DataFrame) -> DataFrame | None:
+    """For each `mention` of an id that is called in several turns, the turn `since` which it has its meaning."""
+    own = items.select("link", "place", (F.col("kind") == "tool_call").alias("is_call"))
+    mentions = stack(own, _needs(items)).select("link", _turn(), F.when(F.col("is_call"), _turn()).alias("since"))
+    extents = mentions.groupBy("link").agg(F.min("since").alias("first"), F.max("since").alias("last"))
+    reused = staged(extents.where("first < last"))
+    if reused.isEmpty():
+        return None
+    turns = lookup_join(mentions, reused, "link", "inner").groupBy("link", "turn")
+    latest = _carried_forward(staged(turns.agg(F.max(F.coalesce("since", "first")).alias("since"))))
+    return staged(latest.select(F.struct("link", "turn").alias("mention"), "since"))
+
+
+def _carried_forward(turns: DataFrame, n_bits: int = 64) -> DataFrame:
+    """The running maximum of `since` over each link's distinct turns. No window holds more than a block of turns."""
+    if n_bits <= _TURN_BITS_PER_WINDOW:
+        return turns.withColumn("since", F.max("since").over(Window.partitionBy("link").orderBy("turn")))
+    rows, keys = turns.withColumn("block", F.shiftright("turn", _TURN_BITS_PER_WINDOW)), ["link", "block"]
+    # Each block asks at its own number, and passes its maximum on from the next number.
+    blocks = rows.selectExpr("link", "stack(2, block, bigint(NULL), block + 1, since) AS (turn, since)")
+    blocks = blocks.groupBy("link", "turn").agg(F.max("since").alias("since"))
+    earlier = _carried_forward(blocks, n_bits - _TURN_BITS_PER_WINDOW).toDF(*keys, "earlier")
+    within = rows.withColumn("since", F.max("since").over(Window.partitionBy(*keys).orderBy("turn")))
+    return within.join(earlier, keys).select("link", "turn", F.greatest("since", "earlier").alias("since"))
+
+
+def _by_use(rows: DataFrame, uses: DataFrame | None) -> DataFrame:
+    """Give each use of a reused id a `link` of its own."""
+    if uses is None:
+        return rows
+    placed = lookup_join(rows.withColumn("mention", F.struct("link", _turn())), uses, "mention")
+    return staged(placed.withColumn("link", F.col("link").withField("since", F.col("since"))).select(*rows.columns))
+
+
+def _turn() -> Column:
+    return F.coalesce(F.col("place.turn").cast("bigint"), F.lit(-(2**63))).alias("turn")
+
+
+def _links(items: DataFrame, needs: DataFrame) -> DataFrame:
+    """For each `link` the places of its first call and result, and of the first call that needs a later or lost one."""
+    calls = items.where("kind = 'tool_call'").groupBy("link").agg(F.min("place").alias("call_place"))
     results = items.where("kind = 'tool_result'").groupBy("link").agg(F.min("place").alias("result_place"))
     pairs = staged(calls.join(results.hint("shuffle_hash"), "link", "full"))
 
-    needs = pairs.selectExpr("link AS user", "call_place AS used_at", "explode(needs) AS call_id")
-    needs = needs.selectExpr("user", "used_at", "struct(user.conv_id, call_id) AS link")
-    is_unmet = "call_place IS NULL OR call_place >= used_at OR result_place IS NULL"
-    unmet = lookup_join(needs, pairs, "link").where(is_unmet)
-    return pairs.drop("needs").join(unmet.selectExpr("user AS link", "true AS is_unmet").distinct(), "link", "left")
+    unmet = lookup_join(needs, pairs, "link").where("call_place IS NULL OR call_place >= place OR result_place IS NULL")
+    return pairs.join(unmet.groupBy("user").agg(F.min("place")).toDF("link", "unmet_place"), "link", "left")
+
+
+def _pieces(text: str, tag: str) -> Iterator[str]:
+    """The stretches outside and inside the tags, by turns. An end tag within a string of valid JSON ends nothing."""
+    opening, closing, at = f"<{tag}>", f"</{tag}>", 0
+    while (start := text.find(opening, at)) >= 0:
+        yield text[at:start]
+        start += len(opening)
+        end = _JSON_TEXT.match(text, start).end()
+        nearest = found if (found := text.find(closing, start)) >= 0 else len(text)
+        if end <= nearest or text[end : end + len(closing)] not in (closing, "") or _payload(text[start:end]) is None:
+            end = nearest
+        yield text[start:end]
+        at = end + len(closing)
+    yield text[at:]
 
 
 def _read_message(tools: Mapping[str, Mapping], role: str, text: str) -> list[_Item]:
-    pieces = _CALL.split(text) if role == "assistant" else _RESULT.split(text) if role == "tool" else [text]
+    pieces = list(_pieces(text, _TAGS[role])) if role in _TAGS else [text]
     read = partial(_read_call, tools) if role == "assistant" else _read_result
     items = _in_waves([read(payload)._replace(number=number) for number, payload in enumerate(pieces[1::2])])
     content = "".join(pieces[0::2]).strip() if items else text
@@ -156,7 +242,7 @@ def _read_call(tools: Mapping[str, Mapping], payload: str) -> _Item:
         problems = [f"invalid_argument {violation}" for violation in violations(arguments, tools[call["name"]])]
     else:
         problems = ["unknown_tool"]
-    written = canonical({"type": "tool_call", "id": call["id"], "name": call["name"], "arguments": arguments})
+    written = _written("tool_call", call | {"arguments": arguments})
     return _Item("tool_call", written, problems, call["id"], placeholder_ids(arguments))
 
 
@@ -164,8 +250,15 @@ def _read_result(payload: str) -> _Item:
     result = _payload(payload)
     if result is None:
         return _Item("tool_result", canonical({"type": "tool_result", "raw": payload}), ["malformed_result"])
-    written = canonical({"type": "tool_result", "id": result["id"], "content": result.get("content")})
-    return _Item("tool_result", written, [], result["id"])
+    problems = ["tool_error"] if result.get("is_error") or result.get("error") else []
+    return _Item("tool_result", _written("tool_result", {"content": None} | result), problems, result["id"])
+
+
+def _written(kind: str, fields: dict[str, Any]) -> str:
+    """All the fields, with the kind as `type`. Another type that they state moves to `stated_type`."""
+    if fields.get("type", kind) != kind:
+        fields = {"stated_type": fields["type"]} | fields
+    return canonical(fields | {"type": kind})
 
 
 def _payload(text: str) -> dict | None:

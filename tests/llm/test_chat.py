@@ -1,13 +1,14 @@
 """Linking, ordering, checking and serialising tool calls. All conversations here are made up."""
 
 import json
+import random
 
 import pytest
 
 from firmsift.llm.chat import link_tool_calls, transcripts
 from firmsift.llm.json_values import canonical, parse, require_supported, violations
 from tests.llm.support import with_clashing_columns
-from tests.support import largest_partition_share
+from tests.support import assert_same_rows, largest_partition_share
 
 ADD = {
     "type": "object",
@@ -77,6 +78,67 @@ def test_every_problem_is_named_and_nothing_is_dropped(spark):
     ]
 
 
+def test_every_field_is_kept_and_an_end_tag_in_a_string_ends_nothing(spark):
+    asked = {"id": "a", "name": "add", "arguments": {"x": 1}, "type": "function", "note": 'say "</tool_call>"'}
+    failed = {"id": "a", "is_error": True, "error": "timeout"}
+    messages = [
+        (1, 0, "assistant", f"<tool_call>{json.dumps(asked)}</tool_call>"),
+        (1, 1, "tool", f"<tool_response>{json.dumps(failed)}</tool_response>"),
+    ]
+    assert [(json.loads(row.json), row.problems) for row in linked(spark, messages).sort("place").collect()] == [
+        (asked | {"type": "tool_call", "stated_type": "function"}, []),
+        (failed | {"type": "tool_result", "content": None}, ["tool_error"]),
+    ]
+
+
+def plainly_linked(calls, answers):
+    """The problems of calls (turn, id, needed id) and results (turn, id), and pairs that must come in that order."""
+
+    def call_meant(turn, call_id):
+        turns = [at for at, called, _ in calls if called == call_id]
+        return max((at for at in turns if at <= turn), default=min(turns, default=None)), call_id
+
+    first_answers, problems, pairs = {call_meant(*answer): answer for answer in sorted(answers, reverse=True)}, {}, []
+    for turn, call_id, needed in calls:
+        meant = call_meant(turn, needed)
+        is_met = meant[0] is not None and meant[0] <= turn and meant in first_answers
+        found = {"missing_result": (turn, call_id) not in first_answers, "unmet_dependency": needed and not is_met}
+        problems[turn, call_id] = tuple(filter(found.get, found))
+        pairs += [(first_answers.get(meant), (turn, call_id))] * is_met
+    for answer in answers:
+        meant = call_meant(*answer)
+        is_paired = first_answers[meant] == answer and meant[0] is not None
+        found = {"duplicate_result": first_answers[meant] != answer, "orphan_result": meant[0] is None}
+        found["result_before_call"] = is_paired and answer < meant
+        problems[answer] = tuple(filter(found.get, found))
+        pairs += [(meant, answer)] * is_paired
+    return problems, pairs
+
+
+def test_ids_used_again_and_dependencies_between_messages_equal_a_plain_linker(spark):
+    rng, messages, expected, pairs = random.Random(0), [], [], []
+    for conv_id in range(60):
+        turns = sorted(rng.sample([-(2**50), 0, 2, 4, 2**22, 2**23, 2**45], 4))
+        calls = [(at, own, rng.choice([None, *"abcd".split(own)[0]])) for at in turns for own in rng.sample("abcd", 3)]
+        answers = [(turn + 1, own) for turn in turns for own in rng.sample("abcde", 4)]
+        for turn, own, needed in calls:
+            messages.append((conv_id, turn, "assistant", call(own, needed or 1).replace("{", f'{{"at": {turn}, ', 1)))
+        messages += [(conv_id, turn, "tool", results(own).replace("{", f'{{"at": {turn}, ')) for turn, own in answers]
+        problems, ordered = plainly_linked(calls, answers)
+        expected += [(conv_id, *item) for item in problems.items()]
+        pairs += [(conv_id, *pair) for pair in ordered]
+    rows = linked(spark, messages).sort("place").collect()
+    found = [(row.conv_id, (json.loads(row.json)["at"], row.call_id), tuple(row.problems)) for row in rows]
+    assert_same_rows(found, expected)
+    places = {row[:2]: place for place, row in enumerate(found)}
+    assert all(places[conv_id, earlier] < places[conv_id, later] for conv_id, earlier, later in pairs)
+
+
+def test_a_cycle_between_messages_is_named(spark):
+    found = linked(spark, [(1, None, "assistant", call("p", "q")), (1, None, "assistant", call("q", "p"))]).collect()
+    assert ["cycle" in row.problems for row in found] == [True, True]
+
+
 def test_nulls_long_texts_and_no_rows(spark):
     messages = [(None, None, None, None), (None, 1, "assistant", call("a")), (None, 1, "user", "x" * 3_000_000)]
     [found] = transcripts(linked(spark, [*messages, (None, None, "tool", results("a"))])).collect()
