@@ -54,8 +54,8 @@ def pack_documents(
     `offset` in the sequence `sequence_id`, and the `ids` as little-endian unsigned 32-bit numbers.
 
     Each partition is packed on its own in `doc_id` order, so nothing is shuffled and a repeated task gives the same
-    rows. A document is cut where it fills whole windows. Open windows are closed at the partition's end, or when
-    `max_open` are held; if padding would then exceed the share `max_padding`, the emptiest are cut up to fill others.
+    rows. A document is cut where it fills whole windows. Open windows are closed at the partition's end, and the
+    fullest whenever `max_open` are held. If padding would exceed the share `max_padding`, the emptiest fill others up.
 
     A null or empty text is `end_id` alone. Repeated rows are packed as often as they occur, equal ids in the order of
     their texts, and a null `doc_id` stays null. An empty table gives no rows, and other columns are ignored.
@@ -105,12 +105,10 @@ class SumOfSquaresPacker:
         level = self.best_level(len(piece.ids))
         # The copy keeps an open window from holding on to the whole of a long document.
         pieces = [*self._take(level), piece._replace(ids=piece.ids.copy())]
-        level += len(piece.ids)
-        if level == self._window:
+        if level + len(piece.ids) == self._window:
             return [*closed, pieces]
-        self._open[level].append(pieces)
-        self.counts[level] += 1
-        return closed + self.close_all() if self.counts.sum() >= self._max_open else closed
+        self._put(pieces, level + len(piece.ids))
+        return [*closed, self._close_fullest()] if self.counts.sum() >= self._max_open else closed
 
     def best_level(self, length: int) -> int:
         """The level whose window should take so many ids; 0 is a new window. Of equal levels the fullest wins."""
@@ -124,26 +122,46 @@ class SumOfSquaresPacker:
     def close_all(self) -> list[list[Piece]]:
         """Close the open windows, pouring the emptiest into the next emptiest while there is too much padding."""
         waiting, closed = deque(itertools.chain.from_iterable(self._open)), []
-        padding = sum(map(self._room, waiting))
+        padding = self._padding + sum(map(self._room, waiting))
         while len(waiting) > 1 and padding > self._max_padding * self._n_tokens:
             source, target = waiting[0], waiting[1]
-            moved, rest = source.pop().cut(self._room(target))
-            target.append(moved)
+            self._pour(source, target)
             if not self._room(target):
                 closed.append(target)
                 del waiting[1]
-            if len(rest.ids):
-                source.append(rest)
-            elif not source:
+            if not source:
                 waiting.popleft()
                 padding -= self._window
         self._start_afresh()
         return [*closed, *waiting]
 
+    def _close_fullest(self) -> list[Piece]:
+        target = self._take(np.flatnonzero(self.counts)[-1])
+        # One window's worth of the allowed padding is saved for the very last window.
+        allowed = max(0, self._max_padding * self._n_tokens - self._padding - self._window)
+        while self.counts.any() and self._room(target) > allowed:
+            source = self._take(np.flatnonzero(self.counts)[0])
+            self._pour(source, target)
+            self._put(source, self._window - self._room(source))
+        self._padding += self._room(target)
+        return target
+
+    def _pour(self, source: list[Piece], target: list[Piece]) -> None:
+        """Move as much of one window's last piece as fits into another."""
+        moved, rest = source.pop().cut(self._room(target))
+        target.append(moved)
+        if len(rest.ids):
+            source.append(rest)
+
     def _start_afresh(self) -> None:
         self.counts = np.zeros(self._window, np.int64)
         self._open = [[] for _ in range(self._window)]
-        self._n_tokens = 0
+        self._n_tokens = self._padding = 0
+
+    def _put(self, pieces: list[Piece], level: int) -> None:
+        if level:
+            self._open[level].append(pieces)
+            self.counts[level] += 1
 
     def _take(self, level: int) -> list[Piece]:
         if not level:

@@ -81,6 +81,13 @@ def test_each_document_goes_where_the_sum_of_squares_ends_smallest():
         assert packer.counts[1:].tolist() == min(outcomes)[2]
 
 
+def test_the_level_array_survives_when_too_many_windows_are_open():
+    packer = SumOfSquaresPacker(100, max_padding=1, max_open=10)
+    closed = [packer.add(Piece(length, length, 0, np.zeros(length))) for length in range(70, 50, -1)]
+    assert [piece.doc_id for windows in closed for [piece] in windows] == list(range(70, 59, -1))
+    assert np.flatnonzero(packer.counts).tolist() == list(range(51, 60))
+
+
 def test_copies_that_fit_badly_neither_pile_up_nor_leave_padding():
     packer, closed = SumOfSquaresPacker(100, max_padding=0.01, max_open=200), []
     for _ in range(1000):
