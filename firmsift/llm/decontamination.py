@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmsift.llm.arrays import offsets_of, owners, portions, ranges, sums
+from firmsift.llm.arrays import owners, portions, ranges, sums
 from firmsift.llm.latent import Passages, Weighting, latent_basis, passage_frequencies
 from firmsift.llm.tasks import in_portions, readable, text_udf
-from firmsift.llm.words import split_words
+from firmsift.llm.words import Words, split_words
 from firmsift.sources.scratch import staged, staged_alone
 
 _MATCHES = pa.schema(
@@ -29,20 +29,25 @@ _MATCHES = pa.schema(
     | {"cosine": pa.float64(), "word_offset": pa.int64()}
 )
 _DEFAULT_ANSWER_WORDS = 5
+_QUOTE_MARGIN = 0.7
 # A term in more than this share of the passages says little. The share is taken as if there were so many more
 # passages without the term, because a handful of documents cannot show that a word is common.
 _COMMON_SHARE, _PRIOR_PASSAGES = 0.01, 10_000
 _CELLS_AT_A_TIME = 1 << 20
+# A character of the scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
 
 @dataclass(frozen=True)
 class Criteria:
-    """When a document holds an item. Items are matched in even parts of at most twice `passage_words`.
+    """When a document holds an item. Items are matched in parts of twice `passage_words` that overlap by half.
 
     A passage is a candidate for a part from `min_cosine` on. It matches if the words around it share a subsequence of
     `min_overlap` of the part's words, and of `min_shared_words` or the whole part. If the item's answer stands nearby
-    word for word, `min_overlap_with_answer` is enough, and so are `min_quoted_words` in an unbroken row. Items of
-    fewer than `min_item_words` match nothing.
+    word for word, `min_overlap_with_answer` is enough, and so are `min_quoted_words` in an unbroken row.
+
+    An item of fewer than `min_reworded_words` must be quoted whole, and is a candidate at any cosine that such a quote
+    can have. One of fewer than `min_embedded_words`, such as 'yes', is an everyday phrase and must be the whole text.
     """
 
     passage_words: int = 32
@@ -52,18 +57,20 @@ class Criteria:
     min_shared_words: int = 12
     min_overlap_with_answer: float = 0.5
     min_quoted_words: int = 13
-    min_item_words: int = 8
+    min_reworded_words: int = 8
+    min_embedded_words: int = 4
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), block_bytes: int = 512 * 1024
+    documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), block_bytes: int = 8 * 1024**2
 ) -> DataFrame:
     """For each row its `doc_id`, whether its `text` is `contaminated`, and its `matches` in order of `item_id`.
 
     A match has the best `overlap` of an item, whether it `has_answer`, and the `cosine` and `word_offset` of the
     passage. `benchmark` has `item_id`, `text` and optionally `answer`; an item without one is taken to end with it.
-    Words are runs of letters and digits in any case. The benchmark goes to the executors in blocks of about
-    `block_bytes`, each of which is searched in all documents without shuffling them and leaves only its matches behind.
+    Words are runs of letters and digits in any case, or single characters of scripts without spaces. The benchmark goes
+    to the executors in blocks of about `block_bytes`. Each takes one scan of the documents, which are not shuffled, and
+    one SVD of a bounded size, and leaves only its matches behind.
 
     Null and empty texts match nothing on either side, long ones are searched whole, and a repeated item counts once.
     Rows with the same `doc_id`, null included, share their matches; of equally good passages the last is reported.
@@ -106,22 +113,18 @@ class _Items:
     """A block of the benchmark, coded by the vocabulary of its own words."""
 
     def __init__(self, block: pa.Table, criteria: Criteria) -> None:
-        words = split_words(pa.concat_arrays([block[name].combine_chunks() for name in ("text", "answer")]))
+        texts, answers = (block[name].combine_chunks() for name in ("text", "answer"))
+        words = _words(pa.concat_arrays([texts, answers]))
         self.ids, self.vocabulary = block["item_id"].to_pylist(), words.distinct
-        terms, bounds = words.codes.astype(np.int32), words.offsets[: len(block) + 1]
-        coded = np.split(terms, words.offsets[1:-1])
+        coded = np.split(words.codes.astype(np.int32), words.offsets[1:-1])
         self.answers = [
             answer if len(answer) else text[-_DEFAULT_ANSWER_WORDS:] for text, answer in zip(coded, coded[len(block) :])
         ]
-        n_words = np.diff(bounds)
-        n_parts = np.where(n_words >= criteria.min_item_words, -(-n_words // (2 * criteria.passage_words)), 0)
-        item, number = owners(offsets_of(n_parts)), ranges(0, n_parts)
-        starts, ends = (bounds[item] + n_words[item] * (number + side) // n_parts[item] for side in (0, 1))
-        self.parts = Passages(terms, bounds, item, starts, ends)
+        self.parts = Passages.cut(self.code(texts), 2 * criteria.passage_words, criteria.passage_words)
 
     def code(self, texts: pa.Array) -> pa.Array:
         """Each text as the bytes of one 32-bit number per word."""
-        words = split_words(texts)
+        words = _words(texts)
         terms = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
         return pa.array([part.tobytes() for part in np.split(terms, words.offsets[1:-1])], pa.binary())
 
@@ -133,6 +136,10 @@ class _Items:
             return text[max(0, start - margin) : start + criteria.passage_words + margin]
 
         pattern, context, n_quoted = words.tolist(), around(len(words)).tolist(), criteria.min_quoted_words
+        if len(words) < criteria.min_reworded_words:
+            may_quote = len(words) >= criteria.min_embedded_words or len(text) == len(words)
+            if not may_quote or tuple(pattern) not in _rows_of(context, len(words)):
+                return None
         n_shared = common_subsequence(pattern, context)
         overlap = n_shared / len(words)
         is_quoted = n_shared >= n_quoted and bool(_rows_of(pattern, n_quoted) & _rows_of(context, n_quoted))
@@ -147,6 +154,10 @@ class _Items:
         return (overlap, has_answer) if is_close or is_reworded or is_quoted else None
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _rows_of(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[skip:] for skip in range(length))))
 
@@ -163,16 +174,22 @@ def _search(documents: DataFrame, items: _Items, criteria: Criteria) -> DataFram
     weighted = parts._replace(values=parts.values * weight)
     basis = latent_basis(corpus, weighting, criteria.passage_words, weighted, criteria.rank)
     # Projection shortens a part; this scale gives it a cosine of 1 with itself all the same.
-    latent = parts.times(basis)
+    latent = parts.folded().times(basis)
     queries = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-6)
-    match = partial(_match, items, weighting, basis, queries, criteria)
+    # A quote's cosine is its length over that of its passage, which has at most so many of the rarest words.
+    lengths = np.sqrt(sums(weighting.idf[parts.columns] ** 2, parts.offsets))
+    when_quoted = lengths / (np.log(n_passages + _PRIOR_PASSAGES) * np.sqrt(criteria.passage_words))
+    is_short = items.parts.ends - items.parts.starts < criteria.min_reworded_words
+    min_cosines = np.minimum(criteria.min_cosine, np.where(is_short, _QUOTE_MARGIN * when_quoted, 1)).astype(np.float32)
+    match = partial(_match, items, weighting, basis, queries, min_cosines, criteria)
     return corpus.mapInArrow(match, from_arrow_schema(_MATCHES))
 
 
 def _weighting(parts: Passages, shares: np.ndarray) -> Weighting:
-    """Ignore the common terms, except that each part keeps the rarer half of its own."""
-    idf, is_used = -np.log(shares), shares <= _COMMON_SHARE
+    """Ignore the terms that are common in the corpus or the benchmark, but let each part keep its rarer half."""
     offsets, terms, _ = parts.counts(np.ones(len(shares), bool))
+    shares = np.maximum(shares, (np.bincount(terms, minlength=len(shares)) - 1) / (len(parts.text) + _PRIOR_PASSAGES))
+    idf, is_used = -np.log(shares), shares <= _COMMON_SHARE
     rarest_first = terms[np.lexsort((shares[terms], owners(offsets)))]
     is_used[rarest_first[ranges(offsets[:-1], -(-np.diff(offsets) // 2))]] = True
     return Weighting(idf * is_used, float(np.median(idf[is_used])))
@@ -183,17 +200,22 @@ def _match(
     weighting: Weighting,
     basis: np.ndarray,
     queries: np.ndarray,
+    min_cosines: np.ndarray,
     criteria: Criteria,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    parts = weighting.vectors(items.parts)
     for batch in in_portions(batches, "terms"):
         passages = Passages.cut(batch["terms"], criteria.passage_words, max(1, criteria.passage_words // 2))
         vectors, doc_ids, rows = weighting.vectors(passages), batch["doc_id"].to_pylist(), []
         # No cosine can exceed the length of the part of a vector that lies in the vocabulary.
-        hopeful = np.flatnonzero(sums(vectors.values**2, vectors.offsets) >= criteria.min_cosine**2)
+        hopeful = np.flatnonzero(sums(vectors.values**2, vectors.offsets) >= min_cosines.min() ** 2)
         for some in portions(np.full(len(hopeful), max(queries.shape)), _CELLS_AT_A_TIME):
-            cosines = vectors.rows(hopeful[some]).times(basis) @ queries.T
-            for row, part in zip(*np.divmod(np.flatnonzero(cosines >= criteria.min_cosine), len(queries))):
+            cosines = vectors.rows(hopeful[some]).folded().times(basis) @ queries.T
+            close = np.array(np.divmod(np.flatnonzero(cosines >= min_cosines), len(queries)))
+            # Among many items some are close by chance, which their full vectors show.
+            full_cosines = vectors.rows(hopeful[some][close[0]]).row_products(parts.rows(close[1]))
+            for row, part in close.T[2 * full_cosines >= min_cosines[close[1]]]:
                 passage = hopeful[some][row]
                 first, last = passages.bounds[passages.text[passage] : passages.text[passage] + 2]
                 start = passages.starts[passage] - first

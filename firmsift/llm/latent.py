@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmsift.llm.arrays import offsets_of, owners, portions, ranges, raw_bytes, runs
+from firmsift.llm.arrays import mix, offsets_of, owners, portions, ranges, raw_bytes, runs
 from firmsift.llm.tasks import in_portions, summed
 
 _ROWS_AT_A_TIME = 256
 _OVERSAMPLING = 16
+# A larger vocabulary shares these columns, with random signs, so that the SVD has a bounded size.
+MAX_COLUMNS = 1 << 14
 
 
 class Sparse(NamedTuple):
@@ -33,6 +35,17 @@ class Sparse(NamedTuple):
         entries = ranges(self.offsets[chosen], lengths)
         return Sparse(offsets_of(lengths), self.columns[entries], self.values[entries])
 
+    def folded(self) -> Sparse:
+        """The matrix hashed into at most `MAX_COLUMNS` columns, which keeps the products of rows on average."""
+        is_negated = (self.columns >= MAX_COLUMNS) & (mix(self.columns.astype(np.uint64)) & 1 == 1)
+        return Sparse(self.offsets, self.columns % MAX_COLUMNS, np.where(is_negated, -self.values, self.values))
+
+    def row_products(self, other: Sparse) -> np.ndarray:
+        """The product of each row with the same row of another matrix."""
+        cells = (owners(matrix.offsets) << 32 | matrix.columns for matrix in (self, other))
+        shared, own, others = np.intersect1d(*cells, assume_unique=True, return_indices=True)
+        return np.bincount(shared >> 32, self.values[own] * other.values[others], len(self.offsets) - 1)
+
     def transposed(self, n_columns: int) -> Sparse:
         order = np.argsort(self.columns)
         offsets = offsets_of(np.bincount(self.columns, minlength=n_columns))
@@ -119,14 +132,14 @@ def latent_basis(corpus: DataFrame, weighting: Weighting, length: int, extra_row
 
     def products(dense: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in in_portions(batches, "terms"):
-            yield weighting.vectors(Passages.cut(batch["terms"], length, length)).gram_times(dense)
+            yield weighting.vectors(Passages.cut(batch["terms"], length, length)).folded().gram_times(dense)
 
     def gram_times(dense: np.ndarray) -> np.ndarray:
         dense = np.ascontiguousarray(dense, np.float32)
         return summed(corpus.select("terms"), partial(products, dense), dense.shape) + extra_rows.gram_times(dense)
 
-    n_terms = len(weighting.idf)
-    probes = np.random.default_rng(0).standard_normal((n_terms, min(rank + _OVERSAMPLING, n_terms)))
+    n_columns, extra_rows = min(len(weighting.idf), MAX_COLUMNS), extra_rows.folded()
+    probes = np.random.default_rng(0).standard_normal((n_columns, min(rank + _OVERSAMPLING, n_columns)))
     subspace = np.linalg.qr(gram_times(probes)).Q
     directions = np.linalg.eigh(subspace.T @ gram_times(subspace)).eigenvectors[:, ::-1]
     return np.ascontiguousarray(subspace @ directions[:, :rank], np.float32)
