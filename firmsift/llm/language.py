@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from firmsift.llm.words import split_words
 from firmsift.sources.scratch import staged
 
 UNDETERMINED = "und"
-# The model has one number per piece and language, so this bounds what is collected and sent to the executors.
-MAX_LANGUAGES = 256
+_LANGUAGES_AT_A_TIME = 64
+_PREDICTION = {"lang_pred": "string", "score": "double", "is_known": "boolean"}
 _LETTERS = "LM"
 _UNIFORM_SHARE = 0.01
 _STATES_AT_A_TIME = 200_000
@@ -40,55 +41,70 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """Each text's likeliest language, and its posterior probability when all are equally likely beforehand."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        is_known = np.zeros(len(texts), bool)
         judged = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if self.languages and len(judged):
-            log_likelihoods = self.log_likelihoods(texts.take(judged))
-            best[judged] = log_likelihoods.argmax(axis=1)
-            score[judged] = 1 / np.exp(log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+            learned, background = np.split(self.log_likelihoods(texts.take(judged)), [-1], axis=1)
+            highest = learned.max(axis=1, keepdims=True)
+            best[judged], is_known[judged] = learned.argmax(axis=1), (highest > background)[:, 0]
+            score[judged] = 1 / np.exp(learned - highest).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score, is_known], list(_PREDICTION))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A table of texts, which must have letters, by languages."""
-        words = split_words(texts, _LETTERS)
-        spaced = _after_space(words.distinct)
-        parts = portions(pc.binary_length(spaced).to_numpy(), _STATES_AT_A_TIME // len(self.languages))
-        lattices = (Lattice(self.vocabulary, spaced[part]) for part in parts)
-        by_word = np.concatenate([lattice.log_likelihoods(self.probabilities) for lattice in lattices])
-        return np.column_stack([sums(language.take(words.codes), words.offsets) for language in by_word.T])
-
-
-def fit_languages(documents: DataFrame, vocabulary_path: str | None = None, n_iterations: int = 3) -> LanguageModel:
+        """A table of texts, which must have letters, by languages. In one more column all pieces are equally likely."""
+        words, columns = split_words(texts, _LETTERS), []
+        spaced, uniform = _after_space(words.distinct), np.full(self.vocabulary.size, 1 / self.vocabulary.size)
+        for start in range(0, len(self.languages), _LANGUAGES_AT_A_TIME):
+            block = np.column_stack([self.probabilities[:, start : start + _LANGUAGES_AT_A_TIME], uniform])
+            parts = portions(pc.binary_length(spaced).to_numpy(), _STATES_AT_A_TIME // block.shape[1])
+            by_word = np.concatenate([Lattice(self.vocabulary, spaced[part]).log_likelihoods(block) for part in parts])
+            columns[start:] = (sums(language.take(words.codes), words.offsets) for language in by_word.T)
+        return np.column_stack(columns)
+
+
+def fit_languages(
+    documents: DataFrame, vocabulary_path: str | None = None, n_iterations: int = 3, max_bytes: int = 512 * 1024**2
+) -> LanguageModel:
     """Learn each `lang`'s piece probabilities from all of its `text` by expectation maximisation.
 
-    The texts are read once, into counts of words per language; each iteration is one pass over those counts. Rows
-    without a language or a letter teach nothing, and a repeated row counts as often as it occurs.
+    The texts are read once, into counts of words per language; each iteration is one pass over those counts, in blocks
+    of languages. Rows without a language or a letter teach nothing, and a repeated row counts as often as it occurs.
+
+    Every task gets the model, which has four bytes per piece and language. One of more than `max_bytes`, by default
+    about 2,600 languages, is refused: `lang` then most likely holds something else.
     """
     vocabulary = Vocabulary.from_ranks(vocabulary_path or tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     texts = documents.where("lang IS NOT NULL").select(readable("lang").alias("lang"), readable("text").alias("text"))
     partial_counts = texts.mapInArrow(_count_words, "lang string, word string, n bigint")
     word_counts = staged(partial_counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    languages = sorted(row.lang for row in word_counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    max_languages = max_bytes // (4 * vocabulary.size)
+    languages = sorted(row.lang for row in word_counts.select("lang").distinct().take(max_languages + 1))
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has more than the {max_languages} values that fit into max_bytes")
 
-    model = LanguageModel(vocabulary, languages, np.full((vocabulary.size, len(languages)), 1 / vocabulary.size))
-    for _ in range(n_iterations if languages else 0):
-        uses = summed(word_counts, partial(_expected_counts, model), model.probabilities.shape)
-        smoothed = (1 - _UNIFORM_SHARE) * uses / uses.sum(axis=0) + _UNIFORM_SHARE / vocabulary.size
-        model = LanguageModel(vocabulary, languages, smoothed)
-    return model
+    probabilities = np.full((vocabulary.size, len(languages)), 1 / vocabulary.size, np.float32)
+    for start, _ in product(range(0, len(languages), _LANGUAGES_AT_A_TIME), range(n_iterations)):
+        block = slice(start, start + _LANGUAGES_AT_A_TIME)
+        model = LanguageModel(vocabulary, languages[block], probabilities[:, block].astype(float))
+        counts = word_counts.where(F.col("lang").between(model.languages[0], model.languages[-1]))
+        uses = summed(counts, partial(_expected_counts, model), model.probabilities.shape)
+        probabilities[:, block] = (1 - _UNIFORM_SHARE) * uses / uses.sum(axis=0) + _UNIFORM_SHARE / vocabulary.size
+    return LanguageModel(vocabulary, languages, probabilities)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its probability `score` from the whole `text`, replacing columns of those names.
+    """Add `lang_pred`, its probability `score` among the learned languages, and `is_known`, replacing such columns.
+
+    A `text` is known if that language explains it better than equally likely pieces do. Junk and other languages, which
+    still have a nearest language and often a high score, are not.
 
     Each row is judged on its own at any length, without a shuffle, so repeated rows stay repeated and an empty table
     stays empty. A text that is null or has no letter, and every text under a model without languages, gets 'und' and 0.
     Of equally likely languages the first in name order wins.
     """
-    prediction = text_udf(model.predict, "struct<lang_pred: string, score: double>")
-    return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    prediction = text_udf(model.predict, ", ".join(map(" ".join, _PREDICTION.items())))
+    return documents.withColumns({name: prediction[name] for name in _PREDICTION})
 
 
 def _after_space(words: pa.Array) -> pa.Array:

@@ -12,10 +12,8 @@ import pyarrow as pa
 
 from firmsift.llm.arrays import offsets_of, owners, ranges, raw_bytes, runs
 
-# No piece crosses a multiple of this many bytes of a word, so that a text without spaces costs no more than others.
-STRETCH_BYTES = 64
-# Each byte multiplies a spelling's probability by this, which keeps a whole stretch within the range of a float.
-_GAIN = 4096.0
+# A word's forward values are rescaled after so many bytes, before even the unlikeliest spelling can underflow.
+_RESCALING_BYTES = 32
 
 
 class Vocabulary:
@@ -56,48 +54,52 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         data, offsets = raw_bytes(words)
-        n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        bounds = np.append(np.repeat(offsets[:-1], n_stretches) + STRETCH_BYTES * ranges(0, n_stretches), len(data))
-        stretch_at = owners(bounds)
-        start, end, piece = vocabulary.occurrences(data, bounds[1:][stretch_at])
-
-        # Edges of one length that leave one position of their stretches share no state, so they are one step.
-        step = ((start - bounds[stretch_at[start]]) * STRETCH_BYTES + end - start).astype(np.uint16)
-        order = np.argsort(step, kind="stable")
+        word_at = owners(offsets)
+        start, end, piece = vocabulary.occurrences(data, offsets[1:][word_at])
+
+        # Edges of one length that leave one position of their words share no state, so they are one step.
+        self._longest = (end - start).max()
+        step = (start - offsets[word_at[start]]) * self._longest + end - start
+        order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")
         start, end, self._piece, self._steps = start[order], end[order], piece[order], runs(step[order])
-        self._stretch = stretch_at[start]
-        self._source, self._target = start + self._stretch, end + self._stretch
-        self._states = bounds + np.arange(len(bounds))
-        self._stretches_of_word, self._n_bytes = offsets_of(n_stretches), np.diff(offsets)
+        self._word = word_at[start]
+        self._source, self._target = start + self._word, end + self._word
+        self._states = offsets + np.arange(len(offsets))
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """For a table of pieces by models, each word's log probability under each model, summed over all spellings."""
-        forward = self._forward(probabilities.take(self._piece, axis=0))
-        by_word = np.add.reduceat(np.log(forward[self._states[1:] - 1]), self._stretches_of_word[:-1])
-        return by_word - self._n_bytes[:, None] * np.log(_GAIN)
+        forward, log_scales = self._forward(probabilities.take(self._piece, axis=0))
+        return np.log(forward[self._states[1:] - 1]) + np.add.reduceat(log_scales, self._states[:-1])
 
     def expected_counts(self, probabilities: np.ndarray, models: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used by each model, given each word's model and count."""
-        word = owners(self._stretches_of_word)[self._stretch]
-        cell = self._piece * probabilities.shape[1] + models[word]
+        cell = self._piece * probabilities.shape[1] + models[self._word]
         weights = probabilities.ravel()[cell]
-        forward, ends = self._forward(weights), self._states[1:] - 1
+        (forward, log_scales), ends = self._forward(weights), self._states[1:] - 1
+        exponents = log_scales.cumsum()
+        weights = weights * np.exp(exponents[self._source] - exponents[self._target])
         backward, shares = np.zeros_like(forward), np.empty_like(weights)
         backward[ends] = 1
         for step in reversed(self._steps):
-            onward = weights[step] * self._gain(step) * backward[self._target[step]]
+            onward = weights[step] * backward[self._target[step]]
             backward[self._source[step]] += onward
             shares[step] = forward[self._source[step]] * onward
-        uses = shares / forward[ends][self._stretch] * counts[word]
+        uses = shares / forward[ends][self._word] * counts[self._word]
         return np.bincount(cell, uses, probabilities.size).reshape(probabilities.shape)
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.zeros((self._states[-1], *weights.shape[1:]))
-        forward[self._states[:-1]] = 1
+    def _forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each state's forward value, and the logarithm of what it and its word's later states were divided by."""
+        forward, log_scales = np.zeros((2, self._states[-1], *weights.shape[1:]))
+        forward[self._states[:-1]], rescaled_at = 1, 0
         for step in self._steps:
-            arriving = forward.take(self._source[step], axis=0) * (weights[step] * self._gain(step))
+            sources, words = self._source[step], self._word[step]
+            if (position := sources[0] - self._states[words[0]]) == rescaled_at + _RESCALING_BYTES:
+                # The first step from a position has the single bytes, and so every word that is this long.
+                n_ahead, rescaled_at = np.minimum(self._states[words + 1] - sources, self._longest), position
+                ahead = ranges(sources, n_ahead)
+                scales = np.add.reduceat(forward[ahead], offsets_of(n_ahead)[:-1])
+                forward[ahead] /= scales.repeat(n_ahead, axis=0)
+                log_scales[sources] = np.log(scales)
+            arriving = forward.take(sources, axis=0) * weights[step]
             forward[self._target[step]] = forward.take(self._target[step], axis=0) + arriving
-        return forward
-
-    def _gain(self, step: slice) -> float:
-        return _GAIN ** (self._target[step.start] - self._source[step.start])
+        return forward, log_scales

@@ -4,6 +4,9 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
+from string import ascii_lowercase
+from unittest.mock import ANY
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,23 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(probabilities, models, counts) == pytest.approx(uses)
 
 
+def test_pieces_cross_every_place_of_a_long_word():
+    def forward(data):
+        totals = [np.zeros(2)]
+        for end in range(1, len(data) + 1):
+            ends = [(number, piece) for number, piece in enumerate(PIECES) if data[:end].endswith(piece)]
+            ways = [totals[end - len(piece)] + np.log(probabilities[number]) for number, piece in ends]
+            totals.append(np.logaddexp.reduce(ways))
+        return totals[-1]
+
+    words, vocabulary = ["ab" * 100, "b", "a" + "ba" * 16, "éab" * 16], Vocabulary(PIECES)
+    probabilities = np.random.default_rng(0).random((vocabulary.size, 2)) * [0.1, 1e-6]
+    lattice = Lattice(vocabulary, pa.array(words))
+    assert lattice.log_likelihoods(probabilities) == pytest.approx(np.array([forward(word.encode()) for word in words]))
+    uses = lattice.expected_counts(probabilities, np.array([1, 0, 0, 1]), np.ones(4))
+    assert list(map(len, PIECES)) @ uses[: len(PIECES)] == pytest.approx([1 + 33, 200 + 64])
+
+
 def test_a_very_long_word_of_unlikely_pieces_does_not_underflow():
     vocabulary = Vocabulary([])
     [[found]] = Lattice(vocabulary, pa.array(["z" * 100_000])).log_likelihoods(np.full((vocabulary.size, 1), 1e-7))
@@ -67,9 +87,19 @@ def test_odd_texts_and_an_empty_model(spark):
     assert [number for number in sorted(found) if found[number] == ("und", 0)] == [0, 1, 2, 4, 5]
     *_, long, shouted = (found[number] for number in sorted(found))
     assert (long[0], shouted[0]) == ("de", "fr")
-    alike = replace(model, probabilities=model.probabilities[:, [0, 0, 0]])
-    assert alike.predict(pa.array(["tie"])).to_pylist() == [{"lang_pred": "de", "score": pytest.approx(1 / 3)}]
+    alike, third = replace(model, probabilities=model.probabilities[:, [0, 0, 0]]), pytest.approx(1 / 3)
+    assert alike.predict(pa.array(["tie"])).to_pylist() == [{"lang_pred": "de", "score": third, "is_known": ANY}]
 
     nothing = documents(spark, [])
     assert identify_languages(nothing, model).collect() == []
     assert by_id(identify_languages(documents(spark, ["word"]), fit_languages(nothing)), "lang_pred") == {0: "und"}
+
+
+def test_three_hundred_languages_are_told_apart_and_a_model_beyond_its_bound_is_refused(spark, tmp_path):
+    (bytes_only := tmp_path / "empty.tiktoken").touch()
+    names = ["".join(letters) for letters in combinations(ascii_lowercase[:25], 2)]
+    corpus = documents(spark, [name * 9 for name in names], langs=names)
+    model = fit_languages(corpus, str(bytes_only), n_iterations=1)
+    assert by_id(identify_languages(corpus, model), "lang_pred") == dict(enumerate(names)) and len(names) == 300
+    with pytest.raises(ValueError, match="max_bytes"):
+        fit_languages(corpus, str(bytes_only), max_bytes=299 * 1024)
