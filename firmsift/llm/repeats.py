@@ -2,7 +2,9 @@
 
 No task could sort all suffixes, and none needs to: equal windows share an anchor, so the corpus falls into small
 independent groups of excerpts. Only their hashes are shuffled at first. An excerpt that is alone at its anchor repeats
-nothing and copies count once; the bytes of the others meet by anchor, where a suffix array finds the equal windows.
+nothing. The bytes of the others meet by anchor, where a suffix array finds the equal windows. It takes two of the
+copies of an excerpt, and their hash hands the result on to the rest.
+
 An anchor with too many different excerpts is split by cutting those again with a longer anchor.
 """
 
@@ -22,9 +24,11 @@ from firmsift.llm import excerpts
 from firmsift.llm.arrays import portions, raw_bytes, run_starts
 from firmsift.llm.suffix_array import repeated_windows
 from firmsift.llm.tasks import row_udf
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import KeyFilter, lookup_join
 from firmsift.sources.scratch import staged
 
+PASSAGE_BYTES = 250  # fifty short words
+
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _OUTCOME = pa.struct([("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
 _BYTES_PER_SUFFIX_ARRAY = 256 * 1024
@@ -38,7 +42,7 @@ def remove_repeats(
     Adds `spans`, the maximal runs of such bytes from `start` to just before `end`, and `kept`, the other bytes;
     columns of those names are replaced. All occurrences go, also overlapping ones within a document, and no string
     crosses documents. With `whole_characters` the spans widen to character boundaries, so that `kept` is valid UTF-8.
-    One task sorts at most `max_group` excerpts of one anchor; the result does not depend on it.
+    One task sorts at most `max_group` different excerpts of one anchor; the result does not depend on it.
 
     A null text is empty, long texts are searched whole, and an empty table stays empty. Every row is a document of its
     own whatever its `doc_id`, null included, so a repeated row is a copy and both lose their text.
@@ -70,26 +74,22 @@ def _repeated_spans(texts: DataFrame, width: int, anchor_sizes: list[int], max_g
     listed = texts.mapInArrow(partial(excerpts.list_excerpts, width, anchor_size), f"{key_column}, {excerpts.COLUMNS}")
     candidates = _at_shared_anchors(staged(listed))
     distinct = candidates.groupBy("anchor", "digest").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length", "anchor_at")).alias("first")
+        F.expr("int(least(sum(copies), 2)) AS n_sorted"),
+        F.min(F.struct("key", "start", "length", "anchor_at")).alias("first"),
     )
-    distinct = staged(distinct.select("anchor", "digest", "copies", "first.*"))
-    copied = lookup_join(candidates, distinct.where("copies > 1").select("digest"), "digest", "left_semi")
+    distinct = staged(distinct.select("anchor", "digest", "n_sorted", "first.*"))
+    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("size"))
+    with_bytes = staged(_with_bytes(lookup_join(distinct, sizes, "anchor", "inner"), texts))
 
-    # Where every excerpt has an exact copy, there is nothing left to find.
-    groups = distinct.groupBy("anchor").agg(F.count("*").alias("size"), F.min("copies").alias("fewest_copies"))
-    open_groups = groups.where("size > 1 AND fewest_copies = 1").select("anchor", "size")
-    undecided = staged(_with_bytes(lookup_join(distinct, open_groups, "anchor", "inner"), texts))
     is_crowded = (F.col("size") > max_group) & F.lit(bool(longer_sizes))
-    gathered = F.collect_set(F.struct("key", "start", "anchor_at", "data")).alias("excerpts")
-    meetings = undecided.where(~is_crowded).groupBy("anchor").agg(gathered)
-    matched = meetings.mapInArrow(partial(_match, width), f"{key_column}, start int, end int")
-    spans = copied.selectExpr("key", "start", "reach AS end").unionByName(matched)
-
-    crowded = undecided.where(is_crowded).select(F.struct("key", "start").alias("key"), "data")
-    if crowded.isEmpty():
-        return spans
-    inner = _repeated_spans(crowded, width, longer_sizes, max_group)
-    return spans.unionByName(inner.selectExpr("key.key AS key", "key.start + start AS start", "key.start + end AS end"))
+    gathered = F.collect_set(F.struct("digest", "n_sorted", "anchor_at", "data")).alias("excerpts")
+    meetings = with_bytes.where(~is_crowded).groupBy("anchor").agg(gathered)
+    matched = meetings.mapInArrow(partial(_match, width), "digest binary, from_byte int, to_byte int")
+    if not (crowded := with_bytes.where(is_crowded)).isEmpty():
+        again = crowded.dropDuplicates(["digest"]).select("digest", F.explode(F.array_repeat("data", "n_sorted")))
+        matched = matched.union(_repeated_spans(staged(again.toDF("key", "data")), width, longer_sizes, max_group))
+    handed_on = lookup_join(candidates, matched, "digest", "inner")
+    return handed_on.selectExpr("key", "start + from_byte AS start", "reach - length + to_byte AS end")
 
 
 def _at_shared_anchors(listed: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def _at_shared_anchors(listed: DataFrame) -> DataFrame:
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The wanted excerpts with their `data`. Each text is joined once, however many of its excerpts are wanted."""
-    fields = "start", "length", "anchor_at", "anchor", "size"
+    """The wanted excerpts with their `data`. Only their texts are shuffled, once each."""
+    fields = "start", "length", "anchor_at", "anchor", "size", "digest", "n_sorted"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +110,9 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             columns = [batch["key"].take(owner), *items.flatten(), pa.array(parts, pa.binary())]
             yield pa.record_batch(columns, ["key", *fields, "data"])
 
-    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    by_text = staged(wanted.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("wanted")))
+    key_hash = F.xxhash64("key").alias("key_hash")
+    texts = KeyFilter(by_text.select(key_hash), "key_hash").narrow(texts.select("key", "data", key_hash))
     schema = wanted.select("key", *fields, F.lit(None).cast("binary").alias("data")).schema.toNullable()
     return texts.join(by_text.hint("shuffle_hash"), "key").mapInArrow(cut, schema)
 
@@ -119,15 +121,16 @@ def _match(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """The runs of repeated windows in lists of excerpts. Small lists share one suffix array."""
     for batch in batches:
         for part in portions(batch["excerpts"].value_lengths().to_numpy(), max(1, _BYTES_PER_SUFFIX_ARRAY // width)):
-            key, start, anchor_at, data = batch["excerpts"][part].flatten().flatten()
+            listed = batch["excerpts"][part].flatten()
+            digest, _, anchor_at, data = listed.take(np.arange(len(listed)).repeat(listed.field("n_sorted"))).flatten()
             data, offsets = raw_bytes(data)
             windows = repeated_windows(data, offsets, anchor_at.to_numpy(), width)
             excerpt = np.searchsorted(offsets, windows, side="right") - 1
             first = run_starts(excerpt, windows - np.arange(len(windows)))
-            starts = start.to_numpy()[excerpt[first]] + windows[first] - offsets[excerpt[first]]
+            starts = windows[first] - offsets[excerpt[first]]
             ends = starts + np.diff(first, append=len(windows)) - 1 + width
-            columns = key.take(excerpt[first]), starts.astype(np.int32), ends.astype(np.int32)
-            yield pa.record_batch(list(columns), ["key", "start", "end"])
+            columns = digest.take(excerpt[first]), starts.astype(np.int32), ends.astype(np.int32)
+            yield pa.record_batch(list(columns), ["digest", "from_byte", "to_byte"])
 
 
 def _cut_out(whole_characters: bool, data: bytes, found: list[list[int]] | None) -> tuple[list[tuple], bytes]:
