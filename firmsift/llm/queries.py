@@ -12,7 +12,7 @@ from firmsift.llm.main_text import extract_main_text
 from firmsift.llm.minhash import minhash_groups
 from firmsift.llm.packing import pack_documents
 from firmsift.llm.quality import fit_quality, score_quality
-from firmsift.llm.repeats import remove_repeats
+from firmsift.llm.repeats import PASSAGE_BYTES, remove_repeats
 from firmsift.llm.shingles import MinHashScheme
 from firmsift.llm.simhash import near_duplicate_groups
 from firmsift.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
@@ -23,6 +23,7 @@ from firmsift.sources.scratch import staged
 from firmsift.sources.tables import PAGES
 
 DECISION_THRESHOLD = 0.3
+REMOVED_BYTES = 400
 # Embeddings are coded in steps of 1/64, with an offset that keeps the codes positive.
 GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
@@ -67,13 +68,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, with a digest of the rest."""
-    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in repeated strings of 400 bytes, with a digest of the rest.
+
+    A passage of fifty words can be shorter than that, so the `passages` that repeat from 250 bytes on are reported as
+    well. Every longer repeat lies in one of them, and only texts with a long enough passage are searched again.
+    """
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)"
+    marked = remove_repeats(_documents(spark, data_dir), PASSAGE_BYTES).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "sha2(coalesce(text, ''), 256) AS whole_sha256",
+        "spans AS passages",
+        f"if(exists(spans, span -> span.end - span.start >= {REMOVED_BYTES}), text, NULL) AS text",
+    )
+    return remove_repeats(staged(marked), REMOVED_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        f"{covered.format('spans')} AS n_removed",
         "bigint(array_size(spans)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        "nvl2(text, sha2(kept, 256), whole_sha256) AS kept_sha256",
+        "array_size(passages) > 0 AS has_repeated_passage",
+        f"{covered.format('passages')} AS n_repeated_bytes",
+        "passages",
     )
 
 

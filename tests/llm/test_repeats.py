@@ -32,10 +32,13 @@ def assert_like_counting(spark, texts, width, ids=None, **options):
 
 def test_repeats_in_the_sample(spark, sample):
     rows, expected = stored(sample, "documents"), []
-    for row, (spans, kept) in zip(rows, without_repeats([row["text"] for row in rows], 400)):
+    counted = (without_repeats([row["text"] for row in rows], width) for width in (400, 250))
+    for row, (spans, kept), (passages, rest) in zip(rows, *counted):
         n_bytes = len(row["text"].encode())
-        expected.append((row["doc_id"], n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
-    assert_same_rows(queries.removed_repeats(spark, sample.folder), expected)
+        removed = n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((row["doc_id"], n_bytes, *removed, bool(passages), n_bytes - len(rest), tuple(passages)))
+    found = queries.removed_repeats(spark, sample.folder).collect()
+    assert_same_rows([(*row[:-1], tuple(row.passages)) for row in found], expected)
 
 
 def test_odd_periodic_and_long_texts_and_repeated_ids(spark):
