@@ -37,7 +37,7 @@ _L2 = 0.3
 _PRIOR_WEIGHTS = {"highest marginal": 0.0, "certainty": 3.0, "toxic words": 5.0, "length": 0.0, "constant": -5.0}
 _SCORE_L2 = 0.2
 _USUAL_WORDS = 300
-_STRETCH_WORDS, _ONE_PLAIN_STRETCH_IN = 8, 8
+_STRETCH_WORDS = 8
 _WORDS_PER_EXAMPLE = 50_000
 _RESULT = "struct<score: double, spans: array<struct<start: bigint, end: bigint, score: double>>>"
 
@@ -76,38 +76,47 @@ def fit_toxicity(
     label: str = "toxic",
     bytes_per_label: int = 4 * 1024**2,
     spans: str | None = None,
+    plain_stride: int = 8,
+    skip_near_copies: bool = True,
 ) -> ToxicityModel:
     """Fit on at most `bytes_per_label` of the `text` of each `label`, matched by `doc_id`; see `sample_examples`.
 
     `spans` may name a column of `labels` with each text's toxic spans, as `tag_toxicity` gives them. Just the words
     that they touch are then toxic; a null or reversed span touches none. Where the array is null, the word labels are
     derived. If no word is toxic, as in an empty sample, the model tags nothing.
+
+    Two parameters thin the sample further; with 1 and False all of it is fitted. Of the stretches of words that have no
+    toxic stem, one in `plain_stride` is used. `skip_near_copies` leaves out texts without marked spans that mostly
+    repeat earlier ones, whose words would all look like cues.
     """
     marked = F.expr(f"transform({quoted(spans)}, span -> struct(span.start, span.end))") if spans else None
     examples = sample_examples(documents, labels, label, bytes_per_label, marked)
-    used = _are_novel(split_words(examples.texts)) | np.array([given is not None for given in examples.places], bool)
+    is_wanted = np.array([given is not None or not skip_near_copies for given in examples.places], bool)
+    used = is_wanted | _are_novel(split_words(examples.texts))
     texts, is_toxic = examples.texts.filter(used), examples.labels[used]
     words = split_words(texts)
     word_labels = _label_words(words, is_toxic)
     for number, given in enumerate(compress(examples.places, used)):
         if given is not None:
             word_labels[words.offsets[number] : words.offsets[number + 1]] = _touched(texts.slice(number, 1), given)
-    model = fit_word_labels(words, word_labels)
+    model = fit_word_labels(words, word_labels, plain_stride)
     if model.features.empty:
         return model
     return replace(model, score_weights=_fit_logistic(_summaries(words, model.marginals(words)), is_toxic))
 
 
-def fit_word_labels(words: Words, is_toxic: np.ndarray) -> ToxicityModel:
+def fit_word_labels(words: Words, is_toxic: np.ndarray, plain_stride: int = 8) -> ToxicityModel:
     """Fit on texts in which every word is labelled.
 
-    Nearly all words are plainly clean, so only some of the stretches without a toxic word's stem are used.
+    Nearly all words are plainly clean, so of the stretches without a toxic word's stem one in `plain_stride` is used.
     """
+    if plain_stride < 1:
+        raise ValueError("plain_stride must be positive")
     if not is_toxic.any():
         return ToxicityModel(pd.Index([], np.uint64), Crf(np.zeros((3, 2)), np.array([-np.inf])))
     hashes, stretch = _feature_hashes(words.distinct), np.arange(len(is_toxic)) // _STRETCH_WORDS
     has_toxic_stem = np.isin(hashes[1], hashes[1][words.codes[is_toxic]])[words.codes]
-    kept = np.flatnonzero(np.isin(stretch, stretch[has_toxic_stem]) | (stretch % _ONE_PLAIN_STRETCH_IN == 0))
+    kept = np.flatnonzero(np.isin(stretch, stretch[has_toxic_stem]) | (stretch % plain_stride == 0))
     codes, labels = words.codes[kept], is_toxic[kept]
     bounds = np.append(run_starts(owners(words.offsets)[kept], kept - np.arange(len(kept))), len(kept))
 

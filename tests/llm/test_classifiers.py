@@ -6,6 +6,8 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from firmsift.llm import queries
@@ -62,6 +64,26 @@ def test_held_out_labels_are_predicted(spark, large_sample, query, label, fold,
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 20 * outcomes[0, 1]
 
 
+@pytest.mark.parametrize(
+    "query, fold, n_folds",
+    [(queries.document_languages, 0, 5), (queries.toxicity_scores, 2, 4), (queries.quality_scores, 0, 5)],
+)
+def test_changing_held_out_labels_changes_no_score(spark, sample, tmp_path, query, fold, n_folds):
+    for name, wrong in {"documents": {"lang": "xx"}, "labels": {"toxic": 1, "quality": 0}}.items():
+        rows, schema = stored(sample, name), pq.read_schema(f"{sample.folder}/{name}.parquet")
+        rows = [row | wrong if zlib.crc32(b"%d" % row["doc_id"]) % n_folds == fold else row for row in rows]
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
+    assert by_id(query(spark, str(tmp_path)), "score") == pytest.approx(by_id(query(spark, sample.folder), "score"))
+
+
+def test_toxicity_can_be_fitted_on_the_whole_sample(spark):
+    texts = [prose(seed // 2, 200) + " zorblat" * (seed < 60) for seed in range(120)]
+    corpus = documents(spark, texts)
+    labels = corpus.selectExpr("doc_id", "int(doc_id < 60) AS toxic")
+    thinned, whole = fit_toxicity(corpus, labels), fit_toxicity(corpus, labels, plain_stride=1, skip_near_copies=False)
+    assert 0 < 2 * len(thinned.features) < len(whole.features)
+
+
 def test_toxic_spans_are_located_by_code_point_even_in_a_very_long_text(spark):
     generator = random.Random(0)
     insults = (" ".join(generator.sample(INSULTS, 1 + seed % 2)) for seed in range(80))
