@@ -18,7 +18,7 @@ from firmsift.functions.text import has_text, matches
 from firmsift.llm.decontamination import find_contamination
 from firmsift.llm.language import fit_languages, identify_languages
 from firmsift.llm.packing import assemble_sequences, pack_documents
-from firmsift.llm.repeats import remove_repeats
+from firmsift.llm.repeats import PASSAGE_BYTES, remove_repeats
 from firmsift.llm.simhash import near_duplicate_groups
 from firmsift.llm.tables import BENCHMARK, DOCUMENTS
 from firmsift.operators.joins import KeyFilter
@@ -30,20 +30,20 @@ from firmsift.sources.tables import spread
 
 COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
 MIN_LANGUAGE_SCORE = 0.5
-MIN_REPEAT_BYTES = 250  # fifty short words
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is likelier in one of the corpus's languages than in all others together.
 
-    The languages are learned from `lang`, which stays as it is and may be null. Texts that are null or have no letter
-    go. If no row has a language, nothing else can be judged and all other texts stay.
+    The languages are learned from `lang`, which stays as it is and may be null. Texts go that are null, have no letter,
+    or are junk or in a language that was not learned. If no row has a language, all texts with a letter stay. Repeated
+    rows stay or go together.
     """
     docs = _documents(docs)
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(matches("text", r"\p{L}"))
-    return identify_languages(docs, model).where(F.col("score") > MIN_LANGUAGE_SCORE).select(*COLUMNS)
+    return identify_languages(docs, model).where(f"is_known AND score > {MIN_LANGUAGE_SCORE}").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if that leaves it blank, as happens to repeated rows. Texts without a repeat, null and empty ones
     included, stay as they are.
     """
-    cleaned = remove_repeats(_documents(docs), MIN_REPEAT_BYTES, whole_characters=True)
+    cleaned = remove_repeats(_documents(docs), PASSAGE_BYTES, whole_characters=True)
     is_cut, rest = F.array_size("spans") > 0, F.col("kept").cast("string")
     changes = {"text": rest, "n_chars": F.length(rest)}
     updated = cleaned.withColumns({name: F.when(is_cut, new).otherwise(F.col(name)) for name, new in changes.items()})
@@ -77,7 +77,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose own text holds an item of `benchmark`, also if its `doc_id` is null or shared.
 
-    Null and empty texts hold none. The texts are not shuffled unless the leaks prove too many to broadcast.
+    Null and empty texts hold none, and repeated rows stay or go together. The texts are not shuffled unless the leaks
+    prove too many to broadcast.
     """
     keyed = _documents(docs).withColumn("key", F.xxhash64("doc_id", "text"))
     judged = find_contamination(keyed.selectExpr("key AS doc_id", "text"), BENCHMARK.read(spark, sf_dir))
