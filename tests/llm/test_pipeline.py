@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from firmsift.llm.tables import DOCUMENTS
 from firmsift.sources.scratch import materialize, staged
 from tests.llm.plain import prose
-from tests.llm.support import by_id, documents
+from tests.llm.support import by_id, documents, stored
 from tests.support import plan_of
 
 ITEM, PASSAGE = prose(100, 30), prose(101, 55)
@@ -25,6 +26,9 @@ PLANTED = {
     26: f"[{PASSAGE}]{prose(26, 90)}",
     27: f"{prose(27, 90)} {ITEM} {prose(28, 90)}",
     28: prose(29, 100_000),
+    29: "asdf qwer zxcv hjkl uiop " * 20,
+    30: "Hyvää huomenta, tänään on kaunis päivä ja menemme yhdessä järvelle kalastamaan.",
+    31: "Công ty được thành lập trong khu công nghiệp vào tháng hai năm nay.",
 }
 
 
@@ -75,3 +79,18 @@ def test_texts_stay_when_no_language_can_be_learned(spark, folder):
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_the_command_line_packs_all_that_stays_into_padded_sequences(spark, folder, monkeypatch, capsys):
+    texts = [*CLEAN.values(), CLEAN[0], PLANTED[27], PLANTED[30]]
+    documents(spark, texts, langs=["en", "de"] * 10 + [None] * 3).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/sequences"])
+    corpus_pipeline.main()
+    sequences = pq.read_table(capsys.readouterr().out.strip()).to_pylist()
+    assert {doc_id for sequence in sequences for doc_id in sequence["doc_ids"]} == CLEAN.keys()
+    assert {len(sequence["ids"]) for sequence in sequences} == {4 * 2048}
+
+
+def test_the_language_stage_keeps_the_samples_good_documents(spark, sample):
+    kept = corpus_pipeline.keep_known_languages(spark, DOCUMENTS.read(spark, sample.folder), sample.folder)
+    assert {row["doc_id"] for row in stored(sample, "labels") if row["quality"]} <= by_id(kept, "lang").keys()
