@@ -296,7 +296,8 @@ def test_the_published_store_is_plain_csv_and_its_superseded_saves_go(spark, hos
     assert header == stored.columns
     assert_same_rows(records, hostile.expected("publish_result_store"))
     assert_same_rows(result.rows, records)
-    assert sorted(path.name for path in (tmp_path / "store").iterdir()) == ["0000000004-changes", "0000000005-full"]
+    # The checkpoints already hold every code that was searched, so the last lookups have nothing to save.
+    assert sorted(path.name for path in (tmp_path / "store").iterdir()) == ["0000000003-changes", "0000000004-full"]
 
 
 def test_profiles_fall_back_on_the_portal_and_count_unreadable_capital(spark, tmp_path):
