@@ -23,7 +23,7 @@ from firmsift.llm.linking import tiles, with_components
 from firmsift.llm.tasks import text_udf
 from firmsift.llm.words import split_words
 from firmsift.operators.components import connected_components
-from firmsift.operators.joins import lookup_join
+from firmsift.operators.joins import KeyFilter, lookup_join
 from firmsift.sources.scratch import staged
 
 # Articles and auxiliary verbs of English, French, German and Spanish.
@@ -135,7 +135,8 @@ def similar_groups(
         raise ValueError("threshold must be from 0.01 to 1")
     fingerprinted = fingerprint_documents(documents.select("doc_id", "text"), spotting)
     sets = staged(fingerprinted.select("doc_id", F.md5(as_text("signatures")).alias("node"), "signatures"))
-    distinct = staged(sets.select("node", "signatures").dropDuplicates(["node"]))
+    distinct = sets.select("node", "signatures").dropDuplicates(["node"])
+    distinct = staged(distinct.withColumn("number", F.monotonically_increasing_id()))
 
     entries = staged(_index_entries(distinct, threshold))
     to_leaders = staged(_links_to_leaders(entries, distinct, threshold))
@@ -147,13 +148,15 @@ def similar_groups(
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set of `n` in a `group` for each of its rarest shared signatures, with the number `n_left` not rarer.
 
-    A set is listed in its own length partition and in the one below, so it meets all that can be similar.
+    A set is listed in its own length partition and in the one below, so it meets all that can be similar. Beside its
+    single signatures travels only its `number`, which is much shorter than its `node`.
     """
-    uses = sets.select("node", F.explode("signatures").alias("signature"))
+    uses = sets.select("number", F.explode("signatures").alias("signature"))
     shared = staged(uses.groupBy("signature").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
     by_rarity = F.sort_array(F.collect_list(F.struct("n_sets", "signature")))["signature"].alias("shared")
-    ranked = lookup_join(uses, shared, "signature", "inner").groupBy("node").agg(by_rarity)
-    sized = ranked.join(sets.select("node", F.array_size("signatures").alias("n")), "node")
+    counted = lookup_join(KeyFilter(shared, "signature").narrow(uses), shared, "signature", "inner")
+    lengths = sets.select("number", "node", F.array_size("signatures").alias("n"))
+    sized = counted.groupBy("number").agg(by_rarity).join(lengths, "number")
     entries = sized.selectExpr("node", "n", "inline(transform(shared, (x, i) -> struct(x, size(shared) - i)))")
     useful = entries.toDF("node", "n", "signature", "n_left").where(f"n_left >= n * {threshold - _SLACK}")
     group = F.xxhash64("signature", length_partition(F.col("n"), threshold) - F.col("below"))
