@@ -28,6 +28,8 @@ from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.sinks import FORMATS, read_table, write_table
 from firmsift.streaming import companies, crawl, exports
+from firmsift.streaming.pages import follow_pages
+from firmsift.streaming.results import follow_checkpoints, follow_lookups
 
 Report = dict[str, Any]
 Handler = Callable[[SparkSession, Namespace], Report]
@@ -287,6 +289,13 @@ def _follow_page_export(spark: SparkSession, args: Namespace) -> Report:
     return {"pages": outputs.pages.path}
 
 
+@_command("follow-pages", *_STREAM, *_DIRECTORY, "--sheets")
+def _follow_pages(spark: SparkSession, args: Namespace) -> Report:
+    """Keep the per-page outputs current while both listing and detail fetches arrive."""
+    logs = _stream(tables.LISTING_FETCHES, spark, args), _stream(tables.DETAIL_FETCHES, spark, args)
+    return {"pages": follow_pages(*logs, args.output, _directory(args), args.sheets, args.every).pages.path}
+
+
 @_command("follow-merge", *_STREAM)
 def _follow_merge(spark: SparkSession, args: Namespace) -> Report:
     """Keep the merged table current while sheets arrive."""
@@ -301,6 +310,21 @@ def _follow_enrich(spark: SparkSession, args: Namespace) -> Report:
     return {"companies": companies.follow_enrichment(rows, fetches, args.output, _store(spark, args), args.every).path}
 
 
+@_command("follow-lookups", *_STREAM, *_STORE, "--format")
+def _follow_lookups(spark: SparkSession, args: Namespace) -> Report:
+    """Keep the store current while company rows and lookups arrive; once up to date, write the enriched table."""
+    arriving = _stream(tables.COMPANY_ROWS, spark, args), _stream(tables.LOOKUP_FETCHES, spark, args)
+    live = follow_lookups(*arriving, args.output, _store(spark, args), args.every)
+    return {"companies": write_table(live.read(), join_path(args.output, "companies"), args.format)}
+
+
+@_command("follow-checkpoints", *_STREAM, *_STORE)
+def _follow_checkpoints(spark: SparkSession, args: Namespace) -> Report:
+    """Merge other workers' checkpoints into the store as they arrive."""
+    files = _stream(tables.CHECKPOINT_FILES, spark, args)
+    return {"winners": follow_checkpoints(files, args.output, _store(spark, args), args.every).path}
+
+
 @_command("follow-details", *_STREAM, *_DIRECTORY)
 def _follow_details(spark: SparkSession, args: Namespace) -> Report:
     """Keep the latest record of each company while its pages arrive."""

@@ -29,6 +29,11 @@ def parse_checkpoints(files: DataFrame) -> DataFrame:
     )
 
 
+def read_checkpoints(files: DataFrame) -> DataFrame:
+    """The parsed files, in which `entries` take the place of `content`; only a broken file keeps that."""
+    return parse_checkpoints(files).selectExpr("* EXCEPT (content)", "nvl2(entries, NULL, content) AS content")
+
+
 def checkpoint_entries(checkpoints: DataFrame, *kept: str) -> DataFrame:
     """One row per parsed, readable file and tax code. A code repeated in a file takes its last value."""
     placed = F.expr("transform(entries, (entry, i) -> struct(entry.key AS mst, i AS place, entry.value AS result))")

@@ -59,8 +59,14 @@ def complete_by_page(
     """
     wanted = KeyFilter(candidates.select("detail_url").distinct(), "detail_url")
     pages = wanted.keep_grouped(details.loaded(detail_fetches), details.latest_fetches).select("detail_url", "body")
-    of_the_month = details.with_record(pages, directory).where("in_month")
-    completed = with_listing_fallbacks(lookup_join(candidates, of_the_month, "detail_url", "inner"))
+    return complete_from_records(candidates, details.with_record(pages, directory), directory)
+
+
+def complete_from_records(
+    candidates: DataFrame, records: DataFrame, directory: Directory = DEFAULT_DIRECTORY
+) -> DataFrame:
+    """Like `complete_by_page`, from pages that are already parsed into one record per URL."""
+    completed = with_listing_fallbacks(lookup_join(candidates, records.where("in_month"), "detail_url", "inner"))
     return export_columns(completed.withColumn("listing_page", F.col("page_no")), "page_no").withColumn(
         "in_zone", is_zone_address("dia_chi", directory.zone_pattern)
     )

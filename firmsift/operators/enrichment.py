@@ -18,6 +18,7 @@ from firmsift.operators.numbering import number_rows
 from firmsift.operators.rows import best_per_key, stack
 
 FAILED_STATUS = "error"
+SAVE_ORDER = ("saved_at", "checkpoint_id")
 
 
 def with_source(results: DataFrame, source: str) -> DataFrame:
@@ -89,9 +90,18 @@ def retried(store: DataFrame, lookup_fetches: DataFrame, reopen: Sequence[str] =
     )
 
 
+def last_saved(checkpoint_entries: DataFrame) -> DataFrame:
+    """Each code's entry in the checkpoint that was saved last; of equal times, that with the greatest id."""
+    return best_per_key(checkpoint_entries, ["mst"], SAVE_ORDER)
+
+
 def merged_with_checkpoints(store: DataFrame, checkpoint_entries: DataFrame) -> DataFrame:
     """The store after each code's last saved entry has replaced the stored one, with the `action` that this took."""
-    incoming = best_per_key(checkpoint_entries, ["mst"], ["saved_at", "checkpoint_id"])
+    return merged_with(store, last_saved(checkpoint_entries))
+
+
+def merged_with(store: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The store after taking in at most one result per code, with the `action` that this took."""
     both = _packed(store, "old").join(_packed(incoming, "new"), "mst", "full")
     return both.withColumn("result", F.coalesce("new", "old")).selectExpr(
         "mst",
@@ -103,6 +113,29 @@ def merged_with_checkpoints(store: DataFrame, checkpoint_entries: DataFrame) ->
     )
 
 
+def conflicting_results(store: DataFrame, checkpoint_entries: DataFrame) -> DataFrame:
+    """The codes for which the store and the workers hold more than one result, and which of them a merge would keep.
+
+    A worker is a `file_path`, and only its last entry for a code counts. `stored_status` is null for a code that the
+    store lacks. `loses_result` warns that someone holds an 'ok' result but the last saved one is not.
+    """
+    held = stack(store, best_per_key(checkpoint_entries, ["mst", "file_path"], SAVE_ORDER))
+    by_result = held.fillna("", list(RESULT_COLUMNS)).groupBy("mst", *RESULT_COLUMNS).agg(
+        F.count("file_path").alias("n_workers"),
+        F.bool_or(F.isnull("file_path")).alias("is_stored"),
+        F.max(F.struct(*SAVE_ORDER, "file_path", "status")).alias("last"),
+    )
+    by_code = by_result.groupBy("mst").agg(
+        F.expr("sum(n_workers) AS n_workers"),
+        F.expr("count(*) AS n_results"),
+        F.expr("max(status) FILTER (WHERE is_stored) AS stored_status"),
+        F.expr("max(last).status AS winning_status"),
+        F.expr("max(last).file_path AS winning_file"),
+        F.expr("bool_or(status = 'ok') AND max(last).status != 'ok' AS loses_result"),
+    )
+    return by_code.where("n_results > 1")
+
+
 def compare_industries(**sources: DataFrame) -> DataFrame:
     """For each tax code that two or more sources give a main industry for, their values and whether they agree."""
     columns = [f"{source}_industry" for source in sources]

@@ -28,6 +28,11 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def overlaid(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The new rows, and the stored rows of all other keys."""
+    return stored.join(new, key, "left_anti").unionByName(new)
+
+
 def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
     """For each key the row with the greatest `rank`.
 

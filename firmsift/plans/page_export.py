@@ -44,7 +44,11 @@ class PageOutputs:
     def redo(self, accepted: DataFrame, detail_fetches: DataFrame, directory: Directory) -> None:
         """Replace the output of each of these materialized accepted pages, also by nothing."""
         candidates = materialize(completion.page_candidates(accepted, directory))
-        completed = materialize(completion.complete_by_page(candidates, detail_fetches, directory))
+        self.replace(accepted, candidates, completion.complete_by_page(candidates, detail_fetches, directory))
+
+    def replace(self, accepted: DataFrame, candidates: DataFrame, completed: DataFrame) -> None:
+        """Like `redo`, given the pages' materialized candidates and those of them that could be completed."""
+        completed = materialize(completed)
         rows = completion.page_outputs(completed)
         self.pages.replace(require_columns(with_display_names(rows)), keys=accepted)
         if self.sheet_folder:

@@ -58,9 +58,7 @@ def read_checkpoint_folders(spark: SparkSession, folders: Sequence[str]) -> Data
 
 def import_checkpoints(files: DataFrame, output: str) -> JobResult:
     """The entries of all readable checkpoints. The others give none and go to `output/unreadable_checkpoints`."""
-    parsed = materialize(
-        checkpoints.parse_checkpoints(files).selectExpr("* EXCEPT (content)", "nvl2(entries, NULL, content) AS content")
-    )
+    parsed = materialize(checkpoints.read_checkpoints(files))
     report = side_by_side(
         lambda: save(checkpoints.unreadable_checkpoints(parsed), output, "unreadable_checkpoints"),
         lambda: tally(parsed, n_readable="count(entries)", n_unreadable="count_if(entries IS NULL)"),

@@ -71,6 +71,13 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.upsert_checkpoints(_working_store(spark, data_dir), files, scratch_folder(spark, "upsert")).rows
 
 
+def checkpoint_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax codes on which the store and the workers disagree, and where a merge would lose a good result."""
+    parsed = checkpoints.parse_checkpoints(CHECKPOINT_FILES.read(spark, data_dir))
+    entries = checkpoints.checkpoint_entries(parsed, "file_path", *enrichment.SAVE_ORDER)
+    return enrichment.conflicting_results(LOOKUP_STORE.read(spark, data_dir), entries)
+
+
 def publish_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after checkpoints, retries and new lookups, published as a plain table and read back."""
     inputs = (table.read(spark, data_dir) for table in (CHECKPOINT_FILES, COMPANY_ROWS, LOOKUP_FETCHES))

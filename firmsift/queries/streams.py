@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmsift.plans.store import open_store
 from firmsift.sources.scratch import scratch_folder
 from firmsift.sources.tables import (
+    CHECKPOINT_FILES,
     COMPANY_ROWS,
     DETAIL_FETCHES,
     LISTING_FETCHES,
@@ -15,7 +16,7 @@ from firmsift.sources.tables import (
     LOOKUP_STORE,
     PAGE_FILES,
 )
-from firmsift.streaming import companies, crawl, exports
+from firmsift.streaming import companies, crawl, exports, pages, results
 
 
 def stream_link_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,12 @@ def stream_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.follow_page_export(listing_stream, detail_fetches, scratch_folder(spark, "page-export")).rows()
 
 
+def stream_live_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-page outputs, in which a page is also redone when one of its companies' pages arrives late or changes."""
+    arriving = LISTING_FETCHES.stream(spark, data_dir), DETAIL_FETCHES.stream(spark, data_dir)
+    return pages.follow_pages(*arriving, scratch_folder(spark, "live-pages")).rows()
+
+
 def stream_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's company table, updated as listing and detail fetches arrive in any order."""
     listing_stream, detail_stream = LISTING_FETCHES.stream(spark, data_dir), DETAIL_FETCHES.stream(spark, data_dir)
@@ -59,3 +66,19 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = companies.follow_enrichment(row_stream, lookup_fetches, scratch_folder(spark, "enriched"), store)
     uses = enriched.read().groupBy("mst").agg(F.expr("count(*) AS n_rows"))
     return store.read().join(uses, "mst", "left").fillna(0, "n_rows")
+
+
+def stream_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after merging checkpoints as they arrive, with the one that decided each code; null if none had it."""
+    store = open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))
+    file_stream = CHECKPOINT_FILES.stream(spark, data_dir)
+    winners = results.follow_checkpoints(file_stream, scratch_folder(spark, "upsert"), store)
+    return store.read().drop("source").join(winners.read(), "mst", "left")
+
+
+def stream_live_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company row with its industries, worked out while rows and lookup fetches arrive in any order."""
+    store = open_store(spark, scratch_folder(spark, "store"), LOOKUP_STORE.read(spark, data_dir))
+    arriving = COMPANY_ROWS.stream(spark, data_dir), LOOKUP_FETCHES.stream(spark, data_dir)
+    enriched = results.follow_lookups(*arriving, scratch_folder(spark, "live-enrichment"), store).read()
+    return enriched.select("row_id", "ten_tieng_viet", "ma_so_thue", "source", "status", "industry", "industry_codes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from firmsift.operators import completion, details, listings
-from firmsift.operators.rows import stack
+from firmsift.operators.rows import overlaid, stack
 from firmsift.operators.sheet_columns import EXPORT_COLUMNS, export_columns, text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.plans.page_export import PageOutputs
@@ -18,7 +18,7 @@ from firmsift.streaming.crawl import newer_records, record_table
 from firmsift.streaming.runner import KeyedLog, run_stream
 
 _REJECTED_SCHEMA = "fetch_id bigint, page_no int, heading_ok boolean, n_entries bigint, valid boolean, reason string"
-_ACCEPTED_SCHEMA = (
+ACCEPTED_SCHEMA = (
     "page_no int, valid boolean, loaded boolean, fetched_at timestamp, fetch_id bigint, "
     f"entries array<struct<{text_schema(['detail_url', *listings.ENTRY_VALUES])}>>"
 )
@@ -70,7 +70,7 @@ def follow_month_export(
     also disappear.
     """
     spark = listing_stream.sparkSession
-    pages = KeyedTable(spark, join_path(output, "accepted_pages"), "page_no", _ACCEPTED_SCHEMA)
+    pages = KeyedTable(spark, join_path(output, "accepted_pages"), "page_no", ACCEPTED_SCHEMA)
     sightings = KeyedTable(spark, join_path(output, "sightings"), "detail_url", _SIGHTING_SCHEMA, subkey="page_no")
     records = record_table(spark, output)
     companies = KeyedTable(spark, join_path(output, "companies"), "detail_url", text_schema(EXPORT_COLUMNS))
@@ -90,7 +90,7 @@ def follow_month_export(
             touched = stack(touched, shown_before, shown_now)
         touched = materialize(touched.select("detail_url").distinct())
         listed = listings.unique_entries(sightings.read(keys=touched))
-        of_the_month = _overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
+        of_the_month = overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
         wanted = listings.prefilter(listed, directory).where("needs_detail").join(of_the_month, "detail_url")
 
         companies.replace(export_columns(completion.with_listing_fallbacks(wanted)), keys=touched)
@@ -100,7 +100,3 @@ def follow_month_export(
 
     run_stream(listing_stream.unionByName(detail_stream, allowMissingColumns=True), output, handle, every)
     return companies
-
-
-def _overlaid(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    return stored.join(new, key, "left_anti").unionByName(new)

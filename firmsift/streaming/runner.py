@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from firmsift.session import STATE_STORE_SETTINGS, overridden, unset_among
 from firmsift.sources.files import join_path
@@ -32,6 +33,12 @@ def run_stream(stream: DataFrame, output: str, handle: Callable[[DataFrame], Non
         query.stop()
 
 
+def save_any(table: KeyedTable, rows: DataFrame) -> None:
+    """Replace the rows of these keys, leaving out columns that the table lacks. No rows make no save."""
+    if not rows.isEmpty():
+        table.replace(rows.select(StructType.fromDDL(table.schema).names))
+
+
 class KeyedLog:
     """A static log in which every batch looks up some keys.
 

@@ -363,3 +363,7 @@ def displaced_companies(tables):
         [c] = completed(tables, [last["entry"]])
         values = c.name, c.ma_so_thue, c.dia_chi, c.ngay_cap, c.note
         yield url, c.page, last["fetched_at"], len(seen), *values, wanted(last["entry"]) and bool(c.in_month)
+
+
+def stream_live_page_export(tables):
+    return stream_page_export(tables)

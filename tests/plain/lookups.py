@@ -191,6 +191,30 @@ def store_upsert(tables):
         yield key, *values, next(filter(actions.get, actions), "updated")
 
 
+def save_order(entry):
+    return entry[2], entry[0]
+
+
+def stream_store_upsert(tables):
+    winners = {entry[1]: (entry[0], entry[2]) for entry in sorted(checkpoint_import(tables), key=save_order)}
+    return [(*row[:-1], *winners.get(row[0], (None, None))) for row in store_upsert(tables)]
+
+
+def stream_live_enrich(tables):
+    return enrich_companies(tables)
+
+
+def checkpoint_conflicts(tables):
+    old, paths = stored(tables), {file["checkpoint_id"]: file["file_path"] for file in tables["checkpoint_files"]}
+    for key, entries in grouped(sorted(checkpoint_import(tables), key=save_order), lambda entry: entry[1]).items():
+        by_worker = {paths[entry[0]]: entry[3:] for entry in entries}
+        held = {*by_worker.values(), old.get(key)} - {None}
+        checkpoint_id, _, _, status, *_ = entries[-1]
+        loses = status != "ok" and any(result[0] == "ok" for result in held)
+        if len(held) > 1:
+            yield key, len(by_worker), len(held), old.get(key, [None])[0], status, paths[checkpoint_id], loses
+
+
 def paths_of(search):
     filler = f'[^">{WHITE_SPACE}]*'
     return re.findall(rf"(?i)/ma-so-thue/{filler}{re.escape(search['mst'])}{filler}\.html", search["html"])

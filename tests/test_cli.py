@@ -30,8 +30,11 @@ COMMANDS = {
     "query zone_filter --data DATA --output OUT --format csv": "",
     "follow-month-export --data DATA --output OUT": "companies",
     "follow-page-export --data DATA --output OUT --sheets": "pages",
+    "follow-pages --data DATA --output OUT --sheets": "pages",
     "follow-merge --data DATA --output OUT": "companies",
     "follow-enrich --data DATA --output OUT --store OUT/store": "companies",
+    "follow-lookups --data DATA --output OUT --store OUT/store --format csv": "companies",
+    "follow-checkpoints --data DATA --output OUT --store OUT/store": "store",
     "follow-details --data DATA --output OUT": "records",
     "follow-frontier --data DATA --output OUT": "queue",
     "follow-health --data DATA --output OUT": "hours",

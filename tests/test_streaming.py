@@ -1,6 +1,8 @@
 """The streaming jobs end the same however their input is cut into batches, and when a batch is interrupted."""
 
+import json
 from collections import namedtuple
+from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmsift.operators import lookups
+from firmsift.operators.listings import ACCEPTANCE_RANK
 from firmsift.plans.store import open_store
 from firmsift.session import STATE_STORE_SETTINGS, overridden
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
-from firmsift.streaming import companies, crawl, exports
+from firmsift.streaming import companies, crawl, exports, results
+from firmsift.streaming.pages import follow_pages
 from firmsift.streaming.runner import KeyedLog
 from tests.made_up import HEADING, card, company_url, detail_fetch, listing_fetch, page_file
 from tests.support import TABLES, assert_same_rows, counting_calls, frame, opened_files, stopping_at, to_arrow
@@ -88,6 +92,15 @@ def test_page_export(spark, feed, hostile):
     assert_same_rows(side_table(spark, feed, "rejected_fetches", "fetch_id"), rejected)
 
 
+def test_live_pages(feed, sample):
+    def follow(listing_fetches, detail_fetches):
+        return follow_pages(listing_fetches, detail_fetches, feed.output)
+
+    outputs = in_three_batches(feed, sample, ["listing_fetches", "detail_fetches"], follow, "records")
+    assert_same_rows(outputs.rows(), sample.expected("stream_page_export"))
+    assert_same_rows(outputs.ledger.read().drop(*ACCEPTANCE_RANK), sample.expected("page_keep_ratio"))
+
+
 def test_month_export(feed, hostile):
     def follow(listing_fetches, detail_fetches):
         return exports.follow_month_export(listing_fetches, detail_fetches, feed.output)
@@ -119,6 +132,43 @@ def test_enrichment(spark, feed, hostile):
     assert_same_rows(store.read(), [row[:-1] for row in hostile.expected("stream_enrich")])
 
 
+def test_checkpoints(spark, feed, sample):
+    store = open_store(spark, f"{feed.output}/store", *sample.read(spark, "lookup_store"))
+
+    def follow(files):
+        return results.follow_checkpoints(files, feed.output, store)
+
+    winners = in_three_batches(feed, sample, ["checkpoint_files"], follow, "winners")
+    merged = store.read().drop("source").join(winners.read(), "mst", "left")
+    assert_same_rows(merged, sample.expected("stream_store_upsert"))
+
+
+def test_late_repeated_and_broken_checkpoints_leave_the_store_alone(spark, feed):
+    # Made-up saves of one code: a result, an older error, the same result again, and a file that is cut off.
+    good, failed = (json.dumps({"01": {"status": status}}) for status in ("ok", "error:Timeout"))
+    for number, (day, content) in enumerate([(5, good), (4, failed), (6, good), (7, failed[:-1])]):
+        file = {"checkpoint_id": number, "file_path": "a.json", "saved_at": datetime(2026, 3, day, tzinfo=UTC)}
+        feed.deliver("checkpoint_files", [file | {"content": content}])
+        store = open_store(spark, f"{feed.output}/store")
+        winners = results.follow_checkpoints(feed.stream("checkpoint_files"), feed.output, store)
+    assert store.read().collect() == [("01", "checkpoint", "ok", "", "")]
+    assert len(list(Path(store.path).iterdir())) == 1
+    assert winners.read().first().checkpoint_id == 2
+    assert side_table(spark, feed, "unreadable_checkpoints", "checkpoint_id").collect() == [(3,)]
+
+
+def test_live_enrichment(spark, feed, sample):
+    store = open_store(spark, f"{feed.output}/store", *sample.read(spark, "lookup_store"))
+
+    def follow(rows, fetches):
+        return results.follow_lookups(rows, fetches, feed.output, store)
+
+    enriched = in_three_batches(feed, sample, ["company_rows", "lookup_fetches"], follow, "store").read()
+    columns = "row_id", "ten_tieng_viet", "ma_so_thue", "source", "status", "industry", "industry_codes"
+    assert_same_rows(enriched.select(*columns), sample.expected("enrich_companies"))
+    assert_same_rows(store.read(), [row[:-1] for row in sample.expected("stream_enrich")])
+
+
 def zone_page(numbers):
     return HEADING + "".join(card(number, "KCN 1") for number in numbers)
 
@@ -138,6 +188,20 @@ def test_a_company_appears_falls_back_to_a_lower_page_and_disappears(feed):
     assert listed_on() == {}
 
 
+def test_a_late_company_page_redoes_just_its_pages_and_an_unchanged_one_none(feed):
+    def exported_on():
+        outputs = follow_pages(feed.stream("listing_fetches"), feed.stream("detail_fetches"), feed.output)
+        return sorted(row.page_no for row in outputs.rows().collect())
+
+    feed.deliver("listing_fetches", [listing_fetch(n, n + 1, zone_page(range(4 * n, 4 * n + 5))) for n in range(3)])
+    issued = "Ngày cấp: 01/02/2026".encode()
+    for fetch_id, (body, expected) in enumerate([(None, []), (issued, [1, 2]), (issued, [1, 2]), (b"", [])]):
+        feed.deliver("detail_fetches", [detail_fetch(fetch_id, 4, body)])
+        assert exported_on() == expected
+    saves = sorted(Path(feed.output, "ledger").iterdir())
+    assert [sorted(pq.read_table(save)["page_no"].to_pylist()) for save in saves] == [[1, 2, 3], [1, 2], [1, 2]]
+
+
 def test_a_blocked_reload_rewrites_no_page(spark, feed, tmp_path):
     details = frame(spark, "detail_fetches", [detail_fetch(1, 1, "Ngày cấp: 01/02/2026".encode())])
     for fetch in listing_fetch(1, 1, zone_page(range(5))), listing_fetch(2, 1, "blocked", minute=5):
