@@ -45,7 +45,9 @@ class Whitening:
 
 def is_finite(vector: str) -> Column:
     """Whether an array has entries, and none that is null, NaN or infinite."""
-    return (F.array_size(vector) > 0) & F.forall(vector, lambda entry: (F.abs(entry) < float("inf")).eqNullSafe(True))
+    entries = F.col(vector).cast("array<double>")
+    # Unlike a lambda, these are compiled. NaN is the greatest number, and a search that only meets a null gives null.
+    return ((F.array_max(entries) < np.inf) & ~F.array_contains(entries, -np.inf)).eqNullSafe(True)
 
 
 def fit_whitening(
