@@ -5,10 +5,9 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass
+from typing import Any, NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,13 +15,14 @@ from pyspark.sql.types import StructType
 from firmsift.functions.expressions import quoted
 from firmsift.operators.joins import KeyFilter
 from firmsift.operators.rows import stack
+from firmsift.sources.buckets import BucketFiles, bucket_of
 from firmsift.sources.files import total_bytes
 from firmsift.sources.versions import begun_versions, discard_superseded, is_finished, latest_version, write_version
 
 BUCKET_BYTES = 128 * 1024**2
 
 # Releases before 0.3 wrote "-in16" for buckets in subfolders. Such a version is read whole until it is merged.
-_VERSION = r"([0-9]+)-(full|changes)(?:-since([0-9]+))?(?:-by([0-9]+)|-in[0-9]+)?"
+_VERSION = r"([0-9]+)-(full|changes)(?:-since([0-9]+))?(?:-by([0-9]+)(-split)?|-in[0-9]+)?"
 
 
 class _Version(NamedTuple):
@@ -32,13 +32,14 @@ class _Version(NamedTuple):
     number: int
     since: int  # 0 if it holds the full table
     n_buckets: int
+    is_split: bool  # whether some bucket has several files
 
     @classmethod
     def at(cls, path: str) -> _Version:
         if not (found := re.search(rf"/{_VERSION}\Z", path)):
             raise ValueError(f"{path} is not part of a keyed table")
-        number, kind, since, n_buckets = found.groups()
-        return cls(path, int(number), 0 if kind == "full" else int(since or number), int(n_buckets or 1))
+        number, kind, since, n_buckets, split = found.groups()
+        return cls(path, int(number), 0 if kind == "full" else int(since or number), int(n_buckets or 1), bool(split))
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,11 @@ class KeyedTable:
     row is rewritten a logarithmic number of times.
 
     A large folder is split by the key's hash into buckets of `BUCKET_BYTES`: one sorted file each, whose part number is
-    the bucket's. Reading some keys lists each folder once, and Spark then skips the other buckets' files by name.
+    the bucket's. Reading some keys lists each folder once, and Spark then skips the other buckets' files by name. A
+    bucket with a hot key is split over further files, which takes a second listing to look them up in a file's footer.
 
-    With a `subkey`, rows are still read by key but replaced by key and subkey.
+    With a `subkey`, rows are still read by key but replaced by key and subkey. A table needs one if a key's rows can
+    outgrow a task.
     """
 
     spark: SparkSession
@@ -126,23 +129,36 @@ class KeyedTable:
         if n_buckets == 1:
             self._write(rows, kind)
         else:
-            bucketed = rows.repartitionById(n_buckets, self._bucket(n_buckets)).sortWithinPartitions(self.key)
-            self._write(bucketed, f"{kind}-by{n_buckets}")
+            # Counting the superseded rows too takes only a scan of the keys.
+            files = BucketFiles.fitting(stack(*map(self._scan, versions)), self._typed_key(), n_buckets)
+            dealt = files.deal(rows, self._typed_key()).sortWithinPartitions(*self._roles().values())
+            if files.crowded:
+                self._write(dealt, f"{kind}-by{n_buckets}-split", files=asdict(files))
+            else:
+                self._write(dealt, f"{kind}-by{n_buckets}")
         current = [version.path for version in _current_versions(self.spark, self.path)]
         discard_superseded(self.spark, self.path, current, keep_superseded)
 
-    def _write(self, rows: DataFrame, kind: str) -> _Version:
+    def _write(self, rows: DataFrame, kind: str, **notes: Any) -> _Version:
         for role, name in self._roles().items():
-            rows = rows.withMetadata(name, {"role": role})
+            rows = rows.withMetadata(name, {"role": role} | (notes if name == self.key else {}))
         return _Version.at(write_version(rows, self.path, kind))
 
+    def _scan(self, version: _Version) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean").option("recursiveFileLookup", True)
+        return reader.parquet(version.path).selectExpr("*", f"{version.number}L AS _version")
+
+    def _files(self, version: _Version) -> BucketFiles:
+        if not version.is_split:
+            return BucketFiles(version.n_buckets)
+        stored = self.spark.read.parquet(version.path, mergeSchema=False).select(self.key)
+        return BucketFiles(**stored.schema[0].metadata["files"])
+
     def _newest(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
         """Each key's rows in the last of these versions that has it, among them the marks of `_cleared` keys."""
-        schema = f"{self.schema}, _cleared boolean"
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        scans = [reader.parquet(version.path).selectExpr("*", f"{version.number}L AS _version") for version in versions]
+            return self.spark.createDataFrame([], f"{self.schema}, _cleared boolean").limit(0)
+        scans = list(map(self._scan, versions))
         columns, untouched = [quoted(name) for name in scans[0].columns[:-1]], []
         if keys is not None:
             scans = [KeyFilter(keys, self.key).keep(stack(*self._in_buckets_of(keys, versions, scans)))]
@@ -163,18 +179,15 @@ class KeyedTable:
         most_buckets = max(version.n_buckets for version in versions)
         if most_buckets == 1:
             return scans
-        buckets, narrowed = keys.select(self._bucket(most_buckets)).distinct().toArrow()[0].to_numpy(), []
-        for version, scan in zip(versions, scans, strict=True):
-            # The numbers of buckets are powers of two, so each divides the greatest.
-            flags = np.bincount(buckets % version.n_buckets, minlength=version.n_buckets) > 0
-            bucket = "int(split_part(_metadata.file_name, '-', 2))"
-            is_wanted = f"substring(X'{flags.tobytes().hex()}', {bucket} + 1, 1) = X'01'"
-            narrowed.append(scan.where(is_wanted) if version.n_buckets > 1 else scan)
-        return narrowed
-
-    def _bucket(self, n_buckets: int) -> Column:
-        key = F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+        buckets = keys.select(bucket_of(self._typed_key(), most_buckets)).distinct().toArrow()[0].to_numpy()
+        # The numbers of buckets are powers of two, so each divides the greatest.
+        return [
+            self._files(version).narrow(scan, buckets % version.n_buckets) if version.n_buckets > 1 else scan
+            for version, scan in zip(versions, scans, strict=True)
+        ]
+
+    def _typed_key(self) -> Column:
+        return F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)
 
     def _roles(self) -> dict[str, str]:
         return {"key": self.key} | ({"subkey": self.subkey} if self.subkey else {})

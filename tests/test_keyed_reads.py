@@ -2,10 +2,12 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from firmsift.sources.buckets import BucketFiles
 from firmsift.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, counting_calls, plan_of
+from tests.support import assert_same_rows, counting_calls, largest_partition_share, opened_files, plan_of
 
 SCHEMA = "page bigint, name string"
 
@@ -65,3 +67,57 @@ def test_buckets_in_subfolders_are_still_read(spark, tmp_path):
     rows.write.partitionBy("_bucket").parquet(str(version))
     (version / "_SUCCESS").touch()
     assert_same_rows(KeyedTable(spark, str(tmp_path), "page", SCHEMA).read(spark.sql("SELECT 3 AS page")), [(3, "old")])
+
+
+@pytest.fixture
+def crowded(spark, tmp_path, monkeypatch):
+    """A table of 12,000 rows, of which a third have the name 'hot' and a sixth the name 'warm'."""
+    monkeypatch.setattr("firmsift.sources.keyed_table.BUCKET_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), "name", SCHEMA, subkey="page")
+    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 = 1 THEN 'warm' ELSE md5(string(id)) END AS name"
+    rows = spark.range(12_000).selectExpr("id AS page", name)
+    table.replace(rows)
+    return table, rows.collect()
+
+
+def test_a_hot_key_is_split_over_files_that_only_its_readers_open(spark, tmp_path, crowded):
+    table, rows = KeyedTable.open(spark, str(tmp_path)), crowded[1]
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*-split/*.parquet")]
+    assert sum(sizes) == 12_000 and max(sizes) < 1500
+    assert_same_rows(table.read(), rows)
+
+    n_opened = {}
+    for name in "hot", "warm", *(row.name for row in rows[2:20:6]):
+        found = table.read(spark.sql(f"SELECT '{name}' AS name"))
+        assert_same_rows(found, [row for row in rows if row.name == name])
+        n_opened[name] = len(opened_files(found))
+    assert len(sizes) / 2 > n_opened["hot"] > n_opened["warm"] > min(n_opened.values()) == 1
+
+
+def test_a_split_bucket_takes_changes_and_closes_up_when_its_key_cools(spark, tmp_path, crowded):
+    table, rows = crowded
+    names = spark.sql("SELECT explode(array('hot', 'warm')) AS name")
+    table.replace(spark.sql("SELECT -1L AS page, 'hot' AS name"), keys=table.read(names).where("page > 3"))
+    left = [(-1, "hot"), (0, "hot"), (1, "warm"), (3, "hot")]
+    assert_same_rows(table.read(names), left)
+
+    for _ in range(2):
+        table.compact()
+        assert_same_rows(table.read(names), left)
+    assert not max(tmp_path.iterdir()).name.endswith("-split")
+    assert_same_rows(table.read(), left + [row for row in rows if row.name not in ("hot", "warm")])
+
+
+def test_null_keys_are_dealt_evenly_and_no_rows_crowd_no_bucket(spark):
+    rows, key = spark.range(8000).selectExpr("id AS page", "string(NULL) AS name"), F.col("name")
+    dealt = BucketFiles.fitting(rows, key, 8).deal(rows, key)
+    assert largest_partition_share(dealt) < 0.15 and "from_json" not in plan_of(dealt)
+    assert BucketFiles.fitting(rows.limit(0), key, 8) == BucketFiles(8)
+
+
+def test_a_bound_on_the_subkey_reaches_the_files(spark, crowded):
+    table, _ = crowded
+    table.replace(spark.sql("SELECT 12000L AS page, 'hot' AS name"))
+    last = table.read(spark.sql("SELECT 'hot' AS name")).where("page >= 11997")
+    assert plan_of(last).count("GreaterThanOrEqual(page,11997)") == 2
+    assert_same_rows(last, [(11_997, "hot"), (12_000, "hot")])
