@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmsift.operators import details, health, listings
-from firmsift.operators.rows import NEWEST_FETCH, without_copies
+from firmsift.operators.rows import NEWEST_FETCH, stack, without_copies
 from firmsift.operators.sheet_columns import text_schema
 from firmsift.plans.job import side_by_side
 from firmsift.settings import DEFAULT_DIRECTORY, Directory
@@ -73,6 +75,18 @@ def newer_records(detail_fetches: DataFrame, records: KeyedTable, directory: Dir
     return details.with_record(records.beaten_by(details.latest_fetches(pages), NEWEST_FETCH), directory)
 
 
+def changed_companies(records: KeyedTable, new_records: DataFrame) -> DataFrame:
+    """The URLs of the companies that enter or leave the month, or stay in it with other values."""
+    before, after = (rows.where("in_month") for rows in (records.read(keys=new_records), new_records))
+    return differing_urls(before, after, details.RECORD_COLUMNS)
+
+
+def differing_urls(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct URLs with a row that, in these columns, only one of two tables without repeated rows has."""
+    unpaired = stack(before, after).groupBy("detail_url", *columns).count().where("count = 1")
+    return unpaired.select("detail_url").distinct()
+
+
 def _mirror(aggregate: DataFrame, output: str, name: str, key: str, every: str | None) -> KeyedTable:
     """Keep a table equal to a streaming aggregate. Spark holds the state and hands on only the rows that change."""
     table = KeyedTable(aggregate.sparkSession, join_path(output, name), key, aggregate.schema.toNullable().toDDL())

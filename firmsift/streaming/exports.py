@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmsift.operators import completion, details, listings
 from firmsift.operators.rows import overlaid, stack
@@ -14,7 +15,7 @@ from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
 from firmsift.sources.tables import spread
-from firmsift.streaming.crawl import newer_records, record_table
+from firmsift.streaming.crawl import changed_companies, differing_urls, newer_records, record_table
 from firmsift.streaming.runner import KeyedLog, run_stream
 
 _REJECTED_SCHEMA = "fetch_id bigint, page_no int, heading_ok boolean, n_entries bigint, valid boolean, reason string"
@@ -66,8 +67,8 @@ def follow_month_export(
     """Keep `output/companies` equal to the month export, in whatever order listing and detail fetches arrive.
 
     Beside it lie the accepted entries, once by page and once by URL, and each URL's latest record. A batch reads and
-    works out anew only the companies that a changed page showed or shows, or whose record changed; a row may thereby
-    also disappear.
+    works out anew only the companies whose entry on some page, or whose record, is not what it was; a row may thereby
+    also disappear. A page that is fetched again and says the same touches no company.
     """
     spark = listing_stream.sparkSession
     pages = KeyedTable(spark, join_path(output, "accepted_pages"), "page_no", ACCEPTED_SCHEMA)
@@ -83,13 +84,13 @@ def follow_month_export(
         new_pages = materialize(pages.beaten_by(materialize(accepted), listings.ACCEPTANCE_RANK))
         new_records = materialize(newer_records(fetches, records, directory))
 
-        touched, has_new_pages = new_records, not new_pages.isEmpty()
-        if has_new_pages:
-            shown_before, shown_now = map(listings.explode_entries, (pages.read(keys=new_pages), new_pages))
+        touched, shown_now = changed_companies(records, new_records), listings.explode_entries(new_pages)
+        if has_new_pages := not new_pages.isEmpty():
+            shown_before = listings.explode_entries(pages.read(keys=new_pages))
             sightings.replace(shown_now, keys=shown_before)
-            touched = stack(touched, shown_before, shown_now)
-        touched = materialize(touched.select("detail_url").distinct())
-        listed = listings.unique_entries(sightings.read(keys=touched))
+            touched = stack(touched, differing_urls(shown_before, shown_now, ["page_no", *listings.ENTRY_VALUES]))
+        touched = materialize(touched.distinct())
+        listed = listings.unique_entries(_deciding_sightings(sightings, touched, shown_now))
         of_the_month = overlaid(records.read(keys=touched), new_records, "detail_url").where("in_month")
         wanted = listings.prefilter(listed, directory).where("needs_detail").join(of_the_month, "detail_url")
 
@@ -100,3 +101,18 @@ def follow_month_export(
 
     run_stream(listing_stream.unionByName(detail_stream, allowMissingColumns=True), output, handle, every)
     return companies
+
+
+def _deciding_sightings(sightings: KeyedTable, companies: DataFrame, shown_now: DataFrame) -> DataFrame:
+    """At least the sighting on the highest page for each of these companies.
+
+    For those on the highest new page, no lower page can count. That spares a crawl that advances the ever longer list
+    of a sponsored company, which all pages show.
+    """
+    highest = shown_now.select(F.max("page_no")).first()[0]
+    if highest is None:
+        return sightings.read(keys=companies)
+    is_high = F.col("page_no") >= highest
+    newest = shown_now.where(is_high).select("detail_url")
+    shown, others = (materialize(companies.join(newest, "detail_url", how)) for how in ("left_semi", "left_anti"))
+    return stack(sightings.read(keys=shown).where(is_high), sightings.read(keys=others))

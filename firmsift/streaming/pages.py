@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmsift.operators import completion, details, listings
+from firmsift.operators import completion, listings
 from firmsift.operators.rows import overlaid, stack
 from firmsift.plans.job import side_by_side
 from firmsift.plans.page_export import PageOutputs
@@ -13,7 +13,7 @@ from firmsift.sources.files import join_path
 from firmsift.sources.keyed_table import KeyedTable
 from firmsift.sources.scratch import materialize
 from firmsift.sources.tables import spread
-from firmsift.streaming.crawl import newer_records, record_table
+from firmsift.streaming.crawl import changed_companies, newer_records, record_table
 from firmsift.streaming.exports import ACCEPTED_SCHEMA
 from firmsift.streaming.runner import run_stream, save_any
 
@@ -42,19 +42,14 @@ class LivePages:
         new_pages = materialize(self.accepted.beaten_by(materialize(best), listings.ACCEPTANCE_RANK))
         new_records = materialize(newer_records(detail_fetches, self.records, self.directory))
 
-        stale = materialize(self.wanted.read(keys=self._changed_companies(new_records)).select("page_no").distinct())
+        changed = materialize(changed_companies(self.records, new_records))
+        stale = materialize(self.wanted.read(keys=changed).select("page_no").distinct())
         due = materialize(overlaid(self.accepted.read(keys=stale), new_pages, "page_no"))
         if not due.isEmpty():
             side_by_side(lambda: self._redo(due, new_records), lambda: self._note_wanted(new_pages))
         save_any(self.accepted, new_pages)
         save_any(self.records, new_records)
 
-    def _changed_companies(self, new_records: DataFrame) -> DataFrame:
-        """The URLs of the companies that enter or leave the month, or stay in it with other values."""
-        both = stack(self.records.read(keys=new_records), new_records).where("in_month")
-        unpaired = both.groupBy("detail_url", *details.RECORD_COLUMNS).count().where("count = 1")
-        return materialize(unpaired.select("detail_url").distinct())
-
     def _redo(self, pages: DataFrame, new_records: DataFrame) -> None:
         candidates = materialize(completion.page_candidates(pages, self.directory))
         stored = self.records.read(keys=materialize(candidates.select("detail_url").distinct()))

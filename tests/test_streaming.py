@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from firmsift.operators import lookups
+from firmsift.operators import listings, lookups
 from firmsift.operators.listings import ACCEPTANCE_RANK
 from firmsift.plans.store import open_store
 from firmsift.session import STATE_STORE_SETTINGS, overridden
@@ -188,6 +188,32 @@ def test_a_company_appears_falls_back_to_a_lower_page_and_disappears(feed):
     assert listed_on() == {}
 
 
+def test_a_company_on_every_page_costs_a_batch_only_its_new_sightings(feed, monkeypatch):
+    def after(*pages, details=()):
+        """The sponsored company's page and name, and how many sightings the batch read."""
+        feed.deliver("listing_fetches", list(pages))
+        feed.deliver("detail_fetches", [detail_fetch(n, 0, "Ngày cấp: 01/02/2026".encode()) for n in details])
+        reads.clear()
+        table = exports.follow_month_export(feed.stream("listing_fetches"), feed.stream("detail_fetches"), feed.output)
+        [company] = table.read().collect()
+        return company.listing_page, company.ten_tieng_viet, sum(rows.count() for rows in reads)
+
+    def recording(sightings):
+        reads.append(sightings)
+        return unique_entries(sightings)
+
+    def page(fetch_id, page_no, name="Old"):
+        others = zone_page(range(5 * page_no, 5 * page_no + 5))
+        return listing_fetch(fetch_id, page_no, others + (card(0, "KCN 1", name) if name else ""))
+
+    unique_entries, reads = listings.unique_entries, []
+    monkeypatch.setattr(listings, "unique_entries", recording)
+    assert after(*(page(n, n) for n in range(1, 41)), details=[1]) == ("40", "Old", 201)
+    assert after(page(41, 1), page(42, 41, "New"), details=[2]) == ("41", "New", 6)
+    assert after(page(43, 39, "Lower")) == ("41", "New", 3)
+    assert after(page(44, 41, None)) == ("40", "Old", 40)
+
+
 def test_a_late_company_page_redoes_just_its_pages_and_an_unchanged_one_none(feed):
     def exported_on():
         outputs = follow_pages(feed.stream("listing_fetches"), feed.stream("detail_fetches"), feed.output)
