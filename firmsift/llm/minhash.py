@@ -136,18 +136,16 @@ def _placed(candidates: DataFrame, tried: DataFrame) -> DataFrame:
 
 def _links_between_classes(placed: DataFrame, sets: DataFrame, scheme: MinHashScheme, tile_size: int) -> DataFrame:
     """Links `a`, `b` that connect all the like nodes which share a bucket but not a class."""
-    in_buckets = placed.selectExpr("node", "leader AS class", "centrality", "explode(buckets) AS group")
-    members = in_buckets.union(placed.select("node", "class", "centrality", F.xxhash64("leader")))
+    in_buckets = placed.selectExpr("node", "n_shingles", "leader AS class", "centrality", "explode(buckets) AS group")
+    members = in_buckets.union(placed.select("node", "n_shingles", "class", "centrality", F.xxhash64("leader")))
     groups = members.groupBy("group").agg(
         F.expr("min(class) < max(class) AS is_open"),
         F.expr("max(struct(centrality, class)).class AS main_class"),
         (F.count("*") > tile_size).alias("is_crowded"),
     )
     members = staged(lookup_join(members, groups.where("is_open"), "group", "inner"))
-    crowd = members.where("is_crowded").select("node")
-    if not crowd.isEmpty():
-        loners = _loners(sets.join(crowd, "node", "left_semi"), scheme).withColumn("is_crowded", F.lit(True))
-        members = members.join(loners, ["node", "is_crowded"], "left_anti")
+    if not (crowds := members.where("is_crowded")).isEmpty():
+        members = members.where("NOT is_crowded").unionByName(_without_loners(crowds, sets, scheme))
     described = placed.selectExpr("node", "struct(node, class, block, n_shingles, signature) AS member")
     members = members.join(described, "node").selectExpr("group", "member", "class != main_class AS is_host")
 
@@ -158,15 +156,20 @@ def _links_between_classes(placed: DataFrame, sets: DataFrame, scheme: MinHashSc
     return meetings.mapInArrow(partial(_confirmed, scheme), "a bigint, b bigint")
 
 
-def _loners(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The nodes with too many shingles of their own to be like any of these others.
+def _without_loners(members: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Drop the members with too many shingles of their own to be like any other in their `group`.
 
-    Texts that only share boilerplate crowd a bucket without being alike; this takes them out in linear time.
+    Texts that share boilerplate, or fill in one template, crowd a bucket without being alike; this takes them out in
+    linear time. At best a partner has all the shingles that are not the member's own, and as few others as it can: none
+    in a first test, and in a second as many as it takes to be as large as the smallest set that is left in the group.
     """
-    uses = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle").groupBy("shingle")
-    own = uses.agg(F.count("*").alias("n_uses"), F.min("node").alias("node"), F.min("size").alias("size"))
-    counts, n_shared = own.where("n_uses = 1").groupBy("node", "size").count(), F.expr("size - count")
-    return counts.where(~scheme.are_alike(n_shared, n_shared, F.col("size"))).select("node")
+    shingles = sets.join(members, "node", "left_semi").selectExpr("node", "explode(shingles) AS shingle")
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("n_uses"), F.min("node").alias("node"))
+    own = uses.where("n_uses = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    size, n_shared = F.col("n_shingles"), F.expr("n_shingles - coalesce(n_own, 0)")
+    hopeful = staged(members.join(own, "node", "left").where(scheme.are_alike(n_shared, size, n_shared)))
+    sized = lookup_join(hopeful, hopeful.groupBy("group").agg(F.min(size).alias("smallest")), "group")
+    return sized.where(scheme.are_alike(n_shared, size, F.greatest(n_shared, "smallest"))).select(members.columns)
 
 
 def _signatures(values: pa.Array, scheme: MinHashScheme) -> np.ndarray:
