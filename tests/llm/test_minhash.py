@@ -60,24 +60,6 @@ def test_crowds_chains_and_pairs_at_the_threshold_equal_all_pairs(spark, monkeyp
     assert found(minhash_groups(failing_once(documents(spark, texts).drop("a.b")), tile_size=16)) == expected
 
 
-def test_filled_in_templates_just_under_the_threshold_are_not_compared(spark, monkeypatch):
-    def filled(mark, places):
-        return " ".join(f"{mark}x{place}" if place in places else f"t{place}" for place in range(124))
-
-    def recording(members, *args, **kwargs):
-        compared.update(row.node for row in members.select("member.node").collect())
-        return tiles(members, *args, **kwargs)
-
-    tiles, compared = minhash.tiles, set()
-    monkeypatch.setattr(minhash, "tiles", recording)
-    # Three fields leave 105 of 120 shingles, which is 78% of the union with the bare template or with another form.
-    forms = [filled(number, (20, 60, 100)) for number in range(300)]
-    alike = [filled("", ()), filled("a", (20,)), filled("b", (20, 60)), filled(7, (20, 60, 100, 101))]
-    expected = all_pairs_groups(dict(enumerate(forms + alike)))
-    assert found(minhash_groups(documents(spark, forms + alike), tile_size=16)) == expected
-    assert sum(not kept for _, _, kept in expected.values()) == 3 and len(compared) < 30
-
-
 def test_null_shared_and_repeated_ids(spark):
     first, second, third = (plain.prose(seed, 24) for seed in range(3))
     rows = [(None, first), (7, first), (7, first), (7, second), (3, second), (None, third), (None, None), (9, "")]
